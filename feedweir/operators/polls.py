@@ -74,10 +74,11 @@ def rejected(rows: DataFrame) -> DataFrame:
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
-    """One row per `record` of each usable poll, with its `record_no`; one bare row per other poll."""
-    records = F.when(F.col("problem").isNull(), F.col("records"))
+    """A row per `record` of each usable poll, with its `record_no`, and a bare row per other poll."""
+    is_usable = F.col("problem").isNull()
     kept = [name for name in parsed.columns if name != "records"]
-    exploded = parsed.select(*kept, F.posexplode_outer(records).alias("record_no", "record"))
+    records = F.posexplode_outer(F.when(is_usable, F.col("records"))).alias("record_no", "record")
+    exploded = parsed.select(*kept, records).where(~is_usable | F.col("record_no").isNotNull())
     return exploded.withColumn("record_no", F.col("record_no") + 1)
 
 

@@ -29,15 +29,27 @@ def _cell_rank(cell: Column) -> Column:
     return inference.rank(cell, is_bigint_literal(cell), number(cell).isNotNull())
 
 
+def _with_cells(split: DataFrame) -> DataFrame:
+    """One row per record, with the array of its `cells`."""
+    records = split.withColumn("record", F.explode("records")).drop("records")
+    return evaluate_once(records, cells=source_cells(F.col("record")))
+
+
+def records_by_position(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every record's first cells under `columns`, whatever the header calls them."""
+    cells = (F.get("cells", place).alias(name) for place, name in enumerate(columns))
+    return _with_cells(_split(files)).select(*cells)
+
+
 def records_by_name(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Every record's cells under `fields`, matched exactly; null where a header lacks the field."""
-    places = F.transform(F.lit(list(fields)), lambda field: (F.array_position("header", field) - 1).cast("int"))
-    located = evaluate_once(_split(files), places=places)
-    records = located.select("places", F.explode("records").alias("record"))
-    cells = evaluate_once(records, cells=source_cells(F.col("record")))
-    return cells.select(
-        *(F.get("cells", F.col("places")[index]).alias(field.lower()) for index, field in enumerate(fields))
+    places = F.transform(F.lit(list(fields)), lambda field: F.array_position("header", field) - 1)
+    located = evaluate_once(_split(files), places=places.cast("array<int>"))
+    cells = (
+        F.get("cells", F.get("places", index)).alias(field.lower())
+        for index, field in enumerate(fields)
     )
+    return _with_cells(located).select(*cells)
 
 
 def infer_folder_schema(files: DataFrame) -> DataFrame:

@@ -7,44 +7,48 @@ from pyspark.sql import functions as F
 
 from feedweir import sql
 from feedweir.functions.delimited import LINE_OPTIONS, SOURCE_READ_OPTIONS
+from feedweir.operators.source_files import records_by_position
 from feedweir.schemas import all_strings
 
-
-def csv_scan(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Every record as strings, under `columns` by position or else under the header's names.
-
-    Files are streamed, so they can have any size.
-    """
-    schema = None if columns is None else sql.ddl(all_strings(columns))
-    return spark.read.csv(folder, schema, **SOURCE_READ_OPTIONS)
-
-
-def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `csv_scan` for files of one header, with the column types that Spark infers."""
-    return spark.read.csv(folder, inferSchema=True, **SOURCE_READ_OPTIONS)
+_WHOLE_FILE_BYTES = 64 << 20
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, for the operators that need each file's own header or types.
-
-    `file_id` is a hash of the path. Each file must fit in one task's memory.
-    """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(
+    """One row per file: `file_id` (a hash of the path), `file_path`, `file_size` and `csv_text`."""
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_path"),
+        F.col("length").alias("file_size"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
 
 
+def csv_scan(
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str] | None = None,
+    whole_file_bytes: int = _WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """Every record as strings, under `columns` by position or else under the first header's names.
+
+    Spark's CSV reader guesses one line end per file, which goes wrong in files that were edited or
+    joined by hand. So files of up to `whole_file_bytes` are read whole and cut exactly, and only
+    larger ones, which programs write, are streamed through that reader.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, **SOURCE_READ_OPTIONS)
+    if columns is None:
+        return reader.csv(folder)
+    small = read_files(spark, folder).where(F.col("file_size") <= whole_file_bytes)
+    streamed = reader.csv(folder, sql.ddl(all_strings(columns)))
+    large = streamed.where(F.col("_metadata.file_size") > whole_file_bytes)
+    return records_by_position(small, columns).union(large)
+
+
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of files that share one header, with the column types that Spark infers."""
+    return spark.read.csv(folder, inferSchema=True, recursiveFileLookup=True, **SOURCE_READ_OPTIONS)
+
+
 def write_files(files: DataFrame, folder: str) -> None:
-    """Unpack archived files into a new folder: one file per `csv_text`, ending in a line end."""
-    text = F.col("csv_text")
-    uses_crlf = F.substring_index(text, "\n", 1).endswith("\r")
-    # The writer appends the final line feed.
-    content = (
-        F.when(text.endswith("\n"), F.left(text, F.length(text) - 1))
-        .when(uses_crlf, F.concat(text, F.lit("\r")))
-        .otherwise(text)
-    )
-    files.select(content).write.options(maxRecordsPerFile=1, **LINE_OPTIONS).text(folder)
+    """Unpack archived files into a new folder, one per `csv_text`, each with a final line feed."""
+    files.select("csv_text").write.options(maxRecordsPerFile=1, **LINE_OPTIONS).text(folder)
