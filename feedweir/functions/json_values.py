@@ -10,11 +10,13 @@ are two kinds of map value.
 Feeds write a bare `NaN` for a missing cell. Its text is null, and as a double it is NaN.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedweir.functions import inference
-from feedweir.functions.text import FRACTIONAL_TYPES, WHOLE_TYPES, exact_integer, is_bigint_literal
+from feedweir.functions.text import FRACTIONAL_TYPES, WHOLE_TYPES, exact_integer
 
 _OBJECT = "map<string,string>"
 _PARSER_OPTIONS = {"allowSingleQuotes": "false"}
@@ -26,11 +28,10 @@ _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 # A string value that could pass for a number, a nested value or a marked string gets a mark. In
 # valid JSON none of these characters can follow a closing quote, so the quote is an opening one.
 _MARK = "~"
-_AMBIGUOUS_STRING_START = r':\s*+"(?=[-0-9\\{\[~])'
+_AMBIGUOUS_STRING_START = r':\s*+"(?=[-./0-9\\{\[~])'
 
 # Spark puts quotes around a number that isn't finite when it reads it as a string.
 _NAN_TOKEN = '"NaN"'
-_NUMBER_TOKEN = r'^[-0-9"]'
 
 
 def _nan_as_null(json: Column) -> Column:
@@ -90,27 +91,63 @@ def token_text(token: Column) -> Column:
     )
 
 
+def _is_finite_number(token: Column) -> Column:
+    """Whether a token starts with a minus sign or a digit; unmarked strings sort outside these."""
+    return (token >= "-") & (token < ":")
+
+
+def _is_number(token: Column) -> Column:
+    return _is_finite_number(token) | token.startswith('"')
+
+
 def token_number(token: Column, sql_type: str = "double") -> Column:
     """An unquoted number or bare NaN as a float or double; null for any other token."""
-    return F.when(token.rlike(_NUMBER_TOKEN), F.replace(token, F.lit('"')).try_cast(sql_type))
+    return F.when(_is_number(token), F.replace(token, F.lit('"')).try_cast(sql_type))
 
 
-def token_value(token: Column, sql_type: str) -> Column:
-    """A token under a declared type; null if it doesn't fit."""
+def token_reader(sql_type: str) -> Callable[[Column], Column]:
+    """The function that reads a token under a declared type, giving null if it doesn't fit."""
     if sql_type == "string":
-        return token_text(token)
+        return token_text
     if sql_type in FRACTIONAL_TYPES:
-        return token_number(token, sql_type)
+        return lambda token: token_number(token, sql_type)
     if sql_type in WHOLE_TYPES:
-        return exact_integer(token).try_cast(sql_type)
+        return lambda token: exact_integer(token).try_cast(sql_type)
     raise ValueError(f"a JSON field can't be declared as {sql_type}")
 
 
 def token_rank(token: Column) -> Column:
     """The narrowest inferred type that holds a token."""
-    return inference.rank(token, is_bigint_literal(token), token.rlike(_NUMBER_TOKEN))
+    is_integer = _is_finite_number(token) & ~token.contains(".")
+    return inference.rank(token, is_integer & token.try_cast("bigint").isNotNull(), _is_number(token))
+
+
+def inferred_text(token: Column, field_type: Column) -> Column:
+    """A token under its field's inferred type, as plain text: `62` in a double field is `62.0`."""
+    return (
+        F.when(field_type == inference.STRING, token_text(token))
+        .when((field_type == inference.BIGINT) | token.contains("."), token)
+        .otherwise(token_number(token).cast("string"))
+    )
+
+
+def inferred_json(token: Column, field_type: Column) -> Column:
+    """`inferred_text` as a JSON value, in which strings and NaN are quoted; null stays null."""
+    text = inferred_text(token, field_type)
+    is_bare = (field_type != inference.STRING) & _is_finite_number(token)
+    return F.when(is_bare, text).when(text.isNotNull(), json_string(text))
 
 
 def json_string(text: Column) -> Column:
     """`text` as a quoted and escaped JSON string; a null gives JSON's `null`."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def json_object(members: Column) -> Column:
+    """An array of `"name":value` texts as one JSON object; null members are left out."""
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
+def json_array(items: Column) -> Column:
+    """An array of JSON texts as one JSON array."""
+    return F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))

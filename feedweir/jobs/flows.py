@@ -16,14 +16,19 @@ from feedweir.streaming.runs import Destination
 from feedweir.tables.catalog import refresh_table, table_scan
 
 
+def serve_files(files: DataFrame, site: str) -> DataFrame:
+    """Write each CSV file's JSON body to `site`, and return the feeds, numbered by `file_id`."""
+    return serve_bodies(feed_bodies(files).withColumnRenamed("file_id", "feed_id"), site)
+
+
 def csv_to_int_table(files: DataFrame, topic: Topic, root: str, table: str) -> DataFrame:
     """Serve each CSV file as a feed, poll it once, and land the topic with integer measures.
 
     A file that lacks a patient field is skipped and listed in `<root>/report` under its `file_id`.
     """
     spark = files.sparkSession
-    bodies = feed_bodies(files).withColumnRenamed("file_id", "feed_id")
-    feeds = LiveFeeds(serve_bodies(bodies, f"{root}/site"), f"{root}/polls", FetchOptions(allow_files=True))
+    served = serve_files(files, f"{root}/site")
+    feeds = LiveFeeds(served, f"{root}/polls", FetchOptions(allow_files=True))
     producers.feed_to_topic_once(spark, feeds, topic, f"{root}/report", show_rows=0)
     landing = Destination.below(f"{root}/consumer")
     return consumers.topic_to_csv_table(spark, topic, landing, consumers.PATIENT_INT, table)

@@ -7,10 +7,12 @@ how many times less likely it is than its band's most typical record. Most recor
 """
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.binding import let
 from feedweir.functions.measures import all_plausible, flag, plausible
 from feedweir.operators.ordered import last_per_key
 from feedweir.schemas import PATIENT_FLAGS, PLAUSIBLE_RANGES
@@ -78,26 +80,31 @@ def _with_deviations(rows: DataFrame) -> DataFrame:
     return scored.withColumns(known)
 
 
-def _surprise(measure: str, given: tuple[str, ...]) -> Column:
-    """Half the squared standard score of `measure` once up to two `given` measures are known."""
+def _with_misfits(rows: DataFrame) -> DataFrame:
+    """Add half the squared Mahalanobis `distance`, and each measure's `misfit_` given the others.
 
-    def z(name: str) -> Column:
-        return F.col(f"z_{name}")
+    The inverse of the 3 by 3 correlation matrix is written out through its cofactors.
+    """
+
+    def z(measure: str) -> Column:
+        return F.col(f"z_{measure}")
 
     def r(first: str, second: str) -> Column:
         return F.col(_correlation_name(first, second))
 
-    if len(given) == 2:
-        shared = r(*given)
-        weights = {
-            one: (r(measure, one) - r(measure, other) * shared) / (1 - shared**2)
-            for one, other in itertools.permutations(given)
-        }
-    else:
-        weights = {one: r(measure, one) for one in given}
-    expected = sum((weight * z(one) for one, weight in weights.items()), F.lit(0.0))
-    explained = sum((weight * r(measure, one) for one, weight in weights.items()), F.lit(0.0))
-    return (z(measure) - expected) ** 2 / (2 * (1 - explained))
+    correlations = [r(*pair) for pair in _PAIRS]
+    steps = {"determinant": 1 + 2 * math.prod(correlations) - sum(value**2 for value in correlations)}
+    scale, misfits = 2 * F.col("determinant"), {}
+    for own in _JOINT:
+        first, second = (other for other in _JOINT if other != own)
+        own_cofactor = 1 - r(first, second) ** 2
+        steps[f"pull_{own}"] = own_cofactor * z(own) + sum(
+            (r(own, other) * r(one, other) - r(own, one)) * z(one)
+            for one, other in ((first, second), (second, first))
+        )
+        misfits[f"misfit_{own}"] = F.col(f"pull_{own}") ** 2 / (scale * own_cofactor)
+    distance = sum(z(measure) * F.col(f"pull_{measure}") for measure in _JOINT) / scale
+    return rows.withColumns(steps).withColumns(misfits | {"distance": distance})
 
 
 def score_anomalies(records: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -106,23 +113,19 @@ def score_anomalies(records: DataFrame, profiles: DataFrame) -> DataFrame:
     Works on a batch or a stream of readings. Missing values neither raise nor lower a score.
     """
     conditions = {
-        field: F.greatest(F.lit(0.0), (1 - 2 * flag(field)) * F.col(f"log_odds_{field}")) for field in PATIENT_FLAGS
-    }
-    # By the chain rule these add up to half the squared Mahalanobis distance.
-    chain = [_surprise(measure, _JOINT[:position]) for position, measure in enumerate(_JOINT)]
-    misfits = {
-        measure: _surprise(measure, tuple(other for other in _JOINT if other != measure)) for measure in _JOINT
+        field: F.greatest(F.lit(0.0), (1 - 2 * flag(field)) * F.col(f"log_odds_{field}"))
+        for field in PATIENT_FLAGS
     }
-    worst = F.greatest(
-        *(F.struct(misfit.alias("misfit"), F.lit(field).alias("field")) for field, misfit in (misfits | conditions).items())
-    )
+    misfits = {measure: F.col(f"misfit_{measure}") for measure in _JOINT} | conditions
+
+    def worst_field(values: Column) -> Column:
+        place = F.array_position(values, F.array_max(values)).cast("int")
+        return F.when(F.array_max(values) > 0, F.element_at(F.lit(list(misfits)), place))
+
+    # `age_profiles` has one row per band, whatever the size of the register.
     profiled = records.withColumn("band", _age_band()).join(F.broadcast(profiles), "band", "left")
-    return (
-        _with_deviations(profiled)
-        .withColumn("worst", worst)
-        .select(
-            *records.columns,
-            sum([*chain, *conditions.values()], F.lit(0.0)).alias("anomaly_score"),
-            F.when(F.col("worst.misfit") > 0, F.col("worst.field")).alias("suspect_field"),
-        )
+    return _with_misfits(_with_deviations(profiled)).select(
+        *records.columns,
+        sum(conditions.values(), F.col("distance")).alias("anomaly_score"),
+        let(F.array(*misfits.values()), worst_field).alias("suspect_field"),
     )

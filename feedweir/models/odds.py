@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.measures import all_plausible, flag
-from feedweir.models.scaling import standardised
+from feedweir.models.scaling import measure_spreads, standardised
 from feedweir.schemas import LABEL, MEASURES, PATIENT_FLAGS, column_names
 from feedweir.workspace import cached
 
@@ -32,7 +32,8 @@ def odds_ratios(patients: DataFrame, penalty: float = 0.005) -> DataFrame:
             regression = LogisticRegression(
                 labelCol="diabetes", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=200
             )
-            model = regression.fit(rows.withColumn("features", standardised(rows, _INPUTS)))
+            features = standardised(_INPUTS, measure_spreads(rows, _INPUTS))
+            model = regression.fit(rows.withColumn("features", features))
             weights = dict(zip(_INPUTS, model.coefficients.toArray()), intercept=model.intercept)
 
     report = {

@@ -1,15 +1,20 @@
-"""The risk of diabetes, learned from the published fields other than ID and Name."""
+"""The risk of diabetes, learned from the published fields other than ID and Name.
 
-import functools
+MLlib fits the weights. The model is then just a formula: it is saved as a small JSON file that a
+clinician can read, and it scores rows with built-in expressions.
+"""
+
+import dataclasses
+import json
+import math
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from typing import Self
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedweir import storage
@@ -21,81 +26,119 @@ from feedweir.workspace import cached, materialize
 
 # An unremarkable adult's measures. They stand in for unusable values, which are also flagged.
 _TYPICAL = {"Age": 45, "BMI": 26, "BloodGlucose_Level": 115, "HbA1c_Level": 5.5}
-_CATEGORIES = ("gender", "smoking_history")
-_CATEGORY_SLOTS = 256
+_NUMERIC_INPUTS = (
+    *(f"{measure}_{role}" for measure in _TYPICAL for role in ("excess", "unusable")),
+    *(f"{field}_present" for field in PATIENT_FLAGS),
+)
+_CATEGORY_INPUTS = {"Gender_level": "gender", "Smoking_History_level": "smoking_history"}
+# Categories are free text. Those beyond the most common ones share the weight zero.
+_LEVELS_PER_CATEGORY = 12
 _RIDGE = 0.002
-_RISK_WITHOUT_EVIDENCE = 0.5
 _RISK_BLOCKS = 4096
 
+# A category input and one of its values.
+Level = tuple[str, str]
+
 
-def with_features(rows: DataFrame) -> DataFrame:
-    """Add the `features` vector. Nothing in it is fitted, so no row's label leaks into another's."""
-    inputs = {}
+def _with_inputs(rows: DataFrame) -> DataFrame:
+    """Add the model's inputs. Nothing in them is fitted, so no label can leak between rows."""
+    inputs = {name: category(F.col(column)) for name, column in _CATEGORY_INPUTS.items()}
     for measure, typical in _TYPICAL.items():
-        inputs[f"_{measure}"] = F.zeroifnull(plausible(measure) - typical)
-        inputs[f"_{measure}_unusable"] = plausible(measure).isNull()
-    inputs |= {f"_{field}": F.zeroifnull(flag(field)) for field in PATIENT_FLAGS}
-    categories = {f"_{name}": category(F.col(name)) for name in _CATEGORIES}
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="_categories", numFeatures=_CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*inputs, "_categories"], outputCol="features")
-    return assembler.transform(hasher.transform(rows.withColumns(inputs | categories))).select(*rows.columns, "features")
+        value = plausible(measure)
+        inputs[f"{measure}_excess"] = F.coalesce(value - typical, F.lit(0.0))
+        inputs[f"{measure}_unusable"] = value.isNull().cast("double")
+    for field in PATIENT_FLAGS:
+        inputs[f"{field}_present"] = F.col(field.lower()).eqNullSafe(1).cast("double")
+    return rows.withColumns(inputs)
+
+
+def _common_levels(inputs: DataFrame) -> list[Level]:
+    counts = inputs.unpivot([], list(_CATEGORY_INPUTS), "name", "level").dropna().groupBy("name", "level").count()
+    place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "level"))
+    common = counts.withColumn("place", place).where(F.col("place") <= _LEVELS_PER_CATEGORY)
+    return sorted((row["name"], row["level"]) for row in common.collect())
+
+
+def _features(levels: Sequence[Level]) -> Column:
+    indicators = (F.col(name).eqNullSafe(level).cast("double") for name, level in levels)
+    return array_to_vector(F.array(*_NUMERIC_INPUTS, *indicators))
 
 
-@dataclass(frozen=True)
+def _labelled_inputs(rows: DataFrame, *keep: str) -> DataFrame:
+    labelled = _with_inputs(rows.where(flag(LABEL).isNotNull()))
+    return labelled.select(*keep, "diabetes", *_NUMERIC_INPUTS, *_CATEGORY_INPUTS)
+
+
+@dataclasses.dataclass(frozen=True)
 class RiskModel:
-    """A logistic regression on `with_features`; None stands for one that had nothing to learn from."""
+    """A logistic regression: a weight per numeric input, and per level of each category."""
 
-    fitted: LogisticRegressionModel | None
+    intercept: float
+    weights: Mapping[str, float] = dataclasses.field(default_factory=dict)
+    level_weights: Mapping[str, Mapping[str, float]] = dataclasses.field(default_factory=dict)
 
     @classmethod
     def train(cls, rows: DataFrame) -> Self:
         """Learn from the rows whose `diabetes` is 0 or 1."""
-        labelled = rows.where(flag(LABEL).isNotNull())
-        if labelled.isEmpty():
-            return cls(None)
-        regression = LogisticRegression(labelCol="diabetes", family="binomial", regParam=_RIDGE, tol=1e-4)
-        return cls(regression.fit(with_features(labelled)))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add `risk`, the probability of diabetes, to a batch or a stream. Every row gets one."""
-        if self.fitted is None:
-            return rows.withColumn("risk", F.lit(_RISK_WITHOUT_EVIDENCE))
-        predicted = self.fitted.transform(with_features(rows))
-        return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("risk"))
+        with cached(_labelled_inputs(rows)) as inputs:
+            return cls.fit(inputs, _common_levels(inputs))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to a new folder."""
+    @classmethod
+    def fit(cls, inputs: DataFrame, levels: Sequence[Level]) -> Self:
+        """Learn from prepared inputs. Without both labels, all get the smoothed share of cases."""
+        cases, controls = inputs.agg(*(F.count_if(F.col("diabetes") == label) for label in (1, 0))).first()
+        if not (cases and controls):
+            return cls(math.log((cases + 1) / (controls + 1)))
+        regression = LogisticRegression(labelCol="diabetes", regParam=_RIDGE, tol=1e-4)
+        fitted = regression.fit(inputs.select("diabetes", _features(levels).alias("features")))
+        weights = fitted.coefficients.toArray().tolist()
+        level_weights = {}
+        for (name, level), weight in zip(levels, weights[len(_NUMERIC_INPUTS) :]):
+            level_weights.setdefault(name, {})[level] = weight
+        return cls(fitted.intercept, dict(zip(_NUMERIC_INPUTS, weights)), level_weights)
+
+    def risk(self) -> Column:
+        """The probability of diabetes, from prepared inputs."""
+        terms = [F.col(name) * weight for name, weight in self.weights.items()]
+        for name, weights in self.level_weights.items():
+            lookup = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
+            terms.append(F.coalesce(lookup[F.col(name)], F.lit(0.0)))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
-        def write(draft: str) -> None:
-            storage.make_folder(spark, draft)
-            if self.fitted is not None:
-                self.fitted.save(f"{draft}/regression")
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `risk` to a batch or a stream. Missing, absurd and unseen values still get one."""
+        return _with_inputs(rows).select(*rows.columns, self.risk().alias("risk"))
 
-        if not storage.write_once(spark, folder, write):
-            raise FileExistsError(f"{folder} exists; a stream may be scoring with that model")
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file. An existing one is kept: a stream may be scoring by it."""
+        if storage.exists(spark, path):
+            raise FileExistsError(f"{path} already holds a model")
+        storage.write_note(spark, path, json.dumps(dataclasses.asdict(self), indent=2))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that `save` wrote."""
-        if not storage.exists(spark, folder):
-            raise FileNotFoundError(f"there is no model in {folder}")
-        if not storage.list_names(spark, folder):
-            return cls(None)
-        return cls(LogisticRegressionModel.load(f"{folder}/regression"))
+        saved = storage.read_note(spark, path)
+        if saved is None:
+            raise FileNotFoundError(f"there is no model at {path}")
+        return cls(**json.loads(saved))
 
 
 def cross_validate(patients: DataFrame, folds: int = 5) -> DataFrame:
-    """Each labelled patient's `risk` by a model of the other folds. All rows of an id share a fold."""
-    labelled = patients.where(F.col("id").isNotNull() & flag(LABEL).isNotNull()).drop("name")
-    with cached(labelled.withColumn("fold", F.pmod("id", F.lit(folds)).cast("int"))) as rows:
+    """Each labelled patient's `risk` by a model of the other folds. An id's rows share a fold."""
+    fold = F.col("fold")
+    assigned = patients.dropna(subset="id").withColumn("fold", F.pmod("id", F.lit(folds)).cast("int"))
+    with cached(_labelled_inputs(assigned, "id", "fold")) as inputs:
+        levels = _common_levels(inputs)
 
-        def held_out_risks(fold: int) -> DataFrame:
-            in_fold = F.col("fold") == fold
-            return RiskModel.train(rows.where(~in_fold)).score(rows.where(in_fold))
+        def held_out_risk(number: int) -> Column:
+            return F.when(fold == number, RiskModel.fit(inputs.where(fold != number), levels).risk())
 
         with ThreadPoolExecutor(folds) as pool:
-            scored = pool.map(inheritable_thread_target(patients.sparkSession)(held_out_risks), range(folds))
-        return materialize(functools.reduce(DataFrame.union, scored).select("id", "fold", "diabetes", "risk"))
+            in_session = inheritable_thread_target(patients.sparkSession)
+            risks = [pool.submit(in_session(held_out_risk), number) for number in range(folds)]
+        risk = F.coalesce(*(pending.result() for pending in risks))
+        return materialize(inputs.select("id", "fold", "diabetes", risk.alias("risk")))
 
 
 def area_under_roc(scored: DataFrame, by: str = "fold") -> DataFrame:

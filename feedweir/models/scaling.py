@@ -1,20 +1,32 @@
 """Putting inputs of different units on one scale."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The mean and sample standard deviation of each column that isn't constant.
+Spreads = Mapping[str, tuple[float, float]]
 
-def standardised(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A vector of `columns`, each centred and divided by its sample deviation among `rows`.
 
-    A constant column is 0. It is recognised by its range, which unlike its deviation is exact.
-    """
-    summaries = (F.struct(F.avg(name), F.stddev_samp(name), F.min(name) < F.max(name)) for name in columns)
-    scaled = (
-        (F.col(name) - mean) / deviation if varies else F.lit(0.0)
-        for name, (mean, deviation, varies) in zip(columns, rows.agg(*summaries).first())
+def measure_spreads(rows: DataFrame, columns: Sequence[str]) -> Spreads:
+    """The spreads of `columns`. A constant is told by its range, which unlike a sum is exact."""
+    summaries = (
+        F.when(F.min(name) < F.max(name), F.struct(F.avg(name), F.stddev_samp(name)))
+        for name in columns
     )
-    return array_to_vector(F.array(*scaled))
+    found = rows.agg(*summaries).first()
+    return {name: tuple(spread) for name, spread in zip(columns, found) if spread}
+
+
+def standardised(columns: Sequence[str], spreads: Spreads) -> Column:
+    """A vector of `columns`, each centred and divided by its deviation; a constant one is 0."""
+
+    def scaled(name: str) -> Column:
+        if name not in spreads:
+            return F.lit(0.0)
+        mean, deviation = spreads[name]
+        return (F.col(name) - mean) / deviation
+
+    return array_to_vector(F.array(*map(scaled, columns)))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.measures import all_plausible
-from feedweir.models.scaling import standardised
+from feedweir.models.scaling import measure_spreads, standardised
 from feedweir.schemas import MEASURES, column_names
 from feedweir.workspace import cached
 
@@ -17,8 +17,9 @@ def segment_patients(patients: DataFrame, segments: int = 5, seed: int = 1) -> D
     """The k-means `segment` of each patient with plausible measures, which all weigh the same."""
     measures = column_names(MEASURES)
     with cached(patients.where(all_plausible()).select("id", *measures)) as rows:
-        if rows.isEmpty():
+        spreads = measure_spreads(rows, measures)
+        if not spreads:
             return rows.withColumn("segment", F.lit(0))
-        points = rows.withColumn("features", standardised(rows, measures))
+        points = rows.withColumn("features", standardised(measures, spreads))
         model = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=100, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

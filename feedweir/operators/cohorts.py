@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.measures import flag, plausible
 from feedweir.functions.text import category
-from feedweir.operators.readings import latest_readings, readings
-from feedweir.schemas import LABEL, MEASURES, MESSAGE_ORDER, column_names
+from feedweir.operators.readings import latest_per_patient, readings
+from feedweir.schemas import LABEL, MEASURES, MESSAGE_ORDER
 
 # The width of each measure's bins when two distributions are compared.
 _DRIFT_BIN_WIDTHS = {"Age": 10, "BMI": 5, "BloodGlucose_Level": 25, "HbA1c_Level": 1}
@@ -58,7 +58,7 @@ def diabetes_prevalence(patients: DataFrame) -> DataFrame:
 
 def measure_histograms(messages: DataFrame) -> DataFrame:
     """The patients' latest measures in whole-number buckets, each patient counted once."""
-    values = plausible_values(latest_readings(messages, column_names(MEASURES)), keep=[])
+    values = plausible_values(latest_per_patient(readings(messages, MEASURES)), keep=[])
     buckets = values.groupBy("measure", F.floor("value").cast("int").alias("bucket_value")).agg(
         F.count("*").alias("patient_count")
     )
@@ -80,7 +80,7 @@ def _bin_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def measure_drift(register: DataFrame, messages: DataFrame) -> DataFrame:
     """The population stability index of each day's readings against the register, per measure."""
-    dated = readings(messages).withColumn("sent_day", F.col("sent_at").cast("date"))
+    dated = readings(messages, MEASURES).withColumn("sent_day", F.col("sent_at").cast("date"))
     days = _bin_counts(dated, ["sent_day"]).alias("day")
     # One row per measure, whatever the size of the register.
     baseline = F.broadcast(_bin_counts(register, []).alias("baseline"))
@@ -115,7 +115,8 @@ def cohort_members(messages: DataFrame) -> DataFrame:
         .when(hba1c < _HIGH_HBA1C, "raised")
         .otherwise("high")
     )
-    return latest_readings(messages, ["gender", "bmi", "bloodglucose_level", "hba1c_level"]).select(
+    current = readings(messages, ["Gender", "BMI", "BloodGlucose_Level", "HbA1c_Level"])
+    return latest_per_patient(current).select(
         "id",
         *MESSAGE_ORDER,
         F.coalesce(category(F.col("gender")), F.lit("unknown")).alias("gender"),

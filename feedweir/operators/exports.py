@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.json_values import json_array
 from feedweir.operators.records import select_fields
 from feedweir.schemas import ID
 
@@ -29,5 +30,4 @@ def records_export(rows: DataFrame, fields: Sequence[str], ids_per_page: int = 1
     records = F.flatten(
         F.transform("entries", lambda entry: F.array_repeat(entry["record"], entry["copies"].cast("int")))
     )
-    body = F.concat(F.lit("["), F.array_join(records, ","), F.lit("]"))
-    return pages.select("page_no", "record_count", body.alias("body"))
+    return pages.select("page_no", "record_count", json_array(records).alias("body"))

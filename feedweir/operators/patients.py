@@ -11,9 +11,9 @@ from feedweir.functions.measures import flag, plausible
 from feedweir.functions.text import exact_integer, whole_number
 from feedweir.operators.ordered import last_per_key, offset_block, with_neighbours
 from feedweir.operators.polls import parse_polls, usable
-from feedweir.operators.readings import history_records, latest_readings, readings
+from feedweir.operators.readings import history_records, latest_per_patient, readings
 from feedweir.operators.source_files import records_by_name
-from feedweir.schemas import ID, LABEL, MEASURES, MESSAGE_ADDRESS, PATIENT_FIELDS, all_strings, column_names
+from feedweir.schemas import ID, LABEL, MEASURES, PATIENT_FIELDS, all_strings, column_names
 from feedweir.tables.catalog import Layout, cut_lines
 
 # Offsets order messages only within a partition, so a patient is followed in each separately.
@@ -25,7 +25,7 @@ def merge_history_and_live(history_lines: DataFrame, messages: DataFrame) -> Dat
     measures = column_names(MEASURES)
     lines = history_records(history_lines).select("id", "file_id", "line_no", "diabetes", *measures)
     history = last_per_key(lines.dropna(subset="id"), ["id"], ["file_id", "line_no"]).alias("history")
-    live = latest_readings(messages, measures).alias("live")
+    live = latest_per_patient(readings(messages, MEASURES)).alias("live")
     origin = F.when(F.col("sent_at").isNull(), "history").when(F.col("file_id").isNull(), "live")
     return history.join(live, "id", "full").select(
         "id",
@@ -48,7 +48,7 @@ def history_summary(history_lines: DataFrame) -> DataFrame:
 
 def enrich_with_history(messages: DataFrame, summary: DataFrame) -> DataFrame:
     """Each reading's HbA1c beside its patient's row of `history_summary`."""
-    current = readings(messages).select(*MESSAGE_ADDRESS, "id", "hba1c_level")
+    current = readings(messages, ["HbA1c_Level"]).drop("sent_at")
     return current.join(summary, "id", "left").select(
         *current.columns, F.zeroifnull("history_count").alias("history_count"), "known_diabetes", "history_hba1c"
     )
@@ -56,7 +56,7 @@ def enrich_with_history(messages: DataFrame, summary: DataFrame) -> DataFrame:
 
 def glucose_levels(messages: DataFrame) -> DataFrame:
     """The readings that have a plausible blood glucose level."""
-    measured = readings(messages).select(*MESSAGE_ADDRESS, "id", "bloodglucose_level")
+    measured = readings(messages, ["BloodGlucose_Level"]).drop("sent_at")
     return measured.where(plausible("BloodGlucose_Level").isNotNull())
 
 
@@ -89,7 +89,7 @@ def reconcile_ids(files: DataFrame, polls: DataFrame, messages: DataFrame, lande
         {
             "file_records": records_by_name(files, [ID]).withColumn("id", whole_number(F.col("id"))),
             "feed_records": records.withColumn("id", exact_integer(F.col("record")[ID])),
-            "messages": readings(messages),
+            "messages": readings(messages, fields=()),
             "landed_lines": cut_lines(landed_lines, landed_types, Layout.CSV_LINES),
         }
     )

@@ -13,16 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions import inference
+from feedweir.functions.binding import evaluate_once
 from feedweir.functions.json_values import (
     array_tokens,
     as_array,
+    inferred_json,
+    inferred_text,
     is_record_array,
-    token_number,
+    json_object,
+    json_string,
     token_rank,
-    token_text,
 )
 from feedweir.functions.messages import message_key
-from feedweir.operators.records import declared_fields, evaluate_once
+from feedweir.operators.records import declared_fields, unpack
 from feedweir.schemas import POLL_ADDRESS, Schema
 
 _HTTP_OK = 200
@@ -84,13 +87,14 @@ def explode_records(parsed: DataFrame) -> DataFrame:
 
 def json_records(polls: DataFrame, schema: Schema) -> DataFrame:
     """The records of every good poll under one declared schema, and a `problem` row for the rest."""
-    return explode_records(parse_polls(polls)).select(
-        *POLL_ADDRESS, "problem", "record_no", *declared_fields(F.col("record"), schema)
-    )
+    typed = unpack(F.col("record"), lambda tokens: declared_fields(tokens, schema))
+    return explode_records(parse_polls(polls)).select(*POLL_ADDRESS, "problem", "record_no", typed)
 
 
 def _field_type(field: Column) -> Column:
-    return inference.widest(F.transform("records", lambda record: token_rank(record[field])))
+    """The inferred type of one entry of all `records`, given by its name or its place."""
+    tokens = F.transform("records", lambda record: record[field])
+    return inference.widest(F.transform(tokens, token_rank))
 
 
 def with_inferred_schema(parsed: DataFrame) -> DataFrame:
@@ -116,35 +120,38 @@ def inferred_schemas(polls: DataFrame) -> DataFrame:
     )
 
 
-def _typed_choices(field: str, position: int) -> list[Column]:
-    """A record's field as a bigint, a double and a string; all but the poll's type are null."""
-    token, field_type = F.col("record")[field], F.col("types")[position]
-    return [
-        F.when(field_type == inference.BIGINT, token.try_cast("bigint")),
-        F.when(field_type == inference.DOUBLE, token_number(token)),
-        F.when(field_type == inference.STRING, token_text(token)),
-    ]
-
-
 def encode_polls(polls: DataFrame, fields: Sequence[str], key: str | None = None) -> DataFrame:
     """One JSON message per record of each complete poll, and a `problem` row for every other poll.
 
-    A message holds `fields` in that order, with the types inferred for its own poll, and is keyed
-    by the field `key`. Each field enters the JSON writer once per possible type; the writer leaves
-    out nulls, so only the inferred one appears.
+    A message holds `fields` in that order, with the types inferred for its own poll and without
+    nulls. Its key is the field `key`, which must be one of them.
     """
     if key is not None and key not in fields:
         raise ValueError(f"the key {key} must be one of the published fields")
-    types = F.transform(F.lit(list(fields)), _field_type)
-    records = explode_records(parse_polls(polls, fields).withColumn("types", types))
-    choices = {field: _typed_choices(field, position) for position, field in enumerate(fields)}
-    typed = F.struct(*(choice.alias(field) for field in fields for choice in choices[field]))
-    key_choices = [F.lit(None)] if key is None else choices[key]
+    names, record = F.lit(list(fields)), F.col("record")
+
+    def describe(name: Column, place: Column) -> Column:
+        label = F.concat(json_string(name), F.lit(":"))
+        return F.struct(label.alias("label"), _field_type(place).alias("type"))
+
+    def member(field: Column, token: Column) -> Column:
+        return F.concat(field["label"], inferred_json(token, field["type"]))
+
+    # From here on a record is the array of its published tokens, which is cheaper to look into.
+    selected = F.transform("records", lambda tokens: F.transform(names, lambda name: tokens[name]))
+    parsed = evaluate_once(parse_polls(polls, fields), selected=F.when(F.col("problem").isNull(), selected))
+    narrowed = parsed.select(*POLL_ADDRESS, "problem", F.col("selected").alias("records"))
+    records = explode_records(narrowed.withColumn("layout", F.transform(names, describe)))
+
+    key_text = F.lit(None)
+    if key is not None:
+        place = fields.index(key)
+        key_text = inferred_text(record[place], F.col("layout")[place]["type"])
     return records.select(
         *POLL_ADDRESS,
         "problem",
-        F.coalesce(*map(message_key, key_choices)).alias("msg_key"),
-        F.to_json(typed).alias("msg_value"),
+        message_key(key_text).alias("msg_key"),
+        json_object(F.zip_with("layout", record, member)).alias("msg_value"),
     )
 
 

@@ -4,13 +4,16 @@ A **reading** is a message whose ID field is an integer. Its measures are read l
 counts whether or not it is quoted, and anything else is null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.binding import let
 from feedweir.functions.messages import payload_text
 from feedweir.functions.text import exact_integer, number, whole_number
 from feedweir.operators.ordered import last_per_key
-from feedweir.operators.records import evaluate_once, with_texts
+from feedweir.operators.records import message_texts, text_fields, unpack
 from feedweir.schemas import (
     HISTORY_FIELDS,
     ID,
@@ -27,21 +30,26 @@ from feedweir.tables.catalog import Layout, cut_lines
 
 VALID = "ok"
 
+_READING_FIELDS = (*PATIENT_TEXTS, *MEASURES, *PATIENT_FLAGS)
 _HISTORY_TYPES = (
     dict.fromkeys(HISTORY_FIELDS, "bigint") | dict.fromkeys(MEASURES, "double") | all_strings(PATIENT_TEXTS)
 )
 
 
-def readings(messages: DataFrame) -> DataFrame:
-    """Each reading's place and time, its `id`, and its other fields in lower-case columns."""
-    texts = F.col("texts")
-    identified = evaluate_once(with_texts(messages), id=exact_integer(texts[ID]))
-    return identified.where(F.col("id").isNotNull()).select(
-        *MESSAGE_ORDER,
-        "id",
-        *(texts[field].alias(field.lower()) for field in PATIENT_TEXTS),
-        *(number(texts[field]).alias(field.lower()) for field in MEASURES),
-        *(whole_number(texts[field], "int").alias(field.lower()) for field in PATIENT_FLAGS),
+def readings(messages: DataFrame, fields: Sequence[str] = _READING_FIELDS) -> DataFrame:
+    """Each reading's place and time, its `id`, and its `fields` in lower-case columns."""
+
+    def typed(field: str) -> Column:
+        if field in MEASURES:
+            return number(F.col(field))
+        return whole_number(F.col(field), "int") if field in PATIENT_FLAGS else F.col(field)
+
+    def identified(texts: Column) -> list[Column]:
+        return [let(texts[ID], exact_integer).alias("id"), *text_fields(texts, fields)]
+
+    parsed = messages.select(*MESSAGE_ORDER, unpack(message_texts(), identified))
+    return parsed.where(F.col("id").isNotNull()).select(
+        *MESSAGE_ORDER, "id", *(typed(field).alias(field.lower()) for field in fields)
     )
 
 
@@ -50,28 +58,23 @@ def latest_per_patient(rows: DataFrame) -> DataFrame:
     return last_per_key(rows, ["id"], MESSAGE_ORDER)
 
 
-def latest_readings(messages: DataFrame, columns: list[str]) -> DataFrame:
-    """The id, place and time of each patient's latest reading, and its `columns`."""
-    return latest_per_patient(readings(messages).select("id", *MESSAGE_ORDER, *columns))
-
-
 def history_records(lines: DataFrame) -> DataFrame:
     """History lines with the same columns as readings, and the `diabetes` label."""
     return cut_lines(lines, _HISTORY_TYPES, Layout.PLAIN).drop("line_text")
 
 
-def _verdict(texts: Column) -> Column:
+def _verdict() -> Column:
     verdict = (
-        F.when(texts.isNull(), "unreadable")
-        .when(exact_integer(texts[ID]).isNull(), "no_id")
-        .when(~payload_text(F.col("msg_key")).eqNullSafe(texts[ID]), "key_mismatch")
+        F.when(~F.col("readable"), "unreadable")
+        .when(exact_integer(F.col(ID)).isNull(), "no_id")
+        .when(~payload_text(F.col("msg_key")).eqNullSafe(F.col(ID)), "key_mismatch")
     )
     for measure, limits in PLAUSIBLE_RANGES.items():
-        in_range = number(texts[measure]).between(*limits).eqNullSafe(True)
-        verdict = verdict.when((texts[measure] != "NaN") & ~in_range, "bad_measure")
+        in_range = let(number(F.col(measure)), lambda value: value.between(*limits))
+        verdict = verdict.when((F.col(measure) != "NaN") & ~in_range.eqNullSafe(True), "bad_measure")
     for flag in PATIENT_FLAGS:
-        is_flag = number(texts[flag]).isin(0, 1).eqNullSafe(True)
-        verdict = verdict.when(texts[flag].isNotNull() & ~is_flag, "bad_flag")
+        is_flag = number(F.col(flag)).isin(0, 1)
+        verdict = verdict.when(F.col(flag).isNotNull() & ~is_flag.eqNullSafe(True), "bad_flag")
     return verdict.otherwise(VALID)
 
 
@@ -81,12 +84,17 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     The verdict is the first fault found: `unreadable`, `no_id`, `key_mismatch`, `bad_measure` or
     `bad_flag`. A missing measure or flag is no fault.
     """
-    texts, is_valid = F.col("texts"), F.col("verdict") == VALID
-    return evaluate_once(with_texts(messages), verdict=_verdict(texts)).select(
+
+    def fields(texts: Column) -> list[Column]:
+        return [texts.isNotNull().alias("readable"), *text_fields(texts, PATIENT_FIELDS)]
+
+    parsed = messages.select("*", unpack(message_texts(), fields))
+    is_valid = F.col("verdict") == VALID
+    return parsed.withColumn("verdict", _verdict()).select(
         *MESSAGE_ADDRESS,
         "sent_at",
         "verdict",
-        *(F.when(is_valid, texts[field]).alias(field.lower()) for field in PATIENT_FIELDS),
+        *(F.when(is_valid, F.col(field)).alias(field.lower()) for field in PATIENT_FIELDS),
         F.when(~is_valid, F.col("msg_key")).alias("raw_key"),
         F.when(~is_valid, F.col("msg_value")).alias("raw_value"),
     )

@@ -3,27 +3,18 @@
 All of these are narrow and work alike on batches and streams.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir import sql
-from feedweir.functions.json_values import object_texts, object_tokens, token_value
+from feedweir.functions.binding import evaluate_once, let
+from feedweir.functions.json_values import object_texts, object_tokens, token_reader
 from feedweir.functions.messages import message_key, payload_text
 from feedweir.schemas import Schema, column_names
 
 
-def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed exactly once per row.
-
-    Catalyst copies a projected expression into every filter that uses it and into the bodies of
-    array lambdas. It doesn't look through a generator, so a one-row generator pins the work here.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def select_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Keep `fields`, in that order and spelling. A missing one is an error."""
     present = set(column_names(rows.columns))
@@ -71,9 +62,35 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     return messages.withColumns({name: payload_text(F.col(name)) for name in ("msg_key", "msg_value")})
 
 
+def message_texts() -> Column:
+    """The map of a message's fields; null unless its value is one JSON object."""
+    return object_texts(F.col("msg_value").cast("string"))
+
+
 def with_texts(messages: DataFrame) -> DataFrame:
-    """Add `texts`, the map of each message's fields; null unless its value is one JSON object."""
-    return evaluate_once(messages, texts=object_texts(F.col("msg_value").cast("string")))
+    """Add the `message_texts` as `texts`."""
+    return evaluate_once(messages, texts=message_texts())
+
+
+def unpack(record: Column, columns: Callable[[Column], Iterable[Column]]) -> Column:
+    """A generator that evaluates `record` once and yields one row of its `columns`.
+
+    Unpacking apart from what follows also keeps each generated method short enough for the JVM to
+    compile; a longer one runs several times slower.
+    """
+    return F.inline(F.array(let(record, lambda value: F.struct(*columns(value)))))
+
+
+def text_fields(texts: Column, fields: Iterable[str]) -> list[Column]:
+    """The `fields` of a map of texts as columns."""
+    return [texts[field].alias(field) for field in fields]
+
+
+def declared_fields(tokens: Column, schema: Schema) -> list[Column]:
+    """The fields of a map of tokens as the columns of `schema`."""
+    return [
+        let(tokens[field], token_reader(sql_type)).alias(field) for field, sql_type in schema.items()
+    ]
 
 
 def parse_json_strings(
@@ -83,19 +100,13 @@ def parse_json_strings(
 
     No message is dropped: one that isn't a JSON object gives null in every field.
     """
-    texts = F.col("texts")
-    return with_texts(messages).select(*keep, *(texts[field].alias(field) for field in fields))
+    return messages.select(*keep, unpack(message_texts(), lambda texts: text_fields(texts, fields)))
 
 
 def parse_json_typed(messages: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> DataFrame:
     """Like `parse_json_strings` under declared types. A misfit is null and harms no other field."""
-    parsed = evaluate_once(messages, tokens=object_tokens(F.col("msg_value").cast("string")))
-    return parsed.select(*keep, *declared_fields(F.col("tokens"), schema))
-
-
-def declared_fields(tokens: Column, schema: Schema) -> list[Column]:
-    """The fields of a map of tokens as the columns of `schema`."""
-    return [token_value(tokens[field], sql_type).alias(field) for field, sql_type in schema.items()]
+    record = object_tokens(F.col("msg_value").cast("string"))
+    return messages.select(*keep, unpack(record, lambda tokens: declared_fields(tokens, schema)))
 
 
 def truncate_to_int(rows: DataFrame, fields: Sequence[str], suffix: str = "Int") -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.binding import evaluate_once
 from feedweir.functions.json_values import array_texts, is_record_array, names_any
 from feedweir.operators.employees import EMPLOYEE_DETAILS
-from feedweir.operators.records import evaluate_once, with_texts
+from feedweir.operators.records import with_texts
 from feedweir.schemas import ID, MESSAGE_ADDRESS, PATIENT_FIELDS
 
 _PATIENT_DETAILS = [field for field in PATIENT_FIELDS if field != ID]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedweir.functions.messages import payload_text
 from feedweir.operators.cohorts import plausible_values
 from feedweir.operators.readings import readings
+from feedweir.schemas import MEASURES
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
@@ -19,7 +20,7 @@ _TRACKED_KEYS = 4096
 
 def daily_patient_sketches(messages: DataFrame) -> DataFrame:
     """Per topic and day, the number of readings and a mergeable sketch of their ids."""
-    return readings(messages).groupBy("topic", F.col("sent_at").cast("date").alias("sent_day")).agg(
+    return readings(messages, fields=()).groupBy("topic", F.col("sent_at").cast("date").alias("sent_day")).agg(
         F.count("*").alias("readings"), F.hll_sketch_agg("id", _HLL_REGISTER_BITS).alias("sketch")
     )
 
@@ -36,7 +37,7 @@ def distinct_patients(sketches: DataFrame) -> DataFrame:
 def measure_quantiles(messages: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Estimated percentiles of each topic's plausible measures."""
     fractions = [percent / 100 for percent in percents]
-    summaries = plausible_values(readings(messages), ["topic"]).groupBy("topic", "measure").agg(
+    summaries = plausible_values(readings(messages, MEASURES), ["topic"]).groupBy("topic", "measure").agg(
         F.count("*").alias("value_count"), F.percentile_approx("value", fractions, _RANK_ACCURACY).alias("estimate")
     )
     estimates = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "estimate"))

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions import inference
+from feedweir.functions.binding import evaluate_once
 from feedweir.functions.delimited import source_cells, source_records
-from feedweir.functions.json_values import json_string
+from feedweir.functions.json_values import json_array, json_object, json_string
 from feedweir.functions.text import is_bigint_literal, number
 from feedweir.operators.ordered import with_group_min
-from feedweir.operators.records import evaluate_once
 from feedweir.workspace import materialize
 
 
@@ -87,7 +87,8 @@ def feed_bodies(files: DataFrame) -> DataFrame:
     """
 
     def describe_column(name: Column, place: Column) -> Column:
-        ranks = F.transform("rows", lambda cells: _cell_rank(F.get(cells, place)))
+        values = F.array_distinct(F.transform("rows", lambda cells: F.get(cells, place)))
+        ranks = F.transform(values, _cell_rank)
         label = F.concat(json_string(F.coalesce(name, F.lit(""))), F.lit(":"))
         return F.struct(
             name.alias("name"), place.alias("place"), label.alias("label"), inference.widest(ranks).alias("type")
@@ -98,14 +99,14 @@ def feed_bodies(files: DataFrame) -> DataFrame:
             "columns",
             lambda column: F.concat(column["label"], _json_cell(F.get(cells, column["place"]), column["type"])),
         )
-        return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+        return json_object(members)
 
     rows = evaluate_once(_split(files), rows=F.transform("records", source_cells))
     typed = evaluate_once(rows, columns=F.array_sort(F.transform("header", describe_column)))
     return typed.select(
         "file_id",
         F.size("rows").cast("bigint").alias("record_count"),
-        F.concat(F.lit("["), F.array_join(F.transform("rows", encode_row), ","), F.lit("]")).alias("body"),
+        json_array(F.transform("rows", encode_row)).alias("body"),
     )
 
 

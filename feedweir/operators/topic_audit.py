@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.json_values import object_texts
 from feedweir.functions.messages import payload_text, seconds
 from feedweir.functions.text import number
 from feedweir.operators.ordered import offset_block, with_max_before, with_neighbours
-from feedweir.operators.records import with_texts
+from feedweir.operators.records import message_texts
 from feedweir.schemas import MESSAGE_ADDRESS
 from feedweir.workspace import materialize
 
@@ -114,8 +113,7 @@ def late_messages(messages: DataFrame, allowed_seconds: int = 600) -> DataFrame:
 
 def ingest_rate(messages: DataFrame, window: str = "5 minutes") -> DataFrame:
     """Each topic's volume, and its unreadable and keyless messages, per window of `sent_at`."""
-    unreadable = object_texts(F.col("msg_value").cast("string")).isNull()
-    flagged = messages.select("topic", "sent_at", "msg_key", "msg_value", unreadable.alias("unreadable"))
+    flagged = messages.withColumn("unreadable", message_texts().isNull())
     windows = flagged.groupBy("topic", F.window("sent_at", window).alias("window_start")).agg(
         F.count("*").alias("messages"),
         F.count_if("unreadable").alias("unreadable"),
@@ -127,10 +125,10 @@ def ingest_rate(messages: DataFrame, window: str = "5 minutes") -> DataFrame:
 
 def field_profile(messages: DataFrame, declared: Sequence[str]) -> DataFrame:
     """Every field that occurs on each topic, `declared` or not, and what its values look like."""
-    fields = with_texts(messages).select("topic", F.explode("texts").alias("field_name", "text"))
+    fields = messages.select("topic", F.explode(message_texts()).alias("field_name", "text"))
     texts = fields.groupBy("topic", "field_name", "text").count()
 
-    def messages_with(value):
+    def messages_with(value: Column) -> Column:
         return F.sum(F.when(value.isNotNull(), F.col("count")).otherwise(0))
 
     return texts.groupBy("topic", "field_name").agg(

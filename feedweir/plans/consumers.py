@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.functions.delimited import LINE_OPTIONS
 from feedweir.jobs import consumers, flows
 from feedweir.jobs.consumers import Consumer
 from feedweir.operators.records import decode_payloads, lower_case_columns
@@ -12,7 +11,7 @@ from feedweir.sources.dataset import LIVE_TOPIC, TRIAL_TOPIC, Dataset
 from feedweir.sources.topics import FolderTopic
 from feedweir.streaming.runs import Destination
 from feedweir.streaming.sinks import keep_refreshed, read_landed
-from feedweir.tables.catalog import table_scan, typed_read
+from feedweir.tables.catalog import read_lines, table_scan, typed_read
 from feedweir.workspace import Workspace
 
 
@@ -43,7 +42,7 @@ def patient_topic_to_csv_id_first(spark: SparkSession, data_dir: str) -> DataFra
     topic = Dataset(spark, data_dir).patient_topic(LIVE_TOPIC)
     landing = Destination.below(Workspace(spark, "landing").path("patients"))
     consumers.topic_to_csv(spark, topic, landing, consumers.PATIENT_TEXT_ID_FIRST, show_rows=10).awaitTermination()
-    return spark.read.schema("line_text string").options(**LINE_OPTIONS).text(landing.folder)
+    return read_lines(spark, landing.folder)
 
 
 def employee_topic_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:

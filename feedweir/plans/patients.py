@@ -11,7 +11,7 @@ from feedweir.operators import cohorts
 from feedweir.operators.landing_audit import committed_lines
 from feedweir.operators.patients import reconcile_ids
 from feedweir.operators.readings import readings
-from feedweir.schemas import PATIENT_TEXTS, column_names
+from feedweir.schemas import MEASURES, PATIENT_FLAGS
 from feedweir.sources.dataset import LIVE_TOPIC, Dataset
 from feedweir.workspace import Workspace
 
@@ -70,5 +70,5 @@ def diabetes_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each reading's combination of values is for its age, and which field to check."""
     dataset = Dataset(spark, data_dir)
-    records = readings(dataset.table("patient_messages", parsed=True)).drop("sent_at", *column_names(PATIENT_TEXTS))
-    return score_anomalies(records, age_profiles(dataset.table("patients")))
+    records = readings(dataset.table("patient_messages", parsed=True), (*MEASURES, *PATIENT_FLAGS))
+    return score_anomalies(records.drop("sent_at"), age_profiles(dataset.table("patients")))

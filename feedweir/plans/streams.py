@@ -119,7 +119,7 @@ def stream_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_diabetes_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn diabetes risk from the labelled history, and score the live readings as they arrive."""
     workspace = Workspace(spark, "scoring")
-    model_folder, output = workspace.path("model"), Destination.below(workspace.path("scores"))
-    RiskModel.train(history_records(Dataset(spark, data_dir).table("history_lines"))).save(spark, model_folder)
-    patients.score_readings(_patient_stream(spark, data_dir, LIVE_TOPIC), model_folder, output).awaitTermination()
+    model_path, output = workspace.path("model.json"), Destination.below(workspace.path("scores"))
+    RiskModel.train(history_records(Dataset(spark, data_dir).table("history_lines"))).save(spark, model_path)
+    patients.score_readings(_patient_stream(spark, data_dir, LIVE_TOPIC), model_path, output).awaitTermination()
     return read_landed(spark, output.folder).drop("topic")

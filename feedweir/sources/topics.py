@@ -25,6 +25,8 @@ _OFFSET_RESET = "auto.offset.reset"
 _STARTING_OFFSETS = "startingOffsets"
 # Kafka's stand-ins for the two ends of a partition, by offset reset policy.
 _RESET_OFFSETS = {"earliest": -2, "latest": -1}
+# The only client properties whose names have no dot; Spark's own options never have one.
+_UNDOTTED_PROPERTIES = ("acks", "retries")
 # Spark moves raw bytes and keeps progress in the checkpoint, so these would be ignored or harmful.
 _RESERVED_OPTIONS = (
     "key.deserializer",
@@ -39,7 +41,7 @@ _RESERVED_OPTIONS = (
 def connector_options(options: Mapping[str, str]) -> dict[str, str]:
     """Kafka client properties in the form that Spark's connector expects.
 
-    Dotted names get the `kafka.` prefix, without which Spark ignores them. Spark's own options,
+    They get the `kafka.` prefix, without which Spark ignores them. Spark's own options,
     such as `maxOffsetsPerTrigger`, pass as they are. The offset reset policy becomes
     `startingOffsets`, which is `earliest` unless the caller says otherwise.
     """
@@ -52,8 +54,10 @@ def connector_options(options: Mapping[str, str]) -> dict[str, str]:
             if value not in _RESET_OFFSETS:
                 raise ValueError(f"{given} must be earliest or latest, not {value}")
             translated[_STARTING_OFFSETS] = value
+        elif "." in name or name in _UNDOTTED_PROPERTIES:
+            translated[f"kafka.{name}"] = value
         else:
-            translated[f"kafka.{name}" if "." in name else given] = value
+            translated[given] = value
     return translated
 
 
@@ -176,7 +180,8 @@ class FolderTopic(Topic):
     @classmethod
     def create(cls, spark: SparkSession, path: str, name: str) -> Self:
         """A topic in the folder `path`, which is made so that consumers can subscribe at once."""
-        storage.make_folder(spark, path)
+        if not storage.exists(spark, path):
+            storage.make_folder(spark, path)
         return cls(path, name)
 
     def _own_messages(self, stored: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Callable
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -48,7 +49,8 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def to_url(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URL, so that two spellings of one place compare equal."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString().rstrip("/")
+    url = urlsplit(file_system.makeQualified(location).toUri().toASCIIString())
+    return f"{url.scheme}://{url.netloc}{url.path.rstrip('/')}"
 
 
 def overlaps(spark: SparkSession, first: str, second: str) -> bool:

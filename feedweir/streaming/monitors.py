@@ -28,9 +28,17 @@ def ingest_rate_table(folder: str) -> VersionedTable:
 
 def monitor_ingest_rate(messages: DataFrame, destination: Destination, window: str = "5 minutes") -> StreamingQuery:
     """Keep each topic's volume per window up to date; a late message revises its own window."""
-    writer = destination.writer(ingest_rate(messages, window), f"ingest rate per {window}")
+    table = ingest_rate_table(destination.folder)
+
+    def store(revised: DataFrame, batch_id: int) -> None:
+        if not table.upsert(revised, batch_id):
+            # Spark saves a batch's state only if the batch is computed, even when it is a replay.
+            revised.write.save(format="noop", mode="append")
+
+    windows = ingest_rate(messages, window)
+    writer = destination.writer(windows, f"ingest rate per {window}").outputMode("update")
     with state_on_disk(messages.sparkSession):
-        return writer.outputMode("update").foreachBatch(ingest_rate_table(destination.folder).upsert).start()
+        return writer.foreachBatch(store).start()
 
 
 def sessions_table(folder: str, gap_seconds: int = 300) -> VersionedTable:

@@ -92,7 +92,7 @@ def look_up_history(messages: DataFrame, history_lines: DataFrame, destination:
     return stream_to_parquet(enrich_with_history(messages, summary), destination, "history lookup")
 
 
-def score_readings(messages: DataFrame, model_folder: str, destination: Destination) -> StreamingQuery:
-    """Land each reading's diabetes risk by the model saved in `model_folder`."""
-    scored = RiskModel.load(messages.sparkSession, model_folder).score(readings(messages))
+def score_readings(messages: DataFrame, model_path: str, destination: Destination) -> StreamingQuery:
+    """Land each reading's diabetes risk by the model saved at `model_path`."""
+    scored = RiskModel.load(messages.sparkSession, model_path).score(readings(messages))
     return stream_to_parquet(scored.select(*MESSAGE_ADDRESS, "id", "risk"), destination, "risk scores")

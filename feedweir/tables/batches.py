@@ -91,11 +91,11 @@ class VersionedTable:
         """Make `rows` the whole content, and return them as stored."""
         return store_once(rows, self._path((0, version)))
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Merge `rows` into the table. Repeating a version changes nothing."""
+    def upsert(self, rows: DataFrame, version: int) -> bool:
+        """Merge `rows` into the table. A repeated version changes nothing and gives False."""
         spark = rows.sparkSession
         if version < self.next_version(spark):
-            return
+            return False
         span = 1
         while (version + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
@@ -104,6 +104,7 @@ class VersionedTable:
         if folded:
             rows = rows.unionByName(spark.read.parquet(*folded))
         store_once(self.merge(rows), self._path((first, version)))
+        return True
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The parts that neither readers nor a replayed batch need; a retention job may drop them."""

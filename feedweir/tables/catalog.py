@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import sql, storage
+from feedweir.functions.binding import evaluate_once
 from feedweir.functions.delimited import LANDING_CSV_OPTIONS, LINE_OPTIONS
 from feedweir.functions.text import typed_cell_sql
-from feedweir.operators.records import evaluate_once
 from feedweir.schemas import Schema, all_strings, column_names
 
 _RAW_SUFFIX = "_raw"
@@ -72,6 +72,11 @@ def cut_lines(lines: DataFrame, schema: Schema, layout: Layout) -> DataFrame:
     return cut.selectExpr("*", *_columns_sql(schema, layout)).drop("cells")
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each physical line of the text files of `folder`, as `line_text`."""
+    return spark.read.options(**LINE_OPTIONS).text(folder).withColumnRenamed("value", _LINE)
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Add each `line_text` to the text files of `folder`."""
     lines.select(_LINE).write.mode("append").options(**LINE_OPTIONS).text(folder)
@@ -160,7 +165,13 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
 
 
 def point_view(spark: SparkSession, view: str, table: str) -> None:
-    """Make `view` show `table`, columns included, in one step that readers can't catch half done."""
+    """Make the name `view` show `table`, columns included.
+
+    An existing view is switched in one step that readers can't catch half done. An external table
+    of that name has to be dropped first, once.
+    """
+    if table_location(spark, view) is not None:
+        drop_external_table(spark, view)
     spark.sql(
         f"CREATE OR REPLACE VIEW {sql.table_identifier(view)} AS SELECT * FROM {sql.table_identifier(table)}"
     )

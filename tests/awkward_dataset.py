@@ -4,6 +4,7 @@ Every person in it, and every piece of corrupted text, is made up for the tests.
 """
 
 import json
+from collections.abc import Container
 from pathlib import Path
 
 from feedweir.schemas import SOURCE_HEADER
@@ -29,7 +30,7 @@ NAMES = [
     '{"a":"~1"}',
     'x":"1',
     "[1]",
-    "Ünï 🌿 ",
+    "Ünï 🌿\u00a0",
     "long " * 3000,
 ]
 MEASURE_VALUES = [6.99999999, -6.9, "6.5", " 85", "7.", ".5", "1e2", "", "NaN", NAN, None, True, 3e10, 1e39, 200, 0]
@@ -135,19 +136,19 @@ def _files() -> list[tuple]:
     quoted = ['"' + name.replace('"', '""') + '"' for name in NAMES]
     texts = [
         "\n".join([header, *(line(name=name) for name in quoted)]) + "\n",
-        "﻿" + "\r\n".join([header, "", line("007", age="0.5"), "", *(line(name=name) for name in quoted)]),
+        "\ufeff" + "\r\n".join([header, "", line("007", age="0.5"), "", *(line(name=name) for name in quoted)]),
         "\n".join(["", header, line(age="n/a"), "1,Short", line(tail=",0,,extra"), ",,", '""', "  ", line(tail=","), ""]),
         "\n".join([header.removesuffix(",Diabetes"), line("9000000001", age="1e2", tail=""), line("+5", age="3e10", tail="")]),
         "\r\n".join([header + ",Site", line(" 2", tail=",1,North"), line("2.0", " x ", "-6.9", ",1.0,"), ""]),
         "Name,ID,age\nSwapped,4,#1\n",
         f'{header}\r\n{line()}\n{line(tail=",1")}\r\n\r\n{line(tail=",")}"1"\r\n',
         f"{header}\n{line()}\r\n\r\n{line()}",
-        "﻿\n\r\n" + header + "\n" + line(),
+        "\ufeff\n\r\n" + header + "\n" + line(),
         header,
         header + "\r\n",
         "",
         "",
-        "﻿",
+        "\ufeff",
         "\n\n",
     ]
     return [(40 - place, f"intake/{place}.csv", text) for place, text in enumerate([*texts, texts[0]])]
@@ -245,8 +246,9 @@ def awkward_tables() -> dict[str, list]:
     }
 
 
-def write_dataset(folder: Path, tables: dict[str, list]) -> str:
-    """Write a dataset in which every table that `tables` doesn't list is empty."""
+def write_dataset(folder: Path, tables: dict[str, list], skip: Container[str] = ()) -> str:
+    """Write a dataset, but for the tables in `skip`. One that `tables` doesn't list is empty."""
     for name, schema in TABLES.items():
-        write_parquet(folder / f"{name}.parquet", tables.get(name, []), schema)
+        if name not in skip:
+            write_parquet(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)

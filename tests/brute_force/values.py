@@ -162,7 +162,7 @@ def plain_text(value):
 
 def source_csv(content):
     """The header and the records of a source CSV file."""
-    rows = [row for row in csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")) if row]
+    rows = [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row]
     return (rows[0], [[cell or None for cell in row] for row in rows[1:]]) if rows else ([], [])
 
 

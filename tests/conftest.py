@@ -1,5 +1,7 @@
 """The session and the datasets that the tests share."""
 
+import uuid
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,9 @@ def archive(request, tmp_path_factory, awkward_dir):
     if request.param == "empty":
         return Archive(write_dataset(tmp_path_factory.mktemp("empty"), {}))
     return Archive(sample_dataset(request.param))
+
+
+@pytest.fixture
+def table():
+    """A table name in a database that doesn't exist yet."""
+    return f"clinic_{uuid.uuid4().hex}.records"

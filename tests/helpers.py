@@ -1,5 +1,6 @@
 """Builders of small inputs, and comparisons of results, that the tests share."""
 
+import itertools
 import json
 import math
 import os
@@ -12,7 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.schemas import Schema
+from feedweir.schemas import MESSAGE_SCHEMA, Schema
+from feedweir.sources.topics import FolderTopic
+from feedweir.sql import ddl
 
 START = datetime(2025, 3, 9, 1, 55)
 
@@ -42,7 +45,7 @@ def _arrow(rows: Iterable, schema: Schema) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Iterable, schema: Schema) -> DataFrame:
     """A DataFrame of tuples or dicts."""
-    return spark.createDataFrame(_arrow(rows, schema))
+    return spark.createDataFrame(_arrow(rows, schema), ddl(schema))
 
 
 def write_parquet(path: Path, rows: Iterable, schema: Schema) -> None:
@@ -139,3 +142,27 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in earlier.items():
             spark.conf.set(key, value)
+
+
+class GrowingTopic:
+    """A folder of archived messages to which a test adds a file at a time."""
+
+    def __init__(self, folder: Path):
+        self._folder = folder
+        self._numbers = itertools.count()
+
+    def add(self, messages: Iterable[dict]) -> None:
+        draft = self._folder / "_draft"
+        write_parquet(draft, messages, MESSAGE_SCHEMA)
+        draft.rename(self._folder / f"{next(self._numbers)}.parquet")
+
+    def topic(self, name: str | None = "patients_live") -> FolderTopic:
+        return FolderTopic(str(self._folder), name)
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a checkpoint as a crash would just after the last batch's output was written."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
