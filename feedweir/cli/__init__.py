@@ -16,7 +16,9 @@ DEFAULT_COMMAND = "produce"
 
 def parse_arguments(arguments: Sequence[str]) -> argparse.Namespace:
     """The parsed command line; its `run` takes a session and the arguments."""
-    parser = argparse.ArgumentParser("feedweir", description=feedweir.__doc__, fromfile_prefix_chars="@")
+    parser = argparse.ArgumentParser(
+        "feedweir", description=feedweir.__doc__, fromfile_prefix_chars="@"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for group in (produce, consume, load):
         group.add_commands(commands)

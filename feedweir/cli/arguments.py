@@ -36,7 +36,14 @@ def name_and_value(text: str) -> tuple[str, str]:
 
 def add_pairs(parser: ArgumentParser, flag: str, description: str) -> None:
     """Add a `NAME=VALUE` argument that can be repeated."""
-    parser.add_argument(flag, type=name_and_value, action="append", default=[], metavar="NAME=VALUE", help=description)
+    parser.add_argument(
+        flag,
+        type=name_and_value,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help=description,
+    )
 
 
 def add_transport(parser: ArgumentParser) -> None:
@@ -95,7 +102,10 @@ def add_destination(parser: ArgumentParser) -> None:
     parser.add_argument("--folder", required=True, help="where the output goes")
     parser.add_argument("--checkpoint", required=True, help="where progress is kept")
     parser.add_argument(
-        "--every", type=float, metavar="SECONDS", help="run until stopped, instead of catching up once"
+        "--every",
+        type=float,
+        metavar="SECONDS",
+        help="run until stopped, instead of catching up once",
     )
 
 

@@ -4,7 +4,14 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from feedweir.cli.arguments import add_command, add_destination, add_topic, comma_list, destination_from, topic_from
+from feedweir.cli.arguments import (
+    add_command,
+    add_destination,
+    add_topic,
+    comma_list,
+    destination_from,
+    topic_from,
+)
 from feedweir.jobs import consumers
 from feedweir.jobs.consumers import Consumer
 from feedweir.streaming import monitors, patients, routing
@@ -39,7 +46,9 @@ def _consumer_from(args: Namespace) -> Consumer:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land a topic as checkpointed CSV files, optionally under an external table."""
-    topic, destination, consumer = topic_from(spark, args), destination_from(args), _consumer_from(args)
+    topic, destination, consumer = (
+        topic_from(spark, args), destination_from(args), _consumer_from(args)
+    )
     if args.table:
         consumers.topic_to_csv_table(spark, topic, destination, consumer, args.table, args.refresh)
     else:
@@ -48,25 +57,33 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 def _land_table(spark: SparkSession, args: Namespace) -> None:
     """Stream a topic straight into an external Parquet table."""
-    topic, destination, consumer = topic_from(spark, args), destination_from(args), _consumer_from(args)
+    topic, destination, consumer = (
+        topic_from(spark, args), destination_from(args), _consumer_from(args)
+    )
     consumers.topic_to_table(spark, topic, destination, consumer, args.table).awaitTermination()
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Land a topic again from its start and switch a table name to the new files."""
-    build = consumers.rebuild_table(spark, topic_from(spark, args), args.root, _consumer_from(args), args.table)
+    build = consumers.rebuild_table(
+        spark, topic_from(spark, args), args.root, _consumer_from(args), args.table
+    )
     print(f"Go on with: land --folder {build.folder} --checkpoint {build.checkpoint}")
 
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show ten parsed messages without touching any consumer's checkpoint."""
-    consumers.preview_topic(spark, topic_from(spark, args), list(_consumer_from(args).message_schema)).show()
+    consumers.preview_topic(
+        spark, topic_from(spark, args), list(_consumer_from(args).message_schema)
+    ).show()
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Land the raw messages that follow a consumer's saved offsets."""
     topic, offsets = topic_from(spark, args), spark.read.parquet(args.offsets)
-    consumers.catch_up(spark, topic, destination_from(args), offsets, args.consumer).awaitTermination()
+    consumers.catch_up(
+        spark, topic, destination_from(args), offsets, args.consumer
+    ).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -77,7 +94,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _match(spark: SparkSession, args: Namespace) -> None:
     """Count, for each message of a topic, its copies on another one at about the same time."""
-    probes, others = (topic_from(spark, args, name).stream(spark) for name in (args.topic, args.against))
+    probes, others = (
+        topic_from(spark, args, name).stream(spark) for name in (args.topic, args.against)
+    )
     monitors.match_topics(probes, others, destination_from(args), args.within).awaitTermination()
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from feedweir import schemas
-from feedweir.cli.arguments import add_command, add_feeds, add_topic, comma_list, feeds_from, topic_from
+from feedweir.cli.arguments import (
+    add_command,
+    add_feeds,
+    add_topic,
+    comma_list,
+    feeds_from,
+    topic_from,
+)
 from feedweir.jobs import flows, loads
 from feedweir.models.risk import RiskModel
 from feedweir.operators.readings import history_records
@@ -49,7 +56,9 @@ def _serve_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _define_table(spark: SparkSession, args: Namespace) -> None:
     """Lay an external table over a folder of comma-separated text, and show its first rows."""
-    catalog.external_table(spark, args.table, _schema_from(args), args.location, catalog.Layout(args.layout))
+    catalog.external_table(
+        spark, args.table, _schema_from(args), args.location, catalog.Layout(args.layout)
+    )
     catalog.table_scan(spark, args.table).show()
 
 
@@ -60,18 +69,24 @@ def _print_ddl(spark: SparkSession, args: Namespace) -> None:
 
 def _patient_flow(spark: SparkSession, args: Namespace) -> None:
     """Take CSV files through feeds, a topic and landed files to an integer table."""
-    flows.csv_to_int_table(read_files(spark, args.source), topic_from(spark, args), args.root, args.table).show()
+    flows.csv_to_int_table(
+        read_files(spark, args.source), topic_from(spark, args), args.root, args.table
+    ).show()
 
 
 def _employee_flow(spark: SparkSession, args: Namespace) -> None:
     """Run the employee producer and consumer together, from feeds to a table."""
     feeds, topic = feeds_from(spark, args, "employee"), topic_from(spark, args)
-    flows.employee_feed_to_table(spark, feeds, topic, args.root, args.table, args.pause, args.pause).show()
+    flows.employee_feed_to_table(
+        spark, feeds, topic, args.root, args.table, args.pause, args.pause
+    ).show()
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Learn diabetes risk from a folder of history files and save the model."""
-    RiskModel.train(history_records(catalog.read_lines(spark, args.history))).save(spark, args.model)
+    RiskModel.train(
+        history_records(catalog.read_lines(spark, args.history))
+    ).save(spark, args.model)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +117,9 @@ def add_commands(commands) -> None:
     serve.add_argument("--feeds", required=True, help="a new folder for the list of feeds")
 
     define = add_command(commands, "define-table", _define_table)
-    define.add_argument("--layout", choices=[layout.value for layout in catalog.Layout], default="csv")
+    define.add_argument(
+        "--layout", choices=[layout.value for layout in catalog.Layout], default="csv"
+    )
 
     ddl = add_command(commands, "print-ddl", _print_ddl)
 

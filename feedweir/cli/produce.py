@@ -4,7 +4,15 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from feedweir.cli.arguments import add_command, add_feeds, add_topic, add_transport, comma_list, feeds_from, topic_from
+from feedweir.cli.arguments import (
+    add_command,
+    add_feeds,
+    add_topic,
+    add_transport,
+    comma_list,
+    feeds_from,
+    topic_from,
+)
 from feedweir.jobs import producers
 from feedweir.schemas import HISTORY_FIELDS, ID, PATIENT_FIELDS
 
@@ -13,7 +21,9 @@ def _produce(spark: SparkSession, args: Namespace) -> None:
     """Keep polling feeds and publish every record as a keyed JSON message (the default)."""
     feeds, topic = feeds_from(spark, args, args.kind), topic_from(spark, args)
     fields = args.fields or producers.FIELDS_BY_KIND[args.kind]
-    query = producers.feed_to_topic(spark, feeds, topic, args.report, args.checkpoint, fields, args.pause, args.polls)
+    query = producers.feed_to_topic(
+        spark, feeds, topic, args.report, args.checkpoint, fields, args.pause, args.polls
+    )
     query.awaitTermination()
 
 
@@ -28,7 +38,9 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
     names = {"patient": args.patient_topic, "employee": args.employee_topic}
     topics = {kind: topic_from(spark, args, name) for kind, name in names.items()}
     feeds = feeds_from(spark, args)
-    query = producers.deliver_feeds(spark, feeds, topics, args.report, args.checkpoint, args.pause, args.polls)
+    query = producers.deliver_feeds(
+        spark, feeds, topics, args.report, args.checkpoint, args.pause, args.polls
+    )
     query.awaitTermination()
 
 
@@ -40,7 +52,9 @@ def _publish_field(spark: SparkSession, args: Namespace) -> None:
 
 def _relay(spark: SparkSession, args: Namespace) -> None:
     """Poll each feed once and forward its body, unparsed, as one message."""
-    producers.relay_raw(feeds_from(spark, args).poll_once(spark), topic_from(spark, args), args.report)
+    producers.relay_raw(
+        feeds_from(spark, args).poll_once(spark), topic_from(spark, args), args.report
+    )
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -59,7 +73,9 @@ def add_commands(commands) -> None:
     produce.add_argument("--fields", type=comma_list, help="the fields to publish, in order")
 
     once = add_command(commands, "produce-once", _produce_once)
-    once.add_argument("--fields", type=comma_list, default=PATIENT_FIELDS, help="the fields to publish, in order")
+    once.add_argument(
+        "--fields", type=comma_list, default=PATIENT_FIELDS, help="the fields to publish, in order"
+    )
 
     deliver = add_command(commands, "deliver", _deliver)
     deliver.add_argument("--patient-topic", required=True)
@@ -74,13 +90,17 @@ def add_commands(commands) -> None:
 
     backfill = add_command(commands, "backfill", _backfill)
     backfill.add_argument("--source", required=True, help="the Parquet table")
-    backfill.add_argument("--fields", type=comma_list, default=HISTORY_FIELDS, help="the fields to publish, in order")
+    backfill.add_argument(
+        "--fields", type=comma_list, default=HISTORY_FIELDS, help="the fields to publish, in order"
+    )
     backfill.add_argument("--key", default=ID, help="the field that keys the messages")
     backfill.add_argument("--no-key", action="store_true", help="publish without keys")
 
     for parser in (produce, deliver):
         parser.add_argument("--checkpoint", required=True, help="where progress is kept")
-        parser.add_argument("--pause", type=float, default=10, help="seconds from one turn to the next")
+        parser.add_argument(
+            "--pause", type=float, default=10, help="seconds from one turn to the next"
+        )
         parser.add_argument("--polls", type=int, help="stop after this many turns in all")
     for parser in (produce, once, deliver, field, relay):
         parser.add_argument("--report", required=True, help="the folder that lists unusable polls")

@@ -18,4 +18,8 @@ def widest(ranks: Column) -> Column:
 
 def type_name(type_rank: Column) -> Column:
     """The SQL name of a ranked type; a field without values is a string."""
-    return F.when(type_rank == BIGINT, "bigint").when(type_rank == DOUBLE, "double").otherwise("string")
+    return (
+        F.when(type_rank == BIGINT, "bigint")
+        .when(type_rank == DOUBLE, "double")
+        .otherwise("string")
+    )

@@ -35,7 +35,9 @@ _NAN_TOKEN = '"NaN"'
 
 
 def _nan_as_null(json: Column) -> Column:
-    return F.when(json.contains("NaN"), F.regexp_replace(json, _UP_TO_BARE_NAN, "$1null")).otherwise(json)
+    return F.when(
+        json.contains("NaN"), F.regexp_replace(json, _UP_TO_BARE_NAN, "$1null")
+    ).otherwise(json)
 
 
 def _mark_strings(json: Column) -> Column:
@@ -119,7 +121,9 @@ def token_reader(sql_type: str) -> Callable[[Column], Column]:
 def token_rank(token: Column) -> Column:
     """The narrowest inferred type that holds a token."""
     is_integer = _is_finite_number(token) & ~token.contains(".")
-    return inference.rank(token, is_integer & token.try_cast("bigint").isNotNull(), _is_number(token))
+    return inference.rank(
+        token, is_integer & token.try_cast("bigint").isNotNull(), _is_number(token)
+    )
 
 
 def inferred_text(token: Column, field_type: Column) -> Column:

@@ -32,7 +32,7 @@ def seconds(count: int) -> Column:
 
 
 def time_slot(moment: Column, width_seconds: int) -> Column:
-    """The number of the fixed-width slot that a zoneless timestamp falls in, in any session zone."""
+    """The number of the fixed-width slot that a zoneless timestamp falls in."""
     elapsed = moment - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
     return F.call_function("div", elapsed, seconds(width_seconds))
 

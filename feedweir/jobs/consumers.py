@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir import schemas
-from feedweir.operators.records import parse_json_strings, parse_json_typed, preview, truncate_to_int
+from feedweir.operators.records import (
+    parse_json_strings,
+    parse_json_typed,
+    preview,
+    truncate_to_int,
+)
 from feedweir.operators.topic_audit import committed_offsets
 from feedweir.schemas import Schema, all_strings
 from feedweir.sources.topics import Topic
@@ -33,6 +38,9 @@ from feedweir.workspace import Workspace
 # The columns that tell which message a row came from and which run landed it.
 TRACE_SCHEMA = {"partition_no": "bigint", "msg_offset": "bigint", "run_no": "int"}
 
+# A limit for each kind of topic; a source ignores the other one.
+_SMALL_BATCHES = {"maxOffsetsPerTrigger": "1000", "maxBytesPerTrigger": str(64 << 20)}
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -57,17 +65,23 @@ class Consumer:
 PATIENT_TEXT = Consumer.of_texts(schemas.PATIENT_FIELDS)
 PATIENT_TEXT_ID_FIRST = Consumer.of_texts(schemas.PATIENT_FIELDS_ID_FIRST)
 PATIENT_FLOAT = Consumer(all_strings(schemas.PATIENT_FIELDS), schemas.PATIENT_FLOAT_TABLE)
-PATIENT_INT = Consumer(schemas.PATIENT_FLOAT_MESSAGE, schemas.PATIENT_INT_TABLE, schemas.FRACTIONAL_MEASURES)
+PATIENT_INT = Consumer(
+    schemas.PATIENT_FLOAT_MESSAGE, schemas.PATIENT_INT_TABLE, schemas.FRACTIONAL_MEASURES
+)
 EMPLOYEE_TEXT = Consumer.of_texts(schemas.EMPLOYEE_FIELDS)
 
 
 def topic_to_csv(
-    spark: SparkSession, topic: Topic, destination: Destination, consumer: Consumer, show_rows: int = 0
+    spark: SparkSession,
+    topic: Topic,
+    destination: Destination,
+    consumer: Consumer,
+    show_rows: int = 0,
 ) -> StreamingQuery:
     """Land a topic as headerless CSV files, and show a few parsed rows while the landing runs."""
     query = stream_to_csv(consumer.decode(topic.stream(spark)), destination, f"csv of {topic.name}")
     if show_rows:
-        consumer.decode(preview(topic.read(spark), show_rows)).show(show_rows)
+        consumer.decode(topic.read(spark)).show(show_rows)
     return query
 
 
@@ -105,17 +119,25 @@ def topic_to_table(
 def fan_out(
     spark: SparkSession, topic: Topic, landings: Sequence[tuple[Consumer, Destination]]
 ) -> list[StreamingQuery]:
-    """Run several CSV consumers on one topic. Each is a stream of its own, so each can stop alone."""
+    """Run several CSV consumers on one topic, each as a stream that can be stopped alone."""
     require_apart(spark, [destination for _, destination in landings])
     return [topic_to_csv(spark, topic, destination, consumer) for consumer, destination in landings]
 
 
-def preview_topic(spark: SparkSession, topic: Topic, fields: Sequence[str], count: int = 10) -> DataFrame:
-    """Any `count` parsed messages of the topic's stream, under a throwaway checkpoint."""
+def preview_topic(
+    spark: SparkSession, topic: Topic, fields: Sequence[str], count: int = 10
+) -> DataFrame:
+    """Any `count` parsed messages of the topic's stream, under a throwaway checkpoint.
+
+    The topic is read in small batches, and no further than it takes.
+    """
     destination = Destination.below(Workspace(spark, "preview").path("rows"))
-    messages = preview(topic.stream(spark), count)
+    messages = preview(topic.with_options(_SMALL_BATCHES).stream(spark), count)
     rows = parse_json_strings(messages, fields, keep=("partition_no", "msg_offset"))
-    stream_to_parquet(rows, destination).awaitTermination()
+    query = stream_to_parquet(rows, destination)
+    while not query.awaitTermination(1):
+        if query.lastProgress and read_landed(spark, destination.folder).count() == count:
+            query.stop()
     return read_landed(spark, destination.folder)
 
 
@@ -136,10 +158,14 @@ def catch_up(
     own = offsets.where((F.col("consumer") == consumer_name) & (F.col("topic") == topic.name))
     saved = committed_offsets(own).select("partition_no", "next_offset").dropna()
     start = store_once(topic.start_offsets(saved), destination.state("start"))
-    return stream_to_parquet(topic.stream(spark, start), destination, f"catch-up of {consumer_name}")
+    return stream_to_parquet(
+        topic.stream(spark, start), destination, f"catch-up of {consumer_name}"
+    )
 
 
-def rebuild_table(spark: SparkSession, topic: Topic, root: str, consumer: Consumer, table: str) -> Destination:
+def rebuild_table(
+    spark: SparkSession, topic: Topic, root: str, consumer: Consumer, table: str
+) -> Destination:
     """Land a topic from its start, and only then switch the name `table` to the new files.
 
     Each build gets a fresh folder and a fresh checkpoint below `root`. Readers see the previous

@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.operators.polls import encode_polls, json_records, of_feeds, rejected, relay_polls, usable
-from feedweir.operators.records import encode_json, parse_json_strings, preview, select_fields
+from feedweir.operators.polls import (
+    encode_polls,
+    json_records,
+    of_feeds,
+    rejected,
+    relay_polls,
+    usable,
+)
+from feedweir.operators.records import encode_json, parse_json_strings, select_fields
 from feedweir.schemas import EMPLOYEE_FIELDS, ID, PATIENT_FIELDS, PATIENT_FIELDS_ID_FIRST, Schema
 from feedweir.sources.feeds import Feeds
 from feedweir.sources.topics import Topic
@@ -47,7 +54,7 @@ def _deliver(
         topic.publish(usable(outcomes), delivery)
         _report_rejected(outcomes, report, delivery)
         if show_rows:
-            parse_json_strings(preview(usable(outcomes), show_rows), show_fields).show(show_rows)
+            parse_json_strings(usable(outcomes), show_fields).show(show_rows)
 
 
 def feed_to_topic_once(
@@ -87,10 +94,17 @@ def feed_to_topic(
 
 
 def patient_feed_to_topic(
-    spark: SparkSession, feeds: Feeds, topic: Topic, report: str, checkpoint: str, pause_seconds: float = 10
+    spark: SparkSession,
+    feeds: Feeds,
+    topic: Topic,
+    report: str,
+    checkpoint: str,
+    pause_seconds: float = 10,
 ) -> StreamingQuery:
     """The main producer: publish patient records, ID first and without the label, until stopped."""
-    return feed_to_topic(spark, feeds, topic, report, checkpoint, PATIENT_FIELDS_ID_FIRST, pause_seconds)
+    return feed_to_topic(
+        spark, feeds, topic, report, checkpoint, PATIENT_FIELDS_ID_FIRST, pause_seconds
+    )
 
 
 def patient_trial_to_topic(
@@ -103,11 +117,18 @@ def patient_trial_to_topic(
     max_polls: int = 10,
 ) -> StreamingQuery:
     """A trial run: publish patient records, in alphabetical field order, for a number of polls."""
-    return feed_to_topic(spark, feeds, topic, report, checkpoint, PATIENT_FIELDS, pause_seconds, max_polls)
+    return feed_to_topic(
+        spark, feeds, topic, report, checkpoint, PATIENT_FIELDS, pause_seconds, max_polls
+    )
 
 
 def employee_feed_to_topic(
-    spark: SparkSession, feeds: Feeds, topic: Topic, report: str, checkpoint: str, pause_seconds: float = 10
+    spark: SparkSession,
+    feeds: Feeds,
+    topic: Topic,
+    report: str,
+    checkpoint: str,
+    pause_seconds: float = 10,
 ) -> StreamingQuery:
     """Publish employee records until stopped."""
     return feed_to_topic(spark, feeds, topic, report, checkpoint, EMPLOYEE_FIELDS, pause_seconds)
@@ -150,7 +171,7 @@ def relay_raw(polls: DataFrame, topic: Topic, report: str) -> None:
 
 
 def publish_keyed(rows: DataFrame, fields: Sequence[str], topic: Topic, key: str = ID) -> None:
-    """Publish `fields` of every row of a typed table, keyed by `key`. A missing field is an error."""
+    """Publish `fields` of every row of a table, keyed by `key`. A missing field is an error."""
     topic.publish(encode_json(select_fields(rows, fields), key))
 
 

@@ -51,7 +51,9 @@ def age_profiles(register: DataFrame) -> DataFrame:
         statistics.append(F.stddev_pop(_log_measure(measure)).alias(f"deviation_{measure}"))
     for pair in _PAIRS:
         first, second = map(_log_measure, pair)
-        correlation = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
+        correlation = F.try_divide(
+            F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second)
+        )
         statistics.append((correlation * _CORRELATION_SHRINKAGE).alias(_correlation_name(*pair)))
     for field in PATIENT_FLAGS:
         odds = (F.count_if(flag(field) == 1) + 1) / (F.count_if(flag(field) == 0) + 1)
@@ -68,7 +70,9 @@ def age_profiles(register: DataFrame) -> DataFrame:
 def _with_deviations(rows: DataFrame) -> DataFrame:
     """Add each measure's standard score `z_`; a missing one is 0 and correlates with nothing."""
     scores = {
-        measure: F.try_divide(_log_measure(measure) - F.col(f"mean_{measure}"), f"deviation_{measure}")
+        measure: F.try_divide(
+            _log_measure(measure) - F.col(f"mean_{measure}"), f"deviation_{measure}"
+        )
         for measure in _JOINT
     }
     scored = rows.withColumns({f"z_{measure}": score for measure, score in scores.items()})
@@ -93,7 +97,9 @@ def _with_misfits(rows: DataFrame) -> DataFrame:
         return F.col(_correlation_name(first, second))
 
     correlations = [r(*pair) for pair in _PAIRS]
-    steps = {"determinant": 1 + 2 * math.prod(correlations) - sum(value**2 for value in correlations)}
+    steps = {
+        "determinant": 1 + 2 * math.prod(correlations) - sum(value**2 for value in correlations)
+    }
     scale, misfits = 2 * F.col("determinant"), {}
     for own in _JOINT:
         first, second = (other for other in _JOINT if other != own)

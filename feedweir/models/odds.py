@@ -30,7 +30,11 @@ def odds_ratios(patients: DataFrame, penalty: float = 0.005) -> DataFrame:
         row_count, cases = rows.agg(F.count("*"), F.count_if(F.col("diabetes") == 1)).first()
         if 0 < cases < row_count:
             regression = LogisticRegression(
-                labelCol="diabetes", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=200
+                labelCol="diabetes",
+                regParam=2 * penalty,
+                standardization=False,
+                tol=1e-12,
+                maxIter=200,
             )
             features = standardised(_INPUTS, measure_spreads(rows, _INPUTS))
             model = regression.fit(rows.withColumn("features", features))

@@ -53,7 +53,12 @@ def _with_inputs(rows: DataFrame) -> DataFrame:
 
 
 def _common_levels(inputs: DataFrame) -> list[Level]:
-    counts = inputs.unpivot([], list(_CATEGORY_INPUTS), "name", "level").dropna().groupBy("name", "level").count()
+    counts = (
+        inputs.unpivot([], list(_CATEGORY_INPUTS), "name", "level")
+        .dropna()
+        .groupBy("name", "level")
+        .count()
+    )
     place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "level"))
     common = counts.withColumn("place", place).where(F.col("place") <= _LEVELS_PER_CATEGORY)
     return sorted((row["name"], row["level"]) for row in common.collect())
@@ -86,7 +91,9 @@ class RiskModel:
     @classmethod
     def fit(cls, inputs: DataFrame, levels: Sequence[Level]) -> Self:
         """Learn from prepared inputs. Without both labels, all get the smoothed share of cases."""
-        cases, controls = inputs.agg(*(F.count_if(F.col("diabetes") == label) for label in (1, 0))).first()
+        cases, controls = (
+            inputs.agg(*(F.count_if(F.col("diabetes") == label) for label in (1, 0))).first()
+        )
         if not (cases and controls):
             return cls(math.log((cases + 1) / (controls + 1)))
         regression = LogisticRegression(labelCol="diabetes", regParam=_RIDGE, tol=1e-4)
@@ -127,12 +134,16 @@ class RiskModel:
 def cross_validate(patients: DataFrame, folds: int = 5) -> DataFrame:
     """Each labelled patient's `risk` by a model of the other folds. An id's rows share a fold."""
     fold = F.col("fold")
-    assigned = patients.dropna(subset="id").withColumn("fold", F.pmod("id", F.lit(folds)).cast("int"))
+    assigned = patients.dropna(subset="id").withColumn(
+        "fold", F.pmod("id", F.lit(folds)).cast("int")
+    )
     with cached(_labelled_inputs(assigned, "id", "fold")) as inputs:
         levels = _common_levels(inputs)
 
         def held_out_risk(number: int) -> Column:
-            return F.when(fold == number, RiskModel.fit(inputs.where(fold != number), levels).risk())
+            return F.when(
+                fold == number, RiskModel.fit(inputs.where(fold != number), levels).risk()
+            )
 
         with ThreadPoolExecutor(folds) as pool:
             in_session = inheritable_thread_target(patients.sparkSession)
@@ -150,4 +161,6 @@ def area_under_roc(scored: DataFrame, by: str = "fold") -> DataFrame:
     block = F.floor(F.col("risk") * _RISK_BLOCKS)
     ranked = with_sum_before(levels, [by], ["risk"], block, F.col("controls"), "controls_below")
     wins = F.sum(F.col("cases") * (F.col("controls_below") + F.col("controls") / 2))
-    return ranked.groupBy(by).agg(F.try_divide(wins, F.sum("cases") * F.sum("controls")).alias("auc"))
+    return ranked.groupBy(by).agg(
+        F.try_divide(wins, F.sum("cases") * F.sum("controls")).alias("auc")
+    )

@@ -21,5 +21,7 @@ def segment_patients(patients: DataFrame, segments: int = 5, seed: int = 1) -> D
         if not spreads:
             return rows.withColumn("segment", F.lit(0))
         points = rows.withColumn("features", standardised(measures, spreads))
-        model = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=100, predictionCol="segment").fit(points)
+        model = KMeans(
+            k=segments, seed=seed, tol=_SETTLED, maxIter=100, predictionCol="segment"
+        ).fit(points)
     return model.transform(points).drop("features")

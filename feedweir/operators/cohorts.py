@@ -24,7 +24,10 @@ _EXACT_SUM = "decimal(38,16)"
 def plausible_values(rows: DataFrame, keep: list[str]) -> DataFrame:
     """One row of `measure` and `value` per plausible measure of each row, beside `keep`."""
     checked = rows.select(*keep, *(plausible(measure).alias(measure) for measure in MEASURES))
-    pairs = (F.struct(F.lit(measure).alias("measure"), F.col(measure).alias("value")) for measure in MEASURES)
+    pairs = (
+        F.struct(F.lit(measure).alias("measure"), F.col(measure).alias("value"))
+        for measure in MEASURES
+    )
     return checked.select(*keep, F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
 
 
@@ -69,12 +72,13 @@ def measure_histograms(messages: DataFrame) -> DataFrame:
 
 
 def _bin_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per `keys` and measure, the `total` of values and a map of at most 41 `bins` to their counts."""
+    """Per `keys` and measure, the `total` of values and a map of at most 41 `bins` to counts."""
     widths = F.create_map(*(F.lit(item) for pair in _DRIFT_BIN_WIDTHS.items() for item in pair))
     bin_no = F.floor(F.col("value") / widths[F.col("measure")]).alias("bin")
     counted = plausible_values(rows, keys).groupBy(*keys, "measure", bin_no).count()
     return counted.groupBy(*keys, "measure").agg(
-        F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("bins")
+        F.sum("count").alias("total"),
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("bins"),
     )
 
 
@@ -88,7 +92,9 @@ def measure_drift(register: DataFrame, messages: DataFrame) -> DataFrame:
 
     def share(side: str, bin_no: Column) -> Column:
         count = F.coalesce(F.col(f"{side}.bins")[bin_no], F.lit(0))
-        return (count + _DRIFT_SMOOTHING) / (F.col(f"{side}.total") + _DRIFT_SMOOTHING * F.size("occupied"))
+        return (count + _DRIFT_SMOOTHING) / (
+            F.col(f"{side}.total") + _DRIFT_SMOOTHING * F.size("occupied")
+        )
 
     def add_bin(psi: Column, bin_no: Column) -> Column:
         observed, expected = share("day", bin_no), share("baseline", bin_no)
@@ -127,7 +133,7 @@ def cohort_members(messages: DataFrame) -> DataFrame:
 
 
 def cohort_contributions(members: DataFrame, sign: int) -> DataFrame:
-    """What each of the `cohort_members` adds to its cohort's totals, or with -1, takes from them."""
+    """What each of the `cohort_members` adds to its cohort's totals, or with -1, takes away."""
     columns = {"patient_count": F.lit(sign).cast("bigint")}
     for name in ("bmi", "glucose"):
         columns[f"{name}_count"] = F.col(name).isNotNull().cast("bigint") * sign
@@ -137,8 +143,11 @@ def cohort_contributions(members: DataFrame, sign: int) -> DataFrame:
 
 def cohort_totals(contributions: DataFrame) -> DataFrame:
     """Add up contributions and earlier totals, with the means; emptied cohorts disappear."""
-    totals = contributions.groupBy(*COHORT).agg(*(F.sum(name).alias(name) for name in _COHORT_TOTALS))
+    totals = contributions.groupBy(*COHORT).agg(
+        *(F.sum(name).alias(name) for name in _COHORT_TOTALS)
+    )
     means = {
-        f"mean_{name}": F.try_divide(F.col(f"{name}_sum").cast("double"), f"{name}_count") for name in ("bmi", "glucose")
+        f"mean_{name}": F.try_divide(F.col(f"{name}_sum").cast("double"), f"{name}_count")
+        for name in ("bmi", "glucose")
     }
     return totals.where(F.col("patient_count") > 0).withColumns(means)

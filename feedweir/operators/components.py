@@ -24,7 +24,9 @@ def _large_star(links: DataFrame) -> DataFrame:
     neighbours = _pairs(links, ("node", "root"), ("root", "node")).toDF("centre", "neighbour")
     around = with_group_min(neighbours, "centre", "neighbour", "least")
     greater = around.where(F.col("neighbour") > F.col("centre"))
-    return greater.select(F.col("neighbour").alias("node"), F.least("least", "centre").alias("root"))
+    return greater.select(
+        F.col("neighbour").alias("node"), F.least("least", "centre").alias("root")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -49,7 +51,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The roots themselves are left out.
     """
-    links = _store(edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")))
+    links = _store(
+        edges.select(
+            F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
+        )
+    )
     for contract in itertools.cycle((_large_star, _small_star)):
         if _is_settled(links):
             break

@@ -1,13 +1,18 @@
 """The employee table and the changes that the topic brings to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.json_values import names_any
 from feedweir.functions.messages import time_slot
-from feedweir.functions.text import category, whole_number
+from feedweir.functions.text import category, empty_as_null, trimmed, whole_number
 from feedweir.operators.components import connected_components
-from feedweir.operators.ordered import last_per_key, with_group_min, with_neighbours, with_sum_before
+from feedweir.operators.ordered import (
+    last_per_key,
+    with_group_min,
+    with_neighbours,
+    with_sum_before,
+)
 from feedweir.operators.records import with_texts
 from feedweir.schemas import EMPLOYEE_FIELDS, ID, MESSAGE_ORDER, column_names
 from feedweir.workspace import materialize
@@ -16,15 +21,19 @@ from feedweir.workspace import materialize
 EMPLOYEE_DETAILS = [field for field in EMPLOYEE_FIELDS if field != ID]
 
 _TRACKED = ("dept", "jobtitle", "salary")
-_VERSION_BLOCK_SECONDS = 600
+_VERSION_BLOCK_SECONDS = 60
 # Blocks of salaries are even on a log scale, so a job has fewer than 3,000 of them.
 _SALARY_BLOCKS_PER_LOG_UNIT = 64
+_ISO_DATE = r"^[12]\d{3}-\d\d-\d\d\z"
+_SLASHED_DATE = r"^(\d\d?)/(\d\d?)/([12]\d{3})\z"
 
 
 def employee_changes(messages: DataFrame) -> DataFrame:
     """The messages that describe the employee in their key, or by a null value say `has_left`."""
     texts, has_left = F.col("texts"), F.col("msg_value").isNull()
-    keyed = messages.withColumn("id", whole_number(F.col("msg_key").cast("string"))).dropna(subset="id")
+    keyed = (
+        messages.withColumn("id", whole_number(F.col("msg_key").cast("string"))).dropna(subset="id")
+    )
     changes = with_texts(keyed).where(has_left | names_any(texts, EMPLOYEE_DETAILS)).select(
         "id",
         *MESSAGE_ORDER,
@@ -42,18 +51,26 @@ def latest_changes(messages: DataFrame) -> DataFrame:
 def apply_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """`employees` after its `latest_changes`; `origin` is `kept`, `updated` or `inserted`."""
     columns = ["id", *column_names(EMPLOYEE_DETAILS)]
-    kept = employees.join(changes, "id", "left_anti").select(*columns, F.lit("kept").alias("origin"))
+    kept = employees.join(changes, "id", "left_anti").select(
+        *columns, F.lit("kept").alias("origin")
+    )
     known = employees.select("id").distinct().withColumn("origin", F.lit("updated"))
-    replaced = changes.where(~F.col("has_left")).join(known, "id", "left").fillna({"origin": "inserted"})
+    replaced = (
+        changes.where(~F.col("has_left")).join(known, "id", "left").fillna({"origin": "inserted"})
+    )
     return kept.unionByName(replaced.select(*columns, "origin"))
 
 
 def employee_versions(messages: DataFrame) -> DataFrame:
     """Each employee's successive department, title and salary, and the period that each held."""
     block = time_slot(F.col("sent_at"), _VERSION_BLOCK_SECONDS)
-    states = employee_changes(messages).select("id", *MESSAGE_ORDER, F.struct("has_left", *_TRACKED).alias("state"))
+    states = employee_changes(messages).select(
+        "id", *MESSAGE_ORDER, F.struct("has_left", *_TRACKED).alias("state")
+    )
     linked = with_neighbours(states, ["id"], MESSAGE_ORDER, block, ["state"])
-    turns = materialize(linked.where(~F.col("state").eqNullSafe(F.col("previous.state"))).select(*states.columns))
+    turns = materialize(
+        linked.where(~F.col("state").eqNullSafe(F.col("previous.state"))).select(*states.columns)
+    )
 
     opens = ~F.col("state.has_left")
     counted = with_sum_before(turns, ["id"], MESSAGE_ORDER, block, opens.cast("int"), "earlier")
@@ -70,7 +87,9 @@ def employee_versions(messages: DataFrame) -> DataFrame:
 def _median_salaries(salaries: DataFrame, jobs: DataFrame) -> DataFrame:
     """The exact median of each `job`, from its count of `people` per distinct salary."""
     block = F.floor(F.ln("salary") * _SALARY_BLOCKS_PER_LOG_UNIT)
-    ranked = with_sum_before(salaries.dropna(subset="salary"), ["job"], ["salary"], block, F.col("people"), "below")
+    ranked = with_sum_before(
+        salaries.dropna(subset="salary"), ["job"], ["salary"], block, F.col("people"), "below"
+    )
     # One salary holds the middle of the ranking, or two meet there.
     below, through, paid = F.col("below"), F.col("below") + F.col("people"), F.col("paid_count")
     middle = ranked.join(jobs, "job").where((2 * below <= paid) & (paid <= 2 * through))
@@ -79,20 +98,29 @@ def _median_salaries(salaries: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def pay_summary(employees: DataFrame) -> DataFrame:
     """Headcount and pay per department and title. Only salaries above zero count as pay."""
-    job = F.struct(category(F.col("dept")).alias("dept"), category(F.col("jobtitle")).alias("jobtitle"))
+    job = F.struct(
+        category(F.col("dept")).alias("dept"), category(F.col("jobtitle")).alias("jobtitle")
+    )
     pay = F.when(F.col("salary") > 0, F.col("salary"))
     salaries = materialize(
-        employees.distinct().groupBy(job.alias("job"), pay.alias("salary")).agg(F.count("*").alias("people"))
+        employees.distinct()
+        .groupBy(job.alias("job"), pay.alias("salary"))
+        .agg(F.count("*").alias("people"))
     )
     paid_out = F.col("salary").cast("decimal(19,0)") * F.col("people").cast("decimal(18,0)")
     jobs = materialize(
-        salaries.groupBy("job").agg(
+        salaries.groupBy("job")
+        .agg(
             F.sum("people").alias("headcount"),
-            F.sum(F.when(F.col("salary").isNotNull(), F.col("people")).otherwise(0)).alias("paid_count"),
+            F.sum(
+                F.when(F.col("salary").isNotNull(), F.col("people")).otherwise(0)
+            ).alias("paid_count"),
             F.zeroifnull(F.sum(paid_out)).alias("total_salary"),
         )
     )
-    departments = jobs.groupBy("job.dept").agg(F.sum("total_salary").cast("double").alias("dept_total"))
+    departments = jobs.groupBy("job.dept").agg(
+        F.sum("total_salary").cast("double").alias("dept_total")
+    )
     return (
         jobs.join(_median_salaries(salaries, jobs), "job", "left")
         .join(departments, F.col("job.dept").eqNullSafe(F.col("dept")))
@@ -102,7 +130,9 @@ def pay_summary(employees: DataFrame) -> DataFrame:
             "paid_count",
             "total_salary",
             "median_salary",
-            F.try_divide(F.col("total_salary").cast("double"), "dept_total").alias("dept_pay_share"),
+            F.try_divide(
+                F.col("total_salary").cast("double"), "dept_total"
+            ).alias("dept_pay_share"),
         )
     )
 
@@ -120,5 +150,44 @@ def identity_groups(employees: DataFrame) -> DataFrame:
     members = ids.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
         "id", F.coalesce("root", "id").alias("group_id")
     )
-    sizes = materialize(linked.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size")))
-    return members.join(sizes, "group_id", "left").fillna({"group_size": 1}).select("id", "group_id", "group_size")
+    sizes = materialize(
+        linked.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    )
+    return members.join(sizes, "group_id", "left").fillna({"group_size": 1}).select(
+        "id", "group_id", "group_size"
+    )
+
+
+def birth_dates(employees: DataFrame) -> DataFrame:
+    """Each row's `dob` as a date, without guessing between day-first and month-first.
+
+    `dob_format` is `iso`, `day_first`, `month_first`, `either` (both give the same date),
+    `ambiguous`, `invalid` or `missing`. The two dates differ only where the text is ambiguous.
+    """
+    text = trimmed(F.col("dob"))
+
+    def from_slashes(layout: str) -> Column:
+        return F.when(
+            text.rlike(_SLASHED_DATE), F.regexp_replace(text, _SLASHED_DATE, layout)
+        ).try_cast("date")
+
+    candidates = {
+        "iso": F.when(text.rlike(_ISO_DATE), text).try_cast("date"),
+        "day_first": from_slashes("$3-$2-$1"),
+        "month_first": from_slashes("$3-$1-$2"),
+    }
+    agree = F.col("day_first") == F.col("month_first")
+    dob_format = (
+        F.when(empty_as_null(text).isNull(), "missing")
+        .when(agree, "either")
+        .when(~agree, "ambiguous")
+    )
+    for name in candidates:
+        dob_format = dob_format.when(F.col(name).isNotNull(), name)
+    return employees.withColumns(candidates).select(
+        "id",
+        "dob",
+        dob_format.otherwise("invalid").alias("dob_format"),
+        F.least(*candidates).alias("earliest_date"),
+        F.greatest(*candidates).alias("latest_date"),
+    )

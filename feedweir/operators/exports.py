@@ -21,13 +21,17 @@ def records_export(rows: DataFrame, fields: Sequence[str], ids_per_page: int = 1
     below_zero = (record_id % ids_per_page < 0).cast("bigint")
     page_no = F.call_function("div", record_id, F.lit(ids_per_page)) - below_zero
     record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    encoded = select_fields(rows, fields).select(page_no.alias("page_no"), ID, record.alias("record"))
+    encoded = select_fields(rows, fields).select(
+        page_no.alias("page_no"), ID, record.alias("record")
+    )
     counted = encoded.groupBy("page_no", ID, "record").agg(F.count("*").alias("copies"))
     pages = counted.groupBy("page_no").agg(
         F.sum("copies").alias("record_count"),
         F.sort_array(F.collect_list(F.struct(ID, "record", "copies"))).alias("entries"),
     )
     records = F.flatten(
-        F.transform("entries", lambda entry: F.array_repeat(entry["record"], entry["copies"].cast("int")))
+        F.transform(
+            "entries", lambda entry: F.array_repeat(entry["record"], entry["copies"].cast("int"))
+        )
     )
     return pages.select("page_no", "record_count", json_array(records).alias("body"))

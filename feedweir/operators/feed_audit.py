@@ -1,16 +1,17 @@
-"""What a history of polls says about the feeds: outages, schema drift and changed records."""
+"""What a history of polls says about the feeds: outages, cadence, drift and changed records."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.binding import let
 from feedweir.functions.json_values import array_texts
 from feedweir.functions.text import exact_integer, number
 from feedweir.operators.ordered import with_neighbours, with_sum_before
-from feedweir.operators.polls import parse_polls, usable, with_inferred_schema
+from feedweir.operators.polls import fetch_problem, parse_polls, usable, with_inferred_schema
 from feedweir.schemas import ID, PATIENT_FIELDS, PATIENT_TEXTS, POLL_ADDRESS, POLL_ORDER
 from feedweir.workspace import materialize
 
-_POLL_BLOCK_BITS = 12
+_POLL_BLOCK_BITS = 10
 
 
 def _poll_block() -> Column:
@@ -27,7 +28,9 @@ def feed_health(feeds: DataFrame, polls: DataFrame) -> DataFrame:
         F.when(is_good, F.col("fetched_at")).alias("good_at"),
     )
     # Polls with equally many good ones before them are an outage and the poll that ended it.
-    numbered = with_sum_before(materialize(verdicts), ["feed_id"], POLL_ORDER, _poll_block(), F.col("good"), "stretch")
+    numbered = with_sum_before(
+        materialize(verdicts), ["feed_id"], POLL_ORDER, _poll_block(), F.col("good"), "stretch"
+    )
     stretches = numbered.groupBy("feed_id", "stretch").agg(
         F.count("*").alias("polls"),
         F.sum("good").alias("good"),
@@ -45,7 +48,7 @@ def feed_health(feeds: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def schema_drift(polls: DataFrame) -> DataFrame:
-    """Fields that appear, vanish or change type from one good, non-empty poll to the feed's next."""
+    """Fields that appear, vanish or change type between a feed's good, non-empty polls."""
     answered = usable(parse_polls(polls)).where(F.size("records") > 0)
     schemas = with_inferred_schema(answered).select(*POLL_ADDRESS, "fields")
     linked = with_neighbours(schemas, ["feed_id"], POLL_ORDER, _poll_block(), ["fields"])
@@ -54,7 +57,9 @@ def schema_drift(polls: DataFrame) -> DataFrame:
         "poll_id",
         F.map_from_entries("previous.fields").alias("old"),
         F.map_from_entries("fields").alias("new"),
-        F.explode(F.array_union("previous.fields.field_name", "fields.field_name")).alias("field_name"),
+        F.explode(
+            F.array_union("previous.fields.field_name", "fields.field_name")
+        ).alias("field_name"),
     )
     types = changed.select(
         "feed_id",
@@ -66,39 +71,77 @@ def schema_drift(polls: DataFrame) -> DataFrame:
     return types.where(~F.col("old_type").eqNullSafe(F.col("new_type")))
 
 
-def _patient_entry(record: Column) -> Column:
-    """A record's id, and its other fields in a form in which `85` equals `85.0`."""
-    compared = (
-        (record[field] if field in PATIENT_TEXTS else number(record[field])).alias(field)
-        for field in PATIENT_FIELDS
-        if field != ID
+def _patient_entry(record: Column, place: Column) -> Column:
+    """A record's id and place, and its other fields as a text in which `85` equals `85.0`."""
+
+    def as_number(text: Column) -> Column:
+        # Adding zero turns -0.0 into 0.0.
+        return (number(text) + 0.0).cast("string")
+
+    numeric = (record[field] for field in PATIENT_FIELDS if field not in (ID, *PATIENT_TEXTS))
+    texts = F.array(*(record[field] for field in PATIENT_TEXTS))
+    content = F.to_json(F.concat(F.transform(F.array(*numeric), as_number), texts))
+    return F.struct(
+        let(record[ID], exact_integer).alias("id"), place.alias("place"), content.alias("content")
+    )
+
+
+def _snapshot(entries: Column) -> Column:
+    """From entries sorted by id and place, `<id>:<content>` of the last one of each id."""
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return entry["id"].isNotNull() & ~entry["id"].eqNullSafe(F.get(entries, place + 1)["id"])
+
+    return F.transform(
+        F.filter(entries, is_last), lambda entry: F.concat_ws(":", entry["id"], entry["content"])
     )
-    return F.struct(exact_integer(record[ID]).alias("id"), F.struct(*compared).alias("content"))
 
 
 def patient_changes(polls: DataFrame) -> DataFrame:
     """The inserts, updates and deletes between consecutive complete polls of each patient feed.
 
-    Every record is offered twice: to its own poll as the new state and to the next poll as the old
-    one. One aggregation by poll and id then sees both sides, however often an id recurs.
+    A poll stays one row, which meets its predecessor in a window and is compared with it as a set.
+    Only the few records that differ are ever exploded and shuffled on their own.
     """
     complete = usable(parse_polls(polls, PATIENT_FIELDS, array_texts))
-    snapshots = materialize(complete.select(*POLL_ADDRESS, F.transform("records", _patient_entry).alias("entries")))
-    links = with_neighbours(snapshots.select(*POLL_ADDRESS), ["feed_id"], POLL_ORDER, _poll_block(), ["poll_id"])
-    entries = snapshots.select(*POLL_ADDRESS, F.posexplode("entries").alias("record_no", "entry"))
-    sides = F.array(
-        F.struct(F.col("poll_id"), F.lit(True).alias("is_new")),
-        F.struct(F.col("next.poll_id"), F.lit(False).alias("is_new")),
+    snapshot = let(F.sort_array(F.transform("records", _patient_entry)), _snapshot)
+    snapshots = complete.select(*POLL_ADDRESS, snapshot.alias("snapshot"))
+    linked = with_neighbours(snapshots, ["feed_id"], POLL_ORDER, _poll_block(), ["snapshot"])
+
+    new, old = F.col("snapshot"), F.coalesce("previous.snapshot", F.array())
+    sides = F.create_map(
+        F.lit("insert"), F.array_except(new, old), F.lit("delete"), F.array_except(old, new)
+    )
+    differing = linked.select("feed_id", "poll_id", F.explode(sides).alias("side", "entries"))
+    record_id = F.substring_index("entry", ":", 1).cast("bigint").alias("id")
+    change = F.when(F.count("*") > 1, "update").otherwise(F.min("side")).alias("change")
+    return (
+        differing.withColumn("entry", F.explode("entries"))
+        .groupBy("feed_id", "poll_id", record_id)
+        .agg(change)
+    )
+
+
+def poll_cadence(feeds: DataFrame, polls: DataFrame) -> DataFrame:
+    """Each feed's real pauses against its configured one, and how many polls brought nothing new.
+
+    A poll is `overdue` if it came over two pauses after the one before, and `unchanged` if both
+    brought the same body. A feed whose polls are mostly unchanged can be polled less often.
+    """
+    digest = F.when(fetch_problem().isNull(), F.unhex(F.sha2("body", 256)))
+    answers = polls.select(*POLL_ADDRESS, "fetched_at", digest.alias("digest"))
+    linked = with_neighbours(
+        answers, ["feed_id"], POLL_ORDER, _poll_block(), ["fetched_at", "digest"]
     )
-    offers = (
-        entries.join(links, list(POLL_ADDRESS))
-        .select("feed_id", "record_no", "entry.id", "entry.content", F.inline(sides))
-        .dropna(subset=["poll_id", "id"])
+    pause = (F.col("fetched_at") - F.col("previous.fetched_at")).cast("decimal(20,6)")
+    listed = feeds.select("feed_id", "pause_seconds")
+    measured = linked.join(listed, "feed_id").groupBy("feed_id").agg(
+        F.count("*").alias("polls"),
+        F.count_if(pause > 2 * F.col("pause_seconds")).alias("overdue_polls"),
+        F.count_if(F.col("digest") == F.col("previous.digest")).alias("unchanged_polls"),
+        F.avg(pause.cast("double")).alias("mean_pause_seconds"),
+        F.max(pause.cast("double")).alias("longest_pause_seconds"),
     )
-    states = offers.groupBy("feed_id", "poll_id", "id").agg(
-        F.max_by("content", F.when(~F.col("is_new"), F.col("record_no"))).alias("old"),
-        F.max_by("content", F.when(F.col("is_new"), F.col("record_no"))).alias("new"),
+    return listed.join(measured, "feed_id", "left").fillna(
+        0, ["polls", "overdue_polls", "unchanged_polls"]
     )
-    old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old != new, "update")
-    return states.select("feed_id", "poll_id", "id", change.alias("change")).dropna(subset="change")

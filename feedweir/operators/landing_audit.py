@@ -1,11 +1,19 @@
 """Checks on folders of text, given as `file_id, line_no, line_text`, and on their commit logs."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.text import WHOLE_TYPES, empty_as_null, has_no_fraction, number, whole_number
+from feedweir.functions.binding import evaluate_once
+from feedweir.functions.text import (
+    WHOLE_TYPES,
+    empty_as_null,
+    has_no_fraction,
+    number,
+    whole_number,
+)
 from feedweir.schemas import Schema, all_strings, column_names
 from feedweir.tables.catalog import Layout, cut_lines
 
@@ -19,7 +27,9 @@ def committed_lines(lines: DataFrame, commits: DataFrame) -> DataFrame:
 
 def lines_by_commit_day(lines: DataFrame, commits: DataFrame) -> DataFrame:
     """Each committed line with the day on which its file was committed."""
-    days = commits.select("file_id", F.col("committed_at").cast("date").alias("commit_day")).distinct()
+    days = (
+        commits.select("file_id", F.col("committed_at").cast("date").alias("commit_day")).distinct()
+    )
     return lines.join(days, "file_id").select("commit_day", "line_text")
 
 
@@ -27,7 +37,9 @@ def commit_audit(lines: DataFrame, commits: DataFrame) -> DataFrame:
     """Each file as `committed`, as the `orphan` of a failed batch, or as listed but `missing`."""
     found = lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
     listed = commits.groupBy("file_id").agg(F.min("batch_no").alias("batch_no"))
-    state = F.when(F.col("line_count").isNull(), "missing").when(F.col("batch_no").isNull(), "orphan")
+    state = F.when(F.col("line_count").isNull(), "missing").when(
+        F.col("batch_no").isNull(), "orphan"
+    )
     return found.join(listed, "file_id", "full").select(
         "file_id",
         state.otherwise("committed").alias("file_state"),
@@ -78,3 +90,41 @@ def cast_loss(lines: DataFrame, schema: Schema) -> DataFrame:
         for field in judged.columns
     )
     return judged.agg(F.array(*counts).alias("fields")).select(F.inline("fields"))
+
+
+def restore_field_order(
+    lines: DataFrame, orders: Mapping[str, Sequence[str]], texts: Sequence[str]
+) -> DataFrame:
+    """Read each line of landing CSV in whichever of the named field `orders` fits it best.
+
+    When two consumers have shared a folder, a table that matches by position shows one's names as
+    the other's measures. A cell fits if it is a number, or for the fields in `texts` if it isn't.
+    The first order wins ties and names the columns; `field_order` says which was used.
+    """
+    fields = next(iter(orders.values()))
+    is_text = F.transform("csv_cells", lambda cell: F.when(cell.isNotNull(), number(cell).isNull()))
+
+    def candidate(rank: int, name: str) -> Column:
+        expected = F.lit([field in texts for field in orders[name]])
+        misfits = F.filter(
+            F.zip_with("is_text", expected, lambda found, wanted: found != wanted),
+            lambda misfit: misfit,
+        )
+        return F.struct(
+            F.size(misfits).alias("misfits"),
+            F.lit(rank).alias("rank"),
+            F.lit(name).alias("field_order"),
+            F.lit([orders[name].index(field) for field in fields]).alias("places"),
+        )
+
+    judged = evaluate_once(
+        _with_reading(lines, fields, Layout.CSV_LINES, "csv_cells"), is_text=is_text
+    )
+    chosen = evaluate_once(
+        judged, best=F.array_min(F.array(*itertools.starmap(candidate, enumerate(orders))))
+    )
+    cells = (
+        F.get("csv_cells", F.get("best.places", index)).alias(name)
+        for index, name in enumerate(column_names(fields))
+    )
+    return chosen.select("file_id", "line_no", "best.field_order", *cells)

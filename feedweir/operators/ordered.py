@@ -13,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedweir.operators.records import flatten_struct
+
 # An aggregate that can be applied to its own results, such as `F.sum`, `F.min` or `F.max`.
 Aggregate = Callable[[Column], Column]
 
@@ -25,17 +27,32 @@ def offset_block(offset: str = "msg_offset") -> Column:
     return F.shiftright(offset, _OFFSET_BLOCK_BITS)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key. Each task reduces its own rows first, so a hot key costs nothing."""
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable
+) -> DataFrame:
     payload = F.struct(*(name for name in rows.columns if name not in keys))
-    last = rows.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_last"))
-    return last.select(*keys, "_last.*").select(*rows.columns)
+    picked = rows.groupBy(*keys).agg(pick(payload, F.struct(*order)).alias("_picked"))
+    return flatten_struct(picked, "_picked").select(*rows.columns)
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key. Each task reduces its rows first, so a hot key costs no more."""
+    return _one_per_key(rows, keys, order, F.max_by)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `last_per_key`, for the first row."""
+    return _one_per_key(rows, keys, order, F.min_by)
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    columns: Sequence[str],
 ) -> DataFrame:
-    """Add `previous` and `next`: structs of the adjacent rows' `columns`, null at a group's ends."""
+    """Add `previous` and `next`: structs of the adjacent rows' `columns`, null at either end."""
     carried = F.struct(*columns)
     in_block = Window.partitionBy(*keys, block).orderBy(*order)
     in_group = Window.partitionBy(*keys).orderBy(*order)
@@ -69,13 +86,22 @@ def _with_running(
     carries = (
         blocked.groupBy(*block_keys)
         .agg(aggregate(value).alias("_total"))
-        .select(*block_keys, aggregate(F.col("_total")).over(earlier_blocks).alias("_earlier_blocks"))
+        .select(
+            *block_keys, aggregate(F.col("_total")).over(earlier_blocks).alias("_earlier_blocks")
+        )
     )
-    return blocked.withColumn("_earlier_rows", aggregate(value).over(earlier_rows)).join(carries, block_keys)
+    return blocked.withColumn(
+        "_earlier_rows", aggregate(value).over(earlier_rows)
+    ).join(carries, block_keys)
 
 
 def with_sum_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    value: Column,
+    name: str,
 ) -> DataFrame:
     """Add `name`, the sum of `value` over the group's earlier rows; 0 for the first."""
     total = F.zeroifnull("_earlier_blocks") + F.zeroifnull("_earlier_rows")
@@ -84,14 +110,21 @@ def with_sum_before(
 
 
 def with_max_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    value: Column,
+    name: str,
 ) -> DataFrame:
     """Add `name`, the greatest `value` among the group's earlier rows; null for the first."""
     running = _with_running(rows, keys, order, block, value, F.max)
     return running.select(*rows.columns, F.greatest("_earlier_blocks", "_earlier_rows").alias(name))
 
 
-def with_group_min(rows: DataFrame, key: str, value: str, name: str, salts: int = 1024) -> DataFrame:
+def with_group_min(
+    rows: DataFrame, key: str, value: str, name: str, salts: int = 1024
+) -> DataFrame:
     """Add `name`, the least `value` of the row's group, spreading each group over `salts` tasks."""
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
     minima = (

@@ -24,7 +24,9 @@ def merge_history_and_live(history_lines: DataFrame, messages: DataFrame) -> Dat
     """One row per patient: the latest live measures, gaps filled from the last history line."""
     measures = column_names(MEASURES)
     lines = history_records(history_lines).select("id", "file_id", "line_no", "diabetes", *measures)
-    history = last_per_key(lines.dropna(subset="id"), ["id"], ["file_id", "line_no"]).alias("history")
+    history = (
+        last_per_key(lines.dropna(subset="id"), ["id"], ["file_id", "line_no"]).alias("history")
+    )
     live = latest_per_patient(readings(messages, MEASURES)).alias("live")
     origin = F.when(F.col("sent_at").isNull(), "history").when(F.col("file_id").isNull(), "live")
     return history.join(live, "id", "full").select(
@@ -50,7 +52,10 @@ def enrich_with_history(messages: DataFrame, summary: DataFrame) -> DataFrame:
     """Each reading's HbA1c beside its patient's row of `history_summary`."""
     current = readings(messages, ["HbA1c_Level"]).drop("sent_at")
     return current.join(summary, "id", "left").select(
-        *current.columns, F.zeroifnull("history_count").alias("history_count"), "known_diabetes", "history_hba1c"
+        *current.columns,
+        F.zeroifnull("history_count").alias("history_count"),
+        "known_diabetes",
+        "history_hba1c",
     )
 
 
@@ -60,7 +65,9 @@ def glucose_levels(messages: DataFrame) -> DataFrame:
     return measured.where(plausible("BloodGlucose_Level").isNotNull())
 
 
-def glucose_alerts(levels: DataFrame, threshold: float = 200, earlier: DataFrame | None = None) -> DataFrame:
+def glucose_alerts(
+    levels: DataFrame, threshold: float = 200, earlier: DataFrame | None = None
+) -> DataFrame:
     """The `glucose_levels` that reach `threshold` when the patient's previous one, if any, didn't.
 
     `earlier` levels have been dealt with already: they count as previous ones but raise nothing.
@@ -68,10 +75,16 @@ def glucose_alerts(levels: DataFrame, threshold: float = 200, earlier: DataFrame
     known = levels.withColumn("is_new", F.lit(True))
     if earlier is not None:
         known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
-    linked = with_neighbours(known, PATIENT_IN_PARTITION, ["msg_offset"], offset_block(), ["bloodglucose_level"])
+    linked = with_neighbours(
+        known, PATIENT_IN_PARTITION, ["msg_offset"], offset_block(), ["bloodglucose_level"]
+    )
     previous = F.col("previous.bloodglucose_level")
-    rises = (F.col("bloodglucose_level") >= threshold) & (previous.isNull() | (previous < threshold))
-    return linked.where(F.col("is_new") & rises).select(*levels.columns, previous.alias("previous_level"))
+    rises = (F.col("bloodglucose_level") >= threshold) & (
+        previous.isNull() | (previous < threshold)
+    )
+    return linked.where(F.col("is_new") & rises).select(
+        *levels.columns, previous.alias("previous_level")
+    )
 
 
 def _count_by_stage(stages: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,13 +94,19 @@ def _count_by_stage(stages: Mapping[str, DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.union, tagged).groupBy("id").agg(*counts).dropna(subset="id")
 
 
-def reconcile_ids(files: DataFrame, polls: DataFrame, messages: DataFrame, landed_lines: DataFrame) -> DataFrame:
-    """How often each patient id occurs in the source files, the polls, the topics and the landing."""
-    records = usable(parse_polls(polls, parse=array_texts)).select(F.explode("records").alias("record"))
+def reconcile_ids(
+    files: DataFrame, polls: DataFrame, messages: DataFrame, landed_lines: DataFrame
+) -> DataFrame:
+    """How often each patient id occurs in the files, the polls, the topics and the landing."""
+    records = usable(parse_polls(polls, parse=array_texts)).select(
+        F.explode("records").alias("record")
+    )
     landed_types = all_strings(PATIENT_FIELDS) | {ID: "bigint"}
     return _count_by_stage(
         {
-            "file_records": records_by_name(files, [ID]).withColumn("id", whole_number(F.col("id"))),
+            "file_records": records_by_name(files, [ID]).withColumn(
+                "id", whole_number(F.col("id"))
+            ),
             "feed_records": records.withColumn("id", exact_integer(F.col("record")[ID])),
             "messages": readings(messages, fields=()),
             "landed_lines": cut_lines(landed_lines, landed_types, Layout.CSV_LINES),

@@ -77,7 +77,7 @@ def rejected(rows: DataFrame) -> DataFrame:
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
-    """A row per `record` of each usable poll, with its `record_no`, and a bare row per other poll."""
+    """A row per `record` of each usable poll, with its `record_no`, and one per other poll."""
     is_usable = F.col("problem").isNull()
     kept = [name for name in parsed.columns if name != "records"]
     records = F.posexplode_outer(F.when(is_usable, F.col("records"))).alias("record_no", "record")
@@ -86,7 +86,7 @@ def explode_records(parsed: DataFrame) -> DataFrame:
 
 
 def json_records(polls: DataFrame, schema: Schema) -> DataFrame:
-    """The records of every good poll under one declared schema, and a `problem` row for the rest."""
+    """The records of every good poll under a declared schema, and a `problem` row for the rest."""
     typed = unpack(F.col("record"), lambda tokens: declared_fields(tokens, schema))
     return explode_records(parse_polls(polls)).select(*POLL_ADDRESS, "problem", "record_no", typed)
 
@@ -139,7 +139,9 @@ def encode_polls(polls: DataFrame, fields: Sequence[str], key: str | None = None
 
     # From here on a record is the array of its published tokens, which is cheaper to look into.
     selected = F.transform("records", lambda tokens: F.transform(names, lambda name: tokens[name]))
-    parsed = evaluate_once(parse_polls(polls, fields), selected=F.when(F.col("problem").isNull(), selected))
+    parsed = evaluate_once(
+        parse_polls(polls, fields), selected=F.when(F.col("problem").isNull(), selected)
+    )
     narrowed = parsed.select(*POLL_ADDRESS, "problem", F.col("selected").alias("records"))
     records = explode_records(narrowed.withColumn("layout", F.transform(names, describe)))
 

@@ -32,7 +32,9 @@ VALID = "ok"
 
 _READING_FIELDS = (*PATIENT_TEXTS, *MEASURES, *PATIENT_FLAGS)
 _HISTORY_TYPES = (
-    dict.fromkeys(HISTORY_FIELDS, "bigint") | dict.fromkeys(MEASURES, "double") | all_strings(PATIENT_TEXTS)
+    dict.fromkeys(HISTORY_FIELDS, "bigint")
+    | dict.fromkeys(MEASURES, "double")
+    | all_strings(PATIENT_TEXTS)
 )
 
 
@@ -71,7 +73,9 @@ def _verdict() -> Column:
     )
     for measure, limits in PLAUSIBLE_RANGES.items():
         in_range = let(number(F.col(measure)), lambda value: value.between(*limits))
-        verdict = verdict.when((F.col(measure) != "NaN") & ~in_range.eqNullSafe(True), "bad_measure")
+        verdict = verdict.when(
+            (F.col(measure) != "NaN") & ~in_range.eqNullSafe(True), "bad_measure"
+        )
     for flag in PATIENT_FLAGS:
         is_flag = number(F.col(flag)).isin(0, 1)
         verdict = verdict.when(F.col(flag).isNotNull() & ~is_flag.eqNullSafe(True), "bad_flag")

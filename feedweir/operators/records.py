@@ -31,7 +31,9 @@ def pick_nested(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 
 def flatten_struct(rows: DataFrame, struct: str) -> DataFrame:
     """Replace the column `struct`, in place, by its fields."""
-    return rows.select(*(sql.identifier(name) + (".*" if name == struct else "") for name in rows.columns))
+    return rows.select(
+        *(sql.identifier(name) + (".*" if name == struct else "") for name in rows.columns)
+    )
 
 
 def lower_case_columns(rows: DataFrame) -> DataFrame:
@@ -59,7 +61,9 @@ def wrap_field(rows: DataFrame, field: str) -> DataFrame:
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """`messages` with key and value as text."""
-    return messages.withColumns({name: payload_text(F.col(name)) for name in ("msg_key", "msg_value")})
+    return messages.withColumns(
+        {name: payload_text(F.col(name)) for name in ("msg_key", "msg_value")}
+    )
 
 
 def message_texts() -> Column:
@@ -89,7 +93,8 @@ def text_fields(texts: Column, fields: Iterable[str]) -> list[Column]:
 def declared_fields(tokens: Column, schema: Schema) -> list[Column]:
     """The fields of a map of tokens as the columns of `schema`."""
     return [
-        let(tokens[field], token_reader(sql_type)).alias(field) for field, sql_type in schema.items()
+        let(tokens[field], token_reader(sql_type)).alias(field)
+        for field, sql_type in schema.items()
     ]
 
 
@@ -112,4 +117,6 @@ def parse_json_typed(messages: DataFrame, schema: Schema, keep: Sequence[str] =
 def truncate_to_int(rows: DataFrame, fields: Sequence[str], suffix: str = "Int") -> DataFrame:
     """Cut `fields` toward zero and add `suffix` to their names. NaN and overflow give null."""
     truncated = {field: F.when(~F.isnan(field), F.col(field).try_cast("int")) for field in fields}
-    return rows.withColumns(truncated).withColumnsRenamed({field: field + suffix for field in fields})
+    return rows.withColumns(truncated).withColumnsRenamed(
+        {field: field + suffix for field in fields}
+    )

@@ -70,8 +70,12 @@ def count_matches(seen: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
     def event(role: int):
         return F.struct((sent_at + tolerance * role).alias("moment"), F.lit(role).alias("role"))
 
-    own_events = F.when(is_probe, F.array(event(opening), event(closing))).otherwise(F.array(event(candidate)))
-    events = seen.where(F.col("digest").isNotNull()).select(*MESSAGE_ADDRESS, "digest", F.inline(own_events))
+    own_events = F.when(is_probe, F.array(event(opening), event(closing))).otherwise(
+        F.array(event(candidate))
+    )
+    events = seen.where(F.col("digest").isNotNull()).select(
+        *MESSAGE_ADDRESS, "digest", F.inline(own_events)
+    )
 
     slot = Window.partitionBy("digest", time_slot(F.col("moment"), 2 * tolerance_seconds))
     so_far = (Window.unboundedPreceding, Window.currentRow)
@@ -83,10 +87,15 @@ def count_matches(seen: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
         return F.when(F.col("role") == opening, total.over(tail)).otherwise(total.over(head))
 
     halves = events.withColumns(
-        {"matches": inside_range(F.count(matched_at)), "first_match_at": inside_range(F.min(matched_at))}
+        {
+            "matches": inside_range(F.count(matched_at)),
+            "first_match_at": inside_range(F.min(matched_at)),
+        }
     ).where(F.col("role") != candidate)
     matched = halves.groupBy(*MESSAGE_ADDRESS).agg(
         F.sum("matches").alias("matches"), F.min("first_match_at").alias("first_match_at")
     )
     incomparable = seen.where(is_probe & F.col("digest").isNull())
-    return matched.unionByName(incomparable.select(*MESSAGE_ADDRESS, F.lit(0).alias("matches")), allowMissingColumns=True)
+    return matched.unionByName(
+        incomparable.select(*MESSAGE_ADDRESS, F.lit(0).alias("matches")), allowMissingColumns=True
+    )

@@ -15,7 +15,7 @@ _OPENS_ARRAY = r"^\s*+\["
 
 
 def with_shape(messages: DataFrame) -> DataFrame:
-    """Add `shape`: `tombstone`, `employee`, `patient`, `wrapped`, `other`, `body` or `unreadable`."""
+    """Add `shape`: tombstone, employee, patient, wrapped, other, body or unreadable."""
     texts = F.col("texts")
     parsed = with_texts(messages)
     value = F.col("msg_value").cast("string")

@@ -1,4 +1,4 @@
-"""Estimates over whole topics from sketches of fixed size, which each task builds for its own rows."""
+"""Estimates over whole topics, from fixed-size sketches that each task builds for its own rows."""
 
 from collections.abc import Sequence
 
@@ -20,25 +20,39 @@ _TRACKED_KEYS = 4096
 
 def daily_patient_sketches(messages: DataFrame) -> DataFrame:
     """Per topic and day, the number of readings and a mergeable sketch of their ids."""
-    return readings(messages, fields=()).groupBy("topic", F.col("sent_at").cast("date").alias("sent_day")).agg(
-        F.count("*").alias("readings"), F.hll_sketch_agg("id", _HLL_REGISTER_BITS).alias("sketch")
+    return (
+        readings(messages, fields=())
+        .groupBy("topic", F.col("sent_at").cast("date").alias("sent_day"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.hll_sketch_agg("id", _HLL_REGISTER_BITS).alias("sketch"),
+        )
     )
 
 
 def distinct_patients(sketches: DataFrame) -> DataFrame:
     """Each topic's estimated patients per day and over `all` days, from the sketches alone."""
-    periods = sketches.withColumn("period", F.explode(F.array(F.col("sent_day").cast("string"), F.lit("all"))))
+    periods = sketches.withColumn(
+        "period", F.explode(F.array(F.col("sent_day").cast("string"), F.lit("all")))
+    )
     return periods.groupBy("topic", "period").agg(
         F.sum("readings").alias("readings"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patient_estimate"),
     )
 
 
-def measure_quantiles(messages: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
+def measure_quantiles(
+    messages: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)
+) -> DataFrame:
     """Estimated percentiles of each topic's plausible measures."""
     fractions = [percent / 100 for percent in percents]
-    summaries = plausible_values(readings(messages, MEASURES), ["topic"]).groupBy("topic", "measure").agg(
-        F.count("*").alias("value_count"), F.percentile_approx("value", fractions, _RANK_ACCURACY).alias("estimate")
+    summaries = (
+        plausible_values(readings(messages, MEASURES), ["topic"])
+        .groupBy("topic", "measure")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.percentile_approx("value", fractions, _RANK_ACCURACY).alias("estimate"),
+        )
     )
     estimates = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "estimate"))
     return summaries.select("topic", "measure", "value_count", estimates).select(
@@ -47,7 +61,7 @@ def measure_quantiles(messages: DataFrame, percents: Sequence[int] = (5, 25, 50,
 
 
 def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
-    """Every key with at least `share` of its topic's keyed messages, and none with under half that."""
+    """Every key with at least `share` of its topic's keyed messages, and none below half that."""
     threshold = 0.75 * share
     most_reported = int(1 / threshold) + 1
     tracked = max(_TRACKED_KEYS, 30 * most_reported)
@@ -57,5 +71,8 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     )
     candidates = topics.select("topic", "keyed_messages", F.inline("top"))
     return candidates.where(F.col("count") >= threshold * F.col("keyed_messages")).select(
-        "topic", payload_text(F.unhex("item")).alias("msg_key"), F.col("count").alias("message_estimate"), "keyed_messages"
+        "topic",
+        payload_text(F.unhex("item")).alias("msg_key"),
+        F.col("count").alias("message_estimate"),
+        "keyed_messages",
     )

@@ -18,7 +18,7 @@ from feedweir.workspace import materialize
 
 
 def _split(files: DataFrame) -> DataFrame:
-    """Replace `csv_text` by the `header` names (null for an empty file) and the `records`' texts."""
+    """Replace `csv_text` by its `header` names (null for an empty file) and its `records`."""
     lines = F.col("lines")
     cut = evaluate_once(files, lines=source_records(F.col("csv_text"))).drop("csv_text")
     header, records = source_cells(F.get(lines, 0)), F.slice(lines, 2, F.size(lines))
@@ -54,9 +54,12 @@ def records_by_name(files: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def infer_folder_schema(files: DataFrame) -> DataFrame:
     """One type per header name over all files, with the counts that explain it."""
-    records = _split(files).select("header", F.posexplode_outer("records").alias("record_no", "record"))
+    records = _split(files).select(
+        "header", F.posexplode_outer("records").alias("record_no", "record")
+    )
     cells = evaluate_once(records, cells=source_cells(F.col("record"))).select(
-        (F.zeroifnull("record_no") == 0).alias("opens_file"), F.inline(F.arrays_zip("header", F.coalesce("cells", F.array()).alias("cells")))
+        (F.zeroifnull("record_no") == 0).alias("opens_file"),
+        F.inline(F.arrays_zip("header", F.coalesce("cells", F.array()).alias("cells"))),
     )
     ranked = cells.where(F.col("header").isNotNull()).withColumn("rank", _cell_rank(F.col("cells")))
     by_rank = ranked.groupBy(F.col("header").alias("column_name"), "rank").agg(
@@ -66,7 +69,9 @@ def infer_folder_schema(files: DataFrame) -> DataFrame:
         inference.type_name(F.max("rank")).alias("inferred_type"),
         F.sum("files").alias("file_count"),
         F.sum("cells").alias("filled_cells"),
-        F.sum(F.when(F.col("rank") == inference.STRING, F.col("cells")).otherwise(0)).alias("non_number_cells"),
+        F.sum(
+            F.when(F.col("rank") == inference.STRING, F.col("cells")).otherwise(0)
+        ).alias("non_number_cells"),
     )
 
 
@@ -91,13 +96,18 @@ def feed_bodies(files: DataFrame) -> DataFrame:
         ranks = F.transform(values, _cell_rank)
         label = F.concat(json_string(F.coalesce(name, F.lit(""))), F.lit(":"))
         return F.struct(
-            name.alias("name"), place.alias("place"), label.alias("label"), inference.widest(ranks).alias("type")
+            name.alias("name"),
+            place.alias("place"),
+            label.alias("label"),
+            inference.widest(ranks).alias("type"),
         )
 
     def encode_row(cells: Column) -> Column:
         members = F.transform(
             "columns",
-            lambda column: F.concat(column["label"], _json_cell(F.get(cells, column["place"]), column["type"])),
+            lambda column: F.concat(
+                column["label"], _json_cell(F.get(cells, column["place"]), column["type"])
+            ),
         )
         return json_object(members)
 

@@ -9,11 +9,9 @@ from feedweir.functions.messages import payload_text, seconds
 from feedweir.functions.text import number
 from feedweir.operators.ordered import offset_block, with_max_before, with_neighbours
 from feedweir.operators.records import message_texts
-from feedweir.schemas import MESSAGE_ADDRESS
+from feedweir.schemas import MESSAGE_ADDRESS, PARTITION
 from feedweir.workspace import materialize
 
-PARTITION = ("topic", "partition_no")
-
 _WORD_BITS = 6
 _WORD_SIZE = 1 << _WORD_BITS
 
@@ -24,7 +22,9 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     Offsets are packed into 64-bit words before the shuffle. Only those at either end of a run of
     set bits are unpacked again, because no other can border a gap.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("msg_offset", F.lit(_WORD_SIZE)).cast("int"))
+    bit = F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), F.pmod("msg_offset", F.lit(_WORD_SIZE)).cast("int")
+    )
     words = messages.groupBy(*PARTITION, F.shiftright("msg_offset", _WORD_BITS).alias("word")).agg(
         F.bit_or(bit).alias("present")
     )
@@ -43,17 +43,23 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     linked = with_neighbours(ends, PARTITION, ["msg_offset"], offset_block(), ["msg_offset"])
     first, last = F.col("previous.msg_offset") + 1, F.col("msg_offset") - 1
     return linked.where(F.col("opens_run") & (first < F.col("msg_offset"))).select(
-        *PARTITION, first.alias("gap_start"), last.alias("gap_end"), (last - first + 1).alias("missing_count")
+        *PARTITION,
+        first.alias("gap_start"),
+        last.alias("gap_end"),
+        (last - first + 1).alias("missing_count"),
     )
 
 
 def partition_load(messages: DataFrame) -> DataFrame:
     """Each partition's volume, its number of keys and resends, and its most frequent key."""
     payloads = messages.groupBy(*PARTITION, "msg_key", F.unhex(F.sha2("msg_value", 256))).agg(
-        F.count("*").alias("messages"), F.sum(F.zeroifnull(F.octet_length("msg_value"))).alias("value_bytes")
+        F.count("*").alias("messages"),
+        F.sum(F.zeroifnull(F.octet_length("msg_value"))).alias("value_bytes"),
     )
     keys = payloads.groupBy(*PARTITION, "msg_key").agg(
-        F.sum("messages").alias("messages"), F.sum("value_bytes").alias("value_bytes"), F.count("*").alias("payloads")
+        F.sum("messages").alias("messages"),
+        F.sum("value_bytes").alias("value_bytes"),
+        F.count("*").alias("payloads"),
     )
     keyed = F.col("msg_key").isNotNull()
     top = F.min(F.when(keyed, F.struct(-F.col("messages"), "msg_key")))
@@ -68,9 +74,11 @@ def partition_load(messages: DataFrame) -> DataFrame:
 
 
 def committed_offsets(offsets: DataFrame) -> DataFrame:
-    """Each consumer's `next_offset` per partition after its last finished batch; null without one."""
+    """Each consumer's `next_offset` per partition after its last finished batch, if any."""
     finished_batch = F.when(F.col("committed_at").isNotNull(), F.col("batch_no"))
-    return offsets.groupBy("consumer", *PARTITION).agg(F.max_by("next_offset", finished_batch).alias("next_offset"))
+    return offsets.groupBy("consumer", *PARTITION).agg(
+        F.max_by("next_offset", finished_batch).alias("next_offset")
+    )
 
 
 def consumer_lag(offsets: DataFrame, messages: DataFrame) -> DataFrame:
@@ -81,7 +89,9 @@ def consumer_lag(offsets: DataFrame, messages: DataFrame) -> DataFrame:
     """
     blocked = messages.select(*MESSAGE_ADDRESS, "sent_at", offset_block().alias("block"))
     blocks = materialize(
-        blocked.groupBy(*PARTITION, "block").agg(F.count("*").alias("pending"), F.min("sent_at").alias("sent_at"))
+        blocked.groupBy(*PARTITION, "block").agg(
+            F.count("*").alias("pending"), F.min("sent_at").alias("sent_at")
+        )
     )
     subscriptions = offsets.select("consumer", "topic").distinct()
     positions = materialize(
@@ -90,22 +100,28 @@ def consumer_lag(offsets: DataFrame, messages: DataFrame) -> DataFrame:
         )
     )
     start, start_block = F.col("next_offset"), offset_block("next_offset")
-    later_blocks = positions.join(blocks, list(PARTITION)).where(start.isNull() | (F.col("block") > start_block))
+    later_blocks = positions.join(blocks, list(PARTITION)).where(
+        start.isNull() | (F.col("block") > start_block)
+    )
     own_block = (
         blocked.join(positions.withColumn("block", start_block), [*PARTITION, "block"])
         .where(F.col("msg_offset") >= start)
         .withColumn("pending", F.lit(1))
     )
-    parts = positions.unionByName(later_blocks, allowMissingColumns=True).unionByName(own_block, allowMissingColumns=True)
+    parts = positions.unionByName(later_blocks, allowMissingColumns=True).unionByName(
+        own_block, allowMissingColumns=True
+    )
     return parts.groupBy("consumer", *PARTITION, "next_offset").agg(
         F.zeroifnull(F.sum("pending")).alias("pending"), F.min("sent_at").alias("oldest_pending_at")
     )
 
 
 def late_messages(messages: DataFrame, allowed_seconds: int = 600) -> DataFrame:
-    """Messages sent over `allowed_seconds` before the newest one ahead of them in their partition."""
+    """Messages sent over `allowed_seconds` before the newest one ahead of them in a partition."""
     clocks = messages.select(*MESSAGE_ADDRESS, "sent_at")
-    compared = with_max_before(clocks, PARTITION, ["msg_offset"], offset_block(), F.col("sent_at"), "newest_before")
+    compared = with_max_before(
+        clocks, PARTITION, ["msg_offset"], offset_block(), F.col("sent_at"), "newest_before"
+    )
     delay = F.col("newest_before") - F.col("sent_at")
     late = compared.where(delay > seconds(allowed_seconds))
     return late.withColumn("late_seconds", F.call_function("div", delay, seconds(1)))
@@ -139,3 +155,49 @@ def field_profile(messages: DataFrame, declared: Sequence[str]) -> DataFrame:
         F.count("text").alias("distinct_texts"),
         F.max(F.length("text")).alias("max_length"),
     )
+
+
+def split_keys(messages: DataFrame) -> DataFrame:
+    """Keys whose messages lie in several partitions, so that no consumer sees them in order.
+
+    `stray_messages` are those outside the key's main partition: its fullest, or the least of them.
+    """
+    keyed = messages.where(F.col("msg_key").isNotNull()).groupBy(*PARTITION, "msg_key").count()
+    keys = keyed.groupBy("topic", "msg_key").agg(
+        F.count("*").alias("partitions"),
+        F.min_by(
+            "partition_no", F.struct(-F.col("count"), "partition_no")
+        ).alias("main_partition_no"),
+        F.sum("count").alias("messages"),
+        (F.sum("count") - F.max("count")).alias("stray_messages"),
+    )
+    return keys.where(F.col("partitions") > 1).withColumn("msg_key", payload_text(F.col("msg_key")))
+
+
+def consumer_progress(offsets: DataFrame) -> DataFrame:
+    """When each consumer last got further in each partition, and what its batches did since.
+
+    Lag alone can't tell a slow consumer from one that fails on the same message again and again,
+    or from one that was rewound. `idle_batches` finished at the furthest offset without passing it.
+    """
+    finished = F.col("committed_at").isNotNull()
+    stops = (
+        offsets.groupBy(
+            "consumer", *PARTITION, F.when(finished, F.col("next_offset")).alias("offset")
+        )
+        .agg(
+            F.count("*").alias("batches"),
+            F.max("batch_no").alias("last_batch_no"),
+            F.min("committed_at").alias("reached_at"),
+        )
+    )
+    last_finished = F.when(F.col("offset").isNotNull(), F.col("last_batch_no"))
+    return stops.groupBy("consumer", *PARTITION).agg(
+        F.max("offset").alias("furthest_offset"),
+        F.max_by("reached_at", "offset").alias("reached_at"),
+        F.zeroifnull(F.max_by("batches", "offset") - 1).alias("idle_batches"),
+        F.zeroifnull(
+            F.max(F.when(F.col("offset").isNull(), F.col("batches")))
+        ).alias("unfinished_batches"),
+        (~F.max_by("offset", last_finished).eqNullSafe(F.max("offset"))).alias("rewound"),
+    )

@@ -15,11 +15,15 @@ from feedweir.tables.catalog import read_lines, table_scan, typed_read
 from feedweir.workspace import Workspace
 
 
-def _patient_table(spark: SparkSession, data_dir: str, topic_name: str, consumer: Consumer) -> DataFrame:
+def _patient_table(
+    spark: SparkSession, data_dir: str, topic_name: str, consumer: Consumer
+) -> DataFrame:
     workspace = Workspace(spark, "landing")
     topic = Dataset(spark, data_dir).patient_topic(topic_name)
     landing = Destination.below(workspace.path("patients"))
-    return consumers.topic_to_csv_table(spark, topic, landing, consumer, workspace.table("patients"))
+    return consumers.topic_to_csv_table(
+        spark, topic, landing, consumer, workspace.table("patients")
+    )
 
 
 def patient_topic_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +45,9 @@ def patient_topic_to_csv_id_first(spark: SparkSession, data_dir: str) -> DataFra
     """Land the live topic with the ID first, and return the lines as outside readers get them."""
     topic = Dataset(spark, data_dir).patient_topic(LIVE_TOPIC)
     landing = Destination.below(Workspace(spark, "landing").path("patients"))
-    consumers.topic_to_csv(spark, topic, landing, consumers.PATIENT_TEXT_ID_FIRST, show_rows=10).awaitTermination()
+    consumers.topic_to_csv(
+        spark, topic, landing, consumers.PATIENT_TEXT_ID_FIRST, show_rows=10
+    ).awaitTermination()
     return read_lines(spark, landing.folder)
 
 
@@ -58,7 +64,11 @@ def employee_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "landing")
     topic, table = Dataset(spark, data_dir).employee_topic(), workspace.table("employees")
     landing = Destination.below(workspace.path("employees"))
-    keep_refreshed(spark, consumers.topic_to_table(spark, topic, landing, consumers.EMPLOYEE_TEXT, table), table)
+    keep_refreshed(
+        spark,
+        consumers.topic_to_table(spark, topic, landing, consumers.EMPLOYEE_TEXT, table),
+        table,
+    )
     return table_scan(spark, table)
 
 
@@ -71,7 +81,9 @@ def topic_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     for query in consumers.fan_out(spark, topic, [(named[name], landings[name]) for name in named]):
         query.awaitTermination()
     as_text, as_int = (
-        typed_read(spark, landing.folder, all_strings(PATIENT_FIELDS)).select(F.lit(name).alias("consumer"), "*")
+        typed_read(spark, landing.folder, all_strings(PATIENT_FIELDS)).select(
+            F.lit(name).alias("consumer"), "*"
+        )
         for name, landing in landings.items()
     )
     return as_text.union(as_int)
@@ -80,7 +92,9 @@ def topic_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the consumer `csv_text` up on the live topic from its last committed offsets."""
     dataset = Dataset(spark, data_dir)
-    topic, offsets = dataset.patient_topic(LIVE_TOPIC, parsed=False), dataset.table("consumer_offsets")
+    topic, offsets = (
+        dataset.patient_topic(LIVE_TOPIC, parsed=False), dataset.table("consumer_offsets")
+    )
     landing = Destination.below(Workspace(spark, "catch_up").path("messages"))
     options = {"auto.offset.reset": "earliest"}
     consumers.catch_up(spark, topic, landing, offsets, "csv_text", options).awaitTermination()
@@ -99,7 +113,9 @@ def landing_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "rebuild")
     topic, table = Dataset(spark, data_dir).patient_topic(TRIAL_TOPIC), workspace.table("patients")
     for fields in (PATIENT_FIELDS, (*PATIENT_FIELDS, "Site")):
-        consumers.rebuild_table(spark, topic, workspace.path("builds"), Consumer.of_texts(fields), table)
+        consumers.rebuild_table(
+            spark, topic, workspace.path("builds"), Consumer.of_texts(fields), table
+        )
     return table_scan(spark, table)
 
 
@@ -116,4 +132,6 @@ def employee_feed_to_table_end_to_end(spark: SparkSession, data_dir: str) -> Dat
     workspace = Workspace(spark, "flow")
     feeds = Dataset(spark, data_dir).recorded_feeds("employee")
     topic = FolderTopic.create(spark, workspace.path("topic"), "employees")
-    return flows.employee_feed_to_table(spark, feeds, topic, workspace.path("flow"), workspace.table("employees"))
+    return flows.employee_feed_to_table(
+        spark, feeds, topic, workspace.path("flow"), workspace.table("employees")
+    )

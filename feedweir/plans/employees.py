@@ -18,12 +18,14 @@ def table_export_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee table after the topic's changes, leavers included, have been merged into it."""
     dataset, folder = Dataset(spark, data_dir), Workspace(spark, "merge").path("employees")
-    return merge_employees(dataset.employee_topic().read(spark), folder, dataset.table("employees"))
+    messages = dataset.table("employee_messages", parsed=True)
+    return merge_employees(messages, folder, dataset.table("employees"))
 
 
 def employee_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's history of department, title and salary, with validity periods."""
-    return employees.employee_versions(Dataset(spark, data_dir).employee_topic().read(spark))
+    messages = Dataset(spark, data_dir).table("employee_messages", parsed=True)
+    return employees.employee_versions(messages)
 
 
 def employee_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +36,8 @@ def employee_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee ids linked by shared email addresses: rehired people and shared mailboxes."""
     return employees.identity_groups(Dataset(spark, data_dir).table("employees"))
+
+
+def employee_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's date of birth as a date, with the ambiguous and impossible ones marked."""
+    return employees.birth_dates(Dataset(spark, data_dir).table("employees"))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.jobs.producers import store_records
+from feedweir.functions.json_values import array_texts
+from feedweir.jobs.producers import FIELDS_BY_KIND, store_records
 from feedweir.operators import feed_audit
-from feedweir.operators.polls import inferred_schemas
+from feedweir.operators.polls import inferred_schemas, parse_polls, rejected
 from feedweir.operators.records import lower_case_columns
 from feedweir.schemas import PATIENT_FEED_SCHEMA
 from feedweir.sources.dataset import Dataset
@@ -13,14 +14,18 @@ from feedweir.workspace import Workspace
 
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and inferred types of every good poll."""
-    return inferred_schemas(Dataset(spark, data_dir).table("feed_polls", parsed=True)).drop("feed_id", "poll_no")
+    return inferred_schemas(
+        Dataset(spark, data_dir).table("feed_polls", parsed=True)
+    ).drop("feed_id", "poll_no")
 
 
 def feed_records_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the patient feeds under one declared schema, so that types can't drift."""
     workspace = Workspace(spark, "records")
     polls = Dataset(spark, data_dir).polls("patient")
-    records = store_records(polls, PATIENT_FEED_SCHEMA, workspace.path("records"), workspace.path("report"))
+    records = store_records(
+        polls, PATIENT_FEED_SCHEMA, workspace.path("records"), workspace.path("report")
+    )
     return lower_case_columns(records.drop("feed_id", "poll_no"))
 
 
@@ -38,3 +43,19 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that appear, vanish or change their inferred type between the polls of a feed."""
     return feed_audit.schema_drift(Dataset(spark, data_dir).table("feed_polls", parsed=True))
+
+
+def feed_poll_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each feed is polled as often as configured, and how many polls bring nothing new."""
+    dataset = Dataset(spark, data_dir)
+    return feed_audit.poll_cadence(dataset.table("feeds"), dataset.table("feed_polls"))
+
+
+def feed_rejected_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poll that its producer can't publish, with the reason."""
+    dataset = Dataset(spark, data_dir)
+    of_patients, of_employees = (
+        rejected(parse_polls(dataset.polls(kind), fields, array_texts))
+        for kind, fields in FIELDS_BY_KIND.items()
+    )
+    return of_patients.union(of_employees)

@@ -28,5 +28,7 @@ def all_plans() -> dict[str, Plan]:
         name: plan
         for module in _MODULES
         for name, plan in vars(module).items()
-        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(plan)
+        and plan.__module__ == module.__name__
+        and not name.startswith("_")
     }

@@ -3,8 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.jobs.loads import compact_landing
-from feedweir.operators.landing_audit import cast_loss, commit_audit, committed_lines, shifted_rows
-from feedweir.schemas import HISTORY_TABLE, PATIENT_FIELDS, PATIENT_INT_AGE_TABLE, Schema, all_strings
+from feedweir.operators.landing_audit import (
+    cast_loss,
+    commit_audit,
+    committed_lines,
+    restore_field_order,
+    shifted_rows,
+)
+from feedweir.schemas import (
+    HISTORY_TABLE,
+    PATIENT_FIELDS,
+    PATIENT_FIELDS_ID_FIRST,
+    PATIENT_INT_AGE_TABLE,
+    PATIENT_TEXTS,
+    Schema,
+    all_strings,
+)
 from feedweir.sources.dataset import Dataset
 from feedweir.tables.catalog import Layout, external_table, table_scan, write_lines
 from feedweir.workspace import Workspace
@@ -32,11 +46,13 @@ def history_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file, committed or not, as an outside SQL engine's all-string table shows it."""
-    return _text_table(Dataset(spark, data_dir).table("landing_lines"), "landing", all_strings(PATIENT_FIELDS))
+    return _text_table(
+        Dataset(spark, data_dir).table("landing_lines"), "landing", all_strings(PATIENT_FIELDS)
+    )
 
 
 def landing_committed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The committed files under a string table and a typed one with integer ages; reads the latter."""
+    """The committed files through a typed table with integer ages, beside an all-string one."""
     workspace = Workspace(spark, "landing")
     folder, typed = workspace.path("files"), workspace.table("patients")
     write_lines(committed_lines(*_landing(spark, data_dir)), folder)
@@ -56,10 +72,16 @@ def landing_commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Committed lines that a delimited text table reads differently from what their writer meant."""
+    """Committed lines that a delimited text table reads otherwise than their writer meant."""
     return shifted_rows(committed_lines(*_landing(spark, data_dir)), PATIENT_FIELDS)
 
 
+def landing_order_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The committed lines with each field in its column, also where they were landed ID first."""
+    orders = {"alphabetical": PATIENT_FIELDS, "id_first": PATIENT_FIELDS_ID_FIRST}
+    return restore_field_order(committed_lines(*_landing(spark, data_dir)), orders, PATIENT_TEXTS)
+
+
 def history_cast_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values the history table's declared types silently blank or truncate."""
     return cast_loss(Dataset(spark, data_dir).table("history_lines"), HISTORY_TABLE)

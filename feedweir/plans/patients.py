@@ -19,7 +19,7 @@ from feedweir.workspace import Workspace
 def history_live_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored row per patient from the history and the live topic, preferring live measures."""
     dataset = Dataset(spark, data_dir)
-    live, folder = dataset.patient_topic(LIVE_TOPIC).read(spark), Workspace(spark, "merge").path("patients")
+    live, folder = dataset.patient_messages(LIVE_TOPIC), Workspace(spark, "merge").path("patients")
     return merge_history(dataset.table("history_lines"), live, folder)
 
 
@@ -30,7 +30,9 @@ def patient_id_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         files=dataset.table("patient_files", parsed=True),
         polls=dataset.polls("patient"),
         messages=dataset.table("patient_messages", parsed=True),
-        landed_lines=committed_lines(dataset.table("landing_lines"), dataset.table("landing_commits")),
+        landed_lines=committed_lines(
+            dataset.table("landing_lines"), dataset.table("landing_commits")
+        ),
     )
 
 
@@ -41,13 +43,15 @@ def diabetes_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live patients' latest measures in whole-number buckets."""
-    return cohorts.measure_histograms(Dataset(spark, data_dir).patient_topic(LIVE_TOPIC).read(spark))
+    return cohorts.measure_histograms(Dataset(spark, data_dir).patient_messages(LIVE_TOPIC))
 
 
 def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's streamed measures have drifted from the register."""
     dataset = Dataset(spark, data_dir)
-    return cohorts.measure_drift(dataset.table("patients"), dataset.table("patient_messages", parsed=True))
+    return cohorts.measure_drift(
+        dataset.table("patients"), dataset.table("patient_messages", parsed=True)
+    )
 
 
 def diabetes_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

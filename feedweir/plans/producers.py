@@ -34,21 +34,27 @@ def patient_feed_to_topic_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_feed_to_topic_ten_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each patient feed ten turns, publishing all of its records every time."""
     run, feeds = _Run(spark, "patients"), Dataset(spark, data_dir).recorded_feeds("patient")
-    producers.patient_trial_to_topic(spark, feeds, run.topic, run.report, run.checkpoint).awaitTermination()
+    producers.patient_trial_to_topic(
+        spark, feeds, run.topic, run.report, run.checkpoint
+    ).awaitTermination()
     return run.published()
 
 
 def patient_feed_to_topic_endless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every poll of the patient feeds, ID first, until the recording ends."""
     run, feeds = _Run(spark, "patients"), Dataset(spark, data_dir).recorded_feeds("patient")
-    producers.patient_feed_to_topic(spark, feeds, run.topic, run.report, run.checkpoint).awaitTermination()
+    producers.patient_feed_to_topic(
+        spark, feeds, run.topic, run.report, run.checkpoint
+    ).awaitTermination()
     return run.published()
 
 
 def employee_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every poll of the employee feeds until the recording ends."""
     run, feeds = _Run(spark, "employees"), Dataset(spark, data_dir).recorded_feeds("employee")
-    producers.employee_feed_to_topic(spark, feeds, run.topic, run.report, run.checkpoint).awaitTermination()
+    producers.employee_feed_to_topic(
+        spark, feeds, run.topic, run.report, run.checkpoint
+    ).awaitTermination()
     return run.published()
 
 

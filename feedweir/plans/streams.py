@@ -1,4 +1,4 @@
-"""The routing, monitoring and patient streams, run over a dataset's archived topics to their end."""
+"""The routing, monitoring and patient streams, run to the end of a dataset's archived topics."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,10 @@ from feedweir.tables.batches import read_batches
 from feedweir.workspace import Workspace
 
 
-def _patient_stream(spark: SparkSession, data_dir: str, topic: str | None = None, parsed: bool = True) -> DataFrame:
-    return Dataset(spark, data_dir).patient_topic(topic, parsed).stream(spark)
+def _patient_stream(
+    spark: SparkSession, data_dir: str, topic: str | None = None, **needs: bool
+) -> DataFrame:
+    return Dataset(spark, data_dir).patient_topic(topic, **needs).stream(spark)
 
 
 def _output(spark: SparkSession, name: str) -> Destination:
@@ -28,22 +30,29 @@ def _output(spark: SparkSession, name: str) -> Destination:
 def mixed_topic_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the shared topic by payload shape, so that each consumer gets what it can read."""
     output = _output(spark, "shapes")
-    routing.route_by_shape(Dataset(spark, data_dir).employee_topic().stream(spark), output).awaitTermination()
-    return decode_payloads(read_landed(spark, output.folder)).select(*MESSAGE_ADDRESS, "shape", "msg_key", "msg_value")
+    messages = Dataset(spark, data_dir).employee_topic().stream(spark)
+    routing.route_by_shape(messages, output).awaitTermination()
+    return decode_payloads(read_landed(spark, output.folder)).select(
+        *MESSAGE_ADDRESS, "shape", "msg_key", "msg_value"
+    )
 
 
 def relayed_bodies_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the patient records from feed bodies that were relayed onto the shared topic."""
     output = _output(spark, "records")
-    routing.unpack_relayed_bodies(Dataset(spark, data_dir).employee_topic().stream(spark), output).awaitTermination()
+    messages = Dataset(spark, data_dir).employee_topic().stream(spark)
+    routing.unpack_relayed_bodies(messages, output).awaitTermination()
     return read_landed(spark, output.folder)
 
 
 def patient_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every patient message, and list each with its verdict and, if held back, its value."""
+    """Validate the patient messages, and list each with its verdict and, if bad, its value."""
     output = _output(spark, "checked")
-    routing.quarantine_invalid(_patient_stream(spark, data_dir), output).awaitTermination()
-    clean = routing.read_clean(spark, output.folder).select(*MESSAGE_ADDRESS, F.lit(VALID).alias("verdict"))
+    messages = _patient_stream(spark, data_dir)
+    routing.quarantine_invalid(messages, output).awaitTermination()
+    clean = routing.read_clean(spark, output.folder).select(
+        *MESSAGE_ADDRESS, F.lit(VALID).alias("verdict")
+    )
     held = routing.read_quarantine(spark, output.folder).select(
         *MESSAGE_ADDRESS, "verdict", payload_text(F.col("raw_value")).alias("raw_value")
     )
@@ -53,35 +62,43 @@ def patient_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each distinct message once, dropping the copies that repeated polls made."""
     output = _output(spark, "first_sightings")
-    routing.drop_resends(_patient_stream(spark, data_dir, parsed=False), output).awaitTermination()
+    messages = _patient_stream(spark, data_dir, parsed=False)
+    routing.drop_resends(messages, output).awaitTermination()
     return decode_payloads(read_landed(spark, output.folder))
 
 
 def stream_ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's volume and unreadable messages in five-minute windows."""
     output = _output(spark, "rates")
-    monitors.monitor_ingest_rate(_patient_stream(spark, data_dir), output).awaitTermination()
+    messages = _patient_stream(spark, data_dir)
+    monitors.monitor_ingest_rate(messages, output).awaitTermination()
     return monitors.ingest_rate_table(output.folder).read(spark)
 
 
 def stream_publish_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's bursts of polling, which end after five quiet minutes."""
     output = _output(spark, "sessions")
-    monitors.track_sessions(_patient_stream(spark, data_dir, parsed=False), output).awaitTermination()
-    return monitors.sessions_table(output.folder).read(spark).withColumn("msg_key", payload_text(F.col("msg_key")))
+    messages = _patient_stream(spark, data_dir, parsed=False)
+    monitors.track_sessions(messages, output).awaitTermination()
+    return monitors.sessions_table(output.folder).read(spark).withColumn(
+        "msg_key", payload_text(F.col("msg_key"))
+    )
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that came over ten minutes after newer ones, to size how long windows must wait."""
     output = _output(spark, "late")
-    monitors.flag_late_messages(_patient_stream(spark, data_dir, parsed=False), output).awaitTermination()
+    messages = _patient_stream(spark, data_dir, parsed=False, in_order=True)
+    monitors.flag_late_messages(messages, output).awaitTermination()
     return read_batches(spark, output.folder)
 
 
 def stream_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each trial message also shows up on the live topic within ten minutes."""
     output = _output(spark, "matches")
-    trial, live = (_patient_stream(spark, data_dir, topic, parsed=False) for topic in (TRIAL_TOPIC, LIVE_TOPIC))
+    trial, live = (
+        _patient_stream(spark, data_dir, topic, parsed=False) for topic in (TRIAL_TOPIC, LIVE_TOPIC)
+    )
     monitors.match_topics(trial, live, output).awaitTermination()
     return monitors.matches_table(output.folder).read(spark).drop("topic")
 
@@ -89,30 +106,41 @@ def stream_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each patient's latest record, kept by upserting all topics into it."""
     output = _output(spark, "current")
-    patients.upsert_current_patients(_patient_stream(spark, data_dir), output).awaitTermination()
+    messages = _patient_stream(spark, data_dir)
+    patients.upsert_current_patients(messages, output).awaitTermination()
     return patients.current_patients_table(output.folder).read(spark).select(
-        "id", "sent_at", "name", "gender", "smoking_history", *column_names((*MEASURES, *PATIENT_FLAGS))
+        "id",
+        "sent_at",
+        "name",
+        "gender",
+        "smoking_history",
+        *column_names((*MEASURES, *PATIENT_FLAGS)),
     )
 
 
 def stream_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dashboard table of the live topic's current patients by gender and HbA1c band."""
     output = _output(spark, "cohorts")
-    patients.summarise_cohorts(_patient_stream(spark, data_dir, LIVE_TOPIC), output).awaitTermination()
-    return patients.cohort_table(output.folder).read(spark).select(*COHORT, "patient_count", "mean_bmi", "mean_glucose")
+    messages = _patient_stream(spark, data_dir, LIVE_TOPIC)
+    patients.summarise_cohorts(messages, output).awaitTermination()
+    return patients.cohort_table(output.folder).read(spark).select(
+        *COHORT, "patient_count", "mean_bmi", "mean_glucose"
+    )
 
 
 def stream_glucose_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert each time that a live patient's blood glucose rises to 200 or more."""
     output = _output(spark, "alerts")
-    patients.raise_glucose_alerts(_patient_stream(spark, data_dir, LIVE_TOPIC), output).awaitTermination()
+    messages = _patient_stream(spark, data_dir, LIVE_TOPIC, in_order=True)
+    patients.raise_glucose_alerts(messages, output).awaitTermination()
     return read_batches(spark, output.folder).drop("topic")
 
 
 def stream_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live reading with what the labelled history knows about its patient."""
     output, history = _output(spark, "enriched"), Dataset(spark, data_dir).table("history_lines")
-    patients.look_up_history(_patient_stream(spark, data_dir, LIVE_TOPIC), history, output).awaitTermination()
+    messages = _patient_stream(spark, data_dir, LIVE_TOPIC)
+    patients.look_up_history(messages, history, output).awaitTermination()
     return read_landed(spark, output.folder).drop("topic")
 
 
@@ -120,6 +148,9 @@ def stream_diabetes_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn diabetes risk from the labelled history, and score the live readings as they arrive."""
     workspace = Workspace(spark, "scoring")
     model_path, output = workspace.path("model.json"), Destination.below(workspace.path("scores"))
-    RiskModel.train(history_records(Dataset(spark, data_dir).table("history_lines"))).save(spark, model_path)
-    patients.score_readings(_patient_stream(spark, data_dir, LIVE_TOPIC), model_path, output).awaitTermination()
+    RiskModel.train(
+        history_records(Dataset(spark, data_dir).table("history_lines"))
+    ).save(spark, model_path)
+    messages = _patient_stream(spark, data_dir, LIVE_TOPIC)
+    patients.score_readings(messages, model_path, output).awaitTermination()
     return read_landed(spark, output.folder).drop("topic")

@@ -30,13 +30,27 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer is behind in each partition of its topic."""
-    return topic_audit.consumer_lag(Dataset(spark, data_dir).table("consumer_offsets"), _messages(spark, data_dir))
+    return topic_audit.consumer_lag(
+        Dataset(spark, data_dir).table("consumer_offsets"), _messages(spark, data_dir)
+    )
+
+
+def consumer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each consumer last got further in each partition, to tell stuck from slow."""
+    return topic_audit.consumer_progress(Dataset(spark, data_dir).table("consumer_offsets"))
+
+
+def topic_split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that lie in several partitions of a topic, whose messages can overtake each other."""
+    return topic_audit.split_keys(_messages(spark, data_dir))
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated patients per topic, by day and overall, from stored daily sketches."""
     daily = sketches.daily_patient_sketches(_messages(spark, data_dir, parsed=True))
-    return sketches.distinct_patients(store_version(daily, Workspace(spark, "sketches").path("daily")))
+    return sketches.distinct_patients(
+        store_version(daily, Workspace(spark, "sketches").path("daily"))
+    )
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

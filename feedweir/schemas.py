@@ -103,7 +103,8 @@ MESSAGE_SCHEMA = {
     "msg_key": "binary",
     "msg_value": "binary",
 }
-MESSAGE_ADDRESS = ("topic", "partition_no", "msg_offset")
+PARTITION = ("topic", "partition_no")
+MESSAGE_ADDRESS = (*PARTITION, "msg_offset")
 MESSAGE_ORDER = ("sent_at", *MESSAGE_ADDRESS)
 
 # One answer of a feed. A retry repeats `poll_no`; `poll_id` tells a feed's answers apart.

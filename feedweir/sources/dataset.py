@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedweir.operators.polls import of_feeds
 from feedweir.schemas import MESSAGE_SCHEMA, PATIENT_FEED_SCHEMA, POLL_SCHEMA, SOURCE_HEADER
 from feedweir.sources.feeds import RecordedFeeds
-from feedweir.sources.parquet import read_parquet, tasks_for_parsing
+from feedweir.sources.parquet import bounded_batches, read_parquet, tasks_for_parsing
 from feedweir.sources.topics import FolderTopic
 
 LIVE_TOPIC = "patients_live"
@@ -17,7 +17,12 @@ TRIAL_TOPIC = "patients_trial"
 _LINES = {"file_id": "bigint", "line_no": "bigint", "line_text": "string"}
 
 TABLES = {
-    "feeds": {"feed_id": "bigint", "url": "string", "record_kind": "string", "pause_seconds": "int"},
+    "feeds": {
+        "feed_id": "bigint",
+        "url": "string",
+        "record_kind": "string",
+        "pause_seconds": "int",
+    },
     "feed_polls": POLL_SCHEMA,
     "patient_messages": MESSAGE_SCHEMA,
     "employee_messages": MESSAGE_SCHEMA,
@@ -64,13 +69,27 @@ class Dataset:
         """A table. Set `parsed` if its rows are about to be parsed, so that all cores take part."""
         return read_parquet(self.spark, self._path(name), TABLES[name], self._tasks(name, parsed))
 
-    def patient_topic(self, name: str | None = None, parsed: bool = True) -> FolderTopic:
-        """One of the patient topics, or all of them together."""
-        return FolderTopic(self._path("patient_messages"), name, self._tasks("patient_messages", parsed))
+    def patient_messages(self, topic: str) -> DataFrame:
+        """The messages of one patient topic, ready to be parsed."""
+        return self.table("patient_messages", parsed=True).where(F.col("topic") == topic)
+
+    def patient_topic(
+        self, name: str | None = None, parsed: bool = True, in_order: bool = False
+    ) -> FolderTopic:
+        """One of the patient topics, or all of them together.
+
+        An archive's files are in no particular order, so a stream that needs its batches
+        `in_order` of offsets gets all files that are waiting as one batch.
+        """
+        options = {} if in_order else bounded_batches(self.spark)
+        table = "patient_messages"
+        return FolderTopic(self._path(table), name, self._tasks(table, parsed), options=options)
 
     def employee_topic(self) -> FolderTopic:
         """The topic that the employee producer shares with others."""
-        return FolderTopic(self._path("employee_messages"), tasks=self._tasks("employee_messages"))
+        options = bounded_batches(self.spark)
+        table = "employee_messages"
+        return FolderTopic(self._path(table), tasks=self._tasks(table), options=options)
 
     def feeds(self, record_kind: str) -> DataFrame:
         """The feeds that serve one kind of record."""
@@ -82,4 +101,6 @@ class Dataset:
 
     def recorded_feeds(self, record_kind: str) -> RecordedFeeds:
         """The feeds that serve one kind of record, answering as they once did."""
-        return RecordedFeeds(self.feeds(record_kind), self._path("feed_polls"), self._tasks("feed_polls"))
+        return RecordedFeeds(
+            self.feeds(record_kind), self._path("feed_polls"), self._tasks("feed_polls")
+        )

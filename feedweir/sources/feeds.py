@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir import storage
+from feedweir.operators.ordered import first_per_key
 from feedweir.operators.polls import of_feeds
 from feedweir.schemas import POLL_ORDER, POLL_SCHEMA
-from feedweir.sources.parquet import read_parquet, stream_parquet
+from feedweir.sources.parquet import bounded_batches, read_parquet, stream_parquet
 from feedweir.sources.web import FetchOptions, http_snapshot
 from feedweir.streaming.runs import BatchHandler, checkpoint_token, scheduled
 from feedweir.tables.batches import append_batch
@@ -50,19 +51,15 @@ class Feeds(ABC):
 class RecordedFeeds(Feeds):
     """The answers of `feeds` as they were recorded at `path`, replayed without pauses.
 
-    `tasks` spreads a small recording over that many tasks, and `files_per_batch` keeps the batches
-    of a large one small.
+    A large recording is replayed in bounded batches; `tasks` spreads a small one over that many.
     """
 
     path: str
     tasks: int | None = None
-    files_per_batch: int | None = None
 
     def poll_once(self, spark: SparkSession) -> DataFrame:
-        addresses = of_feeds(read_parquet(spark, self.path, POLL_SCHEMA), self.feeds)
-        first = addresses.groupBy("feed_id").agg(F.min_by("poll_id", F.struct(*POLL_ORDER)).alias("poll_id"))
-        polls = read_parquet(spark, self.path, POLL_SCHEMA, self.tasks)
-        return polls.join(first, ["feed_id", "poll_id"], "left_semi")
+        polls = read_parquet(spark, self.path, POLL_SCHEMA)
+        return of_feeds(first_per_key(polls, ["feed_id"], POLL_ORDER), self.feeds)
 
     def keep_polling(
         self,
@@ -72,8 +69,8 @@ class RecordedFeeds(Feeds):
         pause_seconds: float,
         max_polls: int | None = None,
     ) -> StreamingQuery:
-        options = {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
-        polls = of_feeds(stream_parquet(spark, self.path, POLL_SCHEMA, self.tasks, options), self.feeds)
+        recorded = stream_parquet(spark, self.path, POLL_SCHEMA, self.tasks, bounded_batches(spark))
+        polls = of_feeds(recorded, self.feeds)
         if max_polls is not None:
             polls = polls.where(F.col("poll_no") <= max_polls)
         return scheduled(polls.writeStream.foreachBatch(handle), checkpoint).start()
@@ -90,7 +87,9 @@ class _Turns:
         self._spark = spark
         self._folder = f"{checkpoint}/idle"
         self._limit = limit
-        self._idle = {int(name) for name in storage.list_names(spark, self._folder) if name.isdigit()}
+        self._idle = {
+            int(name) for name in storage.list_names(spark, self._folder) if name.isdigit()
+        }
         self.used_up = threading.Event()
 
     def take(self, batch_id: int) -> int | None:
@@ -172,4 +171,6 @@ def http_poll(
     max_polls: int | None = None,
 ) -> StreamingQuery:
     """Poll `feeds` into their archive and do nothing else with the answers."""
-    return feeds.keep_polling(spark, lambda polls, batch_id: None, checkpoint, pause_seconds, max_polls)
+    return feeds.keep_polling(
+        spark, lambda polls, batch_id: None, checkpoint, pause_seconds, max_polls
+    )

@@ -10,6 +10,7 @@ from feedweir.schemas import Schema
 from feedweir.tables.batches import BATCH_COLUMN
 
 _BYTES_THAT_FILL_A_CORE = 16 << 20
+_BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def tasks_for_parsing(spark: SparkSession, path: str) -> int | None:
@@ -22,11 +23,23 @@ def tasks_for_parsing(spark: SparkSession, path: str) -> int | None:
     return cores if storage.size_in_bytes(spark, path) < cores * _BYTES_THAT_FILL_A_CORE else None
 
 
+def bounded_batches(spark: SparkSession) -> dict[str, str]:
+    """Source options that cut a backlog into batches of a few splits per core.
+
+    Progress is then saved every few minutes, and whatever a job holds per batch stays bounded.
+    """
+    return {
+        "maxBytesPerTrigger": str(spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    }
+
+
 def _spread(rows: DataFrame, tasks: int | None) -> DataFrame:
     return rows if tasks is None else rows.repartition(tasks)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: Schema, tasks: int | None = None) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: Schema, tasks: int | None = None
+) -> DataFrame:
     """The rows at `path`, optionally spread over a number of tasks."""
     return _spread(spark.read.schema(sql.ddl(schema)).parquet(path).select(*schema), tasks)
 

@@ -120,7 +120,7 @@ class KafkaTopic(Topic):
         return connector_options(self.options) | {"kafka.bootstrap.servers": servers}
 
     def reader_options(self, start: DataFrame | None = None) -> dict[str, str]:
-        """The options of the Kafka source. `start` has one row per partition, which it must list."""
+        """The options of the Kafka source, which list `start`: one row per partition."""
         options = self._client_options() | {"subscribe": self.name}
         if start is not None:
             offsets = {str(row.partition_no): row.next_offset for row in start.collect()}
@@ -130,7 +130,9 @@ class KafkaTopic(Topic):
     def writer_options(self) -> dict[str, str]:
         """The options of the Kafka sink."""
         options = self._client_options()
-        return {name: options[name] for name in options if name.startswith("kafka.")} | {"topic": self.name}
+        return {
+            name: options[name] for name in options if name.startswith("kafka.")
+        } | {"topic": self.name}
 
     @staticmethod
     def from_wire(records: DataFrame) -> DataFrame:
@@ -170,7 +172,7 @@ class FolderTopic(Topic):
 
     Without a `name` it shows every topic in the folder. Archived messages have their partition and
     offset; those published here have neither, because only a broker assigns them. Each delivery
-    appears whole and only once. `tasks` spreads a small input over that many tasks.
+    appears whole and only once. `tasks` spreads each batch of a stream over that many tasks.
     """
 
     path: str
@@ -189,7 +191,7 @@ class FolderTopic(Topic):
         return messages if self.name is None else messages.where(F.col("topic") == self.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._own_messages(read_parquet(spark, self.path, MESSAGE_SCHEMA, self.tasks))
+        return self._own_messages(read_parquet(spark, self.path, MESSAGE_SCHEMA))
 
     def stream(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
         if start is None and self.offset_reset != "earliest":

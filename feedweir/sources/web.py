@@ -83,7 +83,9 @@ def fetch(url: str, options: FetchOptions) -> dict:
     return {"fetched_at": fetched_at, "http_status": status, "body": body, "error": error}
 
 
-def _fetch_batches(batches: Iterator[pa.RecordBatch], options: FetchOptions) -> Iterator[pa.RecordBatch]:
+def _fetch_batches(
+    batches: Iterator[pa.RecordBatch], options: FetchOptions
+) -> Iterator[pa.RecordBatch]:
     """Fetch a few addresses at a time, so that a task never holds more than a few bodies."""
     step = options.requests_per_task
     with ThreadPoolExecutor(step) as pool:
@@ -103,7 +105,9 @@ def http_snapshot(feeds: DataFrame, options: FetchOptions = FetchOptions()) -> D
     """
     tasks = feeds.sparkSession.sparkContext.defaultParallelism
     fetch_all = functools.partial(_fetch_batches, options=options)
-    return feeds.repartition(tasks).mapInArrow(fetch_all, f"{feeds.schema.toDDL()}, {_ANSWER_COLUMNS}")
+    return feeds.repartition(tasks).mapInArrow(
+        fetch_all, f"{feeds.schema.toDDL()}, {_ANSWER_COLUMNS}"
+    )
 
 
 def _write_batches(batches: Iterator[pa.RecordBatch], site_url: str) -> Iterator[pa.RecordBatch]:
@@ -128,4 +132,6 @@ def serve_bodies(bodies: DataFrame, site: str) -> DataFrame:
     spark = bodies.sparkSession
     storage.make_folder(spark, site)
     write = functools.partial(_write_batches, site_url=storage.to_url(spark, site))
-    return materialize(bodies.select("feed_id", "body").mapInArrow(write, "feed_id bigint, url string"))
+    return materialize(
+        bodies.select("feed_id", "body").mapInArrow(write, "feed_id bigint, url string")
+    )

@@ -14,19 +14,24 @@ from pyspark.sql.streaming import StreamingQuery
 from feedweir.functions.messages import seconds
 from feedweir.operators.ordered import last_per_key
 from feedweir.operators.resends import count_matches, merge_sessions, message_spans, sightings
-from feedweir.operators.topic_audit import PARTITION, ingest_rate, late_messages
-from feedweir.schemas import MESSAGE_ADDRESS
+from feedweir.operators.topic_audit import ingest_rate, late_messages
+from feedweir.schemas import MESSAGE_ADDRESS, PARTITION
+from feedweir.streaming.offsets import require_offset_order, require_offsets
 from feedweir.streaming.runs import Destination, state_on_disk
 from feedweir.tables.batches import VersionedTable, append_batch
 from feedweir.workspace import cached
 
 
 def ingest_rate_table(folder: str) -> VersionedTable:
-    """The windows that `monitor_ingest_rate` keeps. A window only grows, so its fullest row counts."""
-    return VersionedTable(folder, lambda rows: last_per_key(rows, ["topic", "window_start"], ["messages"]))
+    """The windows that `monitor_ingest_rate` keeps. They only grow, so the fullest row counts."""
+    return VersionedTable(
+        folder, lambda rows: last_per_key(rows, ["topic", "window_start"], ["messages"])
+    )
 
 
-def monitor_ingest_rate(messages: DataFrame, destination: Destination, window: str = "5 minutes") -> StreamingQuery:
+def monitor_ingest_rate(
+    messages: DataFrame, destination: Destination, window: str = "5 minutes"
+) -> StreamingQuery:
     """Keep each topic's volume per window up to date; a late message revises its own window."""
     table = ingest_rate_table(destination.folder)
 
@@ -46,17 +51,25 @@ def sessions_table(folder: str, gap_seconds: int = 300) -> VersionedTable:
     return VersionedTable(folder, functools.partial(merge_sessions, gap_seconds=gap_seconds))
 
 
-def track_sessions(messages: DataFrame, destination: Destination, gap_seconds: int = 300) -> StreamingQuery:
+def track_sessions(
+    messages: DataFrame, destination: Destination, gap_seconds: int = 300
+) -> StreamingQuery:
     """Keep each key's bursts of messages up to date; a late message may join two of them."""
     sessions = sessions_table(destination.folder, gap_seconds)
-    return destination.each_batch(message_spans(messages), f"sessions with gap {gap_seconds}", sessions.upsert)
+    return destination.each_batch(
+        message_spans(messages), f"sessions with gap {gap_seconds}", sessions.upsert
+    )
 
 
 def _partition_heads(clocks: DataFrame) -> DataFrame:
-    return clocks.groupBy(*PARTITION).agg(F.max("msg_offset").alias("msg_offset"), F.max("sent_at").alias("sent_at"))
+    return clocks.groupBy(*PARTITION).agg(
+        F.max("msg_offset").alias("msg_offset"), F.max("sent_at").alias("sent_at")
+    )
 
 
-def flag_late_messages(messages: DataFrame, destination: Destination, allowed_seconds: int = 600) -> StreamingQuery:
+def flag_late_messages(
+    messages: DataFrame, destination: Destination, allowed_seconds: int = 600
+) -> StreamingQuery:
     """Append each message that comes over `allowed_seconds` after a newer one of its partition.
 
     One row per partition, with its last offset and newest time, stands in for all earlier batches.
@@ -66,11 +79,15 @@ def flag_late_messages(messages: DataFrame, destination: Destination, allowed_se
     def flag(clocks: DataFrame, batch_id: int) -> None:
         earlier = heads.read(clocks.sparkSession, before=batch_id)
         with cached(clocks):
-            known = clocks if earlier is None else clocks.unionByName(earlier)
+            known = clocks
+            if earlier is not None:
+                require_offset_order(earlier, clocks)
+                known = clocks.unionByName(earlier)
             append_batch(late_messages(known, allowed_seconds), destination.folder, batch_id)
             heads.upsert(clocks, batch_id)
 
-    return destination.each_batch(messages.select(*MESSAGE_ADDRESS, "sent_at"), "late messages", flag)
+    stream = require_offsets(messages).select(*MESSAGE_ADDRESS, "sent_at")
+    return destination.each_batch(stream, "late messages", flag)
 
 
 def _most_matches(counts: DataFrame) -> DataFrame:
@@ -80,7 +97,7 @@ def _most_matches(counts: DataFrame) -> DataFrame:
 
 
 def matches_table(folder: str) -> VersionedTable:
-    """The counts that `match_topics` keeps. Matches only grow, so a message's highest one counts."""
+    """The counts that `match_topics` keeps. They only grow, so a message's highest one holds."""
     return VersionedTable(folder, _most_matches)
 
 
@@ -89,7 +106,9 @@ def _relevant_to(new: DataFrame, earlier: DataFrame, tolerance_seconds: int) ->
     reach = seconds(2 * tolerance_seconds)
     ends = (F.min("sent_at") - reach, F.max("sent_at") + reach)
     limits = new.agg(*(end.cast("string") for end in ends)).first()
-    nearby = earlier.where(F.col("sent_at").between(*(F.lit(limit).cast("timestamp_ntz") for limit in limits)))
+    nearby = earlier.where(
+        F.col("sent_at").between(*(F.lit(limit).cast("timestamp_ntz") for limit in limits))
+    )
     return nearby.join(new.select("digest").distinct(), "digest", "left_semi")
 
 
@@ -107,9 +126,15 @@ def match_topics(
     def count(new: DataFrame, batch_id: int) -> None:
         earlier = seen.read(new.sparkSession, before=batch_id)
         with cached(new):
-            known = new if earlier is None else new.unionByName(_relevant_to(new, earlier, tolerance_seconds))
+            known = (
+                new
+                if earlier is None
+                else new.unionByName(_relevant_to(new, earlier, tolerance_seconds))
+            )
             matches.upsert(count_matches(known, tolerance_seconds), batch_id)
             seen.upsert(new, batch_id)
 
     both = sightings(probes, is_probe=True).unionByName(sightings(others, is_probe=False))
-    return destination.each_batch(both, f"matches within {tolerance_seconds}", count)
+    return destination.each_batch(
+        require_offsets(both), f"matches within {tolerance_seconds}", count
+    )

@@ -15,6 +15,7 @@ from feedweir.operators.patients import (
 )
 from feedweir.operators.readings import latest_per_patient, readings
 from feedweir.schemas import MESSAGE_ADDRESS
+from feedweir.streaming.offsets import require_offset_order, require_offsets
 from feedweir.streaming.runs import Destination
 from feedweir.streaming.sinks import stream_to_parquet
 from feedweir.tables.batches import Transform, VersionedTable, append_batch
@@ -67,22 +68,32 @@ def summarise_cohorts(messages: DataFrame, destination: Destination) -> Streamin
     return destination.each_batch(messages, "cohort summary", adjust)
 
 
-def raise_glucose_alerts(messages: DataFrame, destination: Destination, threshold: float = 200) -> StreamingQuery:
+def raise_glucose_alerts(
+    messages: DataFrame, destination: Destination, threshold: float = 200
+) -> StreamingQuery:
     """Append an alert when a patient's blood glucose becomes high, and not again until it fell."""
     last_levels = VersionedTable(
-        destination.state("levels"), lambda rows: last_per_key(rows, PATIENT_IN_PARTITION, ["msg_offset"])
+        destination.state("levels"),
+        lambda rows: last_per_key(rows, PATIENT_IN_PARTITION, ["msg_offset"]),
     )
 
     def alert(levels: DataFrame, batch_id: int) -> None:
         with cached(levels):
-            earlier = last_levels.read(levels.sparkSession, before=batch_id, narrow=_patients_of(levels))
+            earlier = last_levels.read(
+                levels.sparkSession, before=batch_id, narrow=_patients_of(levels)
+            )
+            if earlier is not None:
+                require_offset_order(earlier, levels)
             append_batch(glucose_alerts(levels, threshold, earlier), destination.folder, batch_id)
             last_levels.upsert(levels, batch_id)
 
-    return destination.each_batch(glucose_levels(messages), "glucose alerts", alert)
+    stream = glucose_levels(require_offsets(messages))
+    return destination.each_batch(stream, "glucose alerts", alert)
 
 
-def look_up_history(messages: DataFrame, history_lines: DataFrame, destination: Destination) -> StreamingQuery:
+def look_up_history(
+    messages: DataFrame, history_lines: DataFrame, destination: Destination
+) -> StreamingQuery:
     """Land each reading with what the history, as of this start, knows about its patient.
 
     The history is summed up and stored once, so that no batch parses it again and Spark can choose
@@ -92,7 +103,11 @@ def look_up_history(messages: DataFrame, history_lines: DataFrame, destination:
     return stream_to_parquet(enrich_with_history(messages, summary), destination, "history lookup")
 
 
-def score_readings(messages: DataFrame, model_path: str, destination: Destination) -> StreamingQuery:
+def score_readings(
+    messages: DataFrame, model_path: str, destination: Destination
+) -> StreamingQuery:
     """Land each reading's diabetes risk by the model saved at `model_path`."""
     scored = RiskModel.load(messages.sparkSession, model_path).score(readings(messages))
-    return stream_to_parquet(scored.select(*MESSAGE_ADDRESS, "id", "risk"), destination, "risk scores")
+    return stream_to_parquet(
+        scored.select(*MESSAGE_ADDRESS, "id", "risk"), destination, "risk scores"
+    )

@@ -25,7 +25,9 @@ class DestinationError(ValueError):
     """A folder and a checkpoint don't belong together; starting would lose or repeat rows."""
 
 
-def scheduled(writer: DataStreamWriter, checkpoint: str, every_seconds: float | None = None) -> DataStreamWriter:
+def scheduled(
+    writer: DataStreamWriter, checkpoint: str, every_seconds: float | None = None
+) -> DataStreamWriter:
     """Run a batch `every_seconds` until stopped, or with None, catch up and then stop."""
     writer = writer.option("checkpointLocation", checkpoint)
     if every_seconds is None:
@@ -70,7 +72,7 @@ class Destination:
         return cls(f"{root}/data", f"{root}/checkpoint", every_seconds)
 
     def state(self, name: str) -> str:
-        """A folder for a table that only the stream reads. It lives and dies with the checkpoint."""
+        """A folder for a table that only the stream reads; it is part of the checkpoint."""
         return f"{self.checkpoint}/tables/{name}"
 
     def claim(self, spark: SparkSession, job: str) -> None:
@@ -89,7 +91,9 @@ class Destination:
 
         owner = storage.read_note(spark, owner_path)
         if owner is None:
-            taken = any(not name.startswith(("_", ".")) for name in storage.list_names(spark, self.folder))
+            taken = any(
+                not name.startswith(("_", ".")) for name in storage.list_names(spark, self.folder)
+            )
         else:
             taken = owner != storage.read_note(spark, f"{self.checkpoint}/token")
         if taken:

@@ -22,7 +22,9 @@ _SCHEMA_NOTE = "_schema"
 
 def stream_to_csv(stream: DataFrame, destination: Destination, job: str = "csv") -> StreamingQuery:
     """Append `stream` to the destination's folder as headerless landing CSV."""
-    writer = destination.writer(stream, job).options(maxRecordsPerFile=_RECORDS_PER_CSV_FILE, **LINE_OPTIONS)
+    writer = destination.writer(stream, job).options(
+        maxRecordsPerFile=_RECORDS_PER_CSV_FILE, **LINE_OPTIONS
+    )
     return writer.start(destination.folder, "csv")
 
 
@@ -31,21 +33,27 @@ def stream_to_parquet(
 ) -> StreamingQuery:
     """Append `stream` to the destination's folder as Parquet, in one subfolder per `split_by`."""
     writer = destination.writer(stream, job)
-    storage.write_note(stream.sparkSession, f"{destination.folder}/{_SCHEMA_NOTE}", stream.schema.toDDL())
+    storage.write_note(
+        stream.sparkSession, f"{destination.folder}/{_SCHEMA_NOTE}", stream.schema.toDDL()
+    )
     return writer.start(destination.folder, "parquet", partitionBy=split_by)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The committed rows that `stream_to_parquet` wrote, with their columns even if there are none."""
+    """The committed rows of `stream_to_parquet`, with their columns even if there are none."""
     return spark.read.schema(storage.read_note(spark, f"{folder}/{_SCHEMA_NOTE}")).parquet(folder)
 
 
-def stream_to_table(stream: DataFrame, table: str, destination: Destination, job: str = "table") -> StreamingQuery:
-    """Append `stream` to an external Parquet table in the destination's folder, creating it first."""
+def stream_to_table(
+    stream: DataFrame, table: str, destination: Destination, job: str = "table"
+) -> StreamingQuery:
+    """Append `stream` to an external Parquet table over the destination, created if need be."""
     spark = stream.sparkSession
     location = table_location(spark, table) or destination.folder
     if storage.to_url(spark, location) != storage.to_url(spark, destination.folder):
-        raise DestinationError(f"{table} keeps its files in {location}, not in {destination.folder}")
+        raise DestinationError(
+            f"{table} keeps its files in {location}, not in {destination.folder}"
+        )
     ensure_database(spark, table)
     writer = destination.writer(stream, job).option("path", destination.folder)
     return writer.toTable(sql.table_identifier(table), format="parquet")
@@ -59,7 +67,9 @@ def require_apart(spark: SparkSession, destinations: Sequence[Destination]) -> N
             raise DestinationError(f"{first} and {second} overlap; each consumer needs its own")
 
 
-def keep_refreshed(spark: SparkSession, query: StreamingQuery, table: str, every_seconds: int = 60) -> None:
+def keep_refreshed(
+    spark: SparkSession, query: StreamingQuery, table: str, every_seconds: int = 60
+) -> None:
     """Wait for `query` to end, refreshing the table over its folder meanwhile and at the end."""
     finished = False
     while not finished:

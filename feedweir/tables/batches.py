@@ -58,9 +58,13 @@ class VersionedTable:
     def _parts(self, spark: SparkSession) -> list[tuple[int, int]]:
         """The first and last version of each stored part, in the order of writing."""
         names = (_PART_NAME.fullmatch(name) for name in storage.list_names(spark, self.folder))
-        return sorted(((int(name[1]), int(name[2])) for name in names if name), key=lambda part: part[1])
+        return sorted(
+            ((int(name[1]), int(name[2])) for name in names if name), key=lambda part: part[1]
+        )
 
-    def _current_parts(self, spark: SparkSession, before: int | None = None) -> list[tuple[int, int]]:
+    def _current_parts(
+        self, spark: SparkSession, before: int | None = None
+    ) -> list[tuple[int, int]]:
         current = []
         for first, last in self._parts(spark):
             if before is None or last < before:
@@ -107,7 +111,7 @@ class VersionedTable:
         return True
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The parts that neither readers nor a replayed batch need; a retention job may drop them."""
+        """The parts that neither readers nor a replayed batch need, for a retention job."""
         previous = self._current_parts(spark, before=self.next_version(spark) - 1)
         needed = {*previous, *self._current_parts(spark)}
         return [self._path(part) for part in self._parts(spark) if part not in needed]

@@ -82,11 +82,15 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select(_LINE).write.mode("append").options(**LINE_OPTIONS).text(folder)
 
 
-def typed_read(spark: SparkSession, location: str, schema: Schema, layout: Layout = Layout.CSV) -> DataFrame:
+def typed_read(
+    spark: SparkSession, location: str, schema: Schema, layout: Layout = Layout.CSV
+) -> DataFrame:
     """What `external_table` would show, without touching the catalog."""
     source, raw_schema, options = _files(schema, layout)
     raw = spark.read.load(location, source, sql.ddl(raw_schema), **options)
-    return raw.selectExpr(f"{_cut_sql(schema, layout)} AS cells").selectExpr(*_columns_sql(schema, layout))
+    return raw.selectExpr(f"{_cut_sql(schema, layout)} AS cells").selectExpr(
+        *_columns_sql(schema, layout)
+    )
 
 
 def ensure_database(spark: SparkSession, table: str) -> None:
@@ -97,17 +101,22 @@ def ensure_database(spark: SparkSession, table: str) -> None:
 
 
 def create_table(
-    spark: SparkSession, name: str, location: str, source: str, schema: Schema, options: dict[str, str]
+    spark: SparkSession,
+    name: str,
+    location: str,
+    source: str,
+    schema: Schema,
+    options: dict[str, str],
 ) -> None:
     """Define an external data source table unless it exists. Its location must be a folder."""
     if storage.is_file(spark, location):
         raise ValueError(f"a table lies over a folder, but {location} is a single file")
     storage.make_folder(spark, location)
     ensure_database(spark, name)
-    settings = options | {"path": location}
+    settings = (f"{key} {sql.literal(value)}" for key, value in options.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {sql.table_identifier(name)} ({sql.ddl(_lower_case(schema))}) "
-        f"USING {source} OPTIONS ({', '.join(f'{key} {sql.literal(settings[key])}' for key in settings)})"
+        f"USING {source} OPTIONS ({', '.join(settings)}) LOCATION {sql.literal(location)}"
     )
 
 
@@ -126,11 +135,12 @@ def external_table(
     if raw_schema == _lower_case(schema):
         create_table(spark, name, location, source, raw_schema, options)
         return
-    create_table(spark, name + _RAW_SUFFIX, location, source, raw_schema, options)
+    raw = name + _RAW_SUFFIX
+    create_table(spark, raw, location, source, raw_schema, options)
     spark.sql(
         f"CREATE VIEW IF NOT EXISTS {sql.table_identifier(name)} AS "
         f"SELECT {', '.join(_columns_sql(schema, layout))} "
-        f"FROM (SELECT {_cut_sql(schema, layout)} AS cells FROM {sql.table_identifier(name + _RAW_SUFFIX)})"
+        f"FROM (SELECT {_cut_sql(schema, layout)} AS cells FROM {sql.table_identifier(raw)})"
     )
 
 
@@ -147,7 +157,9 @@ def delimited_table_ddl(name: str, schema: Schema, location: str) -> str:
 def _describe(spark: SparkSession, name: str) -> dict | None:
     if not spark.catalog.tableExists(sql.table_identifier(name)):
         return None
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {sql.table_identifier(name)} AS JSON").first()[0])
+    return json.loads(
+        spark.sql(f"DESCRIBE EXTENDED {sql.table_identifier(name)} AS JSON").first()[0]
+    )
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
@@ -157,11 +169,15 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 def drop_external_table(spark: SparkSession, name: str) -> None:
     """Undo `external_table`. The files stay; a managed table, which would lose them, is refused."""
-    kinds = {part: (_describe(spark, part) or {}).get("type") for part in (name, name + _RAW_SUFFIX)}
+    kinds = {
+        part: (_describe(spark, part) or {}).get("type") for part in (name, name + _RAW_SUFFIX)
+    }
     if "MANAGED" in kinds.values():
         raise ValueError(f"{name} is a managed table; dropping it would delete its files")
     for part, kind in kinds.items():
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {sql.table_identifier(part)}")
+        spark.sql(
+            f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {sql.table_identifier(part)}"
+        )
 
 
 def point_view(spark: SparkSession, view: str, table: str) -> None:
@@ -173,7 +189,8 @@ def point_view(spark: SparkSession, view: str, table: str) -> None:
     if table_location(spark, view) is not None:
         drop_external_table(spark, view)
     spark.sql(
-        f"CREATE OR REPLACE VIEW {sql.table_identifier(view)} AS SELECT * FROM {sql.table_identifier(table)}"
+        f"CREATE OR REPLACE VIEW {sql.table_identifier(view)} "
+        f"AS SELECT * FROM {sql.table_identifier(table)}"
     )
 
 
@@ -196,7 +213,9 @@ def insert_overwrite(cells: DataFrame, table: str) -> None:
     """Replace a table's rows by string `cells`, typed by position as the table's columns are."""
     columns = table_scan(cells.sparkSession, table).dtypes
     if len(columns) != len(cells.columns):
-        raise ValueError(f"{table} has {len(columns)} columns but the input has {len(cells.columns)}")
+        raise ValueError(
+            f"{table} has {len(columns)} columns but the input has {len(cells.columns)}"
+        )
     typed = [
         f"{typed_cell_sql(sql.identifier(cell), sql_type)} AS {sql.identifier(name)}"
         for cell, (name, sql_type) in zip(cells.columns, columns)

@@ -21,7 +21,9 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder. Only a single-machine session may do without one."""
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    configured = (
+        spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    )
     if configured:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):

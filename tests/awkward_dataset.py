@@ -7,7 +7,7 @@ import json
 from collections.abc import Container
 from pathlib import Path
 
-from feedweir.schemas import SOURCE_HEADER
+from feedweir.schemas import HISTORY_FIELDS, SOURCE_HEADER
 from feedweir.sources.dataset import TABLES
 from tests.helpers import at, employee, message, patient, write_parquet
 
@@ -33,10 +33,64 @@ NAMES = [
     "Ünï 🌿\u00a0",
     "long " * 3000,
 ]
-MEASURE_VALUES = [6.99999999, -6.9, "6.5", " 85", "7.", ".5", "1e2", "", "NaN", NAN, None, True, 3e10, 1e39, 200, 0]
+MEASURE_VALUES = [
+    6.99999999,
+    -6.9,
+    "6.5",
+    " 85",
+    "7.",
+    ".5",
+    "1e2",
+    "",
+    "NaN",
+    NAN,
+    None,
+    True,
+    3e10,
+    1e39,
+    200,
+    0,
+]
 NESTED_VALUES = [{"z": "1", "a": [1.5, "2", {"b": "-"}]}, [1, None]]
-IDS = ["007", 7.0, "7.5", "7e0", -3, 9_000_000_001, 9_000_000_001.0, BIGGEST, BIGGEST + 1, "T-7", None, NAN]
-UNREADABLE = [None, "", " ", "42", "null", '"text"', "ping", "[1]", "[null]", '[{"ID":1},2]', '{"ID":1,"Age":{"a":', '{"ID":1,"Name":"cu']
+IDS = [
+    "007",
+    7.0,
+    "7.5",
+    "7e0",
+    -3,
+    9_000_000_001,
+    9_000_000_001.0,
+    BIGGEST,
+    BIGGEST + 1,
+    "T-7",
+    None,
+    NAN,
+]
+UNREADABLE = [
+    None,
+    "",
+    " ",
+    "42",
+    "null",
+    '"text"',
+    "ping",
+    "[1]",
+    "[null]",
+    '[{"ID":1},2]',
+    '{"ID":1,"Age":{"a":',
+    '{"ID":1,"Name":"cu',
+]
+BIRTH_DATES = [
+    "4/4/1997",
+    " 4/5/1990",
+    "29/2/1996",
+    "2/29/1996",
+    "29/2/1997",
+    "1965-05-23",
+    "1965-13-01",
+    "5/1990",
+    "",
+]
 BODIES = ["[]", "{}", "[{}]", '{"notice":"closed"}', "<html>Feed unavailable</html>", *UNREADABLE]
 
 
@@ -56,27 +110,58 @@ def _polls() -> list[tuple]:
             "\n " + json.dumps(patient(2, response=7)) + "\r\n",
             body(*(patient(record_id) for record_id in IDS)),
             body(patient(NAN), patient(10_000_000), patient(None)),
-            *(body(patient(1), patient(2, Age=value, Hypertension=value)) for value in MEASURE_VALUES + NESTED_VALUES),
+            *(
+                body(patient(1), patient(2, Age=value, Hypertension=value))
+                for value in MEASURE_VALUES + NESTED_VALUES
+            ),
             *BODIES,
         ],
         2: [None, body(patient(5))],
-        3: [body(employee(1), employee(2, salary=NAN, dept=NAN, name=" ")), body(employee(1, salary="9")), body(patient(1))],
+        3: [
+            body(employee(1), employee(2, salary=NAN, dept=NAN, name=" ")),
+            body(employee(1, salary="9")),
+            body(patient(1)),
+        ],
         99: [body(patient(1, response="of an unlisted feed"))],
     }
     polls = [
-        (feed_id, poll_no, 1000 * feed_id + poll_no, at(-poll_no), None if text is None else 200, text)
+        (
+            feed_id,
+            poll_no,
+            1000 * feed_id + poll_no,
+            at(-poll_no),
+            None if text is None else 200,
+            text,
+        )
         for feed_id, texts in answers.items()
         for poll_no, text in enumerate(texts, start=1)
     ]
-    retries = [(1, 1, 1500, at(0), 503, body(patient(1))), (2, 1, 2500, at(0), 200, body(patient(6)))]
-    far_apart = [(5, number, 5000 + place, at(place), 200, body(patient(place // 2, Age=place)) if place % 3 == 0 else "") for place, number in enumerate([1, 4095, 4096, 4097, 9000, 20000, 20001])]
+    retries = [
+        (1, 1, 1500, at(0), 503, body(patient(1))),
+        (2, 1, 2500, at(0), 200, body(patient(6))),
+    ]
+    far_apart = [
+        (
+            5,
+            number,
+            5000 + place,
+            at(place),
+            200,
+            body(patient(place // 2, Age=place)) if place % 3 == 0 else "",
+        )
+        for place, number in enumerate([1, 4095, 4096, 4097, 9000, 20000, 20001])
+    ]
     return [*retries, *far_apart, *reversed(polls)]
 
 
 def _patient_messages() -> list[dict]:
     values = [
         *((place, patient(place, Name=name, Gender=name[:9])) for place, name in enumerate(NAMES)),
-        *((20, patient(20, **{field: value})) for field in ("Age", "Hypertension") for value in MEASURE_VALUES + NESTED_VALUES),
+        *(
+            (20, patient(20, **{field: value}))
+            for field in ("Age", "Hypertension")
+            for value in MEASURE_VALUES + NESTED_VALUES
+        ),
         *((7, patient(record_id)) for record_id in IDS),
         *((None, value) for value in UNREADABLE),
         ("", {}),
@@ -92,11 +177,44 @@ def _patient_messages() -> list[dict]:
         for topic in ("patients_live", "patients_trial")
         for place, (key, value) in enumerate(values)
     ]
-    offsets = [0, 63, 64, 65_535, 65_536, 65_537, 200_000, 2**33, 2**33 + 1, 2**33 + 3, 2**40, 2**41]
-    times = [0, 300, 600.000001, 5000, 4400, 4399.999999, 1200, 1200, 900, -86_400, 1800, 1800.000001]
+    offsets = [
+        0,
+        63,
+        64,
+        65_535,
+        65_536,
+        65_537,
+        200_000,
+        2**33,
+        2**33 + 1,
+        2**33 + 3,
+        2**40,
+        2**41,
+    ]
+    times = [
+        0,
+        300,
+        600.000001,
+        5000,
+        4400,
+        4399.999999,
+        1200,
+        1200,
+        900,
+        -86_400,
+        1800,
+        1800.000001,
+    ]
     levels = [250, 250, 100, 200, 5000, 250, 199.9, 250, 250, 100, 250, 250]
     walk_ins = [
-        message(offset, patient(9999, BloodGlucose_Level=level), 9999, moment + shift, topic, partition=2)
+        message(
+            offset,
+            patient(9999, BloodGlucose_Level=level),
+            9999,
+            moment + shift,
+            topic,
+            partition=2,
+        )
         for topic, shift in (("patients_live", 0), ("patients_trial", 600))
         for offset, moment, level in zip(offsets, times, levels)
     ]
@@ -123,9 +241,17 @@ def _employee_messages() -> list[dict]:
         *((None, value) for value in BODIES),
         (None, {"response": "some words"}),
         (None, {"ID": 1}),
-        (None, json.dumps([employee(1), patient(2, BMI=NAN, Name=" x "), {"ID": 3}, {"Age": None}], indent=1)),
+        (
+            None,
+            json.dumps(
+                [employee(1), patient(2, BMI=NAN, Name=" x "), {"ID": 3}, {"Age": None}], indent=1
+            ),
+        ),
+    ]
+    return [
+        message(place, value, key, place // 2 * 400, "staff", place % 3)
+        for place, (key, value) in enumerate(values)
     ]
-    return [message(place, value, key, place // 2 * 400, "staff", place % 3) for place, (key, value) in enumerate(values)]
 
 
 def _files() -> list[tuple]:
@@ -136,10 +262,33 @@ def _files() -> list[tuple]:
     quoted = ['"' + name.replace('"', '""') + '"' for name in NAMES]
     texts = [
         "\n".join([header, *(line(name=name) for name in quoted)]) + "\n",
-        "\ufeff" + "\r\n".join([header, "", line("007", age="0.5"), "", *(line(name=name) for name in quoted)]),
-        "\n".join(["", header, line(age="n/a"), "1,Short", line(tail=",0,,extra"), ",,", '""', "  ", line(tail=","), ""]),
-        "\n".join([header.removesuffix(",Diabetes"), line("9000000001", age="1e2", tail=""), line("+5", age="3e10", tail="")]),
-        "\r\n".join([header + ",Site", line(" 2", tail=",1,North"), line("2.0", " x ", "-6.9", ",1.0,"), ""]),
+        "\ufeff" + "\r\n".join(
+            [header, "", line("007", age="0.5"), "", *(line(name=name) for name in quoted)]
+        ),
+        "\n".join(
+            [
+                "",
+                header,
+                line(age="n/a"),
+                "1,Short",
+                line(tail=",0,,extra"),
+                ",,",
+                '""',
+                "  ",
+                line(tail=","),
+                "",
+            ]
+        ),
+        "\n".join(
+            [
+                header.removesuffix(",Diabetes"),
+                line("9000000001", age="1e2", tail=""),
+                line("+5", age="3e10", tail=""),
+            ]
+        ),
+        "\r\n".join(
+            [header + ",Site", line(" 2", tail=",1,North"), line("2.0", " x ", "-6.9", ",1.0,"), ""]
+        ),
         "Name,ID,age\nSwapped,4,#1\n",
         f'{header}\r\n{line()}\n{line(tail=",1")}\r\n\r\n{line(tail=",")}"1"\r\n',
         f"{header}\n{line()}\r\n\r\n{line()}",
@@ -151,25 +300,37 @@ def _files() -> list[tuple]:
         "\ufeff",
         "\n\n",
     ]
-    return [(40 - place, f"intake/{place}.csv", text) for place, text in enumerate([*texts, texts[0]])]
+    return [
+        (40 - place, f"intake/{place}.csv", text) for place, text in enumerate([*texts, texts[0]])
+    ]
 
 
 def _numbered(files: dict[int, list[str]]) -> list[tuple]:
-    return [(file_id, line_no, text) for file_id, texts in files.items() for line_no, text in enumerate(texts, start=1)]
+    return [
+        (file_id, line_no, text)
+        for file_id, texts in files.items()
+        for line_no, text in enumerate(texts, start=1)
+    ]
 
 
 def _history() -> list[tuple]:
     junk = ["62.0", "0.75", "-6.9", "7.", "1e2", " 5", "", "\\N", "NaN", "99999999999", "1e39"]
     return _numbered(
         {
-            2: ["50,20.5,100,1,Male,7.0,0,0,9999,Walk In,never", '50,\\N,100,0,,30,0,0,7.9,"Doe, J",never,extra'],
+            2: [
+                "50,20.5,100,1,Male,7.0,0,0,9999,Walk In,never",
+                '50,\\N,100,0,,30,0,0,7.9,"Doe, J",never,extra',
+            ],
             1: [
-                "Age,BMI,BloodGlucose_Level,Diabetes,Gender,HbA1c_Level,Heart_Disease,Hypertension,ID,Name,Smoking_History",
+                ",".join(HISTORY_FIELDS),
                 "",
                 "40,22.0",
                 "51,21.5,101,0,Male,5.0,0,0,9999,Walk In,never",
                 "30,25,90,9, padded ,5.5,0,0,500,\\N,",
-                *(f"{cell},{cell},{cell},{cell},Female,{cell},0,0,{place},Test Person,never" for place, cell in enumerate(junk)),
+                *(
+                    f"{cell},{cell},{cell},{cell},Female,{cell},0,0,{place},Test Person,never"
+                    for place, cell in enumerate(junk)
+                ),
             ],
         }
     )
@@ -183,28 +344,66 @@ def _landing() -> list[tuple]:
     return _numbered(
         {
             1: [line(name) for name in names],
-            2: [",,,,,,,,,", "", "#1,2", line("A", "1e2", ""), line("A", "NaN", '" Male "'), line("A", "0.75") + ",extra"],
+            2: [
+                ",,,,,,,,,",
+                "",
+                "#1,2",
+                line("A", "1e2", ""),
+                line("A", "NaN", '" Male "'),
+                line("A", "0.75") + ",extra",
+            ],
             3: [line("Uncommitted"), '62.0,36.39,85,Male,6.1,0,0,8,"Cut, sh'],
-            4: [line("Twice"), line("Twice")],
+            4: [line("Twice"), line("Twice"), '7,"Doe, J",62.0,Male,0,0,,36.39,6.1,85'],
         }
     )
 
 
 def _patients() -> list[tuple]:
     usual = [
-        (place, "Test Person", ["Female", " MALE "][place % 2], 3.0 * place, place % 2, 0, "never", 20.0 + place % 7, 5.0 + place % 5 / 2, 90 + 7 * place, int(place % 3 == 0))
+        (
+            place,
+            "Test Person",
+            ["Female", " MALE "][place % 2],
+            3.0 * place,
+            place % 2,
+            0,
+            "never",
+            20.0 + place % 7,
+            5.0 + place % 5 / 2,
+            90 + 7 * place,
+            int(place % 3 == 0),
+        )
         for place in range(30)
     ]
-    named = [(-place, name, name[:9], NAN, 9, None, name[:3], 1e7, 0.0001, 3, 1) for place, name in enumerate(NAMES)]
-    return [*usual, *usual[:3], *named, *named[:2], (None,) * 11, (BIGGEST, None, None, 120.0, 0, 0, "", 10.0, 20.0, 1000, 9)]
+    named = [
+        (-place, name, name[:9], NAN, 9, None, name[:3], 1e7, 0.0001, 3, 1)
+        for place, name in enumerate(NAMES)
+    ]
+    return [
+        *usual,
+        *usual[:3],
+        *named,
+        *named[:2],
+        (None,) * 11,
+        (BIGGEST, None, None, 120.0, 0, 0, "", 10.0, 20.0, 1000, 9),
+    ]
 
 
 def _employees() -> list[tuple]:
-    def row(record_id, email, dept="Nursing", title="Assistant", salary=52000, name="Test Person") -> tuple:
+    def row(
+        record_id, email, dept="Nursing", title="Assistant", salary=52000, name="Test Person"
+    ) -> tuple:
         return record_id, "31/2/1990", dept, email, "Male", title, name, salary
 
-    chain = [row(100 + 7 * (place + step) % 40, f"link{place}@staff.example") for place in range(39) for step in (0, 1)]
-    shared = [row(2000 + place, " Desk@Staff.example", " nursing", salary=place * 7000, name=name) for place, name in enumerate(NAMES)]
+    chain = [
+        row(100 + 7 * (place + step) % 40, f"link{place}@staff.example")
+        for place in range(39)
+        for step in (0, 1)
+    ]
+    shared = [
+        row(2000 + place, " Desk@Staff.example", " nursing", salary=place * 7000, name=name)
+        for place, name in enumerate(NAMES)
+    ]
     return [
         *chain,
         *shared,
@@ -218,12 +417,21 @@ def _employees() -> list[tuple]:
         row(None, "a@staff.example"),
         row(None, "b@staff.example"),
         (None,) * 8,
+        *((3000, dob, *(None,) * 6) for dob in BIRTH_DATES),
     ]
 
 
 def awkward_tables() -> dict[str, list]:
     return {
-        "feeds": [(feed_id, f"https://site-{feed_id}.example/api", "employee" if feed_id == 3 else "patient", 10 if feed_id % 2 else 60) for feed_id in range(1, 6)],
+        "feeds": [
+            (
+                feed_id,
+                f"https://site-{feed_id}.example/api",
+                "employee" if feed_id == 3 else "patient",
+                10 if feed_id % 2 else 60,
+            )
+            for feed_id in range(1, 6)
+        ],
         "feed_polls": _polls(),
         "patient_messages": _patient_messages(),
         "employee_messages": _employee_messages(),
@@ -236,11 +444,18 @@ def awkward_tables() -> dict[str, list]:
             (1, "csv_text", "patients_live", 9, 5, at(0)),
             (1, "csv_int", "patients_trial", 2, BIGGEST, at(0)),
             (1, "csv_int", "retired_topic", 0, 1, at(0)),
+            (2, "csv_int", "retired_topic", 0, 1, at(5)),
         ],
         "patient_files": _files(),
         "history_lines": _history(),
         "landing_lines": _landing(),
-        "landing_commits": [(1, 0, at(-86_400)), (2, 2, at(0)), (4, 3, at(0)), (4, 3, at(0)), (5, 5, at(9))],
+        "landing_commits": [
+            (1, 0, at(-86_400)),
+            (2, 2, at(0)),
+            (4, 3, at(0)),
+            (4, 3, at(0)),
+            (5, 5, at(9)),
+        ],
         "patients": _patients(),
         "employees": _employees(),
     }

@@ -54,13 +54,15 @@ class Archive:
     def polls(self, kind=None):
         """Polls in poll order, each with its `records`, which are None unless it is good."""
         wanted = {feed["feed_id"] for feed in self.table("feeds") if feed["record_kind"] == kind}
-        polls = [poll for poll in self.table("feed_polls") if kind is None or poll["feed_id"] in wanted]
+        polls = [
+            poll for poll in self.table("feed_polls") if kind is None or poll["feed_id"] in wanted
+        ]
         polls.sort(key=lambda poll: (poll["poll_no"], poll["poll_id"]))
         return [poll | {"records": v.poll_records(poll)} for poll in polls]
 
     @functools.cache
     def messages(self, topic=None, table="patient_messages"):
-        """Messages in message order, each with its `record`, which is None unless it is readable."""
+        """Messages in message order, each with its `record`; None unless it is readable."""
         messages = [row for row in self.table(table) if topic in (None, row["topic"])]
         messages.sort(key=lambda row: (row["sent_at"], *address(row).values()))
         return [row | {"record": v.as_object(row["msg_value"])} for row in messages]
@@ -72,7 +74,9 @@ class Archive:
     def readings(self, topic=None):
         """Messages that have an `id`, with each measure as a number under the field's name."""
         return [
-            row | {"id": v.record_id(row["record"])} | {name: v.number(v.text(row["record"], name)) for name in v.RANGES}
+            row | {"id": v.record_id(row["record"])} | {
+                name: v.number(v.text(row["record"], name)) for name in v.RANGES
+            }
             for row in self.messages(topic)
             if v.record_id(row["record"]) is not None
         ]
@@ -82,12 +86,21 @@ class Archive:
 
     def files(self):
         """The id, header and records of each source file."""
-        return [(file["file_id"], *v.source_csv(file["csv_text"])) for file in self.table("patient_files")]
+        return [
+            (file["file_id"], *v.source_csv(file["csv_text"]))
+            for file in self.table("patient_files")
+        ]
 
     def history(self):
-        lines = sorted(self.table("history_lines"), key=lambda line: (line["file_id"], line["line_no"]))
+        lines = sorted(
+            self.table("history_lines"), key=lambda line: (line["file_id"], line["line_no"])
+        )
         return [v.split_cells(line["line_text"], v.HISTORY) for line in lines]
 
     def committed_lines(self):
         commits = {commit["file_id"]: commit for commit in self.table("landing_commits")}
-        return [line | commits[line["file_id"]] for line in self.table("landing_lines") if line["file_id"] in commits]
+        return [
+            line | commits[line["file_id"]]
+            for line in self.table("landing_lines")
+            if line["file_id"] in commits
+        ]

@@ -1,7 +1,9 @@
 """Results about employees."""
 
+import contextlib
 import statistics
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 from tests.brute_force import values as v
@@ -12,10 +14,19 @@ DETAILS = [field for field in v.EMPLOYEE if field != "ID"]
 
 
 def table_export_pages(data):
-    pages = grouped(data.table("employees"), lambda row: None if row["id"] is None else row["id"] // 1000)
+    pages = grouped(
+        data.table("employees"), lambda row: None if row["id"] is None else row["id"] // 1000
+    )
     for page_no, rows in pages.items():
-        records = sorted((row["id"] or 0, v.compact({field: row[field.lower()] for field in v.EMPLOYEE})) for row in rows)
-        yield {"page_no": page_no, "record_count": len(rows), "body": "[" + ",".join(text for _, text in records) + "]"}
+        records = sorted(
+            (row["id"] or 0, v.compact({field: row[field.lower()] for field in v.EMPLOYEE}))
+            for row in rows
+        )
+        yield {
+            "page_no": page_no,
+            "record_count": len(rows),
+            "body": "[" + ",".join(text for _, text in records) + "]",
+        }
 
 
 def _changes(data):
@@ -32,7 +43,9 @@ def _changes(data):
 def employee_table_merge(data):
     latest = {key: fields for key, _, fields in _changes(data)}
     known = {row["id"] for row in data.table("employees")}
-    yield from (row | {"origin": "kept"} for row in data.table("employees") if row["id"] not in latest)
+    yield from (
+        row | {"origin": "kept"} for row in data.table("employees") if row["id"] not in latest
+    )
     for key, fields in latest.items():
         if fields:
             yield {"id": key, **fields, "origin": "updated" if key in known else "inserted"}
@@ -46,7 +59,15 @@ def employee_versions(data):
             if previous and state != previous:
                 versions[-1]["valid_to"] = moment
             if state and state != previous:
-                versions.append({"id": key, "version_no": len(versions) + 1, **state, "valid_from": moment, "valid_to": None})
+                versions.append(
+                    {
+                        "id": key,
+                        "version_no": len(versions) + 1,
+                        **state,
+                        "valid_from": moment,
+                        "valid_to": None,
+                    }
+                )
             previous = state
         yield from versions
 
@@ -85,3 +106,23 @@ def employee_identity_groups(data):
             parents |= dict.fromkeys(roots, min(roots))
     sizes = Counter(map(root, parents))
     return [{"id": key, "group_id": root(key), "group_size": sizes[root(key)]} for key in parents]
+
+
+def employee_birth_dates(data):
+    for row in data.table("employees"):
+        text, dates = v.trim(row["dob"]) or "", {}
+        for name, layout in (
+            ("iso", "%Y-%m-%d"),
+            ("day_first", "%d/%m/%Y"),
+            ("month_first", "%m/%d/%Y"),
+        ):
+            with contextlib.suppress(ValueError):
+                dates[name] = datetime.strptime(text, layout).date()
+        dob_format = next(iter(dates), "invalid" if text else "missing")
+        if len(dates) == 2:
+            dob_format = "either" if len(set(dates.values())) == 1 else "ambiguous"
+        yield pick(row, "id", "dob") | {
+            "dob_format": dob_format,
+            "earliest_date": min(dates.values(), default=None),
+            "latest_date": max(dates.values(), default=None),
+        }

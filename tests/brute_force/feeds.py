@@ -3,19 +3,30 @@
 import itertools
 
 from tests.brute_force import values as v
-from tests.brute_force.archive import grouped, pick
+from tests.brute_force.archive import grouped, mean, pick
 
 
 def is_complete(poll, fields):
-    return bool(poll["records"]) and all(any(field in record for record in poll["records"]) for field in fields)
+    return (
+        bool(poll["records"])
+        and all(any(field in record for record in poll["records"]) for field in fields)
+    )
 
 
 def _typed(polls, fields):
-    return [record for poll in polls if is_complete(poll, fields) for record in v.typed_records(poll["records"], fields)]
+    return [
+        record
+        for poll in polls
+        if is_complete(poll, fields)
+        for record in v.typed_records(poll["records"], fields)
+    ]
 
 
 def published(polls, fields):
-    return [{"msg_key": v.plain_text(record.get("ID")), "msg_value": v.encoded(record)} for record in _typed(polls, fields)]
+    return [
+        {"msg_key": v.plain_text(record.get("ID")), "msg_value": v.encoded(record)}
+        for record in _typed(polls, fields)
+    ]
 
 
 def _by_feed(polls):
@@ -43,13 +54,18 @@ def feed_field_to_topic(data):
 
 
 def feed_relay_to_topic(data):
-    answered = (poll for poll in data.polls() if poll["http_status"] == 200 and poll["body"] is not None)
+    answered = (
+        poll for poll in data.polls() if poll["http_status"] == 200 and poll["body"] is not None
+    )
     return [{"msg_key": None, "msg_value": poll["body"]} for poll in answered]
 
 
 def employee_feed_to_table_end_to_end(data):
     records = _typed(data.polls("employee"), v.EMPLOYEE)
-    return [{field.lower(): v.plain_text(value) for field, value in record.items()} for record in records]
+    return [
+        {field.lower(): v.plain_text(value) for field, value in record.items()}
+        for record in records
+    ]
 
 
 def _schema(poll):
@@ -60,7 +76,12 @@ def _schema(poll):
 def feed_schema_inference(data):
     for poll in data.polls():
         for field_no, (name, kind) in enumerate(_schema(poll).items(), start=1):
-            yield {"poll_id": poll["poll_id"], "field_name": name, "field_no": field_no, "inferred_type": kind}
+            yield {
+                "poll_id": poll["poll_id"],
+                "field_name": name,
+                "field_no": field_no,
+                "inferred_type": kind,
+            }
 
 
 def feed_records_declared(data):
@@ -85,13 +106,17 @@ def feed_change_capture(data):
         texts = {field: v.text(record, field) for field in v.PATIENT if field != "ID"}
         return [text if field in v.TEXTS else v.number(text) for field, text in texts.items()]
 
-    for polls in _by_feed(poll for poll in data.polls("patient") if is_complete(poll, v.PATIENT)).values():
+    for polls in _by_feed(
+        poll for poll in data.polls("patient") if is_complete(poll, v.PATIENT)
+    ).values():
         old = {}
         for poll in polls:
             new = {v.record_id(record): content(record) for record in poll["records"]}
             for key in (old.keys() | new.keys()) - {None}:
                 if old.get(key) != new.get(key):
-                    change = "insert" if key not in old else "delete" if key not in new else "update"
+                    change = (
+                        "insert" if key not in old else "delete" if key not in new else "update"
+                    )
                     yield pick(poll, "feed_id", "poll_id") | {"id": key, "change": change}
             old = new
 
@@ -118,7 +143,11 @@ def feed_schema_drift(data):
             old, new = _schema(before), _schema(poll)
             for name in old.keys() | new.keys():
                 if old.get(name) != new.get(name):
-                    types = {"field_name": name, "old_type": old.get(name), "new_type": new.get(name)}
+                    types = {
+                        "field_name": name,
+                        "old_type": old.get(name),
+                        "new_type": new.get(name),
+                    }
                     yield pick(poll, "feed_id", "poll_id") | types
 
 
@@ -126,19 +155,28 @@ def _typed_file(header, records):
     rows = [v.by_position(record, header) for record in records]
     readers = {"bigint": int, "double": float, "string": str}
     read = {name: readers[v.csv_type([row[name] for row in rows])] for name in header}
-    return [{name: None if row[name] is None else read[name](row[name]) for name in sorted(header)} for row in rows]
+    return [
+        {name: None if row[name] is None else read[name](row[name]) for name in sorted(header)}
+        for row in rows
+    ]
 
 
 def csv_to_feed_bodies(data):
     for file_id, header, records in data.files():
-        yield {"file_id": file_id, "record_count": len(records), "body": v.compact(_typed_file(header, records))}
+        yield {
+            "file_id": file_id,
+            "record_count": len(records),
+            "body": v.compact(_typed_file(header, records)),
+        }
 
 
 def csv_to_table(data):
     for _, _, records in data.files():
         for record in records:
             cells = v.by_position(record, v.HEADER)
-            yield v.table_row(cells | {field: v.landed(cells[field]) for field in v.TEXTS}, v.FRACTIONAL)
+            yield v.table_row(
+                cells | {field: v.landed(cells[field]) for field in v.TEXTS}, v.FRACTIONAL
+            )
 
 
 def csv_save_as_table(data):
@@ -158,7 +196,9 @@ def csv_schema_inference(data):
     files = data.files()
     for name in {name for _, header, _ in files for name in header}:
         having = [(header, records) for _, header, records in files if name in header]
-        cells = [v.by_position(record, header)[name] for header, records in having for record in records]
+        cells = [
+            v.by_position(record, header)[name] for header, records in having for record in records
+        ]
         filled = [cell for cell in cells if cell is not None]
         yield {
             "column_name": name,
@@ -182,3 +222,42 @@ def csv_file_validation(data):
                 "long_records": sum(len(record) > len(header) for record in records),
                 "copy_of": first if first < file["file_id"] else None,
             }
+
+
+def feed_poll_cadence(data):
+    def body(poll):
+        return poll["body"] if poll["http_status"] == 200 else None
+
+    by_feed = _by_feed(data.polls())
+    for feed in data.table("feeds"):
+        pairs = list(itertools.pairwise(by_feed[feed["feed_id"]]))
+        pauses = [
+            (poll["fetched_at"] - before["fetched_at"]).total_seconds() for before, poll in pairs
+        ]
+        yield pick(feed, "feed_id", "pause_seconds") | {
+            "polls": len(by_feed[feed["feed_id"]]),
+            "overdue_polls": sum(pause > 2 * feed["pause_seconds"] for pause in pauses),
+            "unchanged_polls": sum(
+                body(poll) == body(before) is not None for before, poll in pairs
+            ),
+            "mean_pause_seconds": mean(pauses),
+            "longest_pause_seconds": max(pauses, default=None),
+        }
+
+
+def feed_rejected_polls(data):
+    for kind, fields in (("patient", v.ID_FIRST), ("employee", v.EMPLOYEE)):
+        for poll in data.polls(kind):
+            named = _schema(poll)
+            unnamed = [field for field in fields if field not in named]
+            problems = {
+                "no answer": poll["http_status"] is None,
+                f"status {poll['http_status']}": poll["http_status"] != 200,
+                "no body": poll["body"] is None,
+                "not JSON records": poll["records"] is None,
+                "lacks " + ", ".join(unnamed): unnamed,
+            }
+            if any(problems.values()):
+                yield pick(poll, "feed_id", "poll_no", "poll_id") | {
+                    "problem": next(filter(problems.get, problems))
+                }

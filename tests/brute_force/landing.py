@@ -12,7 +12,9 @@ def _text_cells(message):
 
 def _int_cells(message):
     record = message["record"] or {}
-    return _text_cells(message) | {field: v.plain_text(v.truncated(record.get(field))) for field in v.FRACTIONAL}
+    return _text_cells(message) | {
+        field: v.plain_text(v.truncated(record.get(field))) for field in v.FRACTIONAL
+    }
 
 
 def _lower(cells):
@@ -32,7 +34,10 @@ def patient_topic_to_int_table(data):
 
 
 def patient_topic_to_csv_id_first(data):
-    records = (v.landing_line(texts(message["record"], v.ID_FIRST).values()) for message in data.messages(LIVE))
+    records = (
+        v.landing_line(texts(message["record"], v.ID_FIRST).values())
+        for message in data.messages(LIVE)
+    )
     return [{"line_text": line} for record in records for line in record.split("\n")]
 
 
@@ -51,7 +56,9 @@ def topic_fan_out(data):
 
 
 def landing_rebuild(data):
-    return [texts(message["record"], [*v.PATIENT, "Site"], v.landed) for message in data.messages(TRIAL)]
+    return [
+        texts(message["record"], [*v.PATIENT, "Site"], v.landed) for message in data.messages(TRIAL)
+    ]
 
 
 def history_text_table(data):
@@ -59,30 +66,55 @@ def history_text_table(data):
 
 
 def landing_text_table(data):
-    return [_lower(v.split_cells(line["line_text"], v.PATIENT)) for line in data.table("landing_lines")]
+    return [
+        _lower(v.split_cells(line["line_text"], v.PATIENT)) for line in data.table("landing_lines")
+    ]
 
 
 def landing_committed_table(data):
-    return [v.table_row(v.landing_cells(line["line_text"]), ["BMI", "HbA1c_Level"]) for line in data.committed_lines()]
+    return [
+        v.table_row(v.landing_cells(line["line_text"]), ["BMI", "HbA1c_Level"])
+        for line in data.committed_lines()
+    ]
 
 
 def landing_compaction(data):
-    return [{"commit_day": line["committed_at"].date(), "line_text": line["line_text"]} for line in data.committed_lines()]
+    return [
+        {"commit_day": line["committed_at"].date(), "line_text": line["line_text"]}
+        for line in data.committed_lines()
+    ]
 
 
 def landing_commit_audit(data):
     counts = Counter(line["file_id"] for line in data.table("landing_lines"))
     batches = {commit["file_id"]: commit["batch_no"] for commit in data.table("landing_commits")}
     for file_id in counts.keys() | batches.keys():
-        state = "missing" if file_id not in counts else "orphan" if file_id not in batches else "committed"
-        yield {"file_id": file_id, "file_state": state, "line_count": counts[file_id], "batch_no": batches.get(file_id)}
+        state = (
+            "missing"
+            if file_id not in counts
+            else "orphan"
+            if file_id not in batches
+            else "committed"
+        )
+        yield {
+            "file_id": file_id,
+            "file_state": state,
+            "line_count": counts[file_id],
+            "batch_no": batches.get(file_id),
+        }
 
 
 def landing_shifted_rows(data):
     for line in data.committed_lines():
-        as_csv, as_split = v.landing_cells(line["line_text"]), v.split_cells(line["line_text"], v.PATIENT)
+        as_csv, as_split = (
+            v.landing_cells(line["line_text"]), v.split_cells(line["line_text"], v.PATIENT)
+        )
         for field in v.PATIENT:
-            both = {"field_name": field, "csv_value": as_csv[field], "split_value": as_split[field] or None}
+            both = {
+                "field_name": field,
+                "csv_value": as_csv[field],
+                "split_value": as_split[field] or None,
+            }
             if both["csv_value"] != both["split_value"]:
                 yield pick(line, "file_id", "line_no") | both
                 break
@@ -100,3 +132,24 @@ def history_cast_loss(data):
     for field in set(v.HISTORY) - set(v.TEXTS):
         counts = Counter(outcome(field, cells[field]) for cells in data.history())
         yield {"field_name": field} | pick(counts, "missing", "rejected", "truncated", "intact")
+
+
+def landing_order_repair(data):
+    def misfits(reading):
+        return sum(
+            (v.number(cell) is None) != (field in v.TEXTS)
+            for field, cell in reading.items()
+            if cell
+        )
+
+    for line in data.committed_lines():
+        usual = v.landing_cells(line["line_text"])
+        other = dict(zip(v.ID_FIRST, usual.values()))
+        name, best = (
+            ("id_first", other) if misfits(other) < misfits(usual) else ("alphabetical", usual)
+        )
+        yield (
+            pick(line, "file_id", "line_no")
+            | {"field_order": name}
+            | _lower(pick(best, *v.PATIENT))
+        )

@@ -12,7 +12,10 @@ from tests.brute_force.archive import LIVE, grouped, mean, pick, place, texts
 
 def table_backfill_to_topic(data):
     for row in data.table("patients"):
-        yield {"msg_key": v.plain_text(row["id"]), "msg_value": v.encoded({field: row[field.lower()] for field in v.HISTORY})}
+        yield {
+            "msg_key": v.plain_text(row["id"]),
+            "msg_value": v.encoded({field: row[field.lower()] for field in v.HISTORY}),
+        }
 
 
 def patient_current_upsert(data):
@@ -21,7 +24,9 @@ def patient_current_upsert(data):
             pick(reading, "id", "sent_at")
             | texts(reading["record"], ["Name", "Gender", "Smoking_History"])
             | {name.lower(): reading[name] for name in v.RANGES}
-            | texts(reading["record"], ["Hypertension", "Heart_Disease"], lambda text: v.whole(text, 32))
+            | texts(
+                reading["record"], ["Hypertension", "Heart_Disease"], lambda text: v.whole(text, 32)
+            )
         )
 
 
@@ -29,7 +34,10 @@ def history_live_merge(data):
     history, live = {v.whole(cells["ID"]): cells for cells in data.history()}, data.latest(LIVE)
     for key in (history.keys() | live.keys()) - {None}:
         line, reading = history.get(key, {}), live.get(key, {})
-        measures = {name.lower(): v.number(line.get(name)) if reading.get(name) is None else reading[name] for name in v.RANGES}
+        measures = {
+            name.lower(): v.number(line.get(name)) if reading.get(name) is None else reading[name]
+            for name in v.RANGES
+        }
         yield {
             "id": key,
             "origin": "both" if line and reading else "history" if line else "live",
@@ -42,11 +50,19 @@ def history_live_merge(data):
 def patient_id_reconciliation(data):
     stages = {
         "file_records": Counter(
-            v.whole(v.by_position(record, header).get("ID")) for _, header, records in data.files() for record in records
+            v.whole(v.by_position(record, header).get("ID"))
+            for _, header, records in data.files()
+            for record in records
+        ),
+        "feed_records": Counter(
+            v.record_id(record)
+            for poll in data.polls("patient")
+            for record in poll["records"] or []
         ),
-        "feed_records": Counter(v.record_id(record) for poll in data.polls("patient") for record in poll["records"] or []),
         "messages": Counter(reading["id"] for reading in data.readings()),
-        "landed_lines": Counter(v.whole(v.landing_cells(line["line_text"])["ID"]) for line in data.committed_lines()),
+        "landed_lines": Counter(
+            v.whole(v.landing_cells(line["line_text"])["ID"]) for line in data.committed_lines()
+        ),
     }
     for key in set().union(*stages.values()) - {None}:
         yield {"id": key} | {stage: counts[key] for stage, counts in stages.items()}
@@ -58,8 +74,15 @@ def diabetes_prevalence(data):
     def cell(pair):
         rolled_up, row = pair
         age = v.plausible("Age", row["age"])
-        levels = (v.category(row["gender"]), None if age is None else int(age // 10 * 10), v.category(row["smoking_history"]))
-        return rolled_up, *(None if rolled_up & bit else level for bit, level in zip((4, 2, 1), levels))
+        levels = (
+            v.category(row["gender"]),
+            None if age is None else int(age // 10 * 10),
+            v.category(row["smoking_history"]),
+        )
+        return (
+            rolled_up,
+            *(None if rolled_up & bit else level for bit, level in zip((4, 2, 1), levels)),
+        )
 
     for key, pairs in grouped(itertools.product(range(8), rows), cell).items():
         labels = [row["diabetes"] for _, row in pairs]
@@ -72,7 +95,9 @@ def diabetes_prevalence(data):
 
 
 def _bins(measure, values, width=1):
-    return Counter(math.floor(value / width) for value in values if v.plausible(measure, value) is not None)
+    return Counter(
+        math.floor(value / width) for value in values if v.plausible(measure, value) is not None
+    )
 
 
 def live_measure_histograms(data):
@@ -80,19 +105,34 @@ def live_measure_histograms(data):
         buckets = _bins(measure, (reading[measure] for reading in data.latest(LIVE).values()))
         for bucket, count in buckets.items():
             share = sum(buckets[lower] for lower in buckets if lower <= bucket) / buckets.total()
-            yield {"measure": measure, "bucket_value": bucket, "patient_count": count, "cumulative_share": share}
+            yield {
+                "measure": measure,
+                "bucket_value": bucket,
+                "patient_count": count,
+                "cumulative_share": share,
+            }
 
 
 def measure_drift(data):
     for measure, width in zip(v.RANGES, (10, 5, 25, 1)):
         register = _bins(measure, (row[measure.lower()] for row in data.table("patients")), width)
-        for sent_day, readings in grouped(data.readings(), lambda reading: reading["sent_at"].date()).items():
+        for sent_day, readings in grouped(
+            data.readings(), lambda reading: reading["sent_at"].date()
+        ).items():
             day = _bins(measure, (reading[measure] for reading in readings), width)
             if day and register:
                 bins = list(day.keys() | register.keys())
-                d, r = (np.array([side[key] + 0.5 for key in bins]) / (side.total() + 0.5 * len(bins)) for side in (day, register))
+                d, r = (
+                    np.array([side[key] + 0.5 for key in bins]) / (side.total() + 0.5 * len(bins))
+                    for side in (day, register)
+                )
                 psi = float(np.sum((d - r) * np.log(d / r)))
-                yield {"sent_day": sent_day, "measure": measure, "value_count": day.total(), "psi": psi}
+                yield {
+                    "sent_day": sent_day,
+                    "measure": measure,
+                    "value_count": day.total(),
+                    "psi": psi,
+                }
 
 
 def stream_history_lookup(data):
@@ -100,29 +140,52 @@ def stream_history_lookup(data):
     known = {
         key: {
             "history_count": len(history[key]),
-            "known_diabetes": max({v.whole(cells["Diabetes"]) for cells in history[key]} & {0, 1}, default=None),
-            "history_hba1c": mean(v.plausible("HbA1c_Level", v.number(cells["HbA1c_Level"])) for cells in history[key]),
+            "known_diabetes": max(
+                {v.whole(cells["Diabetes"]) for cells in history[key]} & {0, 1}, default=None
+            ),
+            "history_hba1c": mean(
+                v.plausible("HbA1c_Level", v.number(cells["HbA1c_Level"])) for cells in history[key]
+            ),
         }
         for key in data.latest(LIVE)
     }
     for reading in data.readings(LIVE):
-        yield place(reading) | {"id": reading["id"], "hba1c_level": reading["HbA1c_Level"]} | known[reading["id"]]
+        yield (
+            place(reading)
+            | {"id": reading["id"], "hba1c_level": reading["HbA1c_Level"]}
+            | known[reading["id"]]
+        )
 
 
 def stream_glucose_alerts(data):
     last = {}
     for reading in sorted(data.readings(LIVE), key=lambda reading: reading["msg_offset"]):
-        level, key = v.plausible("BloodGlucose_Level", reading["BloodGlucose_Level"]), (reading["partition_no"], reading["id"])
+        level, key = (
+            v.plausible("BloodGlucose_Level", reading["BloodGlucose_Level"]),
+            (reading["partition_no"], reading["id"]),
+        )
         if level is not None:
             if level >= 200 > last.get(key, 0):
-                yield place(reading) | {"id": reading["id"], "bloodglucose_level": level, "previous_level": last.get(key)}
+                yield place(reading) | {
+                    "id": reading["id"],
+                    "bloodglucose_level": level,
+                    "previous_level": last.get(key),
+                }
             last[key] = level
 
 
 def stream_cohort_summary(data):
     def cohort(reading):
         level = v.plausible("HbA1c_Level", reading["HbA1c_Level"])
-        band = "unknown" if level is None else "normal" if level < 5.7 else "raised" if level < 6.5 else "high"
+        band = (
+            "unknown"
+            if level is None
+            else "normal"
+            if level < 5.7
+            else "raised"
+            if level < 6.5
+            else "high"
+        )
         return v.category(v.text(reading["record"], "Gender")) or "unknown", band
 
     for (gender, band), members in grouped(data.latest(LIVE).values(), cohort).items():
@@ -131,16 +194,26 @@ def stream_cohort_summary(data):
             "hba1c_band": band,
             "patient_count": len(members),
             "mean_bmi": mean(v.plausible("BMI", row["BMI"]) for row in members),
-            "mean_glucose": mean(v.plausible("BloodGlucose_Level", row["BloodGlucose_Level"]) for row in members),
+            "mean_glucose": mean(
+                v.plausible("BloodGlucose_Level", row["BloodGlucose_Level"]) for row in members
+            ),
         }
 
 
 def plausible_patients(data):
-    return [row for row in data.table("patients") if all(v.plausible(name, row[name.lower()]) is not None for name in v.RANGES)]
+    return [
+        row
+        for row in data.table("patients")
+        if all(v.plausible(name, row[name.lower()]) is not None for name in v.RANGES)
+    ]
 
 
 def diabetes_odds_ratios(data):
-    rows = [row for row in plausible_patients(data) if {row["hypertension"], row["heart_disease"], row["diabetes"]} <= {0, 1}]
+    rows = [
+        row
+        for row in plausible_patients(data)
+        if {row["hypertension"], row["heart_disease"], row["diabetes"]} <= {0, 1}
+    ]
     labels = np.array([row["diabetes"] for row in rows])
     if len(set(labels)) < 2:
         return []
@@ -152,7 +225,9 @@ def diabetes_odds_ratios(data):
     for _ in range(50):
         risk = 1 / (1 + np.exp(-inputs @ weights))
         gradient = inputs.T @ (risk - labels) / len(rows) + ridge @ weights
-        weights -= np.linalg.solve((inputs.T * risk * (1 - risk)) @ inputs / len(rows) + ridge, gradient)
+        weights -= np.linalg.solve(
+            (inputs.T * risk * (1 - risk)) @ inputs / len(rows) + ridge, gradient
+        )
     return [
         {"term": term, "odds_ratio": math.exp(weight), "row_count": len(rows)}
         for term, weight in zip([*terms, "intercept"], weights)

@@ -18,7 +18,9 @@ def _partitions(messages):
 def _positions(data):
     finished = [row for row in data.table("consumer_offsets") if row["committed_at"] is not None]
     finished.sort(key=lambda row: row["batch_no"])
-    return {(row["consumer"], row["topic"], row["partition_no"]): row["next_offset"] for row in finished}
+    return {
+        (row["consumer"], row["topic"], row["partition_no"]): row["next_offset"] for row in finished
+    }
 
 
 def topic_resume_from_offsets(data):
@@ -31,10 +33,16 @@ def topic_resume_from_offsets(data):
 
 def consumer_lag(data):
     positions, partitions = _positions(data), _partitions(data.messages())
-    for consumer, topic in {(row["consumer"], row["topic"]) for row in data.table("consumer_offsets")}:
+    for consumer, topic in {
+        (row["consumer"], row["topic"]) for row in data.table("consumer_offsets")
+    }:
         for partition_no in (number for name, number in partitions if name == topic):
             start = positions.get((consumer, topic, partition_no))
-            pending = [row["sent_at"] for row in partitions[topic, partition_no] if start is None or row["msg_offset"] >= start]
+            pending = [
+                row["sent_at"]
+                for row in partitions[topic, partition_no]
+                if start is None or row["msg_offset"] >= start
+            ]
             yield {
                 "consumer": consumer,
                 "topic": topic,
@@ -66,7 +74,9 @@ def mixed_topic_routing(data):
 
 def relayed_bodies_unpack(data):
     for message in data.staff_messages():
-        for record_no, record in enumerate(v.as_array(v.decode(message["msg_value"])) or [], start=1):
+        for record_no, record in enumerate(
+            v.as_array(v.decode(message["msg_value"])) or [], start=1
+        ):
             if names_detail(record, v.PATIENT):
                 yield address(message) | {"record_no": record_no} | texts(record, v.PATIENT)
 
@@ -79,19 +89,28 @@ def patient_message_quarantine(data):
             "no_id": v.record_id(message["record"]) is None,
             "key_mismatch": v.decode(message["msg_key"]) != text["ID"],
             "bad_measure": any(
-                text[name] not in (None, "NaN") and v.plausible(name, v.number(text[name])) is None for name in v.RANGES
+                text[name] not in (None, "NaN") and v.plausible(name, v.number(text[name])) is None
+                for name in v.RANGES
             ),
             "bad_flag": any(
-                text[name] is not None and v.number(text[name]) not in (0, 1) for name in ("Hypertension", "Heart_Disease")
+                text[name] is not None and v.number(text[name]) not in (0, 1)
+                for name in ("Hypertension", "Heart_Disease")
             ),
             "ok": True,
         }
         verdict = next(filter(verdicts.get, verdicts))
-        yield address(message) | {"verdict": verdict, "raw_value": None if verdict == "ok" else v.decode(message["msg_value"])}
+        yield address(message) | {
+            "verdict": verdict,
+            "raw_value": None if verdict == "ok" else v.decode(message["msg_value"]),
+        }
 
 
 def message_field_profile(data):
-    named = [(row["topic"], name, v.text(row["record"], name)) for row in data.messages() for name in row["record"] or {}]
+    named = [
+        (row["topic"], name, v.text(row["record"], name))
+        for row in data.messages()
+        for name in row["record"] or {}
+    ]
     for (topic, name), uses in grouped(named, lambda use: use[:2]).items():
         found = [text for _, _, text in uses if text is not None]
         yield {
@@ -110,7 +129,11 @@ def topic_offset_gaps(data):
     for messages in _partitions(data.messages()).values():
         for before, after in itertools.pairwise(row["msg_offset"] for row in messages):
             if after > before + 1:
-                gap = {"gap_start": before + 1, "gap_end": after - 1, "missing_count": after - before - 1}
+                gap = {
+                    "gap_start": before + 1,
+                    "gap_end": after - 1,
+                    "missing_count": after - before - 1,
+                }
                 yield pick(messages[0], "topic", "partition_no") | gap
 
 
@@ -122,7 +145,9 @@ def topic_partition_load(data):
             "messages": len(messages),
             "value_bytes": sum(len(row["msg_value"] or b"") for row in messages),
             "distinct_keys": len(keys),
-            "resends": len(messages) - len({(row["msg_key"], row["msg_value"]) for row in messages}),
+            "resends": len(messages) - len(
+                {(row["msg_key"], row["msg_value"]) for row in messages}
+            ),
             "top_key": v.decode(top),
             "top_key_messages": keys[top],
         }
@@ -136,7 +161,9 @@ def stream_drop_resends(data):
 def stream_ingest_rate(data):
     def window(message):
         moment = message["sent_at"]
-        return message["topic"], moment.replace(minute=moment.minute // 5 * 5, second=0, microsecond=0)
+        return (
+            message["topic"], moment.replace(minute=moment.minute // 5 * 5, second=0, microsecond=0)
+        )
 
     for (topic, start), messages in grouped(data.messages(), window).items():
         yield {
@@ -151,14 +178,22 @@ def stream_ingest_rate(data):
 
 def stream_publish_sessions(data):
     keyed = (row for row in data.messages() if row["msg_key"] is not None)
-    for (topic, key), messages in grouped(keyed, lambda row: (row["topic"], row["msg_key"])).items():
+    for (topic, key), messages in grouped(
+        keyed, lambda row: (row["topic"], row["msg_key"])
+    ).items():
         sessions = []
         for moment in (row["sent_at"] for row in messages):
             if not sessions or moment - sessions[-1][-1] > timedelta(seconds=300):
                 sessions.append([])
             sessions[-1].append(moment)
         for times in sessions:
-            yield {"topic": topic, "msg_key": v.decode(key), "first_at": times[0], "last_at": times[-1], "messages": len(times)}
+            yield {
+                "topic": topic,
+                "msg_key": v.decode(key),
+                "first_at": times[0],
+                "last_at": times[-1],
+                "messages": len(times),
+            }
 
 
 def stream_topic_match(data):
@@ -166,7 +201,11 @@ def stream_topic_match(data):
     for message in data.messages(TRIAL):
         content = (message["msg_key"], message["msg_value"])
         equal = [] if None in content else live[content]
-        times = [row["sent_at"] for row in equal if abs(row["sent_at"] - message["sent_at"]) <= TEN_MINUTES]
+        times = [
+            row["sent_at"]
+            for row in equal
+            if abs(row["sent_at"] - message["sent_at"]) <= TEN_MINUTES
+        ]
         yield place(message) | {"matches": len(times), "first_match_at": min(times, default=None)}
 
 
@@ -179,3 +218,36 @@ def stream_late_messages(data):
                 late = {"newest_before": newest, "late_seconds": delay // timedelta(seconds=1)}
                 yield address(message) | pick(message, "sent_at") | late
             newest = max(newest, message["sent_at"])
+
+
+def topic_split_keys(data):
+    for (topic, key), messages in grouped(
+        data.messages(), lambda row: (row["topic"], row["msg_key"])
+    ).items():
+        counts = Counter(row["partition_no"] for row in messages)
+        if key is not None and len(counts) > 1:
+            main = max(sorted(counts), key=counts.get)
+            yield {
+                "topic": topic,
+                "msg_key": v.decode(key),
+                "partitions": len(counts),
+                "main_partition_no": main,
+                "messages": len(messages),
+                "stray_messages": len(messages) - counts[main],
+            }
+
+
+def consumer_progress(data):
+    names = ("consumer", "topic", "partition_no")
+    in_order = sorted(data.table("consumer_offsets"), key=lambda row: row["batch_no"])
+    for batches in grouped(in_order, lambda row: tuple(pick(row, *names).values())).values():
+        finished = [row for row in batches if row["committed_at"] is not None]
+        furthest = max((row["next_offset"] for row in finished), default=None)
+        times = [row["committed_at"] for row in finished if row["next_offset"] == furthest]
+        yield pick(batches[0], *names) | {
+            "furthest_offset": furthest,
+            "reached_at": min(times, default=None),
+            "idle_batches": len(times[1:]),
+            "unfinished_batches": len(batches) - len(finished),
+            "rewound": bool(finished) and finished[-1]["next_offset"] < furthest,
+        }

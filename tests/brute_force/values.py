@@ -9,14 +9,29 @@ from decimal import Decimal
 
 import numpy as np
 
-PATIENT = "Age BMI BloodGlucose_Level Gender HbA1c_Level Heart_Disease Hypertension ID Name Smoking_History".split()
-ID_FIRST = "ID Name Age Gender Hypertension Heart_Disease Smoking_History BMI HbA1c_Level BloodGlucose_Level".split()
-HEADER = "ID Name Gender Age Hypertension Heart_Disease Smoking_History BMI HbA1c_Level BloodGlucose_Level Diabetes".split()
+# The record fields in each of their orders, and the plausible range of each measure.
+PATIENT = (
+    "Age BMI BloodGlucose_Level Gender HbA1c_Level Heart_Disease "
+    "Hypertension ID Name Smoking_History"
+).split()
+ID_FIRST = (
+    "ID Name Age Gender Hypertension Heart_Disease "
+    "Smoking_History BMI HbA1c_Level BloodGlucose_Level"
+).split()
+HEADER = (
+    "ID Name Gender Age Hypertension Heart_Disease "
+    "Smoking_History BMI HbA1c_Level BloodGlucose_Level Diabetes"
+).split()
 HISTORY = sorted([*PATIENT, "Diabetes"])
 EMPLOYEE = "DOB ID dept email gender jobtitle name salary".split()
 TEXTS = ["Gender", "Name", "Smoking_History"]
 FRACTIONAL = ["Age", "BMI", "HbA1c_Level"]
-RANGES = {"Age": (0, 120), "BMI": (10, 100), "BloodGlucose_Level": (20, 1000), "HbA1c_Level": (2, 20)}
+RANGES = {
+    "Age": (0, 120),
+    "BMI": (10, 100),
+    "BloodGlucose_Level": (20, 1000),
+    "HbA1c_Level": (2, 20),
+}
 
 
 def trim(value):
@@ -48,7 +63,10 @@ def float32(value):
 
 
 def number(value, bits=64):
-    if value is None or not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", value):
+    if (
+        value is None
+        or not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", value)
+    ):
         return None
     result = float(value) if bits == 64 else float32(value)
     return result if math.isfinite(result) else None
@@ -86,7 +104,9 @@ def as_object(payload):
 
 def as_array(source):
     value = parse(source)
-    return value if isinstance(value, list) and all(isinstance(item, dict) for item in value) else None
+    return (
+        value if isinstance(value, list) and all(isinstance(item, dict) for item in value) else None
+    )
 
 
 def is_number(value):
@@ -95,7 +115,9 @@ def is_number(value):
 
 def compact(value) -> str:
     if isinstance(value, dict):
-        return "{" + ",".join(f"{compact(name)}:{compact(item)}" for name, item in value.items()) + "}"
+        return (
+            "{" + ",".join(f"{compact(name)}:{compact(item)}" for name, item in value.items()) + "}"
+        )
     if isinstance(value, list):
         return "[" + ",".join(map(compact, value)) + "]"
     if isinstance(value, float):
@@ -140,7 +162,11 @@ def json_type(records, field):
     values = [record[field] for record in records if record.get(field) is not None]
     if not values or not all(map(is_number, values)):
         return "string"
-    return "bigint" if all(isinstance(value, int) and fits(value, 64) is not None for value in values) else "double"
+    return (
+        "bigint"
+        if all(isinstance(value, int) and fits(value, 64) is not None for value in values)
+        else "double"
+    )
 
 
 def typed_records(records, fields):
@@ -162,19 +188,25 @@ def plain_text(value):
 
 def source_csv(content):
     """The header and the records of a source CSV file."""
-    rows = [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row]
+    rows = [
+        row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row
+    ]
     return (rows[0], [[cell or None for cell in row] for row in rows[1:]]) if rows else ([], [])
 
 
 def by_position(cells, fields):
-    return {field: cells[place] if place < len(cells) else None for place, field in enumerate(fields)}
+    return {
+        field: cells[place] if place < len(cells) else None for place, field in enumerate(fields)
+    }
 
 
 def csv_type(cells):
     cells = [cell for cell in cells if cell is not None]
     if not cells or any(number(cell) is None for cell in cells):
         return "string"
-    return "bigint" if all("." not in cell and whole(cell) is not None for cell in cells) else "double"
+    return (
+        "bigint" if all("." not in cell and whole(cell) is not None for cell in cells) else "double"
+    )
 
 
 def landing_cells(line):
@@ -200,8 +232,12 @@ def split_cells(line, fields):
 
 
 def table_row(cells, floats=()):
-    """String cells as a table shows them: texts unchanged, `floats` as floats and the rest as ints."""
+    """String cells as a table shows them: texts unchanged, `floats` as such, the rest as ints."""
     return {
-        field.lower(): cell if field in TEXTS else number(cell, 32) if field in floats else whole(cell, 32)
+        field.lower(): cell
+        if field in TEXTS
+        else number(cell, 32)
+        if field in floats
+        else whole(cell, 32)
         for field, cell in cells.items()
     }

@@ -26,7 +26,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone changes to summer time amid the test messages, to expose any reliance on it."""
+    """A session whose zone starts summer time amid the test messages, to expose any use of it."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

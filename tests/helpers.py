@@ -40,7 +40,9 @@ def at(seconds: float) -> datetime:
 
 def _arrow(rows: Iterable, schema: Schema) -> pa.Table:
     named = [row if isinstance(row, dict) else dict(zip(schema, row)) for row in rows]
-    return pa.Table.from_pylist(named, pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()}))
+    return pa.Table.from_pylist(
+        named, pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable, schema: Schema) -> DataFrame:
@@ -59,7 +61,9 @@ def _as_bytes(payload) -> bytes | None:
     return (payload if isinstance(payload, str) else json.dumps(payload)).encode()
 
 
-def message(offset: int, value, key=None, seconds: float = 0, topic="patients_live", partition=0) -> dict:
+def message(
+    offset: int, value, key=None, seconds: float = 0, topic="patients_live", partition=0
+) -> dict:
     """A message; a value or key that is neither text nor bytes is written as JSON."""
     return {
         "topic": topic,
@@ -104,7 +108,10 @@ def employee(record_id, **changes) -> dict:
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls first."""
     selected = rows.select(*columns) if columns else rows
-    return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
+    return sorted(
+        map(tuple, selected.collect()),
+        key=lambda row: [(value is not None, value) for value in row],
+    )
 
 
 def column(rows: DataFrame, name: str) -> list:
@@ -118,16 +125,23 @@ def _sort_key(row: dict) -> tuple:
 
 def _same(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
+        return (
+            math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-12)
+            or (math.isnan(left) and math.isnan(right))
+        )
     return type(left) is type(right) and left == right
 
 
 def assert_same_rows(actual: DataFrame, expected: Iterable[dict], tolerance: float = 1e-9) -> None:
     """Same columns in the same order, and the same rows in any order."""
-    found, wanted = sorted(actual.toArrow().to_pylist(), key=_sort_key), sorted(expected, key=_sort_key)
+    found, wanted = (
+        sorted(actual.toArrow().to_pylist(), key=_sort_key), sorted(expected, key=_sort_key)
+    )
     assert not wanted or actual.columns == list(wanted[0])
     for left, right in zip(found, wanted):
-        assert all(_same(left[name], right[name], tolerance) for name in right), f"{left} != {right}"
+        assert all(
+            _same(left[name], right[name], tolerance) for name in right
+        ), f"{left} != {right}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 

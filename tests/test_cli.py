@@ -15,9 +15,13 @@ from tests.helpers import tuples
 @pytest.fixture
 def run(spark, tmp_path, table, awkward_dir):
     (tmp_path / "csv").mkdir()
-    (tmp_path / "csv" / "a.csv").write_text(",".join(SOURCE_HEADER) + "\n1,Test Person,Male,62.5,0,0,never,36.39,6.1,85,1\n")
+    (tmp_path / "csv" / "a.csv").write_text(
+        ",".join(SOURCE_HEADER) + "\n1,Test Person,Male,62.5,0,0,never,36.39,6.1,85,1\n"
+    )
     (tmp_path / "history").mkdir()
-    (tmp_path / "history" / "a.txt").write_text("62.0,36.39,85,1,Male,6.1,0,0,1,Test Person,never\n")
+    (tmp_path / "history" / "a.txt").write_text(
+        "62.0,36.39,85,1,Male,6.1,0,0,1,Test Person,never\n"
+    )
 
     def run_command(command: str) -> None:
         main(shlex.split(command.format(tmp=tmp_path, table=table, data=awkward_dir)), spark)
@@ -43,12 +47,21 @@ def test_the_main_producer_is_the_default_command(spark):
 def test_separate_commands_carry_a_file_to_a_table(spark, run, table):
     topic = "--topic patients --topic-folder {tmp}/topic"
     run("serve-csv --source {tmp}/csv --site {tmp}/site --feeds {tmp}/feeds")
-    run(topic + " --feeds {tmp}/feeds --allow-files --archive {tmp}/polls --report {tmp}/report --checkpoint {tmp}/producer --pause 0 --polls 2")
-    run("land " + topic + " --records patient-int --folder {tmp}/landing --checkpoint {tmp}/consumer --table {table}")
-    assert tuples(spark.table(table)) == [(62, 36, 85, "Male", 6, 0, 0, 1, "Test Person", "never")] * 2
+    run(
+        topic + " --feeds {tmp}/feeds --allow-files --archive {tmp}/polls --report {tmp}/report"
+        " --checkpoint {tmp}/producer --pause 0 --polls 2"
+    )
+    run(
+        "land --records patient-int --folder {tmp}/landing --checkpoint {tmp}/consumer"
+        " --table {table} " + topic
+    )
+    assert (
+        tuples(spark.table(table)) == [(62, 36, 85, "Male", 6, 0, 0, 1, "Test Person", "never")] * 2
+    )
 
 
 REPLAY = " --feeds {data}/feeds.parquet --replay {data}/feed_polls.parquet"
+ONE_URL = " --url file://{tmp}/csv/a.csv --allow-files --archive {tmp}/polls"
 REPORT = REPLAY + " --report {tmp}/report"
 LIVE = " --topic patients_live --topic-folder {data}/patient_messages.parquet"
 OUTPUT = LIVE + " --folder {tmp}/output --checkpoint {tmp}/checkpoint"
@@ -61,7 +74,7 @@ FLOW = " --topic t --topic-folder {tmp}/topic --root {tmp}/flow"
         "produce-once --topic t" + REPORT,
         "deliver --patient-topic p --employee-topic t --checkpoint {tmp}/checkpoint" + REPORT,
         "publish-field --field response --topic t" + REPORT,
-        "relay --topic t --url file://{tmp}/csv/a.csv --allow-files --archive {tmp}/a --report {tmp}/r",
+        "relay --topic t --report {tmp}/report" + ONE_URL,
         "backfill --source {data}/patients.parquet --no-key --topic t",
     ],
     ids=lambda command: command.split()[0],

@@ -10,7 +10,17 @@ from feedweir.sources.dataset import TABLES
 from feedweir.streaming.runs import Destination, DestinationError
 from feedweir.streaming.sinks import keep_refreshed, read_landed
 from feedweir.tables.catalog import read_lines, table_scan, typed_read
-from tests.helpers import GrowingTopic, at, column, employee, forget_last_commit, frame, message, patient, tuples
+from tests.helpers import (
+    GrowingTopic,
+    at,
+    column,
+    employee,
+    forget_last_commit,
+    frame,
+    message,
+    patient,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -47,7 +57,9 @@ def test_a_message_lands_as_one_headerless_line(spark, source, landing, consumer
     assert tuples(read_lines(spark, landing.folder)) == [(line,)]
 
 
-def test_restarts_and_replays_land_each_message_once_and_leave_earlier_files(spark, source, landing):
+def test_restarts_and_replays_land_each_message_once_and_leave_earlier_files(
+    spark, source, landing
+):
     assert land(spark, source, landing) == [60001]
     earlier = {file: file.read_bytes() for file in Path(landing.folder).glob("*.csv")}
     assert land(spark, source, landing) == [60001]
@@ -75,7 +87,11 @@ def test_mismatched_folders_and_checkpoints_are_refused(spark, source, landing,
         (Destination(str(foreign), str(tmp_path / "fresh")), PATIENT_TEXT, "another checkpoint"),
         (Destination(str(tmp_path / "fresh"), landing.checkpoint), PATIENT_TEXT, "belongs to"),
         (landing, EMPLOYEE_TEXT, "belongs to"),
-        (Destination(str(tmp_path / "both"), str(tmp_path / "both/checkpoint")), PATIENT_TEXT, "apart"),
+        (
+            Destination(str(tmp_path / "both"), str(tmp_path / "both/checkpoint")),
+            PATIENT_TEXT,
+            "apart",
+        ),
     ]
     for destination, consumer, reason in refusals:
         with pytest.raises(DestinationError, match=reason):
@@ -91,8 +107,12 @@ def test_a_checkpoint_whose_output_is_gone_is_refused(spark, source, landing, tm
 
 
 def test_one_consumer_stops_and_resumes_without_the_other(spark, source, tmp_path):
-    texts, ints = (Destination.below(str(tmp_path / name), every_seconds=0) for name in ("texts", "ints"))
-    stopped, running = consumers.fan_out(spark, source.topic(), [(PATIENT_TEXT, texts), (PATIENT_INT, ints)])
+    texts, ints = (
+        Destination.below(str(tmp_path / name), every_seconds=0) for name in ("texts", "ints")
+    )
+    stopped, running = consumers.fan_out(
+        spark, source.topic(), [(PATIENT_TEXT, texts), (PATIENT_INT, ints)]
+    )
     stopped.processAllAvailable()
     stopped.stop()
     source.add([message(1, patient(2))])
@@ -106,49 +126,72 @@ def test_consumers_may_share_neither_folder_nor_checkpoint(spark, source, landin
     own = str(tmp_path / "own")
     for second in (Destination(landing.folder, own), Destination(own, landing.checkpoint)):
         with pytest.raises(DestinationError, match="its own"):
-            consumers.fan_out(spark, source.topic(), [(PATIENT_TEXT, landing), (PATIENT_INT, second)])
+            consumers.fan_out(
+                spark, source.topic(), [(PATIENT_TEXT, landing), (PATIENT_INT, second)]
+            )
     assert not spark.streams.active
 
 
 def test_a_restarted_table_stream_adds_no_row_twice(spark, source, landing, table, tmp_path):
     for offset in (1, 2):
         source.add([message(offset, employee(offset, name=" " * (offset - 1)))])
-        keep_refreshed(spark, consumers.topic_to_table(spark, source.topic(), landing, EMPLOYEE_TEXT, table), table)
-    assert tuples(table_scan(spark, table), "id", "name") == [("1", ""), ("2", " "), ("60001", None)]
+        keep_refreshed(
+            spark,
+            consumers.topic_to_table(spark, source.topic(), landing, EMPLOYEE_TEXT, table),
+            table,
+        )
+    assert tuples(table_scan(spark, table), "id", "name") == [
+        ("1", ""),
+        ("2", " "),
+        ("60001", None),
+    ]
     with pytest.raises(DestinationError, match="keeps its files"):
-        consumers.topic_to_table(spark, source.topic(), Destination.below(str(tmp_path / "other")), EMPLOYEE_TEXT, table)
+        consumers.topic_to_table(
+            spark, source.topic(), Destination.below(str(tmp_path / "other")), EMPLOYEE_TEXT, table
+        )
 
 
 def test_a_rebuild_replaces_columns_and_rows_under_the_same_name(spark, source, table, tmp_path):
     seen = []
     for fields in (["ID"], ["ID", "Site"], ["ID", "Site"]):
-        consumers.rebuild_table(spark, source.topic(), str(tmp_path / "builds"), Consumer.of_texts(fields), table)
+        consumers.rebuild_table(
+            spark, source.topic(), str(tmp_path / "builds"), Consumer.of_texts(fields), table
+        )
         seen.append(tuples(table_scan(spark, table)))
     assert seen == [[("60001",)], [("60001", "4")], [("60001", "4")]]
 
 
 @pytest.mark.parametrize("first", [PATIENT_TEXT, PATIENT_INT])
-def test_a_table_that_was_landed_plainly_can_be_rebuilt(spark, source, landing, table, tmp_path, first):
+def test_a_table_that_was_landed_plainly_can_be_rebuilt(
+    spark, source, landing, table, tmp_path, first
+):
     consumers.topic_to_csv_table(spark, source.topic(), landing, first, table)
-    consumers.rebuild_table(spark, source.topic(), str(tmp_path / "builds"), Consumer.of_texts(["Site"]), table)
+    consumers.rebuild_table(
+        spark, source.topic(), str(tmp_path / "builds"), Consumer.of_texts(["Site"]), table
+    )
     assert tuples(table_scan(spark, table)) == [("4",)]
     assert landed_ids(spark, landing) == [60001]
 
 
-def test_a_preview_has_ten_rows_in_all_not_per_batch(spark, source):
+def test_a_preview_has_ten_rows_in_all_not_per_batch(spark, source, monkeypatch):
     for wave in range(1, 4):
         source.add([message(10 * wave + offset, patient(offset)) for offset in range(6)])
-    topic = source.topic().with_options({"maxFilesPerTrigger": "1"})
-    assert len(set(column(consumers.preview_topic(spark, topic, ["ID"]), "msg_offset"))) == 10
+    monkeypatch.setattr(consumers, "_SMALL_BATCHES", {"maxFilesPerTrigger": "1"})
+    offsets = column(consumers.preview_topic(spark, source.topic(), ["ID"]), "msg_offset")
+    assert len(offsets) == len(set(offsets)) == 10
 
 
 def test_catching_up_honours_the_reset_policy_and_keeps_its_start(spark, source, landing):
     source.add([message(offset, "old", partition=1) for offset in (3, 5)])
-    offsets = frame(spark, [(1, "reader", "patients_live", 1, 4, at(0))], TABLES["consumer_offsets"])
+    offsets = frame(
+        spark, [(1, "reader", "patients_live", 1, 4, at(0))], TABLES["consumer_offsets"]
+    )
 
     def catch_up():
         options = {"auto.offset.reset": "latest"}
-        consumers.catch_up(spark, source.topic(), landing, offsets, "reader", options).awaitTermination()
+        consumers.catch_up(
+            spark, source.topic(), landing, offsets, "reader", options
+        ).awaitTermination()
         return tuples(read_landed(spark, landing.folder), "partition_no", "msg_offset")
 
     assert catch_up() == [(1, 5)]

@@ -75,7 +75,9 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, archive):
         for topic, rows in grouped(archive.readings(), lambda row: row["topic"]).items()
         for name in v.RANGES
     }
-    reported = grouped(tuples(topics.approx_measure_quantiles(spark, archive.folder)), lambda row: row[:2])
+    reported = grouped(
+        tuples(topics.approx_measure_quantiles(spark, archive.folder)), lambda row: row[:2]
+    )
     assert set(reported) == {key for key, values in series.items() if values}
     for key, rows in reported.items():
         values, estimates = series[key], [row[-1] for row in rows]
@@ -88,7 +90,9 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, archive):
 
 
 def test_hot_keys_are_all_found_and_none_invented(spark, archive):
-    reported = grouped(topics.approx_hot_keys(spark, archive.folder).collect(), lambda row: row.topic)
+    reported = grouped(
+        topics.approx_hot_keys(spark, archive.folder).collect(), lambda row: row.topic
+    )
     for topic, messages in grouped(archive.messages(), lambda row: row["topic"]).items():
         exact = Counter(row["msg_key"] for row in messages if row["msg_key"] is not None)
         slack = 0.005 * exact.total()
@@ -102,24 +106,35 @@ def test_hot_keys_are_all_found_and_none_invented(spark, archive):
 
 def test_segments_are_tighter_than_age_bands(spark, archive):
     result = patients.patient_segments(spark, archive.folder).collect()
-    expected = [tuple(row[name] for name in ("id", *MEASURES)) for row in plausible_patients(archive)]
+    expected = [
+        tuple(row[name] for name in ("id", *MEASURES)) for row in plausible_patients(archive)
+    ]
     assert Counter(row[:-1] for row in result) == Counter(expected)
     different_points = {row[1:-1] for row in result}
     assert len({row[1:] for row in result}) == len(different_points)
     if len(different_points) < 100:
         return
 
-    points, segments = np.array([row[1:-1] for row in result]), np.array([row.segment for row in result])
+    points, segments = (
+        np.array([row[1:-1] for row in result]), np.array([row.segment for row in result])
+    )
     bands = np.digitize(points[:, 0], [20, 40, 60, 80])
     points /= points.std(axis=0)
 
     def distances(groups):
-        return np.stack([((points - points[groups == group].mean(axis=0)) ** 2).sum(axis=1) for group in range(5)])
+        return np.stack(
+            [
+                ((points - points[groups == group].mean(axis=0)) ** 2).sum(axis=1)
+                for group in range(5)
+            ]
+        )
 
     everyone = np.arange(len(points))
     assert set(segments) == set(range(5))
     assert np.mean(distances(segments).argmin(axis=0) == segments) >= 0.95
-    assert distances(segments)[segments, everyone].sum() <= 0.85 * distances(bands)[bands, everyone].sum()
+    assert distances(segments)[
+        segments, everyone
+    ].sum() <= 0.85 * distances(bands)[bands, everyone].sum()
 
 
 def test_one_repeated_patient_makes_one_segment(spark):
@@ -133,25 +148,43 @@ def test_odds_ratios_need_both_labels(spark):
 
 
 def test_held_out_risks_beat_hba1c_alone(spark, archive):
-    rows = [row for row in archive.table("patients") if row["id"] is not None and row["diabetes"] in (0, 1)]
+    rows = [
+        row
+        for row in archive.table("patients")
+        if row["id"] is not None and row["diabetes"] in (0, 1)
+    ]
     scored = patients.diabetes_cross_validation(spark, archive.folder).collect()
-    assert sorted(row[:3] for row in scored) == sorted((row["id"], row["id"] % 5, row["diabetes"]) for row in rows)
+    assert sorted(row[:3] for row in scored) == sorted(
+        (row["id"], row["id"] % 5, row["diabetes"]) for row in rows
+    )
     assert all(0 <= row.risk <= 1 for row in scored)
     if len(rows) < 1000:
         return
 
     assert abs(np.mean([row.risk - row.diabetes for row in scored])) <= 0.02
     risks, copies = {row.id: row.risk for row in scored}, Counter(row["id"] for row in rows)
-    judged = [row for row in rows if copies[row["id"]] == 1 and v.plausible("HbA1c_Level", row["hba1c_level"])]
+    judged = [
+        row
+        for row in rows
+        if copies[row["id"]] == 1 and v.plausible("HbA1c_Level", row["hba1c_level"])
+    ]
     labels = [row["diabetes"] for row in judged]
-    assert auc([risks[row["id"]] for row in judged], labels) >= auc([row["hba1c_level"] for row in judged], labels) + 0.02
+    assert auc([risks[row["id"]] for row in judged], labels) >= auc(
+        [row["hba1c_level"] for row in judged], labels
+    ) + 0.02
 
 
 def test_a_folds_own_labels_do_not_move_its_risks(spark):
     register = simulated_register(400)
-    flipped = [row | {"diabetes": 1 - row["diabetes"]} if row["id"] % 2 == 0 else row for row in register]
+    flipped = [
+        row | {"diabetes": 1 - row["diabetes"]} if row["id"] % 2 == 0 else row for row in register
+    ]
     before, after = (
-        tuples(cross_validate(frame(spark, rows, TABLES["patients"]), folds=2).where("fold = 0"), "id", "risk")
+        tuples(
+            cross_validate(frame(spark, rows, TABLES["patients"]), folds=2).where("fold = 0"),
+            "id",
+            "risk",
+        )
         for rows in (register, flipped)
     )
     assert np.allclose(before, after, rtol=1e-6)
@@ -160,20 +193,32 @@ def test_a_folds_own_labels_do_not_move_its_risks(spark):
 def test_area_under_roc_counts_ties_half(spark):
     draw = random.Random(1)
     rows = [(place % 2, draw.randrange(2), draw.randrange(20) / 20) for place in range(200)]
-    scored = frame(spark, [*rows, (2, 1, 0.5)], {"fold": "int", "diabetes": "bigint", "risk": "double"})
-    expected = {fold: auc([row[2] for row in rows[fold::2]], [row[1] for row in rows[fold::2]]) for fold in (0, 1)}
+    scored = frame(
+        spark, [*rows, (2, 1, 0.5)], {"fold": "int", "diabetes": "bigint", "risk": "double"}
+    )
+    expected = {
+        fold: auc([row[2] for row in rows[fold::2]], [row[1] for row in rows[fold::2]])
+        for fold in (0, 1)
+    }
     assert dict(tuples(area_under_roc(scored))) == pytest.approx(expected | {2: None})
 
 
 def test_streamed_risks_beat_hba1c_alone(spark, archive):
-    scored = {row[:3]: row.risk for row in streams.stream_diabetes_scoring(spark, archive.folder).collect()}
+    scored = {
+        row[:3]: row.risk
+        for row in streams.stream_diabetes_scoring(spark, archive.folder).collect()
+    }
     readings = {(*place(row).values(), row["id"]): row for row in archive.readings(LIVE)}
     assert scored.keys() == readings.keys()
     assert all(0 <= risk <= 1 for risk in scored.values())
 
     training = (cells for cells in archive.history() if v.whole(cells["Diabetes"]) in (0, 1))
     lines = grouped(training, lambda cells: v.whole(cells["ID"]))
-    judged = {key: row for key, row in readings.items() if len(lines[row["id"]]) == 1 and v.plausible("HbA1c_Level", row["HbA1c_Level"])}
+    judged = {
+        key: row
+        for key, row in readings.items()
+        if len(lines[row["id"]]) == 1 and v.plausible("HbA1c_Level", row["HbA1c_Level"])
+    }
     if len({row["id"] for row in judged.values()}) >= 500:
         labels = [v.whole(lines[row["id"]][0]["Diabetes"]) for row in judged.values()]
         alone = auc([row["HbA1c_Level"] for row in judged.values()], labels)
@@ -181,7 +226,10 @@ def test_streamed_risks_beat_hba1c_alone(spark, archive):
 
 
 def test_a_saved_model_loads_unchanged_and_scores_anything(spark, tmp_path):
-    model, path = RiskModel.train(frame(spark, simulated_register(300), TABLES["patients"])), str(tmp_path / "model.json")
+    model, path = (
+        RiskModel.train(frame(spark, simulated_register(300), TABLES["patients"])),
+        str(tmp_path / "model.json"),
+    )
     with pytest.raises(FileNotFoundError):
         RiskModel.load(spark, path)
     model.save(spark, path)
@@ -189,14 +237,24 @@ def test_a_saved_model_loads_unchanged_and_scores_anything(spark, tmp_path):
         model.save(spark, path)
     assert RiskModel.load(spark, path) == model
 
-    odd = frame(spark, [{}, {"age": math.nan, "bmi": 1e300, "gender": "unseen", "hypertension": 9}], TABLES["patients"])
+    odd = frame(
+        spark,
+        [{}, {"age": math.nan, "bmi": 1e300, "gender": "unseen", "hypertension": 9}],
+        TABLES["patients"],
+    )
     empty, absurd = column(model.score(odd), "risk")
     assert 0 < empty == absurd < 1
 
 
 def test_anomaly_scores_single_out_combinations_that_pass_range_checks(spark):
     profiles = age_profiles(frame(spark, simulated_register(3000), TABLES["patients"]))
-    adult = {"age": 50.0, "bmi": 28.0, "hba1c_level": 5.6, "bloodglucose_level": 120, "hypertension": 0}
+    adult = {
+        "age": 50.0,
+        "bmi": 28.0,
+        "hba1c_level": 5.6,
+        "bloodglucose_level": 120,
+        "hypertension": 0,
+    }
     planted = [
         adult | {"id": -1, "age": 3.0, "bmi": 36.0},
         adult | {"id": -2, "hba1c_level": 4.6, "bloodglucose_level": 180},
@@ -207,11 +265,18 @@ def test_anomaly_scores_single_out_combinations_that_pass_range_checks(spark):
     ]
     records = frame(spark, [*simulated_register(500, seed=1), *planted], TABLES["patients"])
     scored = {row.id: row for row in score_anomalies(records, profiles).collect()}
-    ordinary = np.percentile([row.anomaly_score for row in scored.values() if row.id >= 0], [90, 100])
+    ordinary = np.percentile(
+        [row.anomaly_score for row in scored.values() if row.id >= 0], [90, 100]
+    )
 
     assert min(scored[key].anomaly_score for key in (-1, -2, -6)) > ordinary[1]
     assert scored[-3].anomaly_score < ordinary[0] < scored[-4].anomaly_score
-    assert [scored[key].suspect_field for key in (-1, -4, -5, -6)] == ["BMI", "Hypertension", None, "BMI"]
+    assert [scored[key].suspect_field for key in (-1, -4, -5, -6)] == [
+        "BMI",
+        "Hypertension",
+        None,
+        "BMI",
+    ]
     assert scored[-5].anomaly_score == 0
 
 
@@ -222,7 +287,10 @@ def test_anomaly_score_is_half_the_squared_mahalanobis_distance(spark):
     precision = np.linalg.inv(0.99 * np.corrcoef(logs.T) + 0.01 * np.eye(3))
 
     rows = frame(spark, register, TABLES["patients"])
-    found = [score for _, score in tuples(score_anomalies(rows, age_profiles(rows)), "id", "anomaly_score")]
+    found = [
+        score
+        for _, score in tuples(score_anomalies(rows, age_profiles(rows)), "id", "anomaly_score")
+    ]
     assert np.allclose(found, np.einsum("ij,jk,ik->i", scores, precision, scores) / 2)
 
 

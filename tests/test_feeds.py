@@ -25,7 +25,9 @@ FILES = FetchOptions(allow_files=True)
 
 def live_feeds(spark, tmp_path, listing, **settings):
     rows = [(feed_id, (tmp_path / f"{feed_id}.json").as_uri(), *rest) for feed_id, *rest in listing]
-    return LiveFeeds(frame(spark, rows, TABLES["feeds"]), str(tmp_path / "archive"), FILES, **settings)
+    return LiveFeeds(
+        frame(spark, rows, TABLES["feeds"]), str(tmp_path / "archive"), FILES, **settings
+    )
 
 
 def keys_of(spark, topic):
@@ -39,19 +41,30 @@ def test_a_request_carries_the_headers_and_its_answer_keeps_its_charset(monkeypa
         requests.append((request, timeout))
         headers = Message()
         headers["Content-Type"] = "application/json; charset=latin-1"
-        return urllib.response.addinfourl(io.BytesIO('["é"]\r\n'.encode("latin-1")), headers, request.full_url, 200)
+        return urllib.response.addinfourl(
+            io.BytesIO('["é"]\r\n'.encode("latin-1")), headers, request.full_url, 200
+        )
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
-    result = fetch("https://feeds.example/api", FetchOptions({"Accept": "application/json"}, timeout_seconds=3))
+    result = fetch(
+        "https://feeds.example/api", FetchOptions({"Accept": "application/json"}, timeout_seconds=3)
+    )
 
     assert (result["http_status"], result["body"], result["error"]) == (200, '["é"]\r\n', None)
     [(request, timeout)] = requests
-    assert (request.unredirected_hdrs, request.headers, timeout) == ({"Accept": "application/json"}, {}, 3)
+    assert (request.unredirected_hdrs, request.headers, timeout) == (
+        {"Accept": "application/json"},
+        {},
+        3,
+    )
 
 
 @pytest.mark.parametrize(
     ("failure", "status"),
-    [(urllib.error.HTTPError("https://feeds.example", 503, "busy", Message(), None), 503), (TimeoutError("slow"), None)],
+    [
+        (urllib.error.HTTPError("https://feeds.example", 503, "busy", Message(), None), 503),
+        (TimeoutError("slow"), None),
+    ],
 )
 def test_a_failed_fetch_is_described_not_raised(monkeypatch, failure, status):
     def fail(request, timeout):
@@ -70,8 +83,14 @@ def test_file_addresses_are_followed_only_on_request(tmp_path):
 
 
 def test_served_bodies_are_fetched_character_for_character(spark, tmp_path):
-    bodies = [(1, ""), (2, "\ufeff[\r\n🌿]\n"), *((number, "x" * number) for number in range(3, 200))]
-    feeds = serve_bodies(frame(spark, bodies, {"feed_id": "bigint", "body": "string"}), str(tmp_path / "a sité"))
+    bodies = [
+        (1, ""),
+        (2, "\ufeff[\r\n🌿]\n"),
+        *((number, "x" * number) for number in range(3, 200)),
+    ]
+    feeds = serve_bodies(
+        frame(spark, bodies, {"feed_id": "bigint", "body": "string"}), str(tmp_path / "a sité")
+    )
     assert tuples(http_snapshot(feeds, FILES), "feed_id", "body") == bodies
 
 
@@ -89,7 +108,9 @@ def test_polling_fetches_anew_and_counts_on_after_a_restart(spark, tmp_path):
 
 
 def test_a_replayed_poll_gets_the_stored_answer(spark, tmp_path):
-    feeds, checkpoint = live_feeds(spark, tmp_path, [(1, "patient", 10)]), str(tmp_path / "checkpoint")
+    feeds, checkpoint = (
+        live_feeds(spark, tmp_path, [(1, "patient", 10)]), str(tmp_path / "checkpoint")
+    )
 
     def crash(polls, batch_id):
         raise RuntimeError("lost the broker")
@@ -100,40 +121,63 @@ def test_a_replayed_poll_gets_the_stored_answer(spark, tmp_path):
 
     handled = []
     (tmp_path / "1.json").write_text("after the crash")
-    feeds.keep_polling(spark, lambda polls, _: handled.extend(tuples(polls, "poll_no", "body")), checkpoint, 0, 2).awaitTermination()
+    feeds.keep_polling(
+        spark, lambda polls, _: handled.extend(tuples(polls, "poll_no", "body")), checkpoint, 0, 2
+    ).awaitTermination()
     assert handled == [(1, "before the crash"), (2, "after the crash")]
 
 
 def test_feeds_are_delivered_by_kind_on_their_own_schedules(spark, tmp_path):
     (tmp_path / "1.json").write_text(json.dumps([patient(1)]))
     (tmp_path / "2.json").write_text(json.dumps([employee(2)]))
-    listed = live_feeds(spark, tmp_path, [(1, "patient", 1), (2, "employee", 2), (3, "patient", 60)], own_schedule=True)
-    topics = {kind: FolderTopic.create(spark, str(tmp_path / "topics"), kind) for kind in ("patient", "employee")}
+    listed = live_feeds(
+        spark,
+        tmp_path,
+        [(1, "patient", 1), (2, "employee", 2), (3, "patient", 60)],
+        own_schedule=True,
+    )
+    topics = {
+        kind: FolderTopic.create(spark, str(tmp_path / "topics"), kind)
+        for kind in ("patient", "employee")
+    }
     report = str(tmp_path / "report")
 
-    producers.deliver_feeds(spark, listed, topics, report, str(tmp_path / "checkpoint"), 1, 3).awaitTermination()
+    producers.deliver_feeds(
+        spark, listed, topics, report, str(tmp_path / "checkpoint"), 1, 3
+    ).awaitTermination()
 
     assert keys_of(spark, topics["patient"]) == ["1"] * 3
     assert keys_of(spark, topics["employee"]) == ["2"] * 2
-    assert tuples(read_batches(spark, report), "feed_id", "poll_no", "problem") == [(3, 1, "no answer")]
+    assert tuples(
+        read_batches(spark, report), "feed_id", "poll_no", "problem"
+    ) == [(3, 1, "no answer")]
 
 
 def test_a_restarted_producer_goes_on_with_the_next_unpublished_poll(spark, tmp_path):
     listing = frame(spark, [(1, "https://feeds.example/api", "patient", 10)], TABLES["feeds"])
-    feeds, topic = RecordedFeeds(listing, str(tmp_path / "polls")), FolderTopic.create(spark, str(tmp_path / "topic"), "t")
+    feeds, topic = (
+        RecordedFeeds(listing, str(tmp_path / "polls")),
+        FolderTopic.create(spark, str(tmp_path / "topic"), "t"),
+    )
     report = str(tmp_path / "report")
     for poll_no, status in enumerate([200, 500, 200], start=1):
         poll = (1, poll_no, poll_no, at(0), status, json.dumps([patient(poll_no)]))
         write_parquet(tmp_path / "polls" / f"{poll_no}.parquet", [poll], POLL_SCHEMA)
-        producers.patient_feed_to_topic(spark, feeds, topic, report, str(tmp_path / "checkpoint")).awaitTermination()
+        producers.patient_feed_to_topic(
+            spark, feeds, topic, report, str(tmp_path / "checkpoint")
+        ).awaitTermination()
     assert keys_of(spark, topic) == ["1", "3"]
     assert tuples(read_batches(spark, report), "poll_no", "problem") == [(2, "status 500")]
 
 
 def test_a_single_poll_shows_ten_records_without_the_label(spark, tmp_path, capsys):
-    (tmp_path / "1.json").write_text(json.dumps([patient(number, Diabetes=1) for number in range(12)]))
+    (tmp_path / "1.json").write_text(
+        json.dumps([patient(number, Diabetes=1) for number in range(12)])
+    )
     topic = FolderTopic.create(spark, str(tmp_path / "topic"), "t")
-    producers.feed_to_topic_once(spark, live_feeds(spark, tmp_path, [(1, "patient", 10)]), topic, str(tmp_path / "report"))
+    producers.feed_to_topic_once(
+        spark, live_feeds(spark, tmp_path, [(1, "patient", 10)]), topic, str(tmp_path / "report")
+    )
     shown = capsys.readouterr().out
     assert shown.count("Test Person") == 10 and "Diabetes" not in shown
     assert topic.read(spark).count() == 12

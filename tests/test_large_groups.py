@@ -20,7 +20,9 @@ EDGES = {"first": "bigint", "second": "bigint"}
 def rows(spark):
     draw = random.Random(3)
     places = draw.sample(range(-300, 300), 200)
-    values = [(draw.choice([0, 0, 1, place]), place, draw.choice([None, *range(50)])) for place in places]
+    values = [
+        (draw.choice([0, 0, 1, place]), place, draw.choice([None, *range(50)])) for place in places
+    ]
     return frame(spark, values, {"key": "bigint", "place": "bigint", "value": "bigint"})
 
 
@@ -54,12 +56,20 @@ def test_a_long_chain_becomes_one_component(spark, shuffled):
     if shuffled:
         random.Random(0).shuffle(nodes)
     edges = [*zip(nodes, nodes[1:]), (100, 100), (201, 200), (200, 201)]
-    assert tuples(connected_components(frame(spark, edges, EDGES))) == [*((node, 0) for node in range(1, 60)), (201, 200)]
+    assert tuples(connected_components(frame(spark, edges, EDGES))) == [
+        *((node, 0) for node in range(1, 60)),
+        (201, 200),
+    ]
 
 
 def test_gaps_are_found_across_words_and_blocks(spark):
     draw = random.Random(5)
-    offsets = sorted(offset for start in (-200, 65_400, 2**62) for offset in range(start, start + 400) if draw.random() < 0.9)
+    offsets = sorted(
+        offset
+        for start in (-200, 65_400, 2**62)
+        for offset in range(start, start + 400)
+        if draw.random() < 0.9
+    )
     expected = [(low + 1, high - 1) for low, high in zip(offsets, offsets[1:]) if high > low + 1]
     gaps = offset_gaps(frame(spark, [message(offset, None) for offset in offsets], MESSAGE_SCHEMA))
     assert tuples(gaps, "gap_start", "gap_end") == expected
@@ -75,5 +85,7 @@ def test_matches_are_counted_as_if_all_pairs_were_formed(spark):
 
     close = [[at(other) for other in others if abs(other - probe) <= 5] for probe in probes]
     counted = count_matches(seen(probes, True).union(seen(others, False)), tolerance_seconds=5)
-    expected = [(offset, len(times), min(times, default=None)) for offset, times in enumerate(close)]
+    expected = [
+        (offset, len(times), min(times, default=None)) for offset, times in enumerate(close)
+    ]
     assert tuples(counted, "msg_offset", "matches", "first_match_at") == expected

@@ -3,13 +3,16 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from feedweir.plans import streams
+from feedweir.streaming.monitors import flag_late_messages
+from feedweir.streaming.patients import raise_glucose_alerts
 from feedweir.streaming.runs import Destination
 from tests.awkward_dataset import awkward_tables, write_dataset
 from tests.brute_force import patients, topics
 from tests.brute_force.archive import Archive, grouped
-from tests.helpers import GrowingTopic, assert_same_rows, forget_last_commit
+from tests.helpers import GrowingTopic, assert_same_rows, forget_last_commit, message, patient
 
 WAVES = 5
 CRASHES_AFTER = (0, 3)
@@ -40,10 +43,15 @@ def in_waves(messages, ordered):
     return waves
 
 
-@pytest.mark.parametrize("brute_force", NEED_OFFSET_ORDER + TAKE_ANY_ORDER, ids=lambda result: result.__name__)
+@pytest.mark.parametrize(
+    "brute_force", NEED_OFFSET_ORDER + TAKE_ANY_ORDER, ids=lambda result: result.__name__
+)
 def test_waves_restarts_and_replays_change_nothing(spark, tmp_path, monkeypatch, brute_force):
     tables = awkward_tables()
-    sources = {name: GrowingTopic(tmp_path / "dataset" / f"{name}.parquet") for name in ("patient_messages", "employee_messages")}
+    sources = {
+        name: GrowingTopic(tmp_path / "dataset" / f"{name}.parquet")
+        for name in ("patient_messages", "employee_messages")
+    }
     waves = {name: in_waves(tables[name], brute_force in NEED_OFFSET_ORDER) for name in sources}
     dataset = write_dataset(tmp_path / "dataset", tables, skip=sources)
     output = Destination.below(str(tmp_path / "output"))
@@ -57,3 +65,14 @@ def test_waves_restarts_and_replays_change_nothing(spark, tmp_path, monkeypatch,
             forget_last_commit(output.checkpoint)
 
     assert_same_rows(result, brute_force(Archive(dataset)))
+
+
+@pytest.mark.parametrize("job", [flag_late_messages, raise_glucose_alerts])
+@pytest.mark.parametrize(("offset", "complaint"), [(4, "arrived after"), (None, "needs messages")])
+def test_ordered_streams_refuse_what_would_mislead_them(spark, tmp_path, job, offset, complaint):
+    source, output = GrowingTopic(tmp_path / "topic"), Destination.below(str(tmp_path / "output"))
+    source.add([message(5, patient(1))])
+    job(source.topic().stream(spark), output).awaitTermination()
+    source.add([message(offset, patient(1))])
+    with pytest.raises(StreamingQueryException, match=complaint):
+        job(source.topic().stream(spark), output).awaitTermination()

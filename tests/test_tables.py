@@ -47,7 +47,9 @@ def test_defining_twice_changes_nothing_and_dropping_keeps_the_files(spark, fold
     assert tuples(catalog.table_scan(spark, table)) == before
 
     catalog.drop_external_table(spark, table)
-    assert not [listed for listed in spark.catalog.listTables(table.split(".")[0]) if not listed.isTemporary]
+    assert not [
+        listed for listed in spark.catalog.listTables(table.split(".")[0]) if not listed.isTemporary
+    ]
     assert (folder / "first.csv").exists()
 
 
@@ -82,14 +84,18 @@ def test_the_statement_for_outside_engines_is_quoted():
 
 def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
     with pytest.raises(Exception, match="lost executor"):
-        append_batch(spark.range(1).where(F.raise_error("lost executor").isNull()), str(tmp_path), 0)
+        append_batch(
+            spark.range(1).where(F.raise_error("lost executor").isNull()), str(tmp_path), 0
+        )
     append_batch(spark.range(2), str(tmp_path), 0)
     assert column(append_batch(spark.range(5), str(tmp_path), 0), "id") == [0, 1]
     assert tuples(read_batches(spark, str(tmp_path))) == [(0,), (1,)]
 
 
 def test_upserts_are_counted_once_through_replays_and_folds(spark, tmp_path):
-    sums = VersionedTable(str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("count").alias("count")), fan_in=2)
+    sums = VersionedTable(
+        str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("count").alias("count")), fan_in=2
+    )
     assert sums.read(spark) is None
     for version in (0, 1, 1, 2, 3, 3, 4, 5, 6):
         sums.upsert(frame(spark, [(0, 1), (version % 2, 10)], COUNTS), version)
@@ -99,7 +105,9 @@ def test_upserts_are_counted_once_through_replays_and_folds(spark, tmp_path):
     assert tuples(sums.read(spark, narrow=lambda rows: rows.where("key = 1"))) == [(1, 30)]
     current = {Path(file).parent.name for file in sums.read(spark).inputFiles()}
     assert len(current) == 3
-    assert current | {Path(path).name for path in sums.superseded(spark)} == {path.name for path in tmp_path.iterdir()}
+    assert current | {Path(path).name for path in sums.superseded(spark)} == {
+        path.name for path in tmp_path.iterdir()
+    }
 
     sums.replace(frame(spark, [(5, 5)], COUNTS), 7)
     sums.upsert(frame(spark, [(5, 1)], COUNTS), 8)
@@ -118,7 +126,9 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
 
 def test_only_a_local_session_may_lack_a_shared_folder():
     def session_on(master):
-        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        )
 
     assert Path(shared_folder(session_on("local[8]"))).is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

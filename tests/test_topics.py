@@ -16,7 +16,12 @@ PAYLOADS = {"msg_key": "string", "msg_value": "string"}
 
 
 def test_client_properties_get_the_prefix_that_spark_needs():
-    given = {"group.id": "g", "kafka.client.id": "c", "maxOffsetsPerTrigger": "9", "auto.offset.reset": "latest"}
+    given = {
+        "group.id": "g",
+        "kafka.client.id": "c",
+        "maxOffsetsPerTrigger": "9",
+        "auto.offset.reset": "latest",
+    }
     assert connector_options(given) == {
         "kafka.group.id": "g",
         "kafka.client.id": "c",
@@ -25,7 +30,10 @@ def test_client_properties_get_the_prefix_that_spark_needs():
     }
 
 
-@pytest.mark.parametrize("name", ["key.deserializer", "kafka.value.deserializer", "enable.auto.commit", "auto.offset.reset"])
+@pytest.mark.parametrize(
+    "name",
+    ["key.deserializer", "kafka.value.deserializer", "enable.auto.commit", "auto.offset.reset"],
+)
 def test_options_that_spark_would_ignore_are_refused(name):
     for topic in (KafkaTopic(["broker.example:9092"], "t"), FolderTopic("folder", "t")):
         with pytest.raises(ValueError, match=name):
@@ -33,9 +41,17 @@ def test_options_that_spark_would_ignore_are_refused(name):
 
 
 def test_kafka_is_read_from_the_start_and_written_through_all_brokers():
-    topic = KafkaTopic(["a.example:9092", " b.example:9092"], "patients", options={"acks": "all", "minPartitions": "64"})
+    topic = KafkaTopic(
+        ["a.example:9092", " b.example:9092"],
+        "patients",
+        options={"acks": "all", "minPartitions": "64"},
+    )
     client = {"kafka.bootstrap.servers": "a.example:9092,b.example:9092", "kafka.acks": "all"}
-    assert topic.reader_options() == client | {"subscribe": "patients", "startingOffsets": "earliest", "minPartitions": "64"}
+    assert topic.reader_options() == client | {
+        "subscribe": "patients",
+        "startingOffsets": "earliest",
+        "minPartitions": "64",
+    }
     assert topic.writer_options() == client | {"topic": "patients"}
     assert "acks" not in repr(topic)
     with pytest.raises(ValueError, match="list"):
@@ -66,7 +82,9 @@ def test_a_folder_keeps_topics_apart_and_ignores_a_repeated_delivery(spark, tmp_
     for delivery in ("one", "one", "two"):
         first.publish(messages, delivery)
     second.publish(messages)
-    assert tuples(decode_payloads(first.read(spark)), *PAYLOADS) == [(None, "b")] * 2 + [("1", "a")] * 2
+    assert tuples(
+        decode_payloads(first.read(spark)), *PAYLOADS
+    ) == [(None, "b")] * 2 + [("1", "a")] * 2
     assert second.read(spark).count() == 2
 
 

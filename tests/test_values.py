@@ -19,14 +19,25 @@ from tests.brute_force import values as v
 from tests.helpers import frame, message
 
 # Each example is a whole batch of rows, because a Spark job costs the same for one row or many.
-in_batches = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+in_batches = settings(
+    max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
-troublesome_text = st.lists(st.sampled_from([*'"\\,:{[~-./1 \n\r\té', "NaN", "a"]), max_size=6).map("".join)
+troublesome_text = (
+    st.lists(st.sampled_from([*'"\\,:{[~-./1 \n\r\té', "NaN", "a"]), max_size=6).map("".join)
+)
 json_scalars = st.one_of(
-    troublesome_text, st.none(), st.booleans(), st.integers(-(10**20), 10**20), st.integers(-9999, 9999).map(lambda n: n / 100)
+    troublesome_text,
+    st.none(),
+    st.booleans(),
+    st.integers(-(10**20), 10**20),
+    st.integers(-9999, 9999).map(lambda n: n / 100),
 )
 json_fields = st.one_of(
-    json_scalars, st.just(math.nan), st.lists(json_scalars, max_size=2), st.dictionaries(troublesome_text, json_scalars, max_size=2)
+    json_scalars,
+    st.just(math.nan),
+    st.lists(json_scalars, max_size=2),
+    st.dictionaries(troublesome_text, json_scalars, max_size=2),
 )
 
 
@@ -44,7 +55,11 @@ NOT_NUMBERS = ["NaN", "Infinity", "1e999", "6.5 ", "1d", "0x10", ".", "", None]
 @pytest.mark.parametrize("stored_in_view", [False, True])
 def test_whole_numbers_drop_fractions_and_refuse_the_rest(spark, stored_in_view):
     def read(cell):
-        return F.expr(text.typed_cell_sql("input", "int")) if stored_in_view else text.whole_number(cell, "int")
+        return (
+            F.expr(text.typed_cell_sql("input", "int"))
+            if stored_in_view
+            else text.whole_number(cell, "int")
+        )
 
     expected = WHOLE_NUMBERS | dict.fromkeys(NOT_WHOLE_NUMBERS)
     assert apply(spark, read, expected) == list(expected.values())
@@ -53,7 +68,9 @@ def test_whole_numbers_drop_fractions_and_refuse_the_rest(spark, stored_in_view)
 @pytest.mark.parametrize("stored_in_view", [False, True])
 def test_numbers_must_be_bare_and_finite(spark, stored_in_view):
     def read(cell):
-        return F.expr(text.typed_cell_sql("input", "double")) if stored_in_view else text.number(cell)
+        return (
+            F.expr(text.typed_cell_sql("input", "double")) if stored_in_view else text.number(cell)
+        )
 
     expected = NUMBERS | dict.fromkeys(NOT_NUMBERS)
     assert apply(spark, read, expected) == list(expected.values())
@@ -65,27 +82,59 @@ def test_cells_cannot_be_read_as_other_types():
 
 
 def test_exact_integers_keep_all_64_bits(spark):
-    expected = {"007": 7, "7.0": 7, "1.0E7": 10**7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "7.5": None, "1e19": None}
+    expected = {
+        "007": 7,
+        "7.0": 7,
+        "1.0E7": 10**7,
+        str(2**63 - 1): 2**63 - 1,
+        str(2**63): None,
+        "7.5": None,
+        "1e19": None,
+    }
     assert apply(spark, text.exact_integer, expected) == list(expected.values())
 
 
 def test_categories_lose_case_and_control_characters_but_not_other_spaces(spark):
-    assert apply(spark, text.category, ["\t MALE\n", "\u00a0É", " \x00"]) == ["male", "\u00a0é", None]
+    assert (
+        apply(spark, text.category, ["\t MALE\n", "\u00a0É", " \x00"]) == ["male", "\u00a0é", None]
+    )
 
 
 def test_texts_of_numbers_are_normalised(spark):
-    [texts] = apply(spark, json_values.object_texts, ['{"a":62.0,"b":6.10,"c":1e2,"d":NaN,"e":"NaN","f":{"z": 1, "a": 2}}'])
-    assert texts == {"a": "62.0", "b": "6.1", "c": "100.0", "d": None, "e": "NaN", "f": '{"z":1,"a":2}'}
+    [texts] = apply(
+        spark,
+        json_values.object_texts,
+        ['{"a":62.0,"b":6.10,"c":1e2,"d":NaN,"e":"NaN","f":{"z": 1, "a": 2}}'],
+    )
+    assert texts == {
+        "a": "62.0",
+        "b": "6.1",
+        "c": "100.0",
+        "d": None,
+        "e": "NaN",
+        "f": '{"z":1,"a":2}',
+    }
 
 
 @in_batches
-@given(st.lists(st.dictionaries(troublesome_text, json_fields, min_size=1, max_size=4), min_size=25, max_size=25), st.sampled_from([None, 1]))
+@given(
+    st.lists(
+        st.dictionaries(troublesome_text, json_fields, min_size=1, max_size=4),
+        min_size=25,
+        max_size=25,
+    ),
+    st.sampled_from([None, 1]),
+)
 def test_texts_and_tokens_agree_with_a_json_parser(spark, records, indent):
     def through_tokens(source):
-        return F.transform_values(json_values.object_tokens(source), lambda _, token: json_values.token_text(token))
+        return F.transform_values(
+            json_values.object_tokens(source), lambda _, token: json_values.token_text(token)
+        )
 
     def ranks(source):
-        return F.transform_values(json_values.object_tokens(source), lambda _, token: json_values.token_rank(token))
+        return F.transform_values(
+            json_values.object_tokens(source), lambda _, token: json_values.token_rank(token)
+        )
 
     sources = [json.dumps(record, indent=indent) for record in records]
     expected = [{name: v.text(record, name) for name in record} for record in records]
@@ -93,28 +142,41 @@ def test_texts_and_tokens_agree_with_a_json_parser(spark, records, indent):
     assert apply(spark, through_tokens, sources) == expected
     for record, found in zip(records, apply(spark, ranks, sources)):
         names = {1: "bigint", 2: "double", 3: "string", None: "string"}
-        assert {name: names[rank] for name, rank in found.items()} == {name: v.json_type([record], name) for name in record}
+        assert {name: names[rank] for name, rank in found.items()} == {
+            name: v.json_type([record], name) for name in record
+        }
 
 
 def test_long_values_do_not_overflow_the_pattern_matcher(spark):
     long_text = 'NaN "quoted" \\ ' * 100_000
     [texts] = apply(spark, json_values.object_texts, [json.dumps({"a": long_text, "b": math.nan})])
     assert texts == {"a": long_text, "b": None}
-    [[cells]] = apply(spark, lambda file: F.transform(source_records(file), source_cells), ['"' + long_text.replace('"', '""') + '",1'])
+    [[cells]] = apply(
+        spark,
+        lambda file: F.transform(source_records(file), source_cells),
+        ['"' + long_text.replace('"', '""') + '",1'],
+    )
     assert cells == [long_text, "1"]
 
 
 @in_batches
-@given(st.lists(st.lists(troublesome_text, min_size=1, max_size=4), min_size=30, max_size=30), st.sampled_from(["\n", "\r\n"]))
+@given(
+    st.lists(st.lists(troublesome_text, min_size=1, max_size=4), min_size=30, max_size=30),
+    st.sampled_from(["\n", "\r\n"]),
+)
 def test_source_csv_reads_what_a_csv_writer_wrote(spark, records, line_end):
     written = io.StringIO()
     csv.writer(written, lineterminator=line_end).writerows(records)
-    [found] = apply(spark, lambda file: F.transform(source_records(file), source_cells), [written.getvalue()])
+    [found] = apply(
+        spark, lambda file: F.transform(source_records(file), source_cells), [written.getvalue()]
+    )
     assert found == [[cell or None for cell in record] for record in records]
 
 
 def test_bad_bytes_read_as_replacement_characters(spark):
-    as_bytes = apply(spark, lambda payload: payload_text(payload).cast("binary"), [b"a\xffb", None], "binary")
+    as_bytes = apply(
+        spark, lambda payload: payload_text(payload).cast("binary"), [b"a\xffb", None], "binary"
+    )
     assert as_bytes == ["a\ufffdb".encode(), None]
 
 
