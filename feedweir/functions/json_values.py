@@ -1,7 +1,7 @@
-"""JSON records as maps from field name to value.
+"""Reading and writing JSON records with Spark's built-in functions.
 
-A map keeps what a struct loses: which fields a record names, and whether it parsed at all. There
-are two kinds of map value.
+A message is read field by field. A feed body is read as maps from name to value, which keep what
+structs would lose: which fields each record names. Values come in two kinds.
 
 * A **text** is a string's content, a number as Spark prints it, or compact JSON for the rest.
 * A **token** is a text that also remembers whether it was quoted, for readers to which `6.5` and
@@ -10,7 +10,7 @@ are two kinds of map value.
 Feeds write a bare `NaN` for a missing cell. Its text is null, and as a double it is NaN.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,12 +19,14 @@ from feedweir.functions import inference
 from feedweir.functions.text import FRACTIONAL_TYPES, WHOLE_TYPES, exact_integer
 
 _OBJECT = "map<string,string>"
-_PARSER_OPTIONS = {"allowSingleQuotes": "false"}
 _OPENS_OBJECT = r"^\s*+\{"
 
 # Everything up to the next NaN that is outside a string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
+_NO_CONTROL_CHARACTER = r"^[^\x00-\x1f]*\z"
+_WELL_FORMED_STRINGS = r'^(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z'
+
 # A string value that could pass for a number, a nested value or a marked string gets a mark. In
 # valid JSON none of these characters can follow a closing quote, so the quote is an opening one.
 _MARK = "~"
@@ -44,18 +46,37 @@ def _mark_strings(json: Column) -> Column:
     return F.regexp_replace(json, _AMBIGUOUS_STRING_START, "$0" + _MARK)
 
 
+def _standard_json(json: Column) -> Column:
+    """`json` for `json_tuple`, which refuses NaN but overlooks raw line breaks in strings."""
+    is_sound = json.rlike(_NO_CONTROL_CHARACTER) | json.rlike(_WELL_FORMED_STRINGS)
+    return F.when(is_sound, _nan_as_null(json))
+
+
 def _parse_array(json: Column) -> Column:
-    return F.from_json(json, f"array<{_OBJECT}>", _PARSER_OPTIONS)
+    return F.from_json(json, f"array<{_OBJECT}>")
 
 
-def object_texts(json: Column) -> Column:
-    """The texts of one JSON object; null for anything else."""
-    return F.from_json(_nan_as_null(json), _OBJECT, _PARSER_OPTIONS)
+def field_texts(json: Column, fields: Sequence[str]) -> Column:
+    """A generator of one row: the texts of `fields`, all null unless `json` is one object.
+
+    It skips over the other fields, and being a generator it is never evaluated twice.
+    """
+    return F.json_tuple(_standard_json(json), *fields).alias(*fields)
 
 
-def object_tokens(json: Column) -> Column:
-    """The tokens of one JSON object; null for anything else."""
-    return F.from_json(_mark_strings(json), _OBJECT, _PARSER_OPTIONS)
+def field_tokens(json: Column, fields: Sequence[str]) -> Column:
+    """Like `field_texts`, for tokens; a bare NaN is null here too."""
+    return F.json_tuple(_mark_strings(_standard_json(json)), *fields).alias(*fields)
+
+
+def field_names(json: Column) -> Column:
+    """The fields that one JSON object names; null for anything else."""
+    return F.json_object_keys(_standard_json(json))
+
+
+def object_texts(json: Column) -> Column:
+    """The map of all texts of one JSON object; null for anything else."""
+    return F.from_json(_nan_as_null(json), _OBJECT)
 
 
 def array_texts(json: Column) -> Column:
@@ -78,9 +99,9 @@ def is_record_array(records: Column) -> Column:
     return records.isNotNull() & F.forall(records, lambda record: record.isNotNull())
 
 
-def names_any(record: Column, fields: list[str]) -> Column:
-    """Whether a parsed object names one of `fields`, whatever its value."""
-    return F.arrays_overlap(F.map_keys(record), F.lit(fields))
+def names_any(names: Column, fields: Sequence[str]) -> Column:
+    """Whether an array of field names holds one of `fields`."""
+    return F.arrays_overlap(names, F.lit(list(fields)))
 
 
 def token_text(token: Column) -> Column:

@@ -67,15 +67,15 @@ def age_profiles(register: DataFrame) -> DataFrame:
     return last_per_key(offered, ["band"], ["is_own"]).drop("is_own")
 
 
+def _standard_score(measure: str) -> Column:
+    mean, deviation = F.col(f"mean_{measure}"), F.col(f"deviation_{measure}")
+    # The lambda also ends Spark's generated method here, before it grows too long to be compiled.
+    return let(_log_measure(measure), lambda value: F.try_divide(value - mean, deviation))
+
+
 def _with_deviations(rows: DataFrame) -> DataFrame:
     """Add each measure's standard score `z_`; a missing one is 0 and correlates with nothing."""
-    scores = {
-        measure: F.try_divide(
-            _log_measure(measure) - F.col(f"mean_{measure}"), f"deviation_{measure}"
-        )
-        for measure in _JOINT
-    }
-    scored = rows.withColumns({f"z_{measure}": score for measure, score in scores.items()})
+    scored = rows.withColumns({f"z_{measure}": _standard_score(measure) for measure in _JOINT})
     known = {f"z_{measure}": F.zeroifnull(f"z_{measure}") for measure in _JOINT}
     for first, second in _PAIRS:
         name = _correlation_name(first, second)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedweir import storage
 from feedweir.functions.measures import flag, plausible
 from feedweir.functions.text import category
-from feedweir.operators.ordered import with_sum_before
+from feedweir.operators.ordered import BlockedWindow
 from feedweir.schemas import LABEL, PATIENT_FLAGS
 from feedweir.workspace import cached, materialize
 
@@ -158,8 +158,8 @@ def area_under_roc(scored: DataFrame, by: str = "fold") -> DataFrame:
         F.count_if(F.col("diabetes") == 1).cast("double").alias("cases"),
         F.count_if(F.col("diabetes") == 0).cast("double").alias("controls"),
     )
-    block = F.floor(F.col("risk") * _RISK_BLOCKS)
-    ranked = with_sum_before(levels, [by], ["risk"], block, F.col("controls"), "controls_below")
+    by_risk = BlockedWindow([by], ["risk"], F.floor(F.col("risk") * _RISK_BLOCKS))
+    ranked = by_risk.with_sum_before(levels, F.col("controls"), "controls_below")
     wins = F.sum(F.col("cases") * (F.col("controls_below") + F.col("controls") / 2))
     return ranked.groupBy(by).agg(
         F.try_divide(wins, F.sum("cases") * F.sum("controls")).alias("auc")

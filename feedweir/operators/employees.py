@@ -3,17 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.json_values import names_any
+from feedweir.functions.json_values import field_names, names_any
 from feedweir.functions.messages import time_slot
 from feedweir.functions.text import category, empty_as_null, trimmed, whole_number
 from feedweir.operators.components import connected_components
-from feedweir.operators.ordered import (
-    last_per_key,
-    with_group_min,
-    with_neighbours,
-    with_sum_before,
-)
-from feedweir.operators.records import with_texts
+from feedweir.operators.ordered import BlockedWindow, last_per_key, with_group_min
+from feedweir.operators.records import flatten_struct, message_json, parse_json_strings
 from feedweir.schemas import EMPLOYEE_FIELDS, ID, MESSAGE_ORDER, column_names
 from feedweir.workspace import materialize
 
@@ -30,17 +25,18 @@ _SLASHED_DATE = r"^(\d\d?)/(\d\d?)/([12]\d{3})\z"
 
 def employee_changes(messages: DataFrame) -> DataFrame:
     """The messages that describe the employee in their key, or by a null value say `has_left`."""
-    texts, has_left = F.col("texts"), F.col("msg_value").isNull()
-    keyed = (
-        messages.withColumn("id", whole_number(F.col("msg_key").cast("string"))).dropna(subset="id")
-    )
-    changes = with_texts(keyed).where(has_left | names_any(texts, EMPLOYEE_DETAILS)).select(
-        "id",
+    parsed = parse_json_strings(messages, EMPLOYEE_DETAILS, keep=messages.columns)
+    has_left = F.col("msg_value").isNull()
+    # Only a message without any text is parsed again, to see whether it names a field as null.
+    has_text = F.coalesce(*EMPLOYEE_DETAILS).isNotNull()
+    names_field = names_any(field_names(message_json()), EMPLOYEE_DETAILS)
+    changes = parsed.where(has_left | has_text | names_field).select(
+        whole_number(F.col("msg_key").cast("string")).alias("id"),
         *MESSAGE_ORDER,
         has_left.alias("has_left"),
-        *(texts[field].alias(field.lower()) for field in EMPLOYEE_DETAILS),
+        *(F.col(field).alias(field.lower()) for field in EMPLOYEE_DETAILS),
     )
-    return changes.withColumn("salary", whole_number(F.col("salary")))
+    return changes.dropna(subset="id").withColumn("salary", whole_number(F.col("salary")))
 
 
 def latest_changes(messages: DataFrame) -> DataFrame:
@@ -64,17 +60,18 @@ def apply_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
 def employee_versions(messages: DataFrame) -> DataFrame:
     """Each employee's successive department, title and salary, and the period that each held."""
     block = time_slot(F.col("sent_at"), _VERSION_BLOCK_SECONDS)
+    of_employee = BlockedWindow(["id"], MESSAGE_ORDER, block)
     states = employee_changes(messages).select(
         "id", *MESSAGE_ORDER, F.struct("has_left", *_TRACKED).alias("state")
     )
-    linked = with_neighbours(states, ["id"], MESSAGE_ORDER, block, ["state"])
+    linked = of_employee.with_neighbours(states, "state")
     turns = materialize(
         linked.where(~F.col("state").eqNullSafe(F.col("previous.state"))).select(*states.columns)
     )
 
     opens = ~F.col("state.has_left")
-    counted = with_sum_before(turns, ["id"], MESSAGE_ORDER, block, opens.cast("int"), "earlier")
-    periods = with_neighbours(counted, ["id"], MESSAGE_ORDER, block, ["sent_at"])
+    counted = of_employee.with_sum_before(turns, opens.cast("int"), "earlier")
+    periods = of_employee.with_neighbours(counted, "sent_at")
     return periods.where(opens).select(
         "id",
         (F.col("earlier") + 1).cast("int").alias("version_no"),
@@ -84,57 +81,45 @@ def employee_versions(messages: DataFrame) -> DataFrame:
     )
 
 
-def _median_salaries(salaries: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The exact median of each `job`, from its count of `people` per distinct salary."""
-    block = F.floor(F.ln("salary") * _SALARY_BLOCKS_PER_LOG_UNIT)
-    ranked = with_sum_before(
-        salaries.dropna(subset="salary"), ["job"], ["salary"], block, F.col("people"), "below"
-    )
-    # One salary holds the middle of the ranking, or two meet there.
-    below, through, paid = F.col("below"), F.col("below") + F.col("people"), F.col("paid_count")
-    middle = ranked.join(jobs, "job").where((2 * below <= paid) & (paid <= 2 * through))
-    return middle.groupBy("job").agg(F.avg("salary").alias("median_salary"))
+def _ranked_salaries(salaries: DataFrame) -> DataFrame:
+    """Add how many people of the job are `paid` this salary, less (`below`) and at all."""
+    counted = salaries.withColumn("paid", F.when(F.col("salary") > 0, F.col("people")).otherwise(0))
+    block = F.floor(F.log1p("salary") * _SALARY_BLOCKS_PER_LOG_UNIT)
+    of_job = BlockedWindow(["job"], ["salary"], block)
+    return of_job.with_sum_before(counted, F.col("paid"), "below", total="paid_count")
 
 
 def pay_summary(employees: DataFrame) -> DataFrame:
-    """Headcount and pay per department and title. Only salaries above zero count as pay."""
-    job = F.struct(
-        category(F.col("dept")).alias("dept"), category(F.col("jobtitle")).alias("jobtitle")
-    )
-    pay = F.when(F.col("salary") > 0, F.col("salary"))
+    """Headcount and pay per department and title. Only salaries above zero count as pay.
+
+    The median is exact. It is read off running counts of the distinct salaries, so no task has to
+    hold all salaries of a job.
+    """
+    job = F.struct(*(category(F.col(name)).alias(name) for name in ("dept", "jobtitle")))
+    pay = F.greatest("salary", F.lit(0))
     salaries = materialize(
         employees.distinct()
         .groupBy(job.alias("job"), pay.alias("salary"))
-        .agg(F.count("*").alias("people"))
+        .agg(F.count("*").alias("people"), F.sum(pay.cast("decimal(38,0)")).alias("paid_out"))
     )
-    paid_out = F.col("salary").cast("decimal(19,0)") * F.col("people").cast("decimal(18,0)")
-    jobs = materialize(
-        salaries.groupBy("job")
+
+    # One salary holds the middle of the ranking, or two meet there.
+    below, paid = F.col("below"), F.col("paid")
+    is_middle = (paid > 0) & F.col("paid_count").between(2 * below, 2 * (below + paid))
+    jobs = (
+        _ranked_salaries(salaries)
+        .groupBy("job")
         .agg(
             F.sum("people").alias("headcount"),
-            F.sum(
-                F.when(F.col("salary").isNotNull(), F.col("people")).otherwise(0)
-            ).alias("paid_count"),
-            F.zeroifnull(F.sum(paid_out)).alias("total_salary"),
-        )
-    )
-    departments = jobs.groupBy("job.dept").agg(
-        F.sum("total_salary").cast("double").alias("dept_total")
-    )
-    return (
-        jobs.join(_median_salaries(salaries, jobs), "job", "left")
-        .join(departments, F.col("job.dept").eqNullSafe(F.col("dept")))
-        .select(
-            "job.*",
-            "headcount",
-            "paid_count",
-            "total_salary",
-            "median_salary",
-            F.try_divide(
-                F.col("total_salary").cast("double"), "dept_total"
-            ).alias("dept_pay_share"),
+            F.sum("paid").alias("paid_count"),
+            F.sum("paid_out").alias("total_salary"),
+            F.avg(F.when(is_middle, F.col("salary"))).alias("median_salary"),
         )
     )
+    departments = salaries.groupBy("job.dept").agg(F.sum("paid_out").alias("dept_total"))
+    share = F.try_divide(F.col("total_salary").cast("double"), "dept_total")
+    shared = jobs.join(departments, F.col("job.dept").eqNullSafe(F.col("dept")))
+    return flatten_struct(shared.select(*jobs.columns, share.alias("dept_pay_share")), "job")
 
 
 def identity_groups(employees: DataFrame) -> DataFrame:
@@ -144,7 +129,7 @@ def identity_groups(employees: DataFrame) -> DataFrame:
     links as it has holders, not their square.
     """
     holders = employees.select("id", category(F.col("email")).alias("address")).dropna()
-    links = with_group_min(holders, "address", "id", "first_holder")
+    links = with_group_min(holders.distinct(), "address", "id", "first_holder")
     linked = connected_components(links.select("id", "first_holder"))
     ids = employees.select("id").dropna().distinct()
     members = ids.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
@@ -153,9 +138,8 @@ def identity_groups(employees: DataFrame) -> DataFrame:
     sizes = materialize(
         linked.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     )
-    return members.join(sizes, "group_id", "left").fillna({"group_size": 1}).select(
-        "id", "group_id", "group_size"
-    )
+    sized = members.join(sizes, "group_id", "left").fillna({"group_size": 1})
+    return sized.select("id", "group_id", "group_size")
 
 
 def birth_dates(employees: DataFrame) -> DataFrame:
@@ -167,9 +151,8 @@ def birth_dates(employees: DataFrame) -> DataFrame:
     text = trimmed(F.col("dob"))
 
     def from_slashes(layout: str) -> Column:
-        return F.when(
-            text.rlike(_SLASHED_DATE), F.regexp_replace(text, _SLASHED_DATE, layout)
-        ).try_cast("date")
+        reordered = F.regexp_replace(text, _SLASHED_DATE, layout)
+        return F.when(text.rlike(_SLASHED_DATE), reordered).try_cast("date")
 
     candidates = {
         "iso": F.when(text.rlike(_ISO_DATE), text).try_cast("date"),

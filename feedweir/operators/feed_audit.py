@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedweir.functions.binding import let
 from feedweir.functions.json_values import array_texts
 from feedweir.functions.text import exact_integer, number
-from feedweir.operators.ordered import with_neighbours, with_sum_before
+from feedweir.operators.ordered import BlockedWindow
 from feedweir.operators.polls import fetch_problem, parse_polls, usable, with_inferred_schema
 from feedweir.schemas import ID, PATIENT_FIELDS, PATIENT_TEXTS, POLL_ADDRESS, POLL_ORDER
 from feedweir.workspace import materialize
@@ -14,8 +14,8 @@ from feedweir.workspace import materialize
 _POLL_BLOCK_BITS = 10
 
 
-def _poll_block() -> Column:
-    return F.shiftright("poll_no", _POLL_BLOCK_BITS)
+def _in_poll_order() -> BlockedWindow:
+    return BlockedWindow(["feed_id"], POLL_ORDER, F.shiftright("poll_no", _POLL_BLOCK_BITS))
 
 
 def feed_health(feeds: DataFrame, polls: DataFrame) -> DataFrame:
@@ -28,9 +28,7 @@ def feed_health(feeds: DataFrame, polls: DataFrame) -> DataFrame:
         F.when(is_good, F.col("fetched_at")).alias("good_at"),
     )
     # Polls with equally many good ones before them are an outage and the poll that ended it.
-    numbered = with_sum_before(
-        materialize(verdicts), ["feed_id"], POLL_ORDER, _poll_block(), F.col("good"), "stretch"
-    )
+    numbered = _in_poll_order().with_sum_before(materialize(verdicts), F.col("good"), "stretch")
     stretches = numbered.groupBy("feed_id", "stretch").agg(
         F.count("*").alias("polls"),
         F.sum("good").alias("good"),
@@ -51,7 +49,7 @@ def schema_drift(polls: DataFrame) -> DataFrame:
     """Fields that appear, vanish or change type between a feed's good, non-empty polls."""
     answered = usable(parse_polls(polls)).where(F.size("records") > 0)
     schemas = with_inferred_schema(answered).select(*POLL_ADDRESS, "fields")
-    linked = with_neighbours(schemas, ["feed_id"], POLL_ORDER, _poll_block(), ["fields"])
+    linked = _in_poll_order().with_neighbours(schemas, "fields")
     changed = linked.where(F.col("fields") != F.col("previous.fields")).select(
         "feed_id",
         "poll_id",
@@ -106,7 +104,7 @@ def patient_changes(polls: DataFrame) -> DataFrame:
     complete = usable(parse_polls(polls, PATIENT_FIELDS, array_texts))
     snapshot = let(F.sort_array(F.transform("records", _patient_entry)), _snapshot)
     snapshots = complete.select(*POLL_ADDRESS, snapshot.alias("snapshot"))
-    linked = with_neighbours(snapshots, ["feed_id"], POLL_ORDER, _poll_block(), ["snapshot"])
+    linked = _in_poll_order().with_neighbours(snapshots, "snapshot")
 
     new, old = F.col("snapshot"), F.coalesce("previous.snapshot", F.array())
     sides = F.create_map(
@@ -129,19 +127,17 @@ def poll_cadence(feeds: DataFrame, polls: DataFrame) -> DataFrame:
     brought the same body. A feed whose polls are mostly unchanged can be polled less often.
     """
     digest = F.when(fetch_problem().isNull(), F.unhex(F.sha2("body", 256)))
+    listed = feeds.select("feed_id", "pause_seconds")
     answers = polls.select(*POLL_ADDRESS, "fetched_at", digest.alias("digest"))
-    linked = with_neighbours(
-        answers, ["feed_id"], POLL_ORDER, _poll_block(), ["fetched_at", "digest"]
-    )
+    scheduled = answers.join(listed, "feed_id")
+    linked = _in_poll_order().with_neighbours(scheduled, "fetched_at", "digest")
     pause = (F.col("fetched_at") - F.col("previous.fetched_at")).cast("decimal(20,6)")
-    listed = feeds.select("feed_id", "pause_seconds")
-    measured = linked.join(listed, "feed_id").groupBy("feed_id").agg(
+    measured = linked.groupBy("feed_id").agg(
         F.count("*").alias("polls"),
         F.count_if(pause > 2 * F.col("pause_seconds")).alias("overdue_polls"),
         F.count_if(F.col("digest") == F.col("previous.digest")).alias("unchanged_polls"),
         F.avg(pause.cast("double")).alias("mean_pause_seconds"),
         F.max(pause.cast("double")).alias("longest_pause_seconds"),
     )
-    return listed.join(measured, "feed_id", "left").fillna(
-        0, ["polls", "overdue_polls", "unchanged_polls"]
-    )
+    counts = ["polls", "overdue_polls", "unchanged_polls"]
+    return listed.join(measured, "feed_id", "left").fillna(0, counts)

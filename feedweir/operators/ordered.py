@@ -1,32 +1,104 @@
 """Window functions for groups that are too large for one task.
 
 A plain window sends a whole group to one task, and a single topic partition or patient ID can hold
-a third of all rows. These operators cut each group into blocks and work on the blocks in parallel.
-Only one or two rows per block then meet in the group's task to carry results across the borders.
-
-Where order matters, `block` must not decrease along `order`: a range of offsets, a slot of time.
-Keys and blocks must not be null.
+a third of all rows. These operators cut each group into pieces and work on the pieces in parallel.
+Only one or two rows per piece then meet in the group's task, to carry results across the borders.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedweir.operators.records import flatten_struct
 
-# An aggregate that can be applied to its own results, such as `F.sum`, `F.min` or `F.max`.
-Aggregate = Callable[[Column], Column]
-
-_OFFSET_BLOCK_BITS = 16
+_OFFSET_BLOCK_BITS = 14
 _BEFORE_THIS_ROW = (Window.unboundedPreceding, -1)
 
 
 def offset_block(offset: str = "msg_offset") -> Column:
-    """Blocks of 65,536 consecutive offsets, which hold at most that many messages."""
+    """Blocks of 16,384 consecutive offsets, which hold at most that many messages."""
     return F.shiftright(offset, _OFFSET_BLOCK_BITS)
 
 
+@dataclass(frozen=True)
+class BlockedWindow:
+    """The rows that share `keys`, in `order`, cut into blocks that are processed apart.
+
+    `order` must tell a group's rows apart, and `block` must not decrease along it: a range of
+    offsets, say, or a slot of time. Keys and blocks must not be null.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    block: Column
+
+    @classmethod
+    def by_offset(cls, keys: Sequence[str]) -> Self:
+        """Messages in offset order; `keys` must include their topic and partition."""
+        return cls(keys, ["msg_offset"], offset_block())
+
+    def _in_blocks(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
+        # Without the explicit shuffle, rows that a join left partitioned by key would stay so.
+        spread = rows.withColumn("_block", self.block).repartition(*self.keys, "_block")
+        return spread, Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+
+    def with_neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add `previous` and `next`: structs of the adjacent rows' `columns`, null at the ends."""
+        carried = F.struct(*columns)
+        blocked, in_block = self._in_blocks(rows)
+        in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
+
+        linked = blocked.select(
+            *rows.columns,
+            F.lag(carried).over(in_block).alias("previous"),
+            F.lead(carried).over(in_block).alias("next"),
+        )
+        at_border = F.col("previous").isNull() | F.col("next").isNull()
+        borders = linked.where(at_border).select(
+            *rows.columns,
+            F.coalesce("previous", F.lag(carried).over(in_group)).alias("previous"),
+            F.coalesce("next", F.lead(carried).over(in_group)).alias("next"),
+        )
+        return linked.where(~at_border).union(borders)
+
+    def _with_running(
+        self, rows: DataFrame, value: Column, aggregate: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Add the aggregate of the `_group`, its `_earlier_blocks` and the `_earlier_rows`."""
+        block_keys, subtotal = [*self.keys, "_block"], F.col("_subtotal")
+        group = Window.partitionBy(*self.keys)
+        earlier_blocks = group.orderBy("_block").rowsBetween(*_BEFORE_THIS_ROW)
+        carries = (
+            rows.groupBy(*self.keys, self.block.alias("_block"))
+            .agg(aggregate(value).alias("_subtotal"))
+            .select(
+                *block_keys,
+                aggregate(subtotal).over(earlier_blocks).alias("_earlier_blocks"),
+                aggregate(subtotal).over(group).alias("_group"),
+            )
+        )
+        blocked, in_block = self._in_blocks(rows)
+        earlier_rows = aggregate(value).over(in_block.rowsBetween(*_BEFORE_THIS_ROW))
+        return blocked.withColumn("_earlier_rows", earlier_rows).join(carries, block_keys)
+
+    def with_sum_before(
+        self, rows: DataFrame, value: Column, name: str, total: str | None = None
+    ) -> DataFrame:
+        """Add `name`, the sum of `value` over earlier rows, and optionally the group's `total`."""
+        sums = [(F.zeroifnull("_earlier_blocks") + F.zeroifnull("_earlier_rows")).alias(name)]
+        if total is not None:
+            sums.append(F.col("_group").alias(total))
+        return self._with_running(rows, value, F.sum).select(*rows.columns, *sums)
+
+    def with_max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add `name`, the greatest `value` among the earlier rows; null for a group's first."""
+        greatest = F.greatest("_earlier_blocks", "_earlier_rows").alias(name)
+        return self._with_running(rows, value, F.max).select(*rows.columns, greatest)
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable
 ) -> DataFrame:
@@ -45,87 +117,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.min_by)
 
 
-def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    columns: Sequence[str],
-) -> DataFrame:
-    """Add `previous` and `next`: structs of the adjacent rows' `columns`, null at either end."""
-    carried = F.struct(*columns)
-    in_block = Window.partitionBy(*keys, block).orderBy(*order)
-    in_group = Window.partitionBy(*keys).orderBy(*order)
-
-    linked = rows.withColumns(
-        {"previous": F.lag(carried).over(in_block), "next": F.lead(carried).over(in_block)}
-    )
-    at_border = F.col("previous").isNull() | F.col("next").isNull()
-    borders = linked.where(at_border).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(carried).over(in_group)),
-            "next": F.coalesce("next", F.lead(carried).over(in_group)),
-        }
-    )
-    return linked.where(~at_border).unionByName(borders)
-
-
-def _with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    value: Column,
-    aggregate: Aggregate,
-) -> DataFrame:
-    """Add the aggregate over the group's `_earlier_blocks` and over the block's `_earlier_rows`."""
-    block_keys = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*_BEFORE_THIS_ROW)
-    earlier_rows = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(*_BEFORE_THIS_ROW)
-    carries = (
-        blocked.groupBy(*block_keys)
-        .agg(aggregate(value).alias("_total"))
-        .select(
-            *block_keys, aggregate(F.col("_total")).over(earlier_blocks).alias("_earlier_blocks")
-        )
-    )
-    return blocked.withColumn(
-        "_earlier_rows", aggregate(value).over(earlier_rows)
-    ).join(carries, block_keys)
-
-
-def with_sum_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    value: Column,
-    name: str,
-) -> DataFrame:
-    """Add `name`, the sum of `value` over the group's earlier rows; 0 for the first."""
-    total = F.zeroifnull("_earlier_blocks") + F.zeroifnull("_earlier_rows")
-    running = _with_running(rows, keys, order, block, value, F.sum)
-    return running.select(*rows.columns, total.alias(name))
-
-
-def with_max_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    value: Column,
-    name: str,
-) -> DataFrame:
-    """Add `name`, the greatest `value` among the group's earlier rows; null for the first."""
-    running = _with_running(rows, keys, order, block, value, F.max)
-    return running.select(*rows.columns, F.greatest("_earlier_blocks", "_earlier_rows").alias(name))
-
-
 def with_group_min(
     rows: DataFrame, key: str, value: str, name: str, salts: int = 1024
 ) -> DataFrame:
-    """Add `name`, the least `value` of the row's group, spreading each group over `salts` tasks."""
+    """Add `name`, the least `value` of the row's group, salting each group by its values."""
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
     minima = (
         salted.groupBy(key, "_salt")

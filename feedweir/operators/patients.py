@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedweir.functions.json_values import array_texts
 from feedweir.functions.measures import flag, plausible
 from feedweir.functions.text import exact_integer, whole_number
-from feedweir.operators.ordered import last_per_key, offset_block, with_neighbours
+from feedweir.operators.ordered import BlockedWindow, last_per_key
 from feedweir.operators.polls import parse_polls, usable
 from feedweir.operators.readings import history_records, latest_per_patient, readings
 from feedweir.operators.source_files import records_by_name
@@ -75,9 +75,8 @@ def glucose_alerts(
     known = levels.withColumn("is_new", F.lit(True))
     if earlier is not None:
         known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
-    linked = with_neighbours(
-        known, PATIENT_IN_PARTITION, ["msg_offset"], offset_block(), ["bloodglucose_level"]
-    )
+    of_patient = BlockedWindow.by_offset(PATIENT_IN_PARTITION)
+    linked = of_patient.with_neighbours(known, "bloodglucose_level")
     previous = F.col("previous.bloodglucose_level")
     rises = (F.col("bloodglucose_level") >= threshold) & (
         previous.isNull() | (previous < threshold)

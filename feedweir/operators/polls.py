@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions import inference
-from feedweir.functions.binding import evaluate_once
+from feedweir.functions.binding import evaluate_once, let
 from feedweir.functions.json_values import (
     array_tokens,
     as_array,
@@ -23,9 +23,9 @@ from feedweir.functions.json_values import (
     json_object,
     json_string,
     token_rank,
+    token_reader,
 )
 from feedweir.functions.messages import message_key
-from feedweir.operators.records import declared_fields, unpack
 from feedweir.schemas import POLL_ADDRESS, Schema
 
 _HTTP_OK = 200
@@ -87,8 +87,11 @@ def explode_records(parsed: DataFrame) -> DataFrame:
 
 def json_records(polls: DataFrame, schema: Schema) -> DataFrame:
     """The records of every good poll under a declared schema, and a `problem` row for the rest."""
-    typed = unpack(F.col("record"), lambda tokens: declared_fields(tokens, schema))
-    return explode_records(parse_polls(polls)).select(*POLL_ADDRESS, "problem", "record_no", typed)
+    typed = (
+        let(F.col("record")[field], token_reader(sql_type)).alias(field)
+        for field, sql_type in schema.items()
+    )
+    return explode_records(parse_polls(polls)).select(*POLL_ADDRESS, "problem", "record_no", *typed)
 
 
 def _field_type(field: Column) -> Column:

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import let
+from feedweir.functions.json_values import field_names
 from feedweir.functions.messages import payload_text
 from feedweir.functions.text import exact_integer, number, whole_number
 from feedweir.operators.ordered import last_per_key
-from feedweir.operators.records import message_texts, text_fields, unpack
+from feedweir.operators.records import message_json, parse_json_strings
 from feedweir.schemas import (
     HISTORY_FIELDS,
     ID,
@@ -46,13 +47,10 @@ def readings(messages: DataFrame, fields: Sequence[str] = _READING_FIELDS) -> Da
             return number(F.col(field))
         return whole_number(F.col(field), "int") if field in PATIENT_FLAGS else F.col(field)
 
-    def identified(texts: Column) -> list[Column]:
-        return [let(texts[ID], exact_integer).alias("id"), *text_fields(texts, fields)]
-
-    parsed = messages.select(*MESSAGE_ORDER, unpack(message_texts(), identified))
-    return parsed.where(F.col("id").isNotNull()).select(
-        *MESSAGE_ORDER, "id", *(typed(field).alias(field.lower()) for field in fields)
-    )
+    parsed = parse_json_strings(messages, [ID, *fields], keep=MESSAGE_ORDER)
+    values = (typed(field).alias(field.lower()) for field in fields)
+    record_id = exact_integer(F.col(ID)).alias("id")
+    return parsed.select(*MESSAGE_ORDER, record_id, *values).where(F.col("id").isNotNull())
 
 
 def latest_per_patient(rows: DataFrame) -> DataFrame:
@@ -66,16 +64,16 @@ def history_records(lines: DataFrame) -> DataFrame:
 
 
 def _verdict() -> Column:
+    # Only the few messages without an ID are parsed again, to see whether they are objects at all.
     verdict = (
-        F.when(~F.col("readable"), "unreadable")
+        F.when(F.col(ID).isNull() & field_names(message_json()).isNull(), "unreadable")
         .when(exact_integer(F.col(ID)).isNull(), "no_id")
         .when(~payload_text(F.col("msg_key")).eqNullSafe(F.col(ID)), "key_mismatch")
     )
     for measure, limits in PLAUSIBLE_RANGES.items():
-        in_range = let(number(F.col(measure)), lambda value: value.between(*limits))
-        verdict = verdict.when(
-            (F.col(measure) != "NaN") & ~in_range.eqNullSafe(True), "bad_measure"
-        )
+        text = F.col(measure)
+        in_range = let(number(text), lambda value: value.between(*limits)).eqNullSafe(True)
+        verdict = verdict.when((text != "NaN") & ~in_range, "bad_measure")
     for flag in PATIENT_FLAGS:
         is_flag = number(F.col(flag)).isin(0, 1)
         verdict = verdict.when(F.col(flag).isNotNull() & ~is_flag.eqNullSafe(True), "bad_flag")
@@ -88,11 +86,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     The verdict is the first fault found: `unreadable`, `no_id`, `key_mismatch`, `bad_measure` or
     `bad_flag`. A missing measure or flag is no fault.
     """
-
-    def fields(texts: Column) -> list[Column]:
-        return [texts.isNotNull().alias("readable"), *text_fields(texts, PATIENT_FIELDS)]
-
-    parsed = messages.select("*", unpack(message_texts(), fields))
+    parsed = parse_json_strings(messages, PATIENT_FIELDS, keep=messages.columns)
     is_valid = F.col("verdict") == VALID
     return parsed.withColumn("verdict", _verdict()).select(
         *MESSAGE_ADDRESS,

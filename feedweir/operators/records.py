@@ -3,14 +3,13 @@
 All of these are narrow and work alike on batches and streams.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir import sql
-from feedweir.functions.binding import evaluate_once, let
-from feedweir.functions.json_values import object_texts, object_tokens, token_reader
+from feedweir.functions.json_values import field_texts, field_tokens, token_reader
 from feedweir.functions.messages import message_key, payload_text
 from feedweir.schemas import Schema, column_names
 
@@ -66,36 +65,9 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_texts() -> Column:
-    """The map of a message's fields; null unless its value is one JSON object."""
-    return object_texts(F.col("msg_value").cast("string"))
-
-
-def with_texts(messages: DataFrame) -> DataFrame:
-    """Add the `message_texts` as `texts`."""
-    return evaluate_once(messages, texts=message_texts())
-
-
-def unpack(record: Column, columns: Callable[[Column], Iterable[Column]]) -> Column:
-    """A generator that evaluates `record` once and yields one row of its `columns`.
-
-    Unpacking apart from what follows also keeps each generated method short enough for the JVM to
-    compile; a longer one runs several times slower.
-    """
-    return F.inline(F.array(let(record, lambda value: F.struct(*columns(value)))))
-
-
-def text_fields(texts: Column, fields: Iterable[str]) -> list[Column]:
-    """The `fields` of a map of texts as columns."""
-    return [texts[field].alias(field) for field in fields]
-
-
-def declared_fields(tokens: Column, schema: Schema) -> list[Column]:
-    """The fields of a map of tokens as the columns of `schema`."""
-    return [
-        let(tokens[field], token_reader(sql_type)).alias(field)
-        for field, sql_type in schema.items()
-    ]
+def message_json() -> Column:
+    """A message's value as the input of the JSON functions."""
+    return F.col("msg_value").cast("string")
 
 
 def parse_json_strings(
@@ -105,13 +77,16 @@ def parse_json_strings(
 
     No message is dropped: one that isn't a JSON object gives null in every field.
     """
-    return messages.select(*keep, unpack(message_texts(), lambda texts: text_fields(texts, fields)))
+    return messages.select(*keep, field_texts(message_json(), list(fields)))
 
 
 def parse_json_typed(messages: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> DataFrame:
     """Like `parse_json_strings` under declared types. A misfit is null and harms no other field."""
-    record = object_tokens(F.col("msg_value").cast("string"))
-    return messages.select(*keep, unpack(record, lambda tokens: declared_fields(tokens, schema)))
+    typed = {
+        field: token_reader(sql_type)(F.col(sql.identifier(field)))
+        for field, sql_type in schema.items()
+    }
+    return messages.select(*keep, field_tokens(message_json(), list(schema))).withColumns(typed)
 
 
 def truncate_to_int(rows: DataFrame, fields: Sequence[str], suffix: str = "Int") -> DataFrame:

@@ -1,6 +1,6 @@
 """Operators on the repetition that polling causes: bursts of one key, and copies across topics."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.messages import content_digest, seconds, time_slot
@@ -8,6 +8,8 @@ from feedweir.operators.ordered import offset_block
 from feedweir.schemas import MESSAGE_ADDRESS
 
 _SESSION_KEY = ("topic", "msg_key")
+# The roles of events in `count_matches`: their order within one moment, and their shift in time.
+_OPENING, _CANDIDATE, _CLOSING = -1, 0, 1
 
 
 def first_sightings(messages: DataFrame) -> DataFrame:
@@ -57,6 +59,20 @@ def sightings(messages: DataFrame, is_probe: bool) -> DataFrame:
     return messages.select(*MESSAGE_ADDRESS, "sent_at", digest, F.lit(is_probe).alias("is_probe"))
 
 
+def sightings_near(new: DataFrame, earlier: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
+    """The `earlier` sightings that a `new` one can match, and those needed to count them afresh."""
+    reach = 2 * tolerance_seconds
+    # Constant limits let the scan skip all files outside the time range of the new sightings.
+    ends = (F.min("sent_at") - seconds(reach), F.max("sent_at") + seconds(reach))
+    limits = new.agg(*(end.cast("string") for end in ends)).first()
+    in_range = F.col("sent_at").between(*(F.lit(limit).cast("timestamp_ntz") for limit in limits))
+
+    slot = time_slot(F.col("sent_at"), reach)
+    wanted = new.select("digest", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+    slotted = earlier.where(in_range).withColumn("slot", slot)
+    return slotted.join(wanted.distinct(), ["digest", "slot"], "left_semi").drop("slot")
+
+
 def count_matches(seen: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
     """For each probe among the `sightings`, the others with its digest that were sent close to it.
 
@@ -64,38 +80,33 @@ def count_matches(seen: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
     the tail of one slot and the head of the next. The probe leaves a marker at each end of its
     range, and running totals within the two slots supply the count and the earliest time.
     """
-    sent_at, tolerance, is_probe = F.col("sent_at"), seconds(tolerance_seconds), F.col("is_probe")
-    opening, candidate, closing = -1, 0, 1
 
-    def event(role: int):
-        return F.struct((sent_at + tolerance * role).alias("moment"), F.lit(role).alias("role"))
+    def events(*roles: int) -> Column:
+        moments = (F.col("sent_at") + seconds(tolerance_seconds * role) for role in roles)
+        return F.arrays_zip(F.array(*moments).alias("moment"), F.lit(list(roles)).alias("role"))
 
-    own_events = F.when(is_probe, F.array(event(opening), event(closing))).otherwise(
-        F.array(event(candidate))
-    )
-    events = seen.where(F.col("digest").isNotNull()).select(
-        *MESSAGE_ADDRESS, "digest", F.inline(own_events)
-    )
+    is_probe, role = F.col("is_probe"), F.col("role")
+    own_events = F.when(is_probe, events(_OPENING, _CLOSING)).otherwise(events(_CANDIDATE))
+    timeline = seen.dropna(subset="digest").select(*MESSAGE_ADDRESS, "digest", F.inline(own_events))
 
     slot = Window.partitionBy("digest", time_slot(F.col("moment"), 2 * tolerance_seconds))
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    head = slot.orderBy("moment", "role").rowsBetween(*so_far)
-    tail = slot.orderBy(F.desc("moment"), F.desc("role")).rowsBetween(*so_far)
-    matched_at = F.when(F.col("role") == candidate, F.col("moment"))
-
-    def inside_range(total):
-        return F.when(F.col("role") == opening, total.over(tail)).otherwise(total.over(head))
-
-    halves = events.withColumns(
-        {
-            "matches": inside_range(F.count(matched_at)),
-            "first_match_at": inside_range(F.min(matched_at)),
-        }
-    ).where(F.col("role") != candidate)
-    matched = halves.groupBy(*MESSAGE_ADDRESS).agg(
-        F.sum("matches").alias("matches"), F.min("first_match_at").alias("first_match_at")
+    so_far = slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    head, tail = so_far.orderBy("moment", "role"), so_far.orderBy(F.desc("moment"), F.desc("role"))
+
+    def inside_range(total: Column) -> Column:
+        return F.when(role == _OPENING, total.over(tail)).otherwise(total.over(head))
+
+    matched_at = F.when(role == _CANDIDATE, F.col("moment"))
+    halves = timeline.select(
+        *MESSAGE_ADDRESS,
+        role,
+        inside_range(F.count(matched_at)).alias("matches"),
+        inside_range(F.min(matched_at)).alias("first_match_at"),
     )
-    incomparable = seen.where(is_probe & F.col("digest").isNull())
-    return matched.unionByName(
-        incomparable.select(*MESSAGE_ADDRESS, F.lit(0).alias("matches")), allowMissingColumns=True
+    matched = (
+        halves.where(role != _CANDIDATE)
+        .groupBy(*MESSAGE_ADDRESS)
+        .agg(F.sum("matches").alias("matches"), F.min("first_match_at").alias("first_match_at"))
     )
+    incomparable = seen.where(is_probe & F.col("digest").isNull())
+    return matched.union(incomparable.select(*MESSAGE_ADDRESS, F.lit(0), F.lit(None)))

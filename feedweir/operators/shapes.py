@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.binding import evaluate_once
-from feedweir.functions.json_values import array_texts, is_record_array, names_any
+from feedweir.functions.binding import evaluate_once, let
+from feedweir.functions.json_values import array_texts, field_names, is_record_array, names_any
 from feedweir.operators.employees import EMPLOYEE_DETAILS
-from feedweir.operators.records import with_texts
+from feedweir.operators.records import message_json
 from feedweir.schemas import ID, MESSAGE_ADDRESS, PATIENT_FIELDS
 
 _PATIENT_DETAILS = [field for field in PATIENT_FIELDS if field != ID]
@@ -16,29 +16,27 @@ _OPENS_ARRAY = r"^\s*+\["
 
 def with_shape(messages: DataFrame) -> DataFrame:
     """Add `shape`: tombstone, employee, patient, wrapped, other, body or unreadable."""
-    texts = F.col("texts")
-    parsed = with_texts(messages)
-    value = F.col("msg_value").cast("string")
+    names, value = F.col("names"), message_json()
     shape = (
         F.when(value.isNull(), "tombstone")
-        .when(names_any(texts, EMPLOYEE_DETAILS), "employee")
-        .when(names_any(texts, _PATIENT_DETAILS), "patient")
-        .when(names_any(texts, [_ENVELOPE_FIELD]), "wrapped")
-        .when(texts.isNotNull(), "other")
-        .when(is_record_array(F.col("records")), "body")
+        .when(names_any(names, EMPLOYEE_DETAILS), "employee")
+        .when(names_any(names, _PATIENT_DETAILS), "patient")
+        .when(names_any(names, [_ENVELOPE_FIELD]), "wrapped")
+        .when(names.isNotNull(), "other")
+        .when(let(array_texts(value), is_record_array), "body")
         .otherwise("unreadable")
     )
-    both = evaluate_once(parsed, records=array_texts(F.when(texts.isNull(), value)))
-    return both.select(*messages.columns, shape.alias("shape"))
+    named = evaluate_once(messages, names=field_names(value))
+    return named.select(*messages.columns, shape.alias("shape"))
 
 
 def unpack_patient_bodies(messages: DataFrame) -> DataFrame:
     """The patient records inside whole feed bodies that were relayed as single messages."""
-    value, record = F.col("msg_value").cast("string"), F.col("record")
+    value, record = message_json(), F.col("record")
     parsed = evaluate_once(messages.where(value.rlike(_OPENS_ARRAY)), records=array_texts(value))
     bodies = parsed.where(is_record_array(F.col("records")))
     records = bodies.select(*MESSAGE_ADDRESS, F.posexplode("records").alias("position", "record"))
-    return records.where(names_any(record, _PATIENT_DETAILS)).select(
+    return records.where(names_any(F.map_keys(record), _PATIENT_DETAILS)).select(
         *MESSAGE_ADDRESS,
         (F.col("position") + 1).alias("record_no"),
         *(record[field].alias(field.lower()) for field in PATIENT_FIELDS),

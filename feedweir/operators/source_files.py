@@ -54,24 +54,22 @@ def records_by_name(files: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def infer_folder_schema(files: DataFrame) -> DataFrame:
     """One type per header name over all files, with the counts that explain it."""
-    records = _split(files).select(
-        "header", F.posexplode_outer("records").alias("record_no", "record")
-    )
+    # A file without records gets one null record, so that its header counts all the same.
+    numbered = F.posexplode_outer("records").alias("record_no", "record")
+    records = _split(files).select("header", numbered)
     cells = evaluate_once(records, cells=source_cells(F.col("record"))).select(
-        (F.zeroifnull("record_no") == 0).alias("opens_file"),
-        F.inline(F.arrays_zip("header", F.coalesce("cells", F.array()).alias("cells"))),
+        "*", F.posexplode("header").alias("place", "column_name")
     )
-    ranked = cells.where(F.col("header").isNotNull()).withColumn("rank", _cell_rank(F.col("cells")))
-    by_rank = ranked.groupBy(F.col("header").alias("column_name"), "rank").agg(
-        F.count_if("opens_file").alias("files"), F.count("cells").alias("cells")
+    cell = F.get("cells", F.col("place"))
+    by_rank = cells.groupBy("column_name", _cell_rank(cell).alias("rank")).agg(
+        F.count_if(F.zeroifnull("record_no") == 0).alias("files"), F.count(cell).alias("cells")
     )
+    non_numbers = F.when(F.col("rank") == inference.STRING, F.col("cells")).otherwise(0)
     return by_rank.groupBy("column_name").agg(
         inference.type_name(F.max("rank")).alias("inferred_type"),
         F.sum("files").alias("file_count"),
         F.sum("cells").alias("filled_cells"),
-        F.sum(
-            F.when(F.col("rank") == inference.STRING, F.col("cells")).otherwise(0)
-        ).alias("non_number_cells"),
+        F.sum(non_numbers).alias("non_number_cells"),
     )
 
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.json_values import field_names, object_texts
 from feedweir.functions.messages import payload_text, seconds
 from feedweir.functions.text import number
-from feedweir.operators.ordered import offset_block, with_max_before, with_neighbours
-from feedweir.operators.records import message_texts
+from feedweir.operators.ordered import BlockedWindow, offset_block
+from feedweir.operators.records import message_json
 from feedweir.schemas import MESSAGE_ADDRESS, PARTITION
 from feedweir.workspace import materialize
 
@@ -40,7 +41,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
             (F.bit_get(opens, "place") == 1).alias("opens_run"),
         )
     )
-    linked = with_neighbours(ends, PARTITION, ["msg_offset"], offset_block(), ["msg_offset"])
+    linked = BlockedWindow.by_offset(PARTITION).with_neighbours(ends, "msg_offset")
     first, last = F.col("previous.msg_offset") + 1, F.col("msg_offset") - 1
     return linked.where(F.col("opens_run") & (first < F.col("msg_offset"))).select(
         *PARTITION,
@@ -119,9 +120,8 @@ def consumer_lag(offsets: DataFrame, messages: DataFrame) -> DataFrame:
 def late_messages(messages: DataFrame, allowed_seconds: int = 600) -> DataFrame:
     """Messages sent over `allowed_seconds` before the newest one ahead of them in a partition."""
     clocks = messages.select(*MESSAGE_ADDRESS, "sent_at")
-    compared = with_max_before(
-        clocks, PARTITION, ["msg_offset"], offset_block(), F.col("sent_at"), "newest_before"
-    )
+    in_partition = BlockedWindow.by_offset(PARTITION)
+    compared = in_partition.with_max_before(clocks, F.col("sent_at"), "newest_before")
     delay = F.col("newest_before") - F.col("sent_at")
     late = compared.where(delay > seconds(allowed_seconds))
     return late.withColumn("late_seconds", F.call_function("div", delay, seconds(1)))
@@ -129,7 +129,7 @@ def late_messages(messages: DataFrame, allowed_seconds: int = 600) -> DataFrame:
 
 def ingest_rate(messages: DataFrame, window: str = "5 minutes") -> DataFrame:
     """Each topic's volume, and its unreadable and keyless messages, per window of `sent_at`."""
-    flagged = messages.withColumn("unreadable", message_texts().isNull())
+    flagged = messages.withColumn("unreadable", field_names(message_json()).isNull())
     windows = flagged.groupBy("topic", F.window("sent_at", window).alias("window_start")).agg(
         F.count("*").alias("messages"),
         F.count_if("unreadable").alias("unreadable"),
@@ -141,8 +141,8 @@ def ingest_rate(messages: DataFrame, window: str = "5 minutes") -> DataFrame:
 
 def field_profile(messages: DataFrame, declared: Sequence[str]) -> DataFrame:
     """Every field that occurs on each topic, `declared` or not, and what its values look like."""
-    fields = messages.select("topic", F.explode(message_texts()).alias("field_name", "text"))
-    texts = fields.groupBy("topic", "field_name", "text").count()
+    fields = F.explode(object_texts(message_json())).alias("field_name", "text")
+    texts = messages.select("topic", fields).groupBy("topic", "field_name", "text").count()
 
     def messages_with(value: Column) -> Column:
         return F.sum(F.when(value.isNotNull(), F.col("count")).otherwise(0))
@@ -163,11 +163,10 @@ def split_keys(messages: DataFrame) -> DataFrame:
     `stray_messages` are those outside the key's main partition: its fullest, or the least of them.
     """
     keyed = messages.where(F.col("msg_key").isNotNull()).groupBy(*PARTITION, "msg_key").count()
+    fullest_first = F.struct(-F.col("count"), "partition_no")
     keys = keyed.groupBy("topic", "msg_key").agg(
         F.count("*").alias("partitions"),
-        F.min_by(
-            "partition_no", F.struct(-F.col("count"), "partition_no")
-        ).alias("main_partition_no"),
+        F.min_by("partition_no", fullest_first).alias("main_partition_no"),
         F.sum("count").alias("messages"),
         (F.sum("count") - F.max("count")).alias("stray_messages"),
     )
@@ -180,24 +179,19 @@ def consumer_progress(offsets: DataFrame) -> DataFrame:
     Lag alone can't tell a slow consumer from one that fails on the same message again and again,
     or from one that was rewound. `idle_batches` finished at the furthest offset without passing it.
     """
-    finished = F.col("committed_at").isNotNull()
-    stops = (
-        offsets.groupBy(
-            "consumer", *PARTITION, F.when(finished, F.col("next_offset")).alias("offset")
-        )
-        .agg(
-            F.count("*").alias("batches"),
-            F.max("batch_no").alias("last_batch_no"),
-            F.min("committed_at").alias("reached_at"),
-        )
-    )
+    # Unfinished batches reached no offset, and so form a group of their own.
+    reached = F.when(F.col("committed_at").isNotNull(), F.col("next_offset")).alias("offset")
+    stops = offsets.groupBy("consumer", *PARTITION, reached).agg(
+        F.count("*").alias("batches"),
+        F.max("batch_no").alias("last_batch_no"),
+        F.min("committed_at").alias("reached_at"),
+    )
+    unfinished = F.when(F.col("offset").isNull(), F.col("batches"))
     last_finished = F.when(F.col("offset").isNotNull(), F.col("last_batch_no"))
     return stops.groupBy("consumer", *PARTITION).agg(
         F.max("offset").alias("furthest_offset"),
         F.max_by("reached_at", "offset").alias("reached_at"),
         F.zeroifnull(F.max_by("batches", "offset") - 1).alias("idle_batches"),
-        F.zeroifnull(
-            F.max(F.when(F.col("offset").isNull(), F.col("batches")))
-        ).alias("unfinished_batches"),
+        F.zeroifnull(F.max(unfinished)).alias("unfinished_batches"),
         (~F.max_by("offset", last_finished).eqNullSafe(F.max("offset"))).alias("rewound"),
     )

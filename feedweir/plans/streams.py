@@ -148,9 +148,8 @@ def stream_diabetes_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn diabetes risk from the labelled history, and score the live readings as they arrive."""
     workspace = Workspace(spark, "scoring")
     model_path, output = workspace.path("model.json"), Destination.below(workspace.path("scores"))
-    RiskModel.train(
-        history_records(Dataset(spark, data_dir).table("history_lines"))
-    ).save(spark, model_path)
+    history = history_records(Dataset(spark, data_dir).table("history_lines"))
+    RiskModel.train(history).save(spark, model_path)
     messages = _patient_stream(spark, data_dir, LIVE_TOPIC)
     patients.score_readings(messages, model_path, output).awaitTermination()
     return read_landed(spark, output.folder).drop("topic")

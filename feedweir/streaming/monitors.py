@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.functions.messages import seconds
 from feedweir.operators.ordered import last_per_key
-from feedweir.operators.resends import count_matches, merge_sessions, message_spans, sightings
+from feedweir.operators.resends import (
+    count_matches,
+    merge_sessions,
+    message_spans,
+    sightings,
+    sightings_near,
+)
 from feedweir.operators.topic_audit import ingest_rate, late_messages
 from feedweir.schemas import MESSAGE_ADDRESS, PARTITION
 from feedweir.streaming.offsets import require_offset_order, require_offsets
@@ -101,17 +106,6 @@ def matches_table(folder: str) -> VersionedTable:
     return VersionedTable(folder, _most_matches)
 
 
-def _relevant_to(new: DataFrame, earlier: DataFrame, tolerance_seconds: int) -> DataFrame:
-    """The earlier sightings that a new one can match, and those needed to count them afresh."""
-    reach = seconds(2 * tolerance_seconds)
-    ends = (F.min("sent_at") - reach, F.max("sent_at") + reach)
-    limits = new.agg(*(end.cast("string") for end in ends)).first()
-    nearby = earlier.where(
-        F.col("sent_at").between(*(F.lit(limit).cast("timestamp_ntz") for limit in limits))
-    )
-    return nearby.join(new.select("digest").distinct(), "digest", "left_semi")
-
-
 def match_topics(
     probes: DataFrame, others: DataFrame, destination: Destination, tolerance_seconds: int = 600
 ) -> StreamingQuery:
@@ -126,11 +120,9 @@ def match_topics(
     def count(new: DataFrame, batch_id: int) -> None:
         earlier = seen.read(new.sparkSession, before=batch_id)
         with cached(new):
-            known = (
-                new
-                if earlier is None
-                else new.unionByName(_relevant_to(new, earlier, tolerance_seconds))
-            )
+            known = new
+            if earlier is not None:
+                known = new.unionByName(sightings_near(new, earlier, tolerance_seconds))
             matches.upsert(count_matches(known, tolerance_seconds), batch_id)
             seen.upsert(new, batch_id)
 

@@ -31,7 +31,7 @@ NAMES = [
     'x":"1',
     "[1]",
     "Ünï 🌿\u00a0",
-    "long " * 3000,
+    "long 🌿" * 3000,
 ]
 MEASURE_VALUES = [
     6.99999999,
@@ -79,6 +79,8 @@ UNREADABLE = [
     '[{"ID":1},2]',
     '{"ID":1,"Age":{"a":',
     '{"ID":1,"Name":"cu',
+    '{"ID":1,"Note":"raw\nline break"}',
+    '{"ID":1,"Note":"bad \\q escape"}',
 ]
 BIRTH_DATES = [
     "4/4/1997",

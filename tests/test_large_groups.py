@@ -28,16 +28,17 @@ def rows(spark):
 
 @pytest.mark.parametrize("block_bits", [0, 4, 20])
 def test_blocked_windows_match_plain_ones(rows, block_bits):
-    layout = (["key"], ["place"], F.shiftright("place", block_bits))
-    blocked = ordered.with_sum_before(rows, *layout, F.col("value"), "total")
-    blocked = ordered.with_max_before(blocked, *layout, F.col("value"), "greatest")
-    blocked = ordered.with_neighbours(blocked, *layout, ["value"])
+    in_blocks = ordered.BlockedWindow(["key"], ["place"], F.shiftright("place", block_bits))
+    blocked = in_blocks.with_sum_before(rows, F.col("value"), "so_far", total="total")
+    blocked = in_blocks.with_max_before(blocked, F.col("value"), "greatest")
+    blocked = in_blocks.with_neighbours(blocked, "value")
 
     window = Window.partitionBy("key").orderBy("place")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     plain = rows.select(
         "*",
         F.zeroifnull(F.sum("value").over(before)),
+        F.sum("value").over(Window.partitionBy("key")),
         F.max("value").over(before),
         F.lag(F.struct("value")).over(window),
         F.lead(F.struct("value")).over(window),

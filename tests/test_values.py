@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions import json_values, text
 from feedweir.functions.delimited import source_cells, source_records
+from feedweir.functions.inference import type_name
 from feedweir.functions.messages import content_digest, payload_text, utc_clock
 from feedweir.schemas import MESSAGE_SCHEMA
 from tests.brute_force import values as v
@@ -126,25 +127,32 @@ def test_texts_of_numbers_are_normalised(spark):
     st.sampled_from([None, 1]),
 )
 def test_texts_and_tokens_agree_with_a_json_parser(spark, records, indent):
-    def through_tokens(source):
-        return F.transform_values(
-            json_values.object_tokens(source), lambda _, token: json_values.token_text(token)
-        )
+    def of_tokens(read):
+        def each_field(source):
+            tokens = json_values.array_tokens(json_values.as_array(source))[0]
+            return F.transform_values(tokens, lambda _, token: read(token))
 
-    def ranks(source):
-        return F.transform_values(
-            json_values.object_tokens(source), lambda _, token: json_values.token_rank(token)
-        )
+        return apply(spark, each_field, sources)
 
     sources = [json.dumps(record, indent=indent) for record in records]
-    expected = [{name: v.text(record, name) for name in record} for record in records]
-    assert apply(spark, json_values.object_texts, sources) == expected
-    assert apply(spark, through_tokens, sources) == expected
-    for record, found in zip(records, apply(spark, ranks, sources)):
-        names = {1: "bigint", 2: "double", 3: "string", None: "string"}
-        assert {name: names[rank] for name, rank in found.items()} == {
-            name: v.json_type([record], name) for name in record
-        }
+    texts = [{name: v.text(record, name) for name in record} for record in records]
+    types = [{name: v.json_type([record], name) for name in record} for record in records]
+    assert apply(spark, json_values.object_texts, sources) == texts
+    assert apply(spark, json_values.field_names, sources) == [list(record) for record in records]
+    assert of_tokens(json_values.token_text) == texts
+    assert of_tokens(lambda token: type_name(json_values.token_rank(token))) == types
+
+
+@in_batches
+@given(
+    st.lists(st.fixed_dictionaries({"a": json_fields, "b": json_fields}), min_size=25, max_size=25)
+)
+def test_single_fields_agree_with_a_json_parser(spark, records):
+    rows = frame(spark, [(json.dumps(record),) for record in records], {"input": "string"})
+    expected = [(v.text(record, "b"),) for record in records]
+    assert rows.select(json_values.field_texts(rows.input, ["b"])).collect() == expected
+    tokens = rows.select(json_values.field_tokens(rows.input, ["b"]))
+    assert tokens.select(json_values.token_text(tokens.b)).collect() == expected
 
 
 def test_long_values_do_not_overflow_the_pattern_matcher(spark):
