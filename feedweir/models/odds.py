@@ -1,9 +1,9 @@
 """How strongly each measure and condition goes with diabetes, adjusted for the others."""
 
-import math
-
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +13,39 @@ from feedweir.schemas import LABEL, MEASURES, PATIENT_FLAGS, column_names
 from feedweir.workspace import cached
 
 _INPUTS = column_names((*MEASURES, *PATIENT_FLAGS))
+_TERMS = [*_INPUTS, "intercept"]
+_REPORT = pa.schema({"term": pa.string(), "odds_ratio": pa.float64(), "row_count": pa.int64()})
+
+
+def _newton_step(design: DataFrame, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """Weights nearer to the optimum, from the gradient and curvature summed in one pass."""
+    terms = [F.col(name) for name in _TERMS]
+    margin = sum(term * weight for term, weight in zip(terms, weights.tolist()))
+    risk, upper = F.col("risk"), np.triu_indices(len(terms))
+    slopes = (F.avg((risk - F.col("diabetes")) * term) for term in terms)
+    bends = (F.avg(risk * (1 - risk) * terms[row] * terms[column]) for row, column in zip(*upper))
+    fitted = design.withColumn("risk", 1 / (1 + F.exp(-margin)))
+    gradient, triangle = fitted.agg(F.array(*slopes), F.array(*bends)).first()
+
+    curvature = np.zeros((len(terms), len(terms)))
+    curvature[upper] = curvature.T[upper] = triangle
+    ridge = np.diag([2 * penalty] * len(_INPUTS) + [0])
+    return weights - np.linalg.solve(curvature + ridge, gradient + ridge @ weights)
+
+
+def _fit(rows: DataFrame, penalty: float) -> np.ndarray:
+    """The weights of `_TERMS` at the optimum.
+
+    MLlib stops when the loss no longer falls, which leaves about seven correct digits. One Newton
+    step doubles them, so that a published ratio doesn't depend on how the rows were partitioned.
+    """
+    scaled = standardised(_INPUTS, measure_spreads(rows, _INPUTS))
+    design = rows.select(*scaled, F.lit(1.0).alias("intercept"), "diabetes")
+    regression = LogisticRegression(
+        labelCol="diabetes", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=200
+    )
+    model = regression.fit(design.withColumn("features", array_to_vector(F.array(*_INPUTS))))
+    return _newton_step(design, np.append(model.coefficients.toArray(), model.intercept), penalty)
 
 
 def odds_ratios(patients: DataFrame, penalty: float = 0.005) -> DataFrame:
@@ -25,24 +58,12 @@ def odds_ratios(patients: DataFrame, penalty: float = 0.005) -> DataFrame:
     for field in (*PATIENT_FLAGS, LABEL):
         usable = usable.where(flag(field).isNotNull())
 
-    weights = {}
     with cached(usable.select(*_INPUTS, "diabetes")) as rows:
         row_count, cases = rows.agg(F.count("*"), F.count_if(F.col("diabetes") == 1)).first()
-        if 0 < cases < row_count:
-            regression = LogisticRegression(
-                labelCol="diabetes",
-                regParam=2 * penalty,
-                standardization=False,
-                tol=1e-12,
-                maxIter=200,
-            )
-            features = standardised(_INPUTS, measure_spreads(rows, _INPUTS))
-            model = regression.fit(rows.withColumn("features", features))
-            weights = dict(zip(_INPUTS, model.coefficients.toArray()), intercept=model.intercept)
-
-    report = {
-        "term": pa.array(list(weights), pa.string()),
-        "odds_ratio": pa.array([math.exp(weight) for weight in weights.values()], pa.float64()),
-        "row_count": pa.array([row_count] * len(weights), pa.int64()),
-    }
-    return patients.sparkSession.createDataFrame(pa.table(report))
+        ratios = np.exp(_fit(rows, penalty)) if 0 < cases < row_count else []
+
+    report = [
+        {"term": term, "odds_ratio": ratio, "row_count": row_count}
+        for term, ratio in zip(_TERMS, ratios)
+    ]
+    return patients.sparkSession.createDataFrame(pa.Table.from_pylist(report, _REPORT))

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +19,8 @@ def measure_spreads(rows: DataFrame, columns: Sequence[str]) -> Spreads:
     return {name: tuple(spread) for name, spread in zip(columns, found) if spread}
 
 
-def standardised(columns: Sequence[str], spreads: Spreads) -> Column:
-    """A vector of `columns`, each centred and divided by its deviation; a constant one is 0."""
+def standardised(columns: Sequence[str], spreads: Spreads) -> list[Column]:
+    """`columns`, each centred and divided by its deviation; a constant one is 0."""
 
     def scaled(name: str) -> Column:
         if name not in spreads:
@@ -29,4 +28,4 @@ def standardised(columns: Sequence[str], spreads: Spreads) -> Column:
         mean, deviation = spreads[name]
         return (F.col(name) - mean) / deviation
 
-    return array_to_vector(F.array(*map(scaled, columns)))
+    return [scaled(name).alias(name) for name in columns]

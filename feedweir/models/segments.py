@@ -1,6 +1,7 @@
 """Segments of patients with similar measures."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ def segment_patients(patients: DataFrame, segments: int = 5, seed: int = 1) -> D
         spreads = measure_spreads(rows, measures)
         if not spreads:
             return rows.withColumn("segment", F.lit(0))
-        points = rows.withColumn("features", standardised(measures, spreads))
+        features = array_to_vector(F.array(*standardised(measures, spreads)))
+        points = rows.withColumn("features", features)
         model = KMeans(
             k=segments, seed=seed, tol=_SETTLED, maxIter=100, predictionCol="segment"
         ).fit(points)

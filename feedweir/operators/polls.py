@@ -29,6 +29,7 @@ from feedweir.functions.messages import message_key
 from feedweir.schemas import POLL_ADDRESS, Schema
 
 _HTTP_OK = 200
+_MOST_FIELDS = 1000
 
 
 def fetch_problem() -> Column:
@@ -85,15 +86,6 @@ def explode_records(parsed: DataFrame) -> DataFrame:
     return exploded.withColumn("record_no", F.col("record_no") + 1)
 
 
-def json_records(polls: DataFrame, schema: Schema) -> DataFrame:
-    """The records of every good poll under a declared schema, and a `problem` row for the rest."""
-    typed = (
-        let(F.col("record")[field], token_reader(sql_type)).alias(field)
-        for field, sql_type in schema.items()
-    )
-    return explode_records(parse_polls(polls)).select(*POLL_ADDRESS, "problem", "record_no", *typed)
-
-
 def _field_type(field: Column) -> Column:
     """The inferred type of one entry of all `records`, given by its name or its place."""
     tokens = F.transform("records", lambda record: record[field])
@@ -123,6 +115,32 @@ def inferred_schemas(polls: DataFrame) -> DataFrame:
     )
 
 
+def common_schema(polls: DataFrame) -> dict[str, str]:
+    """One schema for all good polls: every field by name, with the widest type that it had.
+
+    A stream needs a fixed schema, and this finds one from a first look at its feeds.
+    """
+    records = usable(parse_polls(polls)).select(F.explode("records").alias("record"))
+    tokens = records.select(F.explode("record").alias("field", "token"))
+    types = tokens.groupBy("field").agg(inference.type_name(F.max(token_rank(F.col("token")))))
+    fields = types.take(_MOST_FIELDS + 1)
+    if len(fields) > _MOST_FIELDS:
+        raise ValueError(f"the records name over {_MOST_FIELDS} fields; declare those to keep")
+    return dict(sorted(fields))
+
+
+def json_records(polls: DataFrame, schema: Schema | None = None) -> DataFrame:
+    """The records of every good poll as typed rows, and a `problem` row for every other poll.
+
+    Without a declared `schema`, the polls are read once more to find their `common_schema`.
+    """
+    typed = (
+        let(F.col("record")[field], token_reader(sql_type)).alias(field)
+        for field, sql_type in (schema or common_schema(polls)).items()
+    )
+    return explode_records(parse_polls(polls)).select(*POLL_ADDRESS, "problem", "record_no", *typed)
+
+
 def encode_polls(polls: DataFrame, fields: Sequence[str], key: str | None = None) -> DataFrame:
     """One JSON message per record of each complete poll, and a `problem` row for every other poll.
 

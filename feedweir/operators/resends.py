@@ -1,10 +1,12 @@
 """Operators on the repetition that polling causes: bursts of one key, and copies across topics."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.messages import content_digest, seconds, time_slot
-from feedweir.operators.ordered import offset_block
 from feedweir.schemas import MESSAGE_ADDRESS
 
 _SESSION_KEY = ("topic", "msg_key")
@@ -15,12 +17,18 @@ _OPENING, _CANDIDATE, _CLOSING = -1, 0, 1
 def first_sightings(messages: DataFrame) -> DataFrame:
     """One copy of each distinct topic, key and value. On a stream, only digests are remembered.
 
-    Copies are first dropped within each block of offsets, so that a message which fills a large
-    part of a topic reaches its own task only once per block.
+    Spark shuffles every row of a stream to deduplicate it. So each task first drops the copies
+    within its own Arrow batches, and a message that fills a third of a topic overloads no task.
     """
-    marked = messages.withColumns({"digest": content_digest(), "block": offset_block()})
-    thinned = marked.dropDuplicates(["topic", "digest", "partition_no", "block"])
-    return thinned.dropDuplicates(["topic", "digest"]).select("topic", "msg_key", "msg_value")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    contents = messages.select("topic", "msg_key", "msg_value")
+    thinned = contents.mapInArrow(thin_out, contents.schema).withColumn("digest", content_digest())
+    return thinned.dropDuplicates(["topic", "digest"]).drop("digest")
 
 
 def message_spans(messages: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 Both hand out polls with the columns of `POLL_SCHEMA`, so a producer can't tell them apart.
 """
 
+import math
 import threading
+import time
 import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -21,6 +23,8 @@ from feedweir.sources.web import FetchOptions, http_snapshot
 from feedweir.streaming.runs import BatchHandler, checkpoint_token, scheduled
 from feedweir.tables.batches import append_batch
 
+_COMMIT_CHECK_SECONDS = 0.05
+
 
 @dataclass(frozen=True)
 class Feeds(ABC):
@@ -86,26 +90,34 @@ class _Turns:
     def __init__(self, spark: SparkSession, checkpoint: str, limit: int | None):
         self._spark = spark
         self._folder = f"{checkpoint}/idle"
-        self._limit = limit
+        self._limit = math.inf if limit is None else limit
         self._idle = {
             int(name) for name in storage.list_names(spark, self._folder) if name.isdigit()
         }
-        self.used_up = threading.Event()
+        self._final_batch: int | None = None
+        self._ending = threading.Event()
 
     def take(self, batch_id: int) -> int | None:
         """The turn that a batch stands for, or None if it must not poll."""
         turn = batch_id + 1 - sum(idle < batch_id for idle in self._idle)
-        if self._limit is not None and turn > self._limit:
+        if turn > self._limit:
             storage.make_folder(self._spark, f"{self._folder}/{batch_id}")
             self._idle.add(batch_id)
-            self.used_up.set()
-        return None if batch_id in self._idle else turn
+        is_idle = batch_id in self._idle
+        turns_taken = turn - 1 if is_idle else turn
+        if turns_taken >= self._limit and not self._ending.is_set():
+            self._final_batch = batch_id
+            self._ending.set()
+        return None if is_idle else turn
 
     def stop_when_used_up(self, query: StreamingQuery) -> None:
-        """Wait for the last turn, then stop the stream. A stream can't stop from within."""
+        """Stop the stream once its last turn is committed; a stream can't stop from within."""
         while query.isActive:
-            if self.used_up.wait(timeout=1):
-                query.stop()
+            if self._ending.wait(timeout=1):
+                progress = query.lastProgress
+                if progress and progress.batchId >= self._final_batch:
+                    query.stop()
+                time.sleep(_COMMIT_CHECK_SECONDS)
 
 
 @dataclass(frozen=True)

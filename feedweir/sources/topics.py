@@ -21,6 +21,8 @@ from feedweir.schemas import MESSAGE_SCHEMA
 from feedweir.sources.parquet import read_parquet, stream_parquet
 from feedweir.tables.batches import append_batch
 
+KAFKA_FORMAT = "kafka"
+
 _OFFSET_RESET = "auto.offset.reset"
 _STARTING_OFFSETS = "startingOffsets"
 # Kafka's stand-ins for the two ends of a partition, by offset reset policy.
@@ -148,11 +150,11 @@ class KafkaTopic(Topic):
 
     def read(self, spark: SparkSession) -> DataFrame:
         options = self.reader_options() | {_STARTING_OFFSETS: "earliest"}
-        return self.from_wire(spark.read.format("kafka").options(**options).load())
+        return self.from_wire(spark.read.format(KAFKA_FORMAT).options(**options).load())
 
     def stream(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
         options = self.reader_options(start)
-        return self.from_wire(spark.readStream.format("kafka").options(**options).load())
+        return self.from_wire(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def start_offsets(self, saved: DataFrame) -> DataFrame:
         if self.partition_count is None:
@@ -163,7 +165,7 @@ class KafkaTopic(Topic):
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.writer_options()).mode("append").save()
+        records.write.format(KAFKA_FORMAT).options(**self.writer_options()).mode("append").save()
 
 
 @dataclass(frozen=True)

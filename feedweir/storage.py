@@ -46,6 +46,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` in full. The catalog would look for a relative one in the warehouse."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def to_url(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URL, so that two spellings of one place compare equal."""
     file_system, location = _locate(spark, path)

@@ -55,8 +55,9 @@ def stream_to_table(
             f"{table} keeps its files in {location}, not in {destination.folder}"
         )
     ensure_database(spark, table)
-    writer = destination.writer(stream, job).option("path", destination.folder)
-    return writer.toTable(sql.table_identifier(table), format="parquet")
+    writer = destination.writer(stream, job)
+    folder = storage.absolute(spark, destination.folder)
+    return writer.toTable(sql.table_identifier(table), format="parquet", path=folder)
 
 
 def require_apart(spark: SparkSession, destinations: Sequence[Destination]) -> None:

@@ -116,7 +116,8 @@ def create_table(
     settings = (f"{key} {sql.literal(value)}" for key, value in options.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {sql.table_identifier(name)} ({sql.ddl(_lower_case(schema))}) "
-        f"USING {source} OPTIONS ({', '.join(settings)}) LOCATION {sql.literal(location)}"
+        f"USING {source} OPTIONS ({', '.join(settings)}) "
+        f"LOCATION {sql.literal(storage.absolute(spark, location))}"
     )
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir import sql
+from feedweir import sql, storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,7 +37,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._name = f"feedweir_{label}_{uuid.uuid4().hex[:12]}"
-        self._folder = f"{shared_folder(spark)}/{self._name}"
+        self._folder = storage.absolute(spark, f"{shared_folder(spark)}/{self._name}")
 
     def path(self, name: str) -> str:
         """A path inside the run's folder."""

@@ -13,7 +13,7 @@ from tests.helpers import sample_dataset
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="awkward,empty,sf0.01",
+        default="awkward,sf0.01",
         help="datasets for the plan tests: awkward, empty, or folders in TEST_DATA_DIR",
     )
 

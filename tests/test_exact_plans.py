@@ -13,11 +13,8 @@ BRUTE_FORCE = {
     if hasattr(module, name)
 }
 
-# An iterative fit stops close to its optimum rather than on it.
-TOLERANCES = {"diabetes_odds_ratios": 1e-6}
-
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_plan_matches_brute_force(spark, archive, name):
     result = all_plans()[name](spark, archive.folder)
-    assert_same_rows(result, BRUTE_FORCE[name](archive), TOLERANCES.get(name, 1e-9))
+    assert_same_rows(result, BRUTE_FORCE[name](archive))

@@ -107,6 +107,13 @@ def test_polling_fetches_anew_and_counts_on_after_a_restart(spark, tmp_path):
     ]
 
 
+def test_polling_stops_without_sitting_out_a_last_pause(spark, tmp_path):
+    feeds = live_feeds(spark, tmp_path, [(1, "patient", 10)])
+    query = http_poll(spark, feeds, str(tmp_path / "checkpoint"), pause_seconds=3600, max_polls=1)
+    assert query.awaitTermination(120)
+    assert column(read_batches(spark, feeds.archive), "poll_no") == [1]
+
+
 def test_a_replayed_poll_gets_the_stored_answer(spark, tmp_path):
     feeds, checkpoint = (
         live_feeds(spark, tmp_path, [(1, "patient", 10)]), str(tmp_path / "checkpoint")

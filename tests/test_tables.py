@@ -1,5 +1,6 @@
 """Catalog tables over text, versioned tables, and the storage and scratch space beneath them."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -53,6 +54,11 @@ def test_defining_twice_changes_nothing_and_dropping_keeps_the_files(spark, fold
     assert (folder / "first.csv").exists()
 
 
+def test_a_relative_location_starts_at_the_working_folder(spark, folder, table):
+    catalog.external_table(spark, table, SCHEMA, os.path.relpath(folder))
+    assert catalog.table_scan(spark, table).count() == 2
+
+
 def test_a_managed_table_is_not_dropped(spark, table):
     catalog.save_as_table(spark.range(2), table)
     with pytest.raises(ValueError, match="managed"):

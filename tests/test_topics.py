@@ -4,6 +4,12 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from feedweir.operators.records import decode_payloads
 from feedweir.schemas import MESSAGE_SCHEMA
@@ -76,6 +82,43 @@ def test_kafka_records_get_the_common_columns(spark):
     assert tuples(messages) == [("t", 2, 5, datetime(2025, 3, 9, 2, 30), b"7", b"{}")]
 
 
+def test_messages_pass_through_a_stand_in_for_the_connector(spark, tmp_path, monkeypatch):
+    class Writer(DataSourceWriter):
+        def __init__(self, options):
+            self.log = tmp_path / f"{options['kafka.client.id']}-{options['topic']}"
+
+        def write(self, rows):
+            self.log.write_text(json.dumps([(row.key, row.value) for row in rows]))
+            return WriterCommitMessage()
+
+    class Reader(DataSourceReader):
+        def __init__(self, options):
+            self.log = tmp_path / f"{options['kafka.client.id']}-{options['subscribe']}"
+
+        def read(self, partition):
+            for offset, (key, value) in enumerate(json.loads(self.log.read_text())):
+                yield key and key.encode(), value.encode(), "t", 0, offset, datetime.now()
+
+    class Connector(DataSource):
+        def schema(self):
+            return (
+                "key binary, value binary, topic string, "
+                "partition int, offset bigint, timestamp timestamp"
+            )
+
+        def reader(self, schema):
+            return Reader(self.options)
+
+        def writer(self, schema, overwrite):
+            return Writer(self.options)
+
+    spark.dataSource.register(Connector)
+    monkeypatch.setattr("feedweir.sources.topics.KAFKA_FORMAT", Connector.name())
+    topic = KafkaTopic(["a.example:9092"], "t", options={"client.id": "test"})
+    topic.publish(frame(spark, [("1", "a"), (None, "b")], PAYLOADS).coalesce(1))
+    assert tuples(decode_payloads(topic.read(spark)), *PAYLOADS) == [(None, "b"), ("1", "a")]
+
+
 def test_a_folder_keeps_topics_apart_and_ignores_a_repeated_delivery(spark, tmp_path):
     first, second = (FolderTopic.create(spark, str(tmp_path), name) for name in ("first", "second"))
     messages = frame(spark, [("1", "a"), (None, "b")], PAYLOADS)
