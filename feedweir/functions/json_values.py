@@ -24,7 +24,7 @@ _OPENS_OBJECT = r"^\s*+\{"
 # Everything up to the next NaN that is outside a string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
-_NO_CONTROL_CHARACTER = r"^[^\x00-\x1f]*\z"
+_NO_CONTROL_CHARACTER = r"^[ -\x{10FFFF}]*\z"
 _WELL_FORMED_STRINGS = r'^(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z'
 
 # A string value that could pass for a number, a nested value or a marked string gets a mark. In

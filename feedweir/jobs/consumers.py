@@ -6,7 +6,9 @@ off. No message is dropped: an unreadable one lands as a row of nulls.
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from feedweir.streaming.sinks import (
     stream_to_table,
 )
 from feedweir.tables.batches import store_once
-from feedweir.tables.catalog import external_table, point_view, table_scan
+from feedweir.tables.catalog import external_table, point_view, table_scan, typed_cells
 from feedweir.workspace import Workspace
 
 # The columns that tell which message a row came from and which run landed it.
@@ -51,7 +53,7 @@ class Consumer:
     truncated: Sequence[str] = ()
 
     @classmethod
-    def of_texts(cls, fields: Sequence[str]) -> "Consumer":
+    def of_texts(cls, fields: Sequence[str]) -> Self:
         """A consumer that keeps every field as text."""
         return cls(all_strings(fields), all_strings(fields))
 
@@ -112,7 +114,7 @@ def topic_to_table(
     spark: SparkSession, topic: Topic, destination: Destination, consumer: Consumer, table: str
 ) -> StreamingQuery:
     """Append a topic to a Parquet table, which unlike CSV keeps padding and empty strings."""
-    rows = consumer.decode(topic.stream(spark)).toDF(*schemas.column_names(consumer.table_schema))
+    rows = typed_cells(consumer.decode(topic.stream(spark)), consumer.table_schema)
     return stream_to_table(rows, table, destination, f"table of {topic.name}")
 
 
@@ -121,7 +123,13 @@ def fan_out(
 ) -> list[StreamingQuery]:
     """Run several CSV consumers on one topic, each as a stream that can be stopped alone."""
     require_apart(spark, [destination for _, destination in landings])
-    return [topic_to_csv(spark, topic, destination, consumer) for consumer, destination in landings]
+    queries = []
+    with ExitStack() as unless_all_start:
+        for consumer, destination in landings:
+            queries.append(topic_to_csv(spark, topic, destination, consumer))
+            unless_all_start.callback(queries[-1].stop)
+        unless_all_start.pop_all()
+    return queries
 
 
 def preview_topic(

@@ -21,9 +21,11 @@ from feedweir import storage
 from feedweir.functions.measures import flag, plausible
 from feedweir.functions.text import category
 from feedweir.operators.ordered import BlockedWindow
-from feedweir.schemas import LABEL, PATIENT_FLAGS
+from feedweir.schemas import LABEL, MEASURES, PATIENT_FLAGS
 from feedweir.workspace import cached, materialize
 
+RISK_FIELDS = (*MEASURES, *PATIENT_FLAGS, "Gender", "Smoking_History")
+
 # An unremarkable adult's measures. They stand in for unusable values, which are also flagged.
 _TYPICAL = {"Age": 45, "BMI": 26, "BloodGlucose_Level": 115, "HbA1c_Level": 5.5}
 _NUMERIC_INPUTS = (

@@ -92,9 +92,8 @@ def measure_drift(register: DataFrame, messages: DataFrame) -> DataFrame:
 
     def share(side: str, bin_no: Column) -> Column:
         count = F.coalesce(F.col(f"{side}.bins")[bin_no], F.lit(0))
-        return (count + _DRIFT_SMOOTHING) / (
-            F.col(f"{side}.total") + _DRIFT_SMOOTHING * F.size("occupied")
-        )
+        total = F.col(f"{side}.total") + _DRIFT_SMOOTHING * F.size("occupied")
+        return (count + _DRIFT_SMOOTHING) / total
 
     def add_bin(psi: Column, bin_no: Column) -> Column:
         observed, expected = share("day", bin_no), share("baseline", bin_no)

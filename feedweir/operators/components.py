@@ -56,8 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
         )
     )
-    for contract in itertools.cycle((_large_star, _small_star)):
+    for step in itertools.cycle((_large_star, _small_star)):
         if _is_settled(links):
             break
-        links = _store(contract(links))
+        links = _store(step(links))
     return links

@@ -7,9 +7,9 @@ from feedweir.functions.json_values import field_names, names_any
 from feedweir.functions.messages import time_slot
 from feedweir.functions.text import category, empty_as_null, trimmed, whole_number
 from feedweir.operators.components import connected_components
-from feedweir.operators.ordered import BlockedWindow, last_per_key, with_group_min
+from feedweir.operators.ordered import BlockedWindow, last_per_key, offset_block, with_group_min
 from feedweir.operators.records import flatten_struct, message_json, parse_json_strings
-from feedweir.schemas import EMPLOYEE_FIELDS, ID, MESSAGE_ORDER, column_names
+from feedweir.schemas import EMPLOYEE_FIELDS, ID, MESSAGE_ORDER, PARTITION, column_names
 from feedweir.workspace import materialize
 
 # Patient records have an ID too, so only the other fields mark a record as an employee's.
@@ -60,15 +60,16 @@ def apply_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
 def employee_versions(messages: DataFrame) -> DataFrame:
     """Each employee's successive department, title and salary, and the period that each held."""
     block = time_slot(F.col("sent_at"), _VERSION_BLOCK_SECONDS)
-    of_employee = BlockedWindow(["id"], MESSAGE_ORDER, block)
+    ties = F.struct("sent_at", *PARTITION, offset_block())
     states = employee_changes(messages).select(
         "id", *MESSAGE_ORDER, F.struct("has_left", *_TRACKED).alias("state")
     )
-    linked = of_employee.with_neighbours(states, "state")
+    linked = BlockedWindow(["id"], MESSAGE_ORDER, block, ties).with_neighbours(states, "state")
     turns = materialize(
         linked.where(~F.col("state").eqNullSafe(F.col("previous.state"))).select(*states.columns)
     )
 
+    of_employee = BlockedWindow(["id"], MESSAGE_ORDER, block)
     opens = ~F.col("state.has_left")
     counted = of_employee.with_sum_before(turns, opens.cast("int"), "earlier")
     periods = of_employee.with_neighbours(counted, "sent_at")

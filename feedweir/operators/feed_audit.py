@@ -15,7 +15,9 @@ _POLL_BLOCK_BITS = 10
 
 
 def _in_poll_order() -> BlockedWindow:
-    return BlockedWindow(["feed_id"], POLL_ORDER, F.shiftright("poll_no", _POLL_BLOCK_BITS))
+    turns = F.shiftright("poll_no", _POLL_BLOCK_BITS)
+    retries = F.struct("poll_no", F.shiftright("poll_id", _POLL_BLOCK_BITS))
+    return BlockedWindow(["feed_id"], POLL_ORDER, turns, retries)
 
 
 def feed_health(feeds: DataFrame, polls: DataFrame) -> DataFrame:
@@ -50,14 +52,13 @@ def schema_drift(polls: DataFrame) -> DataFrame:
     answered = usable(parse_polls(polls)).where(F.size("records") > 0)
     schemas = with_inferred_schema(answered).select(*POLL_ADDRESS, "fields")
     linked = _in_poll_order().with_neighbours(schemas, "fields")
+    names = F.array_union("previous.fields.field_name", "fields.field_name")
     changed = linked.where(F.col("fields") != F.col("previous.fields")).select(
         "feed_id",
         "poll_id",
         F.map_from_entries("previous.fields").alias("old"),
         F.map_from_entries("fields").alias("new"),
-        F.explode(
-            F.array_union("previous.fields.field_name", "fields.field_name")
-        ).alias("field_name"),
+        F.explode(names).alias("field_name"),
     )
     types = changed.select(
         "feed_id",

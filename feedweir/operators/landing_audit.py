@@ -27,22 +27,22 @@ def committed_lines(lines: DataFrame, commits: DataFrame) -> DataFrame:
 
 def lines_by_commit_day(lines: DataFrame, commits: DataFrame) -> DataFrame:
     """Each committed line with the day on which its file was committed."""
-    days = (
-        commits.select("file_id", F.col("committed_at").cast("date").alias("commit_day")).distinct()
-    )
-    return lines.join(days, "file_id").select("commit_day", "line_text")
+    days = commits.select("file_id", F.col("committed_at").cast("date").alias("commit_day"))
+    return lines.join(days.distinct(), "file_id").select("commit_day", "line_text")
 
 
 def commit_audit(lines: DataFrame, commits: DataFrame) -> DataFrame:
     """Each file as `committed`, as the `orphan` of a failed batch, or as listed but `missing`."""
     found = lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
     listed = commits.groupBy("file_id").agg(F.min("batch_no").alias("batch_no"))
-    state = F.when(F.col("line_count").isNull(), "missing").when(
-        F.col("batch_no").isNull(), "orphan"
+    state = (
+        F.when(F.col("line_count").isNull(), "missing")
+        .when(F.col("batch_no").isNull(), "orphan")
+        .otherwise("committed")
     )
     return found.join(listed, "file_id", "full").select(
         "file_id",
-        state.otherwise("committed").alias("file_state"),
+        state.alias("file_state"),
         F.zeroifnull("line_count").alias("line_count"),
         "batch_no",
     )

@@ -5,11 +5,11 @@ a third of all rows. These operators cut each group into pieces and work on the
 Only one or two rows per piece then meet in the group's task, to carry results across the borders.
 """
 
+import functools
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.operators.records import flatten_struct
@@ -23,80 +23,76 @@ def offset_block(offset: str = "msg_offset") -> Column:
     return F.shiftright(offset, _OFFSET_BLOCK_BITS)
 
 
-@dataclass(frozen=True)
 class BlockedWindow:
     """The rows that share `keys`, in `order`, cut into blocks that are processed apart.
 
-    `order` must tell a group's rows apart, and `block` must not decrease along it: a range of
-    offsets, say, or a slot of time. Keys and blocks must not be null.
+    `order` must tell a group's rows apart, and a block number must not decrease along it: a range
+    of offsets, say, or a slot of time. Each further one of `blocks` cuts the blocks before it, for
+    where very many rows can tie in time. Keys and blocks must not be null.
     """
 
-    keys: Sequence[str]
-    order: Sequence[str]
-    block: Column
+    def __init__(self, keys: Sequence[str], order: Sequence[str], *blocks: Column):
+        self._order = list(order)
+        self._blocks = {f"_block_{depth}": block for depth, block in enumerate(blocks)}
+        # The columns that name a piece at each depth, from a whole group down to a finest block.
+        self._pieces = [[*keys, *list(self._blocks)[:depth]] for depth in range(len(blocks) + 1)]
 
     @classmethod
     def by_offset(cls, keys: Sequence[str]) -> Self:
         """Messages in offset order; `keys` must include their topic and partition."""
         return cls(keys, ["msg_offset"], offset_block())
 
-    def _in_blocks(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
-        # Without the explicit shuffle, rows that a join left partitioned by key would stay so.
-        spread = rows.withColumn("_block", self.block).repartition(*self.keys, "_block")
-        return spread, Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
-
     def with_neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `previous` and `next`: structs of the adjacent rows' `columns`, null at the ends."""
         carried = F.struct(*columns)
-        blocked, in_block = self._in_blocks(rows)
-        in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
-
-        linked = blocked.select(
-            *rows.columns,
-            F.lag(carried).over(in_block).alias("previous"),
-            F.lead(carried).over(in_block).alias("next"),
-        )
         at_border = F.col("previous").isNull() | F.col("next").isNull()
-        borders = linked.where(at_border).select(
-            *rows.columns,
-            F.coalesce("previous", F.lag(carried).over(in_group)).alias("previous"),
-            F.coalesce("next", F.lead(carried).over(in_group)).alias("next"),
-        )
-        return linked.where(~at_border).union(borders)
+        borders = rows.withColumns(self._blocks | dict.fromkeys(("previous", "next"), F.lit(None)))
+        parts = []
+        for piece in reversed(self._pieces):
+            window = Window.partitionBy(*piece).orderBy(*self._order)
+            neighbours = {
+                "previous": F.coalesce("previous", F.lag(carried).over(window)),
+                "next": F.coalesce("next", F.lead(carried).over(window)),
+            }
+            # Without the explicit shuffle, rows that a join left partitioned by key would stay so.
+            linked = borders.repartition(*piece).withColumns(neighbours)
+            parts.append(linked if piece is self._pieces[0] else linked.where(~at_border))
+            borders = linked.where(at_border)
+        return functools.reduce(DataFrame.union, parts).drop(*self._blocks)
 
     def _with_running(
         self, rows: DataFrame, value: Column, aggregate: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Add the aggregate of the `_group`, its `_earlier_blocks` and the `_earlier_rows`."""
-        block_keys, subtotal = [*self.keys, "_block"], F.col("_subtotal")
-        group = Window.partitionBy(*self.keys)
-        earlier_blocks = group.orderBy("_block").rowsBetween(*_BEFORE_THIS_ROW)
-        carries = (
-            rows.groupBy(*self.keys, self.block.alias("_block"))
-            .agg(aggregate(value).alias("_subtotal"))
-            .select(
-                *block_keys,
-                aggregate(subtotal).over(earlier_blocks).alias("_earlier_blocks"),
-                aggregate(subtotal).over(group).alias("_group"),
-            )
-        )
-        blocked, in_block = self._in_blocks(rows)
-        earlier_rows = aggregate(value).over(in_block.rowsBetween(*_BEFORE_THIS_ROW))
-        return blocked.withColumn("_earlier_rows", earlier_rows).join(carries, block_keys)
+    ) -> tuple[DataFrame, list[str]]:
+        """Add the aggregate of the `_group`, and that of the earlier rows in a share per depth."""
+        shares = [f"_earlier_{depth}" for depth in range(len(self._pieces))]
+
+        def scan(items: DataFrame, order: list[str], amount: Column, depth: int) -> DataFrame:
+            piece = self._pieces[depth]
+            whole = Window.partitionBy(*piece)
+            earlier = aggregate(amount).over(whole.orderBy(*order).rowsBetween(*_BEFORE_THIS_ROW))
+            scanned = items.repartition(*piece).withColumn(shares[depth], earlier)
+            if depth == 0:
+                return scanned.withColumn("_group", aggregate(amount).over(whole))
+            subtotals = items.groupBy(*piece).agg(aggregate(amount).alias("_subtotal"))
+            carries = scan(subtotals, piece[-1:], F.col("_subtotal"), depth - 1)
+            return scanned.join(carries.drop("_subtotal"), piece)
+
+        return scan(rows.withColumns(self._blocks), self._order, value, len(self._blocks)), shares
 
     def with_sum_before(
         self, rows: DataFrame, value: Column, name: str, total: str | None = None
     ) -> DataFrame:
         """Add `name`, the sum of `value` over earlier rows, and optionally the group's `total`."""
-        sums = [(F.zeroifnull("_earlier_blocks") + F.zeroifnull("_earlier_rows")).alias(name)]
+        running, shares = self._with_running(rows, value, F.sum)
+        sums = [sum(map(F.zeroifnull, shares)).alias(name)]
         if total is not None:
             sums.append(F.col("_group").alias(total))
-        return self._with_running(rows, value, F.sum).select(*rows.columns, *sums)
+        return running.select(*rows.columns, *sums)
 
     def with_max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add `name`, the greatest `value` among the earlier rows; null for a group's first."""
-        greatest = F.greatest("_earlier_blocks", "_earlier_rows").alias(name)
-        return self._with_running(rows, value, F.max).select(*rows.columns, greatest)
+        running, shares = self._with_running(rows, value, F.max)
+        return running.select(*rows.columns, F.greatest(*shares).alias(name))
 
 
 def _one_per_key(

@@ -16,11 +16,11 @@ from feedweir.schemas import Schema, column_names
 
 def select_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Keep `fields`, in that order and spelling. A missing one is an error."""
-    present = set(column_names(rows.columns))
-    missing = [field for field in fields if field.lower() not in present]
+    spellings = {name.lower(): name for name in rows.columns}
+    missing = [field for field in fields if field.lower() not in spellings]
     if missing:
         raise ValueError(f"the input lacks the fields {', '.join(missing)}")
-    return pick_nested(rows, {field: sql.identifier(field) for field in fields})
+    return pick_nested(rows, {field: sql.identifier(spellings[field.lower()]) for field in fields})
 
 
 def pick_nested(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:

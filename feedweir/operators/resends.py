@@ -10,7 +10,7 @@ from feedweir.functions.messages import content_digest, seconds, time_slot
 from feedweir.schemas import MESSAGE_ADDRESS
 
 _SESSION_KEY = ("topic", "msg_key")
-# The roles of events in `count_matches`: their order within one moment, and their shift in time.
+# The roles of the events of matching: their order within one moment, and their shift in time.
 _OPENING, _CANDIDATE, _CLOSING = -1, 0, 1
 
 
@@ -81,8 +81,8 @@ def sightings_near(new: DataFrame, earlier: DataFrame, tolerance_seconds: int =
     return slotted.join(wanted.distinct(), ["digest", "slot"], "left_semi").drop("slot")
 
 
-def count_matches(seen: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
-    """For each probe among the `sightings`, the others with its digest that were sent close to it.
+def _matches_by_moment(seen: DataFrame, tolerance_seconds: int) -> DataFrame:
+    """The `matches` and `first_match_at` of each digest and time at which a probe has any.
 
     No pairs are formed. Time is cut into slots as wide as a probe's whole range, so the range is
     the tail of one slot and the head of the next. The probe leaves a marker at each end of its
@@ -93,28 +93,33 @@ def count_matches(seen: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
         moments = (F.col("sent_at") + seconds(tolerance_seconds * role) for role in roles)
         return F.arrays_zip(F.array(*moments).alias("moment"), F.lit(list(roles)).alias("role"))
 
-    is_probe, role = F.col("is_probe"), F.col("role")
-    own_events = F.when(is_probe, events(_OPENING, _CLOSING)).otherwise(events(_CANDIDATE))
-    timeline = seen.dropna(subset="digest").select(*MESSAGE_ADDRESS, "digest", F.inline(own_events))
+    copies = seen.dropna(subset="digest").groupBy("digest", "sent_at", "is_probe").count()
+    own_events = F.when(F.col("is_probe"), events(_OPENING, _CLOSING)).otherwise(events(_CANDIDATE))
+    timeline, role = copies.select("*", F.inline(own_events)), F.col("role")
 
     slot = Window.partitionBy("digest", time_slot(F.col("moment"), 2 * tolerance_seconds))
     so_far = slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     head, tail = so_far.orderBy("moment", "role"), so_far.orderBy(F.desc("moment"), F.desc("role"))
 
     def inside_range(total: Column) -> Column:
-        return F.when(role == _OPENING, total.over(tail)).otherwise(total.over(head))
+        return F.when(role == _OPENING, total.over(tail)).when(role == _CLOSING, total.over(head))
 
-    matched_at = F.when(role == _CANDIDATE, F.col("moment"))
     halves = timeline.select(
-        *MESSAGE_ADDRESS,
-        role,
-        inside_range(F.count(matched_at)).alias("matches"),
-        inside_range(F.min(matched_at)).alias("first_match_at"),
+        "digest",
+        "sent_at",
+        inside_range(F.sum(F.when(role == _CANDIDATE, F.col("count")))).alias("matches"),
+        inside_range(F.min(F.when(role == _CANDIDATE, F.col("moment")))).alias("first_match_at"),
     )
-    matched = (
-        halves.where(role != _CANDIDATE)
-        .groupBy(*MESSAGE_ADDRESS)
+    return (
+        halves.dropna(subset="matches")
+        .groupBy("digest", "sent_at")
         .agg(F.sum("matches").alias("matches"), F.min("first_match_at").alias("first_match_at"))
     )
-    incomparable = seen.where(is_probe & F.col("digest").isNull())
-    return matched.union(incomparable.select(*MESSAGE_ADDRESS, F.lit(0), F.lit(None)))
+
+
+def count_matches(seen: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
+    """For each probe among the `sightings`, the others with its digest that were sent near it."""
+    # Spark splits a skewed join only if neither side comes straight from an aggregation.
+    matches = _matches_by_moment(seen, tolerance_seconds).hint("rebalance")
+    probes = seen.where("is_probe").join(matches, ["digest", "sent_at"], "left")
+    return probes.select(*MESSAGE_ADDRESS, "matches", "first_match_at").fillna({"matches": 0})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.models.risk import RiskModel
+from feedweir.models.risk import RISK_FIELDS, RiskModel
 from feedweir.operators.cohorts import cohort_contributions, cohort_members, cohort_totals
 from feedweir.operators.ordered import last_per_key
 from feedweir.operators.patients import (
@@ -107,7 +107,6 @@ def score_readings(
     messages: DataFrame, model_path: str, destination: Destination
 ) -> StreamingQuery:
     """Land each reading's diabetes risk by the model saved at `model_path`."""
-    scored = RiskModel.load(messages.sparkSession, model_path).score(readings(messages))
-    return stream_to_parquet(
-        scored.select(*MESSAGE_ADDRESS, "id", "risk"), destination, "risk scores"
-    )
+    model = RiskModel.load(messages.sparkSession, model_path)
+    scores = model.score(readings(messages, RISK_FIELDS)).select(*MESSAGE_ADDRESS, "id", "risk")
+    return stream_to_parquet(scores, destination, "risk scores")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -67,7 +68,7 @@ class Destination:
     every_seconds: float | None = None
 
     @classmethod
-    def below(cls, root: str, every_seconds: float | None = None) -> "Destination":
+    def below(cls, root: str, every_seconds: float | None = None) -> Self:
         """The folder `<root>/data` with the checkpoint `<root>/checkpoint`."""
         return cls(f"{root}/data", f"{root}/checkpoint", every_seconds)
 

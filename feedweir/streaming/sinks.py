@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedweir import sql, storage
 from feedweir.functions.delimited import LINE_OPTIONS
 from feedweir.streaming.runs import Destination, DestinationError
-from feedweir.tables.catalog import ensure_database, refresh_table, table_location
+from feedweir.tables.catalog import ensure_database, refresh_table, require_location
 
 # A CSV file whose values may span lines is read by one task, so none may grow without bound.
 _RECORDS_PER_CSV_FILE = 2_000_000
@@ -49,11 +49,7 @@ def stream_to_table(
 ) -> StreamingQuery:
     """Append `stream` to an external Parquet table over the destination, created if need be."""
     spark = stream.sparkSession
-    location = table_location(spark, table) or destination.folder
-    if storage.to_url(spark, location) != storage.to_url(spark, destination.folder):
-        raise DestinationError(
-            f"{table} keeps its files in {location}, not in {destination.folder}"
-        )
+    require_location(spark, table, destination.folder)
     ensure_database(spark, table)
     writer = destination.writer(stream, job)
     folder = storage.absolute(spark, destination.folder)

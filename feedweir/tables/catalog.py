@@ -128,15 +128,17 @@ def external_table(
 
     Cells are typed as they are read: `62.0` is the int 62, and junk is null. Spark's own CSV reader
     would blank both, so a typed table is a view over an external table of strings, `<name>_raw`.
-    A table of this name that exists already is left as it is.
+    Defining a table again changes nothing, but its name can't be taken for another folder.
     """
+    raw = name + _RAW_SUFFIX
     if spark.catalog.tableExists(sql.table_identifier(name)):
+        require_location(spark, name, location)
+        require_location(spark, raw, location)
         return
     source, raw_schema, options = _files(schema, layout)
     if raw_schema == _lower_case(schema):
         create_table(spark, name, location, source, raw_schema, options)
         return
-    raw = name + _RAW_SUFFIX
     create_table(spark, raw, location, source, raw_schema, options)
     spark.sql(
         f"CREATE VIEW IF NOT EXISTS {sql.table_identifier(name)} AS "
@@ -168,6 +170,13 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return (_describe(spark, name) or {}).get("location")
 
 
+def require_location(spark: SparkSession, name: str, folder: str) -> None:
+    """Fail if the table `name` exists and keeps its files anywhere but in `folder`."""
+    location = table_location(spark, name)
+    if location and storage.to_url(spark, location) != storage.to_url(spark, folder):
+        raise ValueError(f"{name} keeps its files in {location}, not in {folder}")
+
+
 def drop_external_table(spark: SparkSession, name: str) -> None:
     """Undo `external_table`. The files stay; a managed table, which would lose them, is refused."""
     kinds = {
@@ -210,18 +219,19 @@ def temp_view(rows: DataFrame, name: str) -> None:
     rows.createOrReplaceTempView(sql.identifier(name))
 
 
+def typed_cells(cells: DataFrame, schema: Schema) -> DataFrame:
+    """The text of `cells` as a table of `schema` would read it, matched by position."""
+    if len(schema) != len(cells.columns):
+        raise ValueError(f"the table has {len(schema)} columns, but the input {len(cells.columns)}")
+    texts = (f"string({sql.identifier(cell)})" for cell in cells.columns)
+    typed = cells.selectExpr(*map(typed_cell_sql, texts, schema.values()))
+    return typed.toDF(*column_names(schema))
+
+
 def insert_overwrite(cells: DataFrame, table: str) -> None:
-    """Replace a table's rows by string `cells`, typed by position as the table's columns are."""
-    columns = table_scan(cells.sparkSession, table).dtypes
-    if len(columns) != len(cells.columns):
-        raise ValueError(
-            f"{table} has {len(columns)} columns but the input has {len(cells.columns)}"
-        )
-    typed = [
-        f"{typed_cell_sql(sql.identifier(cell), sql_type)} AS {sql.identifier(name)}"
-        for cell, (name, sql_type) in zip(cells.columns, columns)
-    ]
-    cells.selectExpr(*typed).write.insertInto(sql.table_identifier(table), overwrite=True)
+    """Replace a table's rows by `cells`, typed by position as the table's columns are."""
+    schema = dict(table_scan(cells.sparkSession, table).dtypes)
+    typed_cells(cells, schema).write.insertInto(sql.table_identifier(table), overwrite=True)
 
 
 def save_as_table(rows: DataFrame, table: str) -> None:

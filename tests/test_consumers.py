@@ -132,6 +132,14 @@ def test_consumers_may_share_neither_folder_nor_checkpoint(spark, source, landin
     assert not spark.streams.active
 
 
+def test_no_consumer_is_left_running_if_another_cannot_start(spark, source, landing, tmp_path):
+    land(spark, source, landing)
+    sound = Destination.below(str(tmp_path / "sound"), every_seconds=0)
+    with pytest.raises(DestinationError, match="belongs to"):
+        consumers.fan_out(spark, source.topic(), [(PATIENT_TEXT, sound), (PATIENT_INT, landing)])
+    assert not spark.streams.active
+
+
 def test_a_restarted_table_stream_adds_no_row_twice(spark, source, landing, table, tmp_path):
     for offset in (1, 2):
         source.add([message(offset, employee(offset, name=" " * (offset - 1)))])
@@ -145,12 +153,17 @@ def test_a_restarted_table_stream_adds_no_row_twice(spark, source, landing, tabl
         ("2", " "),
         ("60001", None),
     ]
-    with pytest.raises(DestinationError, match="keeps its files"):
+    with pytest.raises(ValueError, match="keeps its files"):
         consumers.topic_to_table(
             spark, source.topic(), Destination.below(str(tmp_path / "other")), EMPLOYEE_TEXT, table
         )
 
 
+def test_a_parquet_table_gets_the_types_of_its_consumer(spark, source, landing, table):
+    consumers.topic_to_table(spark, source.topic(), landing, PATIENT_INT, table).awaitTermination()
+    assert tuples(table_scan(spark, table), "age", "id", "gender") == [(62, 60001, "Female")]
+
+
 def test_a_rebuild_replaces_columns_and_rows_under_the_same_name(spark, source, table, tmp_path):
     seen = []
     for fields in (["ID"], ["ID", "Site"], ["ID", "Site"]):

@@ -26,9 +26,10 @@ def rows(spark):
     return frame(spark, values, {"key": "bigint", "place": "bigint", "value": "bigint"})
 
 
-@pytest.mark.parametrize("block_bits", [0, 4, 20])
+@pytest.mark.parametrize("block_bits", [[0], [4], [20], [6, 3]], ids=str)
 def test_blocked_windows_match_plain_ones(rows, block_bits):
-    in_blocks = ordered.BlockedWindow(["key"], ["place"], F.shiftright("place", block_bits))
+    blocks = (F.shiftright("place", bits) for bits in block_bits)
+    in_blocks = ordered.BlockedWindow(["key"], ["place"], *blocks)
     blocked = in_blocks.with_sum_before(rows, F.col("value"), "so_far", total="total")
     blocked = in_blocks.with_max_before(blocked, F.col("value"), "greatest")
     blocked = in_blocks.with_neighbours(blocked, "value")

@@ -54,6 +54,12 @@ def test_defining_twice_changes_nothing_and_dropping_keeps_the_files(spark, fold
     assert (folder / "first.csv").exists()
 
 
+def test_a_name_is_not_taken_for_another_folder(spark, folder, table, tmp_path):
+    catalog.external_table(spark, table, SCHEMA, str(folder))
+    with pytest.raises(ValueError, match="keeps its files"):
+        catalog.external_table(spark, table, SCHEMA, str(tmp_path / "other"))
+
+
 def test_a_relative_location_starts_at_the_working_folder(spark, folder, table):
     catalog.external_table(spark, table, SCHEMA, os.path.relpath(folder))
     assert catalog.table_scan(spark, table).count() == 2
