@@ -73,17 +73,15 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show ten parsed messages without touching any consumer's checkpoint."""
-    consumers.preview_topic(
-        spark, topic_from(spark, args), list(_consumer_from(args).message_schema)
-    ).show()
+    fields = list(_consumer_from(args).message_schema)
+    consumers.preview_topic(spark, topic_from(spark, args), fields).show()
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Land the raw messages that follow a consumer's saved offsets."""
     topic, offsets = topic_from(spark, args), spark.read.parquet(args.offsets)
-    consumers.catch_up(
-        spark, topic, destination_from(args), offsets, args.consumer
-    ).awaitTermination()
+    query = consumers.catch_up(spark, topic, destination_from(args), offsets, args.consumer)
+    query.awaitTermination()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

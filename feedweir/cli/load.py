@@ -69,24 +69,23 @@ def _print_ddl(spark: SparkSession, args: Namespace) -> None:
 
 def _patient_flow(spark: SparkSession, args: Namespace) -> None:
     """Take CSV files through feeds, a topic and landed files to an integer table."""
-    flows.csv_to_int_table(
-        read_files(spark, args.source), topic_from(spark, args), args.root, args.table
-    ).show()
+    files, topic = read_files(spark, args.source), topic_from(spark, args)
+    flows.csv_to_int_table(files, topic, args.root, args.table).show()
 
 
 def _employee_flow(spark: SparkSession, args: Namespace) -> None:
     """Run the employee producer and consumer together, from feeds to a table."""
     feeds, topic = feeds_from(spark, args, "employee"), topic_from(spark, args)
-    flows.employee_feed_to_table(
-        spark, feeds, topic, args.root, args.table, args.pause, args.pause
-    ).show()
+    table = flows.employee_feed_to_table(
+        spark, feeds, topic, args.root, args.table, args.pause, land_every_seconds=args.pause
+    )
+    table.show()
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Learn diabetes risk from a folder of history files and save the model."""
-    RiskModel.train(
-        history_records(catalog.read_lines(spark, args.history))
-    ).save(spark, args.model)
+    history = history_records(catalog.read_lines(spark, args.history))
+    RiskModel.train(history).save(spark, args.model)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:

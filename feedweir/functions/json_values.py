@@ -37,9 +37,8 @@ _NAN_TOKEN = '"NaN"'
 
 
 def _nan_as_null(json: Column) -> Column:
-    return F.when(
-        json.contains("NaN"), F.regexp_replace(json, _UP_TO_BARE_NAN, "$1null")
-    ).otherwise(json)
+    replaced = F.regexp_replace(json, _UP_TO_BARE_NAN, "$1null")
+    return F.when(json.contains("NaN"), replaced).otherwise(json)
 
 
 def _mark_strings(json: Column) -> Column:

@@ -55,6 +55,7 @@ def _with_inputs(rows: DataFrame) -> DataFrame:
 
 
 def _common_levels(inputs: DataFrame) -> list[Level]:
+    """The most frequent levels of each category. Each task keeps only its own leaders."""
     counts = (
         inputs.unpivot([], list(_CATEGORY_INPUTS), "name", "level")
         .dropna()
@@ -93,9 +94,8 @@ class RiskModel:
     @classmethod
     def fit(cls, inputs: DataFrame, levels: Sequence[Level]) -> Self:
         """Learn from prepared inputs. Without both labels, all get the smoothed share of cases."""
-        cases, controls = (
-            inputs.agg(*(F.count_if(F.col("diabetes") == label) for label in (1, 0))).first()
-        )
+        is_case = F.col("diabetes") == 1
+        cases, controls = inputs.agg(F.count_if(is_case), F.count_if(~is_case)).first()
         if not (cases and controls):
             return cls(math.log((cases + 1) / (controls + 1)))
         regression = LogisticRegression(labelCol="diabetes", regParam=_RIDGE, tol=1e-4)
@@ -143,9 +143,8 @@ def cross_validate(patients: DataFrame, folds: int = 5) -> DataFrame:
         levels = _common_levels(inputs)
 
         def held_out_risk(number: int) -> Column:
-            return F.when(
-                fold == number, RiskModel.fit(inputs.where(fold != number), levels).risk()
-            )
+            model = RiskModel.fit(inputs.where(fold != number), levels)
+            return F.when(fold == number, model.risk())
 
         with ThreadPoolExecutor(folds) as pool:
             in_session = inheritable_thread_target(patients.sparkSession)

@@ -23,7 +23,6 @@ def segment_patients(patients: DataFrame, segments: int = 5, seed: int = 1) -> D
             return rows.withColumn("segment", F.lit(0))
         features = array_to_vector(F.array(*standardised(measures, spreads)))
         points = rows.withColumn("features", features)
-        model = KMeans(
-            k=segments, seed=seed, tol=_SETTLED, maxIter=100, predictionCol="segment"
-        ).fit(points)
+        k_means = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=100, predictionCol="segment")
+        model = k_means.fit(points)
     return model.transform(points).drop("features")

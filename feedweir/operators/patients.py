@@ -24,9 +24,8 @@ def merge_history_and_live(history_lines: DataFrame, messages: DataFrame) -> Dat
     """One row per patient: the latest live measures, gaps filled from the last history line."""
     measures = column_names(MEASURES)
     lines = history_records(history_lines).select("id", "file_id", "line_no", "diabetes", *measures)
-    history = (
-        last_per_key(lines.dropna(subset="id"), ["id"], ["file_id", "line_no"]).alias("history")
-    )
+    identified = lines.dropna(subset="id")
+    history = last_per_key(identified, ["id"], ["file_id", "line_no"]).alias("history")
     live = latest_per_patient(readings(messages, MEASURES)).alias("live")
     origin = F.when(F.col("sent_at").isNull(), "history").when(F.col("file_id").isNull(), "live")
     return history.join(live, "id", "full").select(
@@ -78,9 +77,8 @@ def glucose_alerts(
     of_patient = BlockedWindow.by_offset(PATIENT_IN_PARTITION)
     linked = of_patient.with_neighbours(known, "bloodglucose_level")
     previous = F.col("previous.bloodglucose_level")
-    rises = (F.col("bloodglucose_level") >= threshold) & (
-        previous.isNull() | (previous < threshold)
-    )
+    was_low = previous.isNull() | (previous < threshold)
+    rises = was_low & (F.col("bloodglucose_level") >= threshold)
     return linked.where(F.col("is_new") & rises).select(
         *levels.columns, previous.alias("previous_level")
     )
@@ -97,16 +95,14 @@ def reconcile_ids(
     files: DataFrame, polls: DataFrame, messages: DataFrame, landed_lines: DataFrame
 ) -> DataFrame:
     """How often each patient id occurs in the files, the polls, the topics and the landing."""
-    records = usable(parse_polls(polls, parse=array_texts)).select(
-        F.explode("records").alias("record")
-    )
+    good_polls = usable(parse_polls(polls, parse=array_texts))
+    polled = good_polls.select(F.explode("records").alias("record"))
+    filed = records_by_name(files, [ID])
     landed_types = all_strings(PATIENT_FIELDS) | {ID: "bigint"}
     return _count_by_stage(
         {
-            "file_records": records_by_name(files, [ID]).withColumn(
-                "id", whole_number(F.col("id"))
-            ),
-            "feed_records": records.withColumn("id", exact_integer(F.col("record")[ID])),
+            "file_records": filed.withColumn("id", whole_number(F.col("id"))),
+            "feed_records": polled.withColumn("id", exact_integer(F.col("record")[ID])),
             "messages": readings(messages, fields=()),
             "landed_lines": cut_lines(landed_lines, landed_types, Layout.CSV_LINES),
         }

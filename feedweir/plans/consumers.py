@@ -45,9 +45,8 @@ def patient_topic_to_csv_id_first(spark: SparkSession, data_dir: str) -> DataFra
     """Land the live topic with the ID first, and return the lines as outside readers get them."""
     topic = Dataset(spark, data_dir).patient_topic(LIVE_TOPIC)
     landing = Destination.below(Workspace(spark, "landing").path("patients"))
-    consumers.topic_to_csv(
-        spark, topic, landing, consumers.PATIENT_TEXT_ID_FIRST, show_rows=10
-    ).awaitTermination()
+    consumer = consumers.PATIENT_TEXT_ID_FIRST
+    consumers.topic_to_csv(spark, topic, landing, consumer, show_rows=10).awaitTermination()
     return read_lines(spark, landing.folder)
 
 

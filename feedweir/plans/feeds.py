@@ -14,9 +14,8 @@ from feedweir.workspace import Workspace
 
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and inferred types of every good poll."""
-    return inferred_schemas(
-        Dataset(spark, data_dir).table("feed_polls", parsed=True)
-    ).drop("feed_id", "poll_no")
+    polls = Dataset(spark, data_dir).table("feed_polls", parsed=True)
+    return inferred_schemas(polls).drop("feed_id", "poll_no")
 
 
 def feed_records_declared(spark: SparkSession, data_dir: str) -> DataFrame:

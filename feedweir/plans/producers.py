@@ -1,6 +1,9 @@
 """The producers, run on a dataset's recorded polls. Each returns its topic as read back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.jobs import producers
 from feedweir.operators.records import decode_payloads
@@ -24,38 +27,34 @@ class _Run:
         return decode_payloads(self.topic.read(self._spark)).select("msg_key", "msg_value")
 
 
+def _replay(
+    spark: SparkSession, data_dir: str, record_kind: str, producer: Callable[..., StreamingQuery]
+) -> DataFrame:
+    run, feeds = _Run(spark, record_kind), Dataset(spark, data_dir).recorded_feeds(record_kind)
+    producer(spark, feeds, run.topic, run.report, run.checkpoint).awaitTermination()
+    return run.published()
+
+
 def patient_feed_to_topic_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll each patient feed once and publish its records, without the label, under their IDs."""
-    run, feeds = _Run(spark, "patients"), Dataset(spark, data_dir).recorded_feeds("patient")
+    run, feeds = _Run(spark, "patient"), Dataset(spark, data_dir).recorded_feeds("patient")
     producers.feed_to_topic_once(spark, feeds, run.topic, run.report)
     return run.published()
 
 
 def patient_feed_to_topic_ten_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each patient feed ten turns, publishing all of its records every time."""
-    run, feeds = _Run(spark, "patients"), Dataset(spark, data_dir).recorded_feeds("patient")
-    producers.patient_trial_to_topic(
-        spark, feeds, run.topic, run.report, run.checkpoint
-    ).awaitTermination()
-    return run.published()
+    return _replay(spark, data_dir, "patient", producers.patient_trial_to_topic)
 
 
 def patient_feed_to_topic_endless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every poll of the patient feeds, ID first, until the recording ends."""
-    run, feeds = _Run(spark, "patients"), Dataset(spark, data_dir).recorded_feeds("patient")
-    producers.patient_feed_to_topic(
-        spark, feeds, run.topic, run.report, run.checkpoint
-    ).awaitTermination()
-    return run.published()
+    return _replay(spark, data_dir, "patient", producers.patient_feed_to_topic)
 
 
 def employee_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every poll of the employee feeds until the recording ends."""
-    run, feeds = _Run(spark, "employees"), Dataset(spark, data_dir).recorded_feeds("employee")
-    producers.employee_feed_to_topic(
-        spark, feeds, run.topic, run.report, run.checkpoint
-    ).awaitTermination()
-    return run.published()
+    return _replay(spark, data_dir, "employee", producers.employee_feed_to_topic)
 
 
 def feed_field_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

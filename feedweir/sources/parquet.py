@@ -9,15 +9,16 @@ from feedweir import sql, storage
 from feedweir.schemas import Schema
 from feedweir.tables.batches import BATCH_COLUMN
 
-_BYTES_THAT_FILL_A_CORE = 16 << 20
+# Spark cuts no split smaller than this.
+_BYTES_THAT_FILL_A_CORE = 4 << 20
 _BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def tasks_for_parsing(spark: SparkSession, path: str) -> int | None:
     """How many tasks to spread `path` over before parsing it; None if its own splits will do.
 
-    Parsing costs far more than shuffling, so an input with too few row groups to keep all cores
-    busy is worth spreading. A large input is never shuffled for this.
+    Parsing costs far more than shuffling, so an input that is too small to give each core a
+    split is worth spreading. A large input is never shuffled for this.
     """
     cores = spark.sparkContext.defaultParallelism
     return cores if storage.size_in_bytes(spark, path) < cores * _BYTES_THAT_FILL_A_CORE else None
