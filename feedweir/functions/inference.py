@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BIGINT, DOUBLE, STRING = 1, 2, 3
+_TYPE_NAMES = ["bigint", "double", "string"]
 
 
 def rank(value: Column, is_bigint: Column, is_number: Column) -> Column:
@@ -18,8 +19,4 @@ def widest(ranks: Column) -> Column:
 
 def type_name(type_rank: Column) -> Column:
     """The SQL name of a ranked type; a field without values is a string."""
-    return (
-        F.when(type_rank == BIGINT, "bigint")
-        .when(type_rank == DOUBLE, "double")
-        .otherwise("string")
-    )
+    return F.element_at(F.lit(_TYPE_NAMES), F.coalesce(type_rank, F.lit(STRING)))

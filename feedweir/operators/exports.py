@@ -14,8 +14,11 @@ def records_export(rows: DataFrame, fields: Sequence[str], ids_per_page: int = 1
     """`fields` of every row as pages of JSON records: `page_no, record_count, body`.
 
     A page holds a range of IDs, so its size doesn't grow with the table and a record keeps its page
-    from one export to the next. Rows without an ID share the null page. Nulls are written out, and
-    records are ordered by ID and then by their text. Copies of a row travel as one row and a count.
+    from one export to the next. Nulls are written out, and records are ordered by ID and then by
+    their text. Copies of a row travel as one row and a count.
+
+    All rows of one ID share a page, as do all rows without an ID. A body can't exceed 2 GB, so a
+    table with millions of such rows needs proper IDs before it can be served.
     """
     record_id = F.col(ID)
     below_zero = (record_id % ids_per_page < 0).cast("bigint")

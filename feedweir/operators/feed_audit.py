@@ -7,7 +7,7 @@ from feedweir.functions.binding import let
 from feedweir.functions.json_values import array_texts
 from feedweir.functions.text import exact_integer, number
 from feedweir.operators.ordered import BlockedWindow
-from feedweir.operators.polls import fetch_problem, parse_polls, usable, with_inferred_schema
+from feedweir.operators.polls import fetch_problem, inferred_fields, parse_polls, usable
 from feedweir.schemas import ID, PATIENT_FIELDS, PATIENT_TEXTS, POLL_ADDRESS, POLL_ORDER
 from feedweir.workspace import materialize
 
@@ -23,10 +23,10 @@ def _in_poll_order() -> BlockedWindow:
 def feed_health(feeds: DataFrame, polls: DataFrame) -> DataFrame:
     """For each feed, how many polls were good and the longest run of polls that weren't."""
     is_good = F.col("problem").isNull()
-    verdicts = parse_polls(polls, parse=array_texts).select(
+    verdicts = parse_polls(polls, parse=array_texts, convert=F.size).select(
         *POLL_ADDRESS,
         is_good.cast("bigint").alias("good"),
-        F.when(is_good, F.size("records")).alias("records"),
+        F.col("content").alias("records"),
         F.when(is_good, F.col("fetched_at")).alias("good_at"),
     )
     # Polls with equally many good ones before them are an outage and the poll that ended it.
@@ -49,8 +49,12 @@ def feed_health(feeds: DataFrame, polls: DataFrame) -> DataFrame:
 
 def schema_drift(polls: DataFrame) -> DataFrame:
     """Fields that appear, vanish or change type between a feed's good, non-empty polls."""
-    answered = usable(parse_polls(polls)).where(F.size("records") > 0)
-    schemas = with_inferred_schema(answered).select(*POLL_ADDRESS, "fields")
+
+    def schema(records: Column) -> Column:
+        return F.when(F.size(records) > 0, inferred_fields(records))
+
+    described = parse_polls(polls, convert=schema).dropna(subset="content")
+    schemas = described.select(*POLL_ADDRESS, F.col("content").alias("fields"))
     linked = _in_poll_order().with_neighbours(schemas, "fields")
     names = F.array_union("previous.fields.field_name", "fields.field_name")
     changed = linked.where(F.col("fields") != F.col("previous.fields")).select(
@@ -85,15 +89,17 @@ def _patient_entry(record: Column, place: Column) -> Column:
     )
 
 
-def _snapshot(entries: Column) -> Column:
-    """From entries sorted by id and place, `<id>:<content>` of the last one of each id."""
-
+def _last_of_each_id(entries: Column) -> Column:
     def is_last(entry: Column, place: Column) -> Column:
         return entry["id"].isNotNull() & ~entry["id"].eqNullSafe(F.get(entries, place + 1)["id"])
 
-    return F.transform(
-        F.filter(entries, is_last), lambda entry: F.concat_ws(":", entry["id"], entry["content"])
-    )
+    return F.filter(entries, is_last)
+
+
+def _snapshot(records: Column) -> Column:
+    """`<id>:<content>` of the last record of each id."""
+    entries = let(F.sort_array(F.transform(records, _patient_entry)), _last_of_each_id)
+    return F.transform(entries, lambda entry: F.concat_ws(":", entry["id"], entry["content"]))
 
 
 def patient_changes(polls: DataFrame) -> DataFrame:
@@ -102,9 +108,8 @@ def patient_changes(polls: DataFrame) -> DataFrame:
     A poll stays one row, which meets its predecessor in a window and is compared with it as a set.
     Only the few records that differ are ever exploded and shuffled on their own.
     """
-    complete = usable(parse_polls(polls, PATIENT_FIELDS, array_texts))
-    snapshot = let(F.sort_array(F.transform("records", _patient_entry)), _snapshot)
-    snapshots = complete.select(*POLL_ADDRESS, snapshot.alias("snapshot"))
+    complete = usable(parse_polls(polls, PATIENT_FIELDS, array_texts, convert=_snapshot))
+    snapshots = complete.select(*POLL_ADDRESS, F.col("content").alias("snapshot"))
     linked = _in_poll_order().with_neighbours(snapshots, "snapshot")
 
     new, old = F.col("snapshot"), F.coalesce("previous.snapshot", F.array())

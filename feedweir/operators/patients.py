@@ -3,14 +3,14 @@
 import functools
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.json_values import array_texts
 from feedweir.functions.measures import flag, plausible
 from feedweir.functions.text import exact_integer, whole_number
 from feedweir.operators.ordered import BlockedWindow, last_per_key
-from feedweir.operators.polls import parse_polls, usable
+from feedweir.operators.polls import parse_polls
 from feedweir.operators.readings import history_records, latest_per_patient, readings
 from feedweir.operators.source_files import records_by_name
 from feedweir.schemas import ID, LABEL, MEASURES, PATIENT_FIELDS, all_strings, column_names
@@ -95,14 +95,18 @@ def reconcile_ids(
     files: DataFrame, polls: DataFrame, messages: DataFrame, landed_lines: DataFrame
 ) -> DataFrame:
     """How often each patient id occurs in the files, the polls, the topics and the landing."""
-    good_polls = usable(parse_polls(polls, parse=array_texts))
-    polled = good_polls.select(F.explode("records").alias("record"))
+
+    def id_texts(records: Column) -> Column:
+        return F.transform(records, lambda record: record[ID])
+
+    parsed = parse_polls(polls, parse=array_texts, convert=id_texts)
+    polled = parsed.select(F.explode("content").alias("id"))
     filed = records_by_name(files, [ID])
     landed_types = all_strings(PATIENT_FIELDS) | {ID: "bigint"}
     return _count_by_stage(
         {
             "file_records": filed.withColumn("id", whole_number(F.col("id"))),
-            "feed_records": polled.withColumn("id", exact_integer(F.col("record")[ID])),
+            "feed_records": polled.withColumn("id", exact_integer(F.col("id"))),
             "messages": readings(messages, fields=()),
             "landed_lines": cut_lines(landed_lines, landed_types, Layout.CSV_LINES),
         }

@@ -26,6 +26,7 @@ from feedweir.functions.json_values import (
     token_reader,
 )
 from feedweir.functions.messages import message_key
+from feedweir.operators.records import flatten_struct
 from feedweir.schemas import POLL_ADDRESS, Schema
 
 _HTTP_OK = 200
@@ -47,24 +48,37 @@ def of_feeds(polls: DataFrame, feeds: DataFrame) -> DataFrame:
     return polls.join(feeds.select("feed_id"), "feed_id", "left_semi")
 
 
-def parse_polls(
-    polls: DataFrame, required: Sequence[str] = (), parse: Callable[[Column], Column] = array_tokens
-) -> DataFrame:
-    """Replace `body` by `records`, and add `problem`, which is null for a usable poll.
-
-    A poll is usable if it is good and names every `required` field. Its records are maps of tokens,
-    or of texts if `parse` is `array_texts`.
-    """
-    records = F.col("records")
+def _content_problem(records: Column, required: Sequence[str]) -> Column:
     unnamed = F.filter(
         F.lit(list(required)).cast("array<string>"),
         lambda field: ~F.exists(records, lambda record: F.map_contains_key(record, field)),
     )
-    content_problem = F.when(~is_record_array(records), "not JSON records").when(
-        F.size(unnamed) > 0, F.concat(F.lit("lacks "), F.array_join(unnamed, ", "))
-    )
-    parsed = evaluate_once(polls, records=parse(as_array(F.col("body"))), problem=fetch_problem())
-    return parsed.drop("body").withColumn("problem", F.coalesce("problem", content_problem))
+    lacks = F.when(F.size(unnamed) > 0, F.concat(F.lit("lacks "), F.array_join(unnamed, ", ")))
+    return F.when(is_record_array(records), lacks).otherwise("not JSON records")
+
+
+def parse_polls(
+    polls: DataFrame,
+    required: Sequence[str] = (),
+    parse: Callable[[Column], Column] = array_tokens,
+    convert: Callable[[Column], Column] = lambda records: records,
+) -> DataFrame:
+    """Replace `body` by a `problem`, or for a usable poll by its `content`.
+
+    A poll is usable if it is good and names every `required` field. Its content is the array of its
+    records, as maps of tokens, or of texts if `parse` is `array_texts`. `convert` turns that array
+    into whatever the caller needs of it, before it would have to be copied into a row.
+    """
+
+    def judge(records: Column) -> Column:
+        def outcome(problem: Column) -> Column:
+            content = F.when(problem.isNull(), convert(records))
+            return F.struct(problem.alias("problem"), content.alias("content"))
+
+        return let(F.coalesce(fetch_problem(), _content_problem(records, required)), outcome)
+
+    judged = evaluate_once(polls, outcome=let(parse(as_array(F.col("body"))), judge))
+    return flatten_struct(judged.drop("body"), "outcome")
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -77,41 +91,35 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("problem").isNotNull()).select(*POLL_ADDRESS, "problem")
 
 
-def explode_records(parsed: DataFrame) -> DataFrame:
-    """A row per `record` of each usable poll, with its `record_no`, and one per other poll."""
-    is_usable = F.col("problem").isNull()
-    kept = [name for name in parsed.columns if name != "records"]
-    records = F.posexplode_outer(F.when(is_usable, F.col("records"))).alias("record_no", "record")
-    exploded = parsed.select(*kept, records).where(~is_usable | F.col("record_no").isNotNull())
-    return exploded.withColumn("record_no", F.col("record_no") + 1)
+def _explode_content(parsed: DataFrame) -> DataFrame:
+    """A row per `item` of each usable poll, with its `item_no`, and one per other poll."""
+    items = F.posexplode_outer("content").alias("position", "item")
+    exploded = parsed.select(*POLL_ADDRESS, "problem", items)
+    kept = exploded.where(F.col("problem").isNotNull() | F.col("position").isNotNull())
+    return kept.withColumn("item_no", F.col("position") + 1)
 
 
-def _field_type(field: Column) -> Column:
+def _field_type(records: Column, field: Column) -> Column:
     """The inferred type of one entry of all `records`, given by its name or its place."""
-    tokens = F.transform("records", lambda record: record[field])
+    tokens = F.transform(records, lambda record: record[field])
     return inference.widest(F.transform(tokens, token_rank))
 
 
-def with_inferred_schema(parsed: DataFrame) -> DataFrame:
-    """Replace `records` by `fields`: each named field with its inferred type, sorted by name."""
-    names = F.array_sort(F.array_distinct(F.flatten(F.transform("records", F.map_keys))))
-    fields = F.transform(
-        names,
-        lambda name: F.struct(
-            name.alias("field_name"), inference.type_name(_field_type(name)).alias("inferred_type")
-        ),
-    )
-    return evaluate_once(parsed, fields=fields).drop("records")
+def inferred_fields(records: Column) -> Column:
+    """Each `field_name` that a poll's records name, with its `inferred_type`, sorted by name."""
+
+    def describe(name: Column) -> Column:
+        inferred_type = inference.type_name(_field_type(records, name))
+        return F.struct(name.alias("field_name"), inferred_type.alias("inferred_type"))
+
+    names = F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
+    return F.transform(F.sort_array(names), describe)
 
 
 def inferred_schemas(polls: DataFrame) -> DataFrame:
     """One row per good poll and field, with the field's place by name and its inferred type."""
-    schemas = with_inferred_schema(usable(parse_polls(polls)))
-    return schemas.select(*POLL_ADDRESS, F.posexplode("fields").alias("position", "field")).select(
-        *POLL_ADDRESS,
-        "field.field_name",
-        (F.col("position") + 1).alias("field_no"),
-        "field.inferred_type",
+    return usable(_explode_content(parse_polls(polls, convert=inferred_fields))).select(
+        *POLL_ADDRESS, "item.field_name", F.col("item_no").alias("field_no"), "item.inferred_type"
     )
 
 
@@ -120,7 +128,7 @@ def common_schema(polls: DataFrame) -> dict[str, str]:
 
     A stream needs a fixed schema, and this finds one from a first look at its feeds.
     """
-    records = usable(parse_polls(polls)).select(F.explode("records").alias("record"))
+    records = usable(parse_polls(polls)).select(F.explode("content").alias("record"))
     tokens = records.select(F.explode("record").alias("field", "token"))
     types = tokens.groupBy("field").agg(inference.type_name(F.max(token_rank(F.col("token")))))
     fields = types.take(_MOST_FIELDS + 1)
@@ -135,10 +143,35 @@ def json_records(polls: DataFrame, schema: Schema | None = None) -> DataFrame:
     Without a declared `schema`, the polls are read once more to find their `common_schema`.
     """
     typed = (
-        let(F.col("record")[field], token_reader(sql_type)).alias(field)
+        let(F.col("item")[field], token_reader(sql_type)).alias(field)
         for field, sql_type in (schema or common_schema(polls)).items()
     )
-    return explode_records(parse_polls(polls)).select(*POLL_ADDRESS, "problem", "record_no", *typed)
+    records = _explode_content(parse_polls(polls))
+    return records.select(*POLL_ADDRESS, "problem", F.col("item_no").alias("record_no"), *typed)
+
+
+def _messages(rows: Column, fields: Sequence[str], key: str | None) -> Column:
+    """The messages of one poll, whose records are given as arrays of the tokens of `fields`."""
+
+    def describe(name: Column, place: Column) -> Column:
+        label = F.concat(json_string(name), F.lit(":"))
+        return F.struct(label.alias("label"), _field_type(rows, place).alias("type"))
+
+    def member(field: Column, token: Column) -> Column:
+        return F.concat(field["label"], inferred_json(token, field["type"]))
+
+    def message(layout: Column, row: Column) -> Column:
+        key_text = F.lit(None)
+        if key is not None:
+            place = fields.index(key)
+            key_text = inferred_text(row[place], layout[place]["type"])
+        value = json_object(F.zip_with(layout, row, member))
+        return F.struct(message_key(key_text).alias("msg_key"), value.alias("msg_value"))
+
+    return let(
+        F.transform(F.lit(list(fields)), describe),
+        lambda layout: F.transform(rows, lambda row: message(layout, row)),
+    )
 
 
 def encode_polls(polls: DataFrame, fields: Sequence[str], key: str | None = None) -> DataFrame:
@@ -149,33 +182,16 @@ def encode_polls(polls: DataFrame, fields: Sequence[str], key: str | None = None
     """
     if key is not None and key not in fields:
         raise ValueError(f"the key {key} must be one of the published fields")
-    names, record = F.lit(list(fields)), F.col("record")
 
-    def describe(name: Column, place: Column) -> Column:
-        label = F.concat(json_string(name), F.lit(":"))
-        return F.struct(label.alias("label"), _field_type(place).alias("type"))
+    def published_tokens(record: Column) -> Column:
+        return F.transform(F.lit(list(fields)), lambda field: record[field])
 
-    def member(field: Column, token: Column) -> Column:
-        return F.concat(field["label"], inferred_json(token, field["type"]))
+    def encode(records: Column) -> Column:
+        selected = F.transform(records, published_tokens)
+        return let(selected, lambda rows: _messages(rows, fields, key))
 
-    # From here on a record is the array of its published tokens, which is cheaper to look into.
-    selected = F.transform("records", lambda tokens: F.transform(names, lambda name: tokens[name]))
-    parsed = evaluate_once(
-        parse_polls(polls, fields), selected=F.when(F.col("problem").isNull(), selected)
-    )
-    narrowed = parsed.select(*POLL_ADDRESS, "problem", F.col("selected").alias("records"))
-    records = explode_records(narrowed.withColumn("layout", F.transform(names, describe)))
-
-    key_text = F.lit(None)
-    if key is not None:
-        place = fields.index(key)
-        key_text = inferred_text(record[place], F.col("layout")[place]["type"])
-    return records.select(
-        *POLL_ADDRESS,
-        "problem",
-        message_key(key_text).alias("msg_key"),
-        json_object(F.zip_with("layout", record, member)).alias("msg_value"),
-    )
+    messages = _explode_content(parse_polls(polls, fields, convert=encode))
+    return messages.select(*POLL_ADDRESS, "problem", "item.*")
 
 
 def relay_polls(polls: DataFrame) -> DataFrame:

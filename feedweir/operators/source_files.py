@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions import inference
-from feedweir.functions.binding import evaluate_once
+from feedweir.functions.binding import evaluate_once, let
 from feedweir.functions.delimited import source_cells, source_records
 from feedweir.functions.json_values import json_array, json_object, json_string
 from feedweir.functions.text import is_bigint_literal, number
@@ -82,39 +82,41 @@ def _json_cell(cell: Column, column_type: Column) -> Column:
     )
 
 
-def feed_bodies(files: DataFrame) -> DataFrame:
-    """Each file as the JSON array that its feed serves: `file_id, record_count, body`.
+def _json_body(rows: Column) -> Column:
+    """The JSON array of a file's `rows` of cells, under its `header`."""
 
-    Objects list every header name in sorted order, with the type inferred for that file and with
-    JSON null for an empty cell. A file is one row in and one row out, so nothing is shuffled.
-    """
-
-    def describe_column(name: Column, place: Column) -> Column:
-        values = F.array_distinct(F.transform("rows", lambda cells: F.get(cells, place)))
-        ranks = F.transform(values, _cell_rank)
-        label = F.concat(json_string(F.coalesce(name, F.lit(""))), F.lit(":"))
+    def describe(name: Column, place: Column) -> Column:
+        values = F.array_distinct(F.transform(rows, lambda cells: F.get(cells, place)))
         return F.struct(
             name.alias("name"),
             place.alias("place"),
-            label.alias("label"),
-            inference.widest(ranks).alias("type"),
+            F.concat(json_string(F.coalesce(name, F.lit(""))), F.lit(":")).alias("label"),
+            inference.widest(F.transform(values, _cell_rank)).alias("type"),
         )
 
-    def encode_row(cells: Column) -> Column:
-        members = F.transform(
-            "columns",
-            lambda column: F.concat(
-                column["label"], _json_cell(F.get(cells, column["place"]), column["type"])
-            ),
-        )
-        return json_object(members)
+    def encode(columns: Column, cells: Column) -> Column:
+        def member(column: Column) -> Column:
+            value = _json_cell(F.get(cells, column["place"]), column["type"])
+            return F.concat(column["label"], value)
 
-    rows = evaluate_once(_split(files), rows=F.transform("records", source_cells))
-    typed = evaluate_once(rows, columns=F.array_sort(F.transform("header", describe_column)))
-    return typed.select(
+        return json_object(F.transform(columns, member))
+
+    return let(
+        F.sort_array(F.transform("header", describe)),
+        lambda columns: json_array(F.transform(rows, lambda cells: encode(columns, cells))),
+    )
+
+
+def feed_bodies(files: DataFrame) -> DataFrame:
+    """Each file as the JSON array that its feed serves: `file_id, record_count, body`.
+
+    Objects list every header name in sorted order, with the type inferred for that file and with
+    JSON null for an empty cell. A file is one row in and one row out, so nothing is shuffled.
+    """
+    return _split(files).select(
         "file_id",
-        F.size("rows").cast("bigint").alias("record_count"),
-        json_array(F.transform("rows", encode_row)).alias("body"),
+        F.size("records").cast("bigint").alias("record_count"),
+        let(F.transform("records", source_cells), _json_body).alias("body"),
     )
 
 
