@@ -1,6 +1,7 @@
 """Starting streams: triggers, and the rule that a checkpoint and its output belong together."""
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 class DestinationError(ValueError):
@@ -45,14 +47,15 @@ def checkpoint_token(spark: SparkSession, checkpoint: str) -> str:
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state off the heap, unless the session chose otherwise."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -92,9 +95,8 @@ class Destination:
 
         owner = storage.read_note(spark, owner_path)
         if owner is None:
-            taken = any(
-                not name.startswith(("_", ".")) for name in storage.list_names(spark, self.folder)
-            )
+            names = storage.list_names(spark, self.folder)
+            taken = not all(name.startswith(("_", ".")) for name in names)
         else:
             taken = owner != storage.read_note(spark, f"{self.checkpoint}/token")
         if taken:

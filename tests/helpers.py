@@ -123,16 +123,16 @@ def _sort_key(row: dict) -> tuple:
     return exact, [f"{value:.5e}" if isinstance(value, float) else "" for value in row.values()]
 
 
-def _same(left, right, tolerance: float) -> bool:
+def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return (
-            math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-12)
+            math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
             or (math.isnan(left) and math.isnan(right))
         )
     return type(left) is type(right) and left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: Iterable[dict], tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: DataFrame, expected: Iterable[dict]) -> None:
     """Same columns in the same order, and the same rows in any order."""
     found, wanted = (
         sorted(actual.toArrow().to_pylist(), key=_sort_key), sorted(expected, key=_sort_key)
@@ -140,7 +140,7 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[dict], tolerance: flo
     assert not wanted or actual.columns == list(wanted[0])
     for left, right in zip(found, wanted):
         assert all(
-            _same(left[name], right[name], tolerance) for name in right
+            _same(left[name], right[name]) for name in right
         ), f"{left} != {right}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 

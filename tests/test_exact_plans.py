@@ -1,5 +1,7 @@
 """Every plan with an exactly defined result, against its brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedweir.plans.index import all_plans
@@ -14,7 +16,18 @@ BRUTE_FORCE = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, archive):
+    """The outcome of each selected plan. They run side by side, as jobs in one session must."""
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+    }
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(all_plans()[name], spark, archive.folder) for name in selected}
+
+
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_plan_matches_brute_force(spark, archive, name):
-    result = all_plans()[name](spark, archive.folder)
-    assert_same_rows(result, BRUTE_FORCE[name](archive))
+def test_plan_matches_brute_force(results, archive, name):
+    assert_same_rows(results[name].result(), BRUTE_FORCE[name](archive))

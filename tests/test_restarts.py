@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from feedweir.plans import streams
 from feedweir.streaming.monitors import flag_late_messages
 from feedweir.streaming.patients import raise_glucose_alerts
+from feedweir.streaming.routing import drop_resends
 from feedweir.streaming.runs import Destination
 from tests.awkward_dataset import awkward_tables, write_dataset
 from tests.brute_force import patients, topics
@@ -76,3 +77,14 @@ def test_ordered_streams_refuse_what_would_mislead_them(spark, tmp_path, job, of
     source.add([message(offset, patient(1))])
     with pytest.raises(StreamingQueryException, match=complaint):
         job(source.topic().stream(spark), output).awaitTermination()
+
+
+def test_state_goes_to_disk_without_changing_the_session(spark, tmp_path):
+    source, output = GrowingTopic(tmp_path / "topic"), Destination.below(str(tmp_path / "output"))
+    source.add([message(0, patient(1))])
+    before = spark.conf.getAll
+    query = drop_resends(source.topic().stream(spark), output)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.getAll == before
