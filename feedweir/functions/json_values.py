@@ -30,7 +30,7 @@ _WELL_FORMED_STRINGS = r'^(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z'
 # A string value that could pass for a number, a nested value or a marked string gets a mark. In
 # valid JSON none of these characters can follow a closing quote, so the quote is an opening one.
 _MARK = "~"
-_AMBIGUOUS_STRING_START = r':\s*+"(?=[-./0-9\\{\[~])'
+_AMBIGUOUS_STRING_START = r':\s*+"(?=[-+./0-9\\{\[~])'
 
 # Spark puts quotes around a number that isn't finite when it reads it as a string.
 _NAN_TOKEN = '"NaN"'

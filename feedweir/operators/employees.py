@@ -7,7 +7,13 @@ from feedweir.functions.json_values import field_names, names_any
 from feedweir.functions.messages import time_slot
 from feedweir.functions.text import category, empty_as_null, trimmed, whole_number
 from feedweir.operators.components import connected_components
-from feedweir.operators.ordered import BlockedWindow, last_per_key, offset_block, with_group_min
+from feedweir.operators.ordered import (
+    BlockedWindow,
+    last_per_key,
+    offset_block,
+    with_group_min,
+    with_group_size,
+)
 from feedweir.operators.records import flatten_struct, message_json, parse_json_strings
 from feedweir.schemas import EMPLOYEE_FIELDS, ID, MESSAGE_ORDER, PARTITION, column_names
 from feedweir.workspace import materialize
@@ -132,15 +138,15 @@ def identity_groups(employees: DataFrame) -> DataFrame:
     holders = employees.select("id", category(F.col("email")).alias("address")).dropna()
     links = with_group_min(holders.distinct(), "address", "id", "first_holder")
     linked = connected_components(links.select("id", "first_holder"))
+    counted = with_group_size(linked, "root", "node", "others")
+    roots = counted.select(F.col("root").alias("node"), "root", "others").distinct()
+    members = counted.union(roots).withColumnRenamed("node", "id")
     ids = employees.select("id").dropna().distinct()
-    members = ids.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", F.coalesce("root", "id").alias("group_id")
-    )
-    sizes = materialize(
-        linked.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    return ids.join(members, "id", "left").select(
+        "id",
+        F.coalesce("root", "id").alias("group_id"),
+        (F.zeroifnull("others") + 1).alias("group_size"),
     )
-    sized = members.join(sizes, "group_id", "left").fillna({"group_size": 1})
-    return sized.select("id", "group_id", "group_size")
 
 
 def birth_dates(employees: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedweir.operators.records import flatten_struct
 
 _OFFSET_BLOCK_BITS = 14
+_SALTS = 1024
 _BEFORE_THIS_ROW = (Window.unboundedPreceding, -1)
 
 
@@ -113,14 +114,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.min_by)
 
 
-def with_group_min(
-    rows: DataFrame, key: str, value: str, name: str, salts: int = 1024
+def _with_group_total(
+    rows: DataFrame, key: str, member: str, name: str, partial: Column, combine: Callable
 ) -> DataFrame:
-    """Add `name`, the least `value` of the row's group, salting each group by its values."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
-    minima = (
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(_SALTS)))
+    totals = (
         salted.groupBy(key, "_salt")
-        .agg(F.min(value).alias(name))
-        .withColumn(name, F.min(name).over(Window.partitionBy(key)))
+        .agg(partial.alias(name))
+        .withColumn(name, combine(name).over(Window.partitionBy(key)))
     )
-    return salted.join(minima, [key, "_salt"]).select(*rows.columns, name)
+    return salted.join(totals, [key, "_salt"]).select(*rows.columns, name)
+
+
+def with_group_min(rows: DataFrame, key: str, member: str, name: str) -> DataFrame:
+    """Add `name`, the least `member` of the row's group, salting each group by its members."""
+    return _with_group_total(rows, key, member, name, F.min(member), F.min)
+
+
+def with_group_size(rows: DataFrame, key: str, member: str, name: str) -> DataFrame:
+    """Like `with_group_min`, for the number of rows in the group."""
+    return _with_group_total(rows, key, member, name, F.count("*"), F.sum)

@@ -38,6 +38,7 @@ MEASURE_VALUES = [
     -6.9,
     "6.5",
     " 85",
+    "+7",
     "7.",
     ".5",
     "1e2",

@@ -47,9 +47,11 @@ def test_blocked_windows_match_plain_ones(rows, block_bits):
     assert tuples(blocked) == tuples(plain)
 
 
-def test_salted_minimum_matches_a_plain_window(rows):
-    plain = rows.withColumn("least", F.min("value").over(Window.partitionBy("key")))
-    assert tuples(ordered.with_group_min(rows, "key", "value", "least", salts=4)) == tuples(plain)
+def test_salted_totals_match_a_plain_window(rows):
+    group = Window.partitionBy("key")
+    plain = rows.select("*", F.min("value").over(group), F.count("*").over(group))
+    salted = ordered.with_group_min(rows, "key", "value", "least")
+    assert tuples(ordered.with_group_size(salted, "key", "place", "size")) == tuples(plain)
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
