@@ -37,7 +37,7 @@ def _report_rejected(outcomes: DataFrame, report: str, delivery: str) -> None:
     problems = append_batch(rejected(outcomes).hint("rebalance"), report, delivery)
     count = problems.count()
     if count:
-        log.warning("%d polls could not be used; they are listed in %s", count, report)
+        log.warning("unusable polls: %d, listed in %s", count, report)
 
 
 def _deliver(
@@ -181,9 +181,12 @@ def publish_values(rows: DataFrame, fields: Sequence[str], topic: Topic) -> None
 
 
 def store_records(polls: DataFrame, schema: Schema, folder: str, report: str) -> DataFrame:
-    """Append the records of `polls` to `folder` under one declared schema, and return them."""
+    """Append the records of `polls` to `folder` under one declared schema, and return them.
+
+    A poll that can't be used leaves one row there with nothing but its address and `problem`, so
+    the report is made without parsing or holding the bodies a second time.
+    """
     delivery = uuid.uuid4().hex
-    with cached(json_records(polls, schema)) as outcomes:
-        records = append_batch(usable(outcomes), folder, delivery)
-        _report_rejected(outcomes, report, delivery)
-    return records
+    outcomes = append_batch(json_records(polls, schema), folder, delivery)
+    _report_rejected(outcomes, report, delivery)
+    return usable(outcomes)

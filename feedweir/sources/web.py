@@ -23,6 +23,8 @@ from feedweir.workspace import materialize
 # This module's functions travel with their tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Served bodies are spread over this many subfolders, because file systems limit a folder's size.
+_SHELVES = 1000
 _WEB_SCHEMES = ("http", "https")
 _ANSWER_COLUMNS = "fetched_at timestamp_ntz, http_status int, body string, error string"
 _ANSWER_SCHEMA = pa.schema(
@@ -113,7 +115,10 @@ def http_snapshot(feeds: DataFrame, options: FetchOptions = FetchOptions()) -> D
 def _write_batches(batches: Iterator[pa.RecordBatch], site_url: str) -> Iterator[pa.RecordBatch]:
     file_system, folder = _open_file_system(site_url)
     for batch in batches:
-        names = [f"{feed_id}.json" for feed_id in batch["feed_id"].to_pylist()]
+        feed_ids = batch["feed_id"].to_pylist()
+        for shelf in {feed_id % _SHELVES for feed_id in feed_ids}:
+            file_system.create_dir(f"{folder}/{shelf}")
+        names = [f"{feed_id % _SHELVES}/{feed_id}.json" for feed_id in feed_ids]
         for name, body in zip(names, batch["body"]):
             # A retried task, or a poll that comes meanwhile, must never meet half a body.
             draft = f"{folder}/_draft-{uuid.uuid4().hex}"
@@ -125,7 +130,7 @@ def _write_batches(batches: Iterator[pa.RecordBatch], site_url: str) -> Iterator
 
 
 def serve_bodies(bodies: DataFrame, site: str) -> DataFrame:
-    """Write each `body` to `<site>/<feed_id>.json`, and return the feeds: `feed_id, url`.
+    """Write each `body` to a file below `site`, and return the feeds: `feed_id, url`.
 
     Any static web server can serve the folder, and producers can poll it directly.
     """

@@ -188,3 +188,12 @@ def test_a_single_poll_shows_ten_records_without_the_label(spark, tmp_path, caps
     shown = capsys.readouterr().out
     assert shown.count("Test Person") == 10 and "Diabetes" not in shown
     assert topic.read(spark).count() == 12
+
+
+def test_bodies_that_are_not_records_are_reported_beside_the_stored_ones(spark, tmp_path):
+    bodies = ['{"ID":7.0}', "[]", "<html>"]
+    rows = [(1, poll_no, poll_no, at(0), 200, body) for poll_no, body in enumerate(bodies, start=1)]
+    polls, report = frame(spark, rows, POLL_SCHEMA), str(tmp_path / "report")
+    stored = producers.store_records(polls, {"ID": "bigint"}, str(tmp_path / "records"), report)
+    assert tuples(stored, "poll_no", "ID") == [(1, 7)]
+    assert tuples(read_batches(spark, report), "poll_no", "problem") == [(3, "not JSON records")]
