@@ -7,11 +7,13 @@ whatever is retried or restarted.
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir import sql, storage
 from feedweir.functions.delimited import LINE_OPTIONS
+from feedweir.functions.text import trimmed
 from feedweir.streaming.runs import Destination, DestinationError
 from feedweir.tables.catalog import ensure_database, refresh_table, require_location
 
@@ -20,12 +22,20 @@ _RECORDS_PER_CSV_FILE = 2_000_000
 _SCHEMA_NOTE = "_schema"
 
 
+def _without_outer_breaks(text: Column) -> Column:
+    """The CSV writer trims too, but only after it has decided to quote a value for its breaks."""
+    return F.when(text.contains("\n") | text.contains("\r"), trimmed(text)).otherwise(text)
+
+
 def stream_to_csv(stream: DataFrame, destination: Destination, job: str = "csv") -> StreamingQuery:
     """Append `stream` to the destination's folder as headerless landing CSV."""
-    writer = destination.writer(stream, job).options(
-        maxRecordsPerFile=_RECORDS_PER_CSV_FILE, **LINE_OPTIONS
-    )
-    return writer.start(destination.folder, "csv")
+    texts = {
+        name: _without_outer_breaks(F.col(sql.identifier(name)))
+        for name, sql_type in stream.dtypes
+        if sql_type == "string"
+    }
+    writer = destination.writer(stream.withColumns(texts), job).options(**LINE_OPTIONS)
+    return writer.start(destination.folder, "csv", maxRecordsPerFile=_RECORDS_PER_CSV_FILE)
 
 
 def stream_to_parquet(

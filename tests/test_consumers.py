@@ -57,6 +57,12 @@ def test_a_message_lands_as_one_headerless_line(spark, source, landing, consumer
     assert tuples(read_lines(spark, landing.folder)) == [(line,)]
 
 
+def test_a_line_break_that_is_trimmed_away_needs_no_quotes(spark, source, landing):
+    source.add([message(1, patient(1, Name="Test Person\r\n "))])
+    land(spark, source, landing, Consumer.of_texts(["Name"]))
+    assert tuples(read_lines(spark, landing.folder)) == [("Test Person",)] * 2
+
+
 def test_restarts_and_replays_land_each_message_once_and_leave_earlier_files(
     spark, source, landing
 ):
