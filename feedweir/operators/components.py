@@ -4,8 +4,6 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of links never grows, and even a long chain takes only a logarithmic number of passes.
 """
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +54,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
         )
     )
-    for step in itertools.cycle((_large_star, _small_star)):
-        if _is_settled(links):
-            break
-        links = _store(step(links))
+    while not _is_settled(links):
+        links = _store(_small_star(_store(_large_star(links))))
     return links

@@ -77,20 +77,25 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file unless it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file unless it exists."""
 
     def write(draft: str) -> None:
         file_system, location = _locate(spark, draft)
         stream = file_system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
     write_once(spark, path, write)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file unless it exists."""
+    write_bytes(spark, path, text.encode())
+
+
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
     """Make `path` appear whole or not at all, and say whether this call made it.
 
