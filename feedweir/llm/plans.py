@@ -68,7 +68,8 @@ def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
     """What is left of each document once every run of twenty words seen before is cut out."""
     cut = remove_repeated_passages(read_table(spark, corpus, "documents"))
-    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*|\x20\s+", " "))
+    kept = F.coalesce("text", F.lit(""))
+    kept_words = F.trim(F.regexp_replace(kept, r"[\x09-\x0D]\s*|\x20\s+", " "))
     return cut.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )

@@ -1,6 +1,7 @@
 """Running this package's Python on executors, over batches of bounded size."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -19,22 +20,24 @@ from feedweir.workspace import Workspace
 # Working arrays take ten to twenty times the size of their text.
 SLICE_BYTES = 4 << 20
 
+_SHIPPING = threading.Lock()
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable on the executors, unless it was itself submitted as a zip."""
     root = Path(feedweir.__file__).parent
-    if spark.sparkContext in _supplied or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(root.rglob("*.py")):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    path = Workspace(spark, "code").path("feedweir-tasks.zip")
-    storage.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    with _SHIPPING:
+        if spark.sparkContext in _supplied or not root.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in sorted(root.rglob("*.py")):
+                archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
+        path = Workspace(spark, "code").path("feedweir-tasks.zip")
+        storage.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _supplied.add(spark.sparkContext)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
