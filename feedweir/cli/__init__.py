@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 import feedweir
 from feedweir.cli import consume, load, produce
 from feedweir.session import create_session
+from feedweir.tables.catalog import has_metastore
+
+log = logging.getLogger(__name__)
 
 DEFAULT_COMMAND = "produce"
 
@@ -31,4 +34,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, in a session of its own unless one is given."""
     args = parse_arguments(sys.argv[1:] if arguments is None else arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    args.run(spark or create_session(args.command), args)
+    spark = spark or create_session(args.command, getattr(args, "metastore", None))
+    if "metastore" in args and args.table and not has_metastore(spark):
+        log.warning(
+            "without --metastore the name %s ends with this command; its files stay", args.table
+        )
+    args.run(spark, args)

@@ -112,3 +112,10 @@ def add_destination(parser: ArgumentParser) -> None:
 def destination_from(args: Namespace) -> Destination:
     """The destination that the arguments describe."""
     return Destination(args.folder, args.checkpoint, args.every)
+
+
+def add_metastore(parser: ArgumentParser) -> None:
+    """Add the argument that says where a command's table is registered."""
+    parser.add_argument(
+        "--metastore", metavar="URI", help="the Hive metastore, such as thrift://host:9083"
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from feedweir.cli.arguments import (
     add_command,
     add_destination,
+    add_metastore,
     add_topic,
     comma_list,
     destination_from,
@@ -145,6 +146,8 @@ def add_commands(commands) -> None:
     score = add_command(commands, "score", _score)
     score.add_argument("--model", required=True, help="a file written by the train command")
 
+    for parser in (land, land_table, rebuild):
+        add_metastore(parser)
     for parser in (land, land_table, rebuild, preview):
         records = parser.add_mutually_exclusive_group()
         records.add_argument("--records", choices=_CONSUMERS, default="patient-text")

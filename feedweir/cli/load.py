@@ -8,9 +8,12 @@ from pyspark.sql.types import StructType
 from feedweir import schemas
 from feedweir.cli.arguments import (
     add_command,
+    add_destination,
     add_feeds,
+    add_metastore,
     add_topic,
     comma_list,
+    destination_from,
     feeds_from,
     topic_from,
 )
@@ -19,6 +22,7 @@ from feedweir.models.risk import RiskModel
 from feedweir.operators.readings import history_records
 from feedweir.plans.index import all_plans
 from feedweir.sources.csv_files import read_files
+from feedweir.streaming.intake import take_in_files
 from feedweir.tables import catalog
 
 _TABLE_SCHEMAS = {
@@ -45,8 +49,15 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
 
 
 def _save_csv(spark: SparkSession, args: Namespace) -> None:
-    """Create or replace an all-string table from a folder of CSV files, by header name."""
-    loads.csv_save_as_table(read_files(spark, args.source), args.fields, args.table)
+    """Create or replace a table from a folder of CSV files, with the columns of their headers."""
+    loads.csv_save_as_table(
+        spark, args.source, args.table, args.location, args.fields, args.infer_types
+    )
+
+
+def _intake(spark: SparkSession, args: Namespace) -> None:
+    """Append each new CSV file of a folder to a table that grows the columns of their headers."""
+    take_in_files(spark, args.source, args.table, destination_from(args)).awaitTermination()
 
 
 def _serve_csv(spark: SparkSession, args: Namespace) -> None:
@@ -62,6 +73,11 @@ def _define_table(spark: SparkSession, args: Namespace) -> None:
     catalog.table_scan(spark, args.table).show()
 
 
+def _register_text(spark: SparkSession, args: Namespace) -> None:
+    """Define a delimited text table in the metastore, where Hive and Impala find it too."""
+    catalog.create_delimited_table(spark, args.table, _schema_from(args), args.location)
+
+
 def _print_ddl(spark: SparkSession, args: Namespace) -> None:
     """Print the statement that defines a delimited text table in Hive or Impala."""
     print(catalog.delimited_table_ddl(args.table, _schema_from(args), args.location))
@@ -109,7 +125,12 @@ def add_commands(commands) -> None:
     load.add_argument("--schema", default="source", help=_SCHEMA_HELP)
 
     save = add_command(commands, "save-csv", _save_csv)
-    save.add_argument("--fields", type=comma_list, default=schemas.SOURCE_HEADER)
+    save.add_argument("--fields", type=comma_list, help="keep only these columns")
+    save.add_argument("--infer-types", action="store_true", help="make number columns numeric")
+    save.add_argument("--location", help="the table's folder, if not in the warehouse")
+
+    intake = add_command(commands, "intake", _intake)
+    add_destination(intake)
 
     serve = add_command(commands, "serve-csv", _serve_csv)
     serve.add_argument("--site", required=True, help="the folder for the bodies")
@@ -120,6 +141,8 @@ def add_commands(commands) -> None:
         "--layout", choices=[layout.value for layout in catalog.Layout], default="csv"
     )
 
+    register = add_command(commands, "register-text", _register_text)
+
     ddl = add_command(commands, "print-ddl", _print_ddl)
 
     patient_flow = add_command(commands, "patient-flow", _patient_flow)
@@ -139,13 +162,15 @@ def add_commands(commands) -> None:
 
     add_command(commands, "plans", _list_plans)
 
-    for parser in (load, save, serve, patient_flow):
+    for parser in (load, save, intake, serve, patient_flow):
         parser.add_argument("--source", required=True, help="the folder of CSV files")
-    for parser in (load, save, define, ddl, patient_flow, employee_flow):
+    ddl.add_argument("--table", required=True)
+    for parser in (load, save, intake, define, register, patient_flow, employee_flow):
         parser.add_argument("--table", required=True)
-    for parser in (load, define, ddl):
+        add_metastore(parser)
+    for parser in (load, define, register, ddl):
         parser.add_argument("--location", required=True, help="the table's folder")
-    for parser in (define, ddl):
+    for parser in (define, register, ddl):
         parser.add_argument("--schema", required=True, help=_SCHEMA_HELP)
     for parser in (patient_flow, employee_flow):
         parser.add_argument("--root", required=True, help="the folder for all that the flow writes")

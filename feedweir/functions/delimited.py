@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.text import empty_as_null
 
-SOURCE_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"'}
-
 # The line end is pinned: left to guess, the reader is misled by a carriage return inside a value.
 LINE_OPTIONS = {"lineSep": "\n"}
 LANDING_CSV_OPTIONS = {"multiLine": "true", **LINE_OPTIONS}

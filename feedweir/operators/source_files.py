@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir import sql
 from feedweir.functions import inference
 from feedweir.functions.binding import evaluate_once, let
 from feedweir.functions.delimited import source_cells, source_records
@@ -35,12 +36,6 @@ def _with_cells(split: DataFrame) -> DataFrame:
     return evaluate_once(records, cells=source_cells(F.col("record")))
 
 
-def records_by_position(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every record's first cells under `columns`, whatever the header calls them."""
-    cells = (F.get("cells", place).alias(name) for place, name in enumerate(columns))
-    return _with_cells(_split(files)).select(*cells)
-
-
 def records_by_name(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Every record's cells under `fields`, matched exactly; null where a header lacks the field."""
     places = F.transform(F.lit(list(fields)), lambda field: F.array_position("header", field) - 1)
@@ -52,6 +47,13 @@ def records_by_name(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     return _with_cells(located).select(*cells)
 
 
+def with_inferred_types(cells: DataFrame) -> DataFrame:
+    """Give each column of string `cells` the narrowest type that holds them all, in two passes."""
+    columns = [F.col(sql.identifier(name)) for name in cells.columns]
+    types = cells.agg(*(inference.type_name(F.max(_cell_rank(cell))) for cell in columns)).first()
+    return cells.select(*(cell.try_cast(kind) for cell, kind in zip(columns, types)))
+
+
 def infer_folder_schema(files: DataFrame) -> DataFrame:
     """One type per header name over all files, with the counts that explain it."""
     # A file without records gets one null record, so that its header counts all the same.

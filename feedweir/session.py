@@ -3,11 +3,16 @@
 from pyspark.sql import SparkSession
 
 
-def create_session(name: str) -> SparkSession:
-    """A session for one command. Master, packages and metastore come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(f"feedweir {name}")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+def session_settings(metastore: str | None = None) -> dict[str, str]:
+    """The settings of a command's session, which keeps its tables in `metastore` if given."""
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    if metastore:
+        settings["spark.sql.catalogImplementation"] = "hive"
+        settings["spark.hadoop.hive.metastore.uris"] = metastore
+    return settings
+
+
+def create_session(name: str, metastore: str | None = None) -> SparkSession:
+    """A session for one command. Master and packages come from `spark-submit`."""
+    builder = SparkSession.builder.appName(f"feedweir {name}")
+    return builder.config(map=session_settings(metastore)).getOrCreate()

@@ -1,52 +1,176 @@
-"""Folders of source CSV files, each with a header line."""
+"""Folders of source CSV files, each with a header line.
 
-from collections.abc import Sequence
+Spark's CSV reader guesses one line end per file and rewrites those inside quotes, so it misreads
+files that were edited or joined by hand. Spark therefore only lists the files and deals them out by
+size. Each task streams its files through Python's CSV reader, a bounded batch at a time, whatever
+their size. Files named `.gz`, `.bz2` or `.zst` are decompressed; other archives are refused.
+"""
 
+import csv
+import functools
+import io
+import itertools
+import re
+import sys
+import urllib.parse
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import sql
-from feedweir.functions.delimited import LINE_OPTIONS, SOURCE_READ_OPTIONS
-from feedweir.operators.source_files import records_by_position
+from feedweir.functions.delimited import LINE_OPTIONS
 from feedweir.schemas import all_strings
+from feedweir.sources.parquet import bounded_batches
+from feedweir.sources.web import open_file_system
 
-_WHOLE_FILE_BYTES = 64 << 20
+# This module's functions travel with their tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SOURCE_FILE = "_source_file"
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: `file_id` (a hash of the path), `file_path`, `file_size` and `csv_text`."""
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_path"),
-        F.col("length").alias("file_size"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-    )
-
-
-def csv_scan(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[str] | None = None,
-    whole_file_bytes: int = _WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Every record as strings, under `columns` by position or else under the first header's names.
-
-    Spark's CSV reader guesses one line end per file, which goes wrong in files that were edited or
-    joined by hand. So files of up to `whole_file_bytes` are read whole and cut exactly, and only
-    larger ones, which programs write, are streamed through that reader.
+_BATCH_CHARACTERS = 4 << 20
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+# How gzip, bzip2, Zstandard, LZ4, xz and zip files begin, and Hadoop's codecs that have no mark.
+_ARCHIVE_MARK = re.compile(
+    rb"\x1f\x8b|BZh[1-9]1AY&SY|\x28\xb5\x2f\xfd|\x04\x22\x4d\x18|\xfd7zXZ\x00|PK\x03\x04"
+)
+_UNMARKED_ARCHIVES = (".deflate", ".snappy")
+# A lone surrogate never comes out of decoding, so it can stand in for a carriage return.
+_HIDDEN_RETURN = "\ud800"
+_LONE_RETURN = re.compile(r"\r(?!\n)")
+
+# From a file's header, the place of each wanted column in its records; None if it has none.
+Locator = Callable[[list[str]], Sequence[int | None]]
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of every file below `folder`."""
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path")
+
+
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `list_files`, as a stream that also brings the files that arrive later."""
+    reader = spark.readStream.options(recursiveFileLookup=True, **bounded_batches(spark))
+    # A file that is moved in keeps its old time, and must not be passed over for that.
+    return reader.option("maxFileAge", "36500d").load(folder, "binaryFile", _LISTING).select("path")
+
+
+def _paths(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
+
+
+def _open_text(path: str) -> io.TextIOWrapper:
+    file_system, location = open_file_system(urllib.parse.quote(path, safe=":/@"))
+    stream = io.BufferedReader(file_system.open_input_stream(location, compression="detect"))
+    if _ARCHIVE_MARK.match(stream.peek()) or path.endswith(_UNMARKED_ARCHIVES):
+        stream.close()
+        raise ValueError(f"{path} is compressed; only .gz, .bz2 and .zst files can be read")
+    return io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="\n")
+
+
+def _record_batches(path: str) -> Iterator[list[list[str]]]:
+    """A file's header as a batch of its own, and then its other records."""
+    csv.field_size_limit(2**31 - 1)
+    characters, has_returns = 0, False
+
+    def lines(text: Iterable[str]) -> Iterator[str]:
+        nonlocal characters, has_returns
+        for line in text:
+            characters += len(line)
+            # Only LF and CRLF end a line, but the reader would take a lone CR for a line end too.
+            if "\r" in line and _LONE_RETURN.search(line):
+                line, has_returns = _LONE_RETURN.sub(_HIDDEN_RETURN, line), True
+            yield line
+
+    with _open_text(path) as text:
+        batch, full_at = [], 0
+        for record in filter(None, csv.reader(lines(text))):
+            if has_returns:
+                record, has_returns = [cell.replace(_HIDDEN_RETURN, "\r") for cell in record], False
+            batch.append(record)
+            if characters >= full_at:
+                yield batch
+                batch, full_at = [], characters + _BATCH_CHARACTERS
+        if batch:
+            yield batch
+
+
+def _cell_batches(
+    listing: Iterator[pa.RecordBatch], columns: Sequence[str], locate: Locator
+) -> Iterator[pa.RecordBatch]:
+    for path in _paths(listing):
+        batches = _record_batches(path)
+        places = locate(next(batches, [[]])[0])
+        for records in batches:
+            by_place = dict(enumerate(itertools.zip_longest(*records)))
+            arrays = [pa.repeat(path, len(records))]
+            for place in places:
+                cells = pa.array(by_place.get(place) or [None] * len(records), pa.string())
+                arrays.append(pc.if_else(pc.equal(cells, ""), None, cells))
+            yield pa.record_batch(arrays, names=[SOURCE_FILE, *columns])
+
+
+def _cells(files: DataFrame, columns: Sequence[str], locate: Locator) -> DataFrame:
+    read = functools.partial(_cell_batches, columns=columns, locate=locate)
+    return files.mapInArrow(read, sql.ddl(all_strings([SOURCE_FILE, *columns])))
+
+
+def cells_by_position(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each record's `SOURCE_FILE`, and its first cells under `columns`. Empty cells are null."""
+    return _cells(files, columns, lambda header: range(len(columns)))
+
+
+def cells_by_name(files: DataFrame, names: Sequence[str], any_case: bool = False) -> DataFrame:
+    """Like `cells_by_position`, for the cells that each file's own header puts under `names`."""
+    spelled = str.lower if any_case else str
+
+    def locate(header: list[str]) -> list[int | None]:
+        places = {spelled(name): place for place, name in reversed(list(enumerate(header)))}
+        return [places.get(spelled(name)) for name in names]
+
+    return _cells(files, names, locate)
+
+
+def header_names(files: DataFrame, max_columns: int = 10_000) -> list[str]:
+    """The lower-cased names in all headers, by their first place and then by name.
+
+    More than `max_columns` of them are an error: most likely the files have no headers.
     """
-    reader = spark.read.options(recursiveFileLookup=True, **SOURCE_READ_OPTIONS)
+
+    def read(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in _paths(listing):
+            for header in itertools.islice(_record_batches(path), 1):
+                yield pa.record_batch({"header": [[name.lower() for name in header[0]]]})
+
+    names = files.mapInArrow(read, "header array<string>").select(F.posexplode("header"))
+    places = names.where(F.col("col") != "").groupBy("col").agg(F.min("pos")).take(max_columns + 1)
+    if len(places) > max_columns:
+        raise ValueError(f"the headers name over {max_columns} columns")
+    return [name for name, _ in sorted(places, key=lambda row: row[::-1])]
+
+
+def csv_scan(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every record as strings, under `columns` by position or else under its header's names."""
+    files = list_files(spark, folder)
     if columns is None:
-        return reader.csv(folder)
-    small = read_files(spark, folder).where(F.col("file_size") <= whole_file_bytes)
-    streamed = reader.csv(folder, sql.ddl(all_strings(columns)))
-    large = streamed.where(F.col("_metadata.file_size") > whole_file_bytes)
-    return records_by_position(small, columns).union(large)
+        return cells_by_name(files, header_names(files), any_case=True).drop(SOURCE_FILE)
+    return cells_by_position(files, columns).drop(SOURCE_FILE)
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file, for jobs that make one body of each: `file_id, file_path, csv_text`."""
 
+    def read(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in _paths(listing):
+            with _open_text(path) as text:
+                yield pa.record_batch({"file_path": [path], "csv_text": [text.read()]})
 
-def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of files that share one header, with the column types that Spark infers."""
-    return spark.read.csv(folder, inferSchema=True, recursiveFileLookup=True, **SOURCE_READ_OPTIONS)
+    files = list_files(spark, folder).mapInArrow(read, "file_path string, csv_text string")
+    return files.select(F.xxhash64("file_path").alias("file_id"), "*")
 
 
 def write_files(files: DataFrame, folder: str) -> None:

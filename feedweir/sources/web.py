@@ -51,7 +51,8 @@ class FetchOptions:
     allow_files: bool = False
 
 
-def _open_file_system(url: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def open_file_system(url: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system that a task reaches `url` by, and the path in its terms."""
     return pyarrow.fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
 
 
@@ -66,7 +67,7 @@ def _download(url: str, options: FetchOptions) -> tuple[int, str]:
             return response.status, response.read().decode(charset, errors="replace")
     if not options.allow_files:
         raise ValueError("not a web address")
-    file_system, path = _open_file_system(url)
+    file_system, path = open_file_system(url)
     with file_system.open_input_stream(path) as stream:
         return http.HTTPStatus.OK.value, stream.read().decode(errors="replace")
 
@@ -113,7 +114,7 @@ def http_snapshot(feeds: DataFrame, options: FetchOptions = FetchOptions()) -> D
 
 
 def _write_batches(batches: Iterator[pa.RecordBatch], site_url: str) -> Iterator[pa.RecordBatch]:
-    file_system, folder = _open_file_system(site_url)
+    file_system, folder = open_file_system(site_url)
     for batch in batches:
         feed_ids = batch["feed_id"].to_pylist()
         for shelf in {feed_id % _SHELVES for feed_id in feed_ids}:

@@ -74,6 +74,15 @@ class VersionedTable:
     def _path(self, part: tuple[int, int]) -> str:
         return f"{self.folder}/{part[0]:010d}-{part[1]:010d}"
 
+    def version_folder(self, version: int) -> str:
+        """Where `replace` stores a version."""
+        return self._path((0, version))
+
+    def foreign_names(self, spark: SparkSession) -> list[str]:
+        """What the folder holds, hidden files apart, that is no part of such a table."""
+        names = storage.list_names(spark, self.folder)
+        return [name for name in names if name[0] not in "._" and not _PART_NAME.fullmatch(name)]
+
     def next_version(self, spark: SparkSession) -> int:
         """The number that follows the last stored version; 0 for a new table."""
         return max((last + 1 for _, last in self._parts(spark)), default=0)
@@ -93,7 +102,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
-        return store_once(rows, self._path((0, version)))
+        return store_once(rows, self.version_folder(version))
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Merge `rows` into the table. A repeated version changes nothing and gives False."""

@@ -1,7 +1,7 @@
 """Catalog tables over folders of comma-separated text, and the statements that fill and read them.
 
-Table names may be qualified by a database, which is created when needed. Nothing here needs Hive
-support, and columns are named in lower case as a metastore would name them.
+Table names may be qualified by a database, which is created when needed. Columns are named in
+lower case, as a metastore would name them. Only `create_delimited_table` needs one.
 """
 
 import json
@@ -15,6 +15,7 @@ from feedweir.functions.binding import evaluate_once
 from feedweir.functions.delimited import LANDING_CSV_OPTIONS, LINE_OPTIONS
 from feedweir.functions.text import typed_cell_sql
 from feedweir.schemas import Schema, all_strings, column_names
+from feedweir.tables.batches import VersionedTable
 
 _RAW_SUFFIX = "_raw"
 _LINE = "line_text"
@@ -113,14 +114,21 @@ def create_table(
         raise ValueError(f"a table lies over a folder, but {location} is a single file")
     storage.make_folder(spark, location)
     ensure_database(spark, name)
-    settings = (f"{key} {sql.literal(value)}" for key, value in options.items())
+    settings = ", ".join(f"{key} {sql.literal(value)}" for key, value in options.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {sql.table_identifier(name)} ({sql.ddl(_lower_case(schema))}) "
-        f"USING {source} OPTIONS ({', '.join(settings)}) "
+        f"USING {source} {settings and f'OPTIONS ({settings})'} "
         f"LOCATION {sql.literal(storage.absolute(spark, location))}"
     )
 
 
+def add_missing_columns(spark: SparkSession, name: str, schema: Schema) -> None:
+    """Extend a table by the columns of `schema` that it lacks; its rows have null there."""
+    known = set(table_scan(spark, name).columns)
+    if missing := {column: kind for column, kind in schema.items() if column not in known}:
+        spark.sql(f"ALTER TABLE {sql.table_identifier(name)} ADD COLUMNS ({sql.ddl(missing)})")
+
+
 def external_table(
     spark: SparkSession, name: str, schema: Schema, location: str, layout: Layout = Layout.CSV
 ) -> None:
@@ -157,6 +165,20 @@ def delimited_table_ddl(name: str, schema: Schema, location: str) -> str:
     )
 
 
+def has_metastore(spark: SparkSession) -> bool:
+    """Whether the session's tables outlive it."""
+    return spark.conf.get("spark.sql.catalogImplementation") == "hive"
+
+
+def create_delimited_table(spark: SparkSession, name: str, schema: Schema, location: str) -> None:
+    """Define the plain-split table in the metastore, for later sessions and outside engines."""
+    if not has_metastore(spark):
+        raise ValueError("a delimited text table needs a session with a Hive metastore")
+    require_location(spark, name, location)
+    ensure_database(spark, name)
+    spark.sql(delimited_table_ddl(name, schema, storage.absolute(spark, location)))
+
+
 def _describe(spark: SparkSession, name: str) -> dict | None:
     if not spark.catalog.tableExists(sql.table_identifier(name)):
         return None
@@ -234,7 +256,21 @@ def insert_overwrite(cells: DataFrame, table: str) -> None:
     typed_cells(cells, schema).write.insertInto(sql.table_identifier(table), overwrite=True)
 
 
-def save_as_table(rows: DataFrame, table: str) -> None:
-    """Create or replace a Parquet table; an earlier one leaves neither rows nor columns behind."""
-    ensure_database(rows.sparkSession, table)
-    rows.write.saveAsTable(sql.table_identifier(table), format="parquet", mode="overwrite")
+def default_location(spark: SparkSession, table: str) -> str:
+    """A folder in the warehouse for the versions of a saved table."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/saved/{table.lower()}"
+
+
+def save_as_table(rows: DataFrame, table: str, location: str) -> None:
+    """Create or replace a Parquet table; an earlier one leaves neither rows nor columns in it.
+
+    The rows go to a new version below `location`, and only then is the name pointed at them. A
+    failed save thus changes nothing, and a catalog that has forgotten the table does no harm.
+    """
+    spark, versions = rows.sparkSession, VersionedTable(location)
+    if versions.foreign_names(spark):
+        raise ValueError(f"{location} holds files that no save wrote")
+    version = versions.next_version(spark)
+    versions.replace(rows, version)
+    spark.sql(f"DROP TABLE IF EXISTS {sql.table_identifier(table)}")
+    create_table(spark, table, versions.version_folder(version), "parquet", dict(rows.dtypes), {})

@@ -8,6 +8,7 @@ import pytest
 from feedweir.cli import main, parse_arguments
 from feedweir.cli.arguments import topic_from
 from feedweir.schemas import SOURCE_HEADER
+from feedweir.session import session_settings
 from feedweir.sources.topics import FolderTopic
 from tests.helpers import tuples
 
@@ -44,6 +45,14 @@ def test_the_main_producer_is_the_default_command(spark):
     }
 
 
+def test_a_named_metastore_goes_into_the_session_settings():
+    args = parse_arguments(shlex.split("save-csv --source a --table t --metastore thrift://m:9083"))
+    assert session_settings(args.metastore) == session_settings() | {
+        "spark.sql.catalogImplementation": "hive",
+        "spark.hadoop.hive.metastore.uris": "thrift://m:9083",
+    }
+
+
 def test_separate_commands_carry_a_file_to_a_table(spark, run, table):
     topic = "--topic patients --topic-folder {tmp}/topic"
     run("serve-csv --source {tmp}/csv --site {tmp}/site --feeds {tmp}/feeds")
@@ -89,6 +98,7 @@ def test_producing_commands_fill_the_topic(spark, run, tmp_path, command):
     [
         "load-csv --source {tmp}/csv --location {tmp}/table",
         "save-csv --source {tmp}/csv",
+        "intake --source {tmp}/csv --folder {tmp}/table --checkpoint {tmp}/checkpoint",
         "define-table --location {tmp}/history --layout plain --schema 'id int, bmi float'",
         "land-table" + OUTPUT,
         "rebuild --fields ID,Site --root {tmp}/builds" + LIVE,
@@ -97,8 +107,9 @@ def test_producing_commands_fill_the_topic(spark, run, tmp_path, command):
     ],
     ids=lambda command: command.split()[0],
 )
-def test_loading_commands_fill_the_table(spark, run, table, command):
+def test_loading_commands_fill_the_table(spark, run, table, caplog, command):
     run(command + " --table {table}")
+    assert f"the name {table} ends with this command" in caplog.text
     assert not spark.table(table).dropna(subset="id").isEmpty()
 
 

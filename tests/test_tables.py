@@ -66,7 +66,8 @@ def test_a_relative_location_starts_at_the_working_folder(spark, folder, table):
 
 
 def test_a_managed_table_is_not_dropped(spark, table):
-    catalog.save_as_table(spark.range(2), table)
+    catalog.ensure_database(spark, table)
+    spark.range(2).write.saveAsTable(table)
     with pytest.raises(ValueError, match="managed"):
         catalog.drop_external_table(spark, table)
     assert catalog.table_scan(spark, table).count() == 2
@@ -94,6 +95,22 @@ def test_the_statement_for_outside_engines_is_quoted():
     )
 
 
+def test_the_statement_is_run_only_where_there_is_a_metastore(spark, folder, monkeypatch):
+    with pytest.raises(ValueError, match="metastore"):
+        catalog.create_delimited_table(spark, "history", SCHEMA, str(folder))
+    statements = []
+    monkeypatch.setattr(catalog, "has_metastore", lambda spark: True)
+    monkeypatch.setattr(spark, "sql", statements.append)
+    catalog.create_delimited_table(spark, "history", SCHEMA, str(folder))
+    assert statements == [catalog.delimited_table_ddl("history", SCHEMA, f"file:{folder}")]
+
+
+def test_a_text_table_drops_a_byte_order_mark_only_where_a_file_begins(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("\ufeffa\n\ufeffb\n")
+    names = catalog.typed_read(spark, str(tmp_path), {"Name": "string"}, Layout.PLAIN)
+    assert tuples(names) == [("a",), ("\ufeffb",)]
+
+
 def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
     with pytest.raises(Exception, match="lost executor"):
         append_batch(
