@@ -5,8 +5,8 @@ Bloom filter of the findings' keys goes to every task, and only the rows that pa
 join. The filter never has more than 2**20 words of 64 bits. Beyond some tens of millions of keys it
 lets most rows through and the join becomes a plain one; the result is exact either way.
 
-The table is read more than once and should be a stored one. Spark then also knows its size, and
-splits the partitions of hot keys.
+The table is read more than once and should be a stored one. It grows with the corpus, so it is
+never broadcast itself: the join sorts and merges at every size, and Spark splits its hot keys.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +48,7 @@ def _sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, Dat
 def matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The inner join of `rows` and `table` on the column `key`."""
     candidates, _ = _sift(rows, F.col(key), table.select(key))
-    return candidates.join(table, key)
+    return candidates.join(table.hint("merge"), key)
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
@@ -59,7 +59,7 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFra
     known = spare_name(rows, "key")
     table = table.toDF(known, name)
     candidates, others = _sift(rows, key, table.select(known))
-    found = candidates.join(table, key == F.col(known), "left").drop(known)
+    found = candidates.join(table.hint("merge"), key == F.col(known), "left").drop(known)
     return found.union(others.withColumn(name, F.lit(None)))
 
 
