@@ -78,17 +78,22 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFr
         F.count_distinct("wording").alias("wordings"),
     )
     pairs = materialize(pairs.where(F.col("wordings") >= policy.min_contexts))
-
-    all_terms = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    with_term = counts_of(all_terms, pairs, "term").withColumnRenamed("count", "with_term")
     with_entity = contexts.groupBy("entity").agg(F.count_distinct("row_key").alias("with_entity"))
-    counted = pairs.join(materialize(with_term), "term").join(materialize(with_entity), "entity")
-
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    doubt = F.log(F.col("with_term") / F.col("with_both"))
-    disclosure = (1 - F.try_divide(doubt, information)).alias("disclosure")
-    rated = counted.select("entity", "term", disclosure)
-    return rated.where(F.col("disclosure") >= policy.generalise_from)
+
+    def too_telling(candidates: DataFrame, documents_by_term: DataFrame) -> DataFrame:
+        counted = candidates.join(materialize(documents_by_term), "term")
+        doubt = F.log(F.col("count") / F.col("with_both"))
+        rated = counted.withColumn("disclosure", 1 - F.try_divide(doubt, information))
+        return materialize(rated.where(F.col("disclosure") >= policy.generalise_from).drop("count"))
+
+    # The more documents have a term, the less it discloses. So the contexts alone clear the common
+    # terms, and only the others are counted in the whole corpus.
+    near_mentions = counts_of(beside.select("term", "row_key").distinct(), pairs, "term")
+    suspects = too_telling(pairs.join(materialize(with_entity), "entity"), near_mentions)
+    all_terms = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    confirmed = too_telling(suspects, counts_of(all_terms, suspects, "term"))
+    return confirmed.select("entity", "term", "disclosure")
 
 
 def _span(kind: Column, match: Column, label: Column) -> Column:
@@ -121,7 +126,8 @@ def _replaced(text: Column, spans: Column) -> Column:
 
     def join(parts: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.concat_ws("", F.slice(parts.chars, start + 1, F.greatest(end - start, F.lit(0))))
+            length = F.greatest(end - start, F.lit(0))
+            return F.concat_ws("", F.slice(parts.chars, start + 1, length))
 
         def piece(span: Column, at: Column) -> Column:
             covered = F.zeroifnull(F.get(parts.reach, at - 1))
@@ -154,10 +160,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     and get the same result. No rows give no rows.
     """
     contexts = materialize(_contexts(docs, policy))
-    disclosures = materialize(_disclosures(docs, contexts, policy))
+    disclosures = _disclosures(docs, contexts, policy)
     removed = F.when(F.col("disclosure") >= policy.remove_from, F.col("term"))
     risky = F.struct(F.collect_set("term").alias("terms"), F.collect_set(removed).alias("removed"))
-    exposed = materialize(contexts.select("row_key", "entity").distinct()).join(disclosures, "entity")
+    holders = materialize(contexts.select("row_key", "entity").distinct())
+    exposed = holders.join(disclosures, "entity")
     by_row = materialize(exposed.groupBy("row_key").agg(risky.alias("risky")))
 
     name, text = spare_name(docs, "risky"), F.col("text")
