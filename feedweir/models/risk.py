@@ -1,20 +1,20 @@
 """The risk of diabetes, learned from the published fields other than ID and Name.
 
-MLlib fits the weights. The model is then just a formula: it is saved as a small JSON file that a
-clinician can read, and it scores rows with built-in expressions.
+MLlib fits the weights. The model is then just a formula: it is saved as a small JSON file, and it
+scores rows with built-in expressions.
 """
 
 import dataclasses
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import storage
@@ -32,19 +32,19 @@ _NUMERIC_INPUTS = (
     *(f"{measure}_{role}" for measure in _TYPICAL for role in ("excess", "unusable")),
     *(f"{field}_present" for field in PATIENT_FLAGS),
 )
-_CATEGORY_INPUTS = {"Gender_level": "gender", "Smoking_History_level": "smoking_history"}
-# Categories are free text. Those beyond the most common ones share the weight zero.
-_LEVELS_PER_CATEGORY = 12
+_CATEGORY_INPUTS = {"Gender_slot": "gender", "Smoking_History_slot": "smoking_history"}
+# Categories are free text, so their levels are hashed: each gets a slot, however many there are.
+_SLOTS_PER_CATEGORY = 1024
 _RIDGE = 0.002
 _RISK_BLOCKS = 4096
 
-# A category input and one of its values.
-Level = tuple[str, str]
-
 
 def _with_inputs(rows: DataFrame) -> DataFrame:
-    """Add the model's inputs. Nothing in them is fitted, so no label can leak between rows."""
-    inputs = {name: category(F.col(column)) for name, column in _CATEGORY_INPUTS.items()}
+    """Add the model's inputs. Nothing in them is fitted, so nothing can leak between rows."""
+    inputs = {
+        name: F.pmod(F.xxhash64(category(F.col(column))), F.lit(_SLOTS_PER_CATEGORY))
+        for name, column in _CATEGORY_INPUTS.items()
+    }
     for measure, typical in _TYPICAL.items():
         value = plausible(measure)
         inputs[f"{measure}_excess"] = F.coalesce(value - typical, F.lit(0.0))
@@ -54,22 +54,16 @@ def _with_inputs(rows: DataFrame) -> DataFrame:
     return rows.withColumns(inputs)
 
 
-def _common_levels(inputs: DataFrame) -> list[Level]:
-    """The most frequent levels of each category. Each task keeps only its own leaders."""
-    counts = (
-        inputs.unpivot([], list(_CATEGORY_INPUTS), "name", "level")
-        .dropna()
-        .groupBy("name", "level")
-        .count()
-    )
-    place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "level"))
-    common = counts.withColumn("place", place).where(F.col("place") <= _LEVELS_PER_CATEGORY)
-    return sorted((row["name"], row["level"]) for row in common.collect())
-
-
-def _features(levels: Sequence[Level]) -> Column:
-    indicators = (F.col(name).eqNullSafe(level).cast("double") for name, level in levels)
-    return array_to_vector(F.array(*_NUMERIC_INPUTS, *indicators))
+def _with_features(inputs: DataFrame) -> DataFrame:
+    """Add the sparse vector `features`: the numeric inputs, then each category's slots."""
+    # With the number of slots declared, the encoder doesn't look at any row.
+    declared = {"ml_attr": {"type": "nominal", "num_vals": _SLOTS_PER_CATEGORY}}
+    for name in _CATEGORY_INPUTS:
+        inputs = inputs.withMetadata(name, declared)
+    vectors = [f"{name}_vector" for name in _CATEGORY_INPUTS]
+    encoder = OneHotEncoder(inputCols=list(_CATEGORY_INPUTS), outputCols=vectors, dropLast=False)
+    assembler = VectorAssembler(inputCols=[*_NUMERIC_INPUTS, *vectors], outputCol="features")
+    return assembler.transform(encoder.fit(inputs).transform(inputs))
 
 
 def _labelled_inputs(rows: DataFrame, *keep: str) -> DataFrame:
@@ -79,39 +73,42 @@ def _labelled_inputs(rows: DataFrame, *keep: str) -> DataFrame:
 
 @dataclasses.dataclass(frozen=True)
 class RiskModel:
-    """A logistic regression: a weight per numeric input, and per level of each category."""
+    """A logistic regression: a weight per numeric input, and per used slot of each category."""
 
     intercept: float
     weights: Mapping[str, float] = dataclasses.field(default_factory=dict)
-    level_weights: Mapping[str, Mapping[str, float]] = dataclasses.field(default_factory=dict)
+    slot_weights: Mapping[str, Mapping[str, float]] = dataclasses.field(default_factory=dict)
 
     @classmethod
     def train(cls, rows: DataFrame) -> Self:
         """Learn from the rows whose `diabetes` is 0 or 1."""
         with cached(_labelled_inputs(rows)) as inputs:
-            return cls.fit(inputs, _common_levels(inputs))
+            return cls.fit(inputs)
 
     @classmethod
-    def fit(cls, inputs: DataFrame, levels: Sequence[Level]) -> Self:
+    def fit(cls, inputs: DataFrame) -> Self:
         """Learn from prepared inputs. Without both labels, all get the smoothed share of cases."""
         is_case = F.col("diabetes") == 1
         cases, controls = inputs.agg(F.count_if(is_case), F.count_if(~is_case)).first()
         if not (cases and controls):
             return cls(math.log((cases + 1) / (controls + 1)))
         regression = LogisticRegression(labelCol="diabetes", regParam=_RIDGE, tol=1e-4)
-        fitted = regression.fit(inputs.select("diabetes", _features(levels).alias("features")))
-        weights = fitted.coefficients.toArray().tolist()
-        level_weights = {}
-        for (name, level), weight in zip(levels, weights[len(_NUMERIC_INPUTS) :]):
-            level_weights.setdefault(name, {})[level] = weight
-        return cls(fitted.intercept, dict(zip(_NUMERIC_INPUTS, weights)), level_weights)
+        fitted = regression.fit(_with_features(inputs))
+        weights = fitted.coefficients.toArray()
+        by_category = weights[len(_NUMERIC_INPUTS) :].reshape(len(_CATEGORY_INPUTS), -1).tolist()
+        slot_weights = {
+            name: {str(slot): weight for slot, weight in enumerate(slots) if weight}
+            for name, slots in zip(_CATEGORY_INPUTS, by_category)
+            if any(slots)
+        }
+        return cls(fitted.intercept, dict(zip(_NUMERIC_INPUTS, weights.tolist())), slot_weights)
 
     def risk(self) -> Column:
         """The probability of diabetes, from prepared inputs."""
         terms = [F.col(name) * weight for name, weight in self.weights.items()]
-        for name, weights in self.level_weights.items():
+        for name, weights in self.slot_weights.items():
             lookup = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-            terms.append(F.coalesce(lookup[F.col(name)], F.lit(0.0)))
+            terms.append(F.coalesce(lookup[F.col(name).cast("string")], F.lit(0.0)))
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -140,10 +137,9 @@ def cross_validate(patients: DataFrame, folds: int = 5) -> DataFrame:
         "fold", F.pmod("id", F.lit(folds)).cast("int")
     )
     with cached(_labelled_inputs(assigned, "id", "fold")) as inputs:
-        levels = _common_levels(inputs)
 
         def held_out_risk(number: int) -> Column:
-            model = RiskModel.fit(inputs.where(fold != number), levels)
+            model = RiskModel.fit(inputs.where(fold != number))
             return F.when(fold == number, model.risk())
 
         with ThreadPoolExecutor(folds) as pool:

@@ -174,22 +174,34 @@ def test_held_out_risks_beat_hba1c_alone(spark, archive):
     ) + 0.02
 
 
-def test_a_folds_own_labels_do_not_move_its_risks(spark):
+def test_a_folds_own_labels_and_categories_do_not_move_its_risks(spark):
     register = simulated_register(400)
     flipped = [
         row | {"diabetes": 1 - row["diabetes"]} if row["id"] % 2 == 0 else row for row in register
     ]
+    crowd = [register[0] | {"id": 1000 + 2 * n, "gender": f"new {n % 12}"} for n in range(3000)]
     before, after = (
         tuples(
-            cross_validate(frame(spark, rows, TABLES["patients"]), folds=2).where("fold = 0"),
-            "id",
-            "risk",
+            cross_validate(frame(spark, rows, TABLES["patients"]), folds=2)
+            .where("fold = 0 AND id < 400")
+            .select("id", "risk")
         )
-        for rows in (register, flipped)
+        for rows in (register, flipped + crowd)
     )
     assert np.allclose(before, after, rtol=1e-6)
 
 
+def test_a_rare_level_among_many_gets_its_weight(spark):
+    register = simulated_register(600)
+    common = [row | {"smoking_history": f"level {row['id'] % 12}"} for row in register]
+    rare = [row | {"smoking_history": "thirteenth", "diabetes": 1} for row in register[:20]]
+    model = RiskModel.train(frame(spark, common + rare, TABLES["patients"]))
+    probes = [{"id": 0, "smoking_history": "unseen"}, {"id": 1, "smoking_history": "Thirteenth "}]
+    scored = model.score(frame(spark, probes, TABLES["patients"]))
+    (_, unseen), (_, thirteenth) = tuples(scored, "id", "risk")
+    assert unseen < 0.3 < 0.7 < thirteenth
+
+
 def test_area_under_roc_counts_ties_half(spark):
     draw = random.Random(1)
     rows = [(place % 2, draw.randrange(2), draw.randrange(20) / 20) for place in range(200)]
