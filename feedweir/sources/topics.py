@@ -38,6 +38,8 @@ _RESERVED_OPTIONS = (
     "enable.auto.commit",
     "auto.commit.interval.ms",
 )
+# A backlog is read in bounded batches, and a partition with a hot key by several tasks.
+_READ_LIMITS = {"maxOffsetsPerTrigger": "50000000", "maxRecordsPerPartition": "500000"}
 
 
 def connector_options(options: Mapping[str, str]) -> dict[str, str]:
@@ -106,6 +108,7 @@ class KafkaTopic(Topic):
     """A topic on a Kafka cluster; the session needs the `spark-sql-kafka-0-10` package.
 
     Delivery is at least once. `partition_count` is needed only to start from saved offsets.
+    The options `maxOffsetsPerTrigger` and `maxRecordsPerPartition` size its batches and tasks.
     """
 
     brokers: Sequence[str]
@@ -123,7 +126,7 @@ class KafkaTopic(Topic):
 
     def reader_options(self, start: DataFrame | None = None) -> dict[str, str]:
         """The options of the Kafka source, which list `start`: one row per partition."""
-        options = self._client_options() | {"subscribe": self.name}
+        options = _READ_LIMITS | self._client_options() | {"subscribe": self.name}
         if start is not None:
             offsets = {str(row.partition_no): row.next_offset for row in start.collect()}
             options[_STARTING_OFFSETS] = json.dumps({self.name: offsets}, sort_keys=True)

@@ -8,6 +8,7 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
@@ -57,6 +58,8 @@ def test_kafka_is_read_from_the_start_and_written_through_all_brokers():
         "subscribe": "patients",
         "startingOffsets": "earliest",
         "minPartitions": "64",
+        "maxOffsetsPerTrigger": "50000000",
+        "maxRecordsPerPartition": "500000",
     }
     assert topic.writer_options() == client | {"topic": "patients"}
     assert "acks" not in repr(topic)
@@ -99,6 +102,18 @@ def test_messages_pass_through_a_stand_in_for_the_connector(spark, tmp_path, mon
             for offset, (key, value) in enumerate(json.loads(self.log.read_text())):
                 yield key and key.encode(), value.encode(), "t", 0, offset, datetime.now()
 
+    class Subscription(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.records = list(Reader(options).read(None))
+            self.limit = int(options["maxOffsetsPerTrigger"])
+
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            batch = self.records[start["next"] :][: self.limit]
+            return iter(batch), {"next": start["next"] + len(batch)}
+
     class Connector(DataSource):
         def schema(self):
             return (
@@ -109,6 +124,9 @@ def test_messages_pass_through_a_stand_in_for_the_connector(spark, tmp_path, mon
         def reader(self, schema):
             return Reader(self.options)
 
+        def simpleStreamReader(self, schema):
+            return Subscription(self.options)
+
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
@@ -118,6 +136,15 @@ def test_messages_pass_through_a_stand_in_for_the_connector(spark, tmp_path, mon
     topic.publish(frame(spark, [("1", "a"), (None, "b")], PAYLOADS).coalesce(1))
     assert tuples(decode_payloads(topic.read(spark)), *PAYLOADS) == [(None, "b"), ("1", "a")]
 
+    output = Destination.below(str(tmp_path / "copy"), every_seconds=0)
+    one_by_one = topic.with_options({"maxOffsetsPerTrigger": "1"})
+    query = stream_to_parquet(one_by_one.stream(spark), output)
+    query.processAllAvailable()
+    query.stop()
+    assert [batch.numInputRows for batch in query.recentProgress[:2]] == [1, 1]
+    landed = decode_payloads(read_landed(spark, output.folder))
+    assert tuples(landed, "msg_offset", *PAYLOADS) == [(0, "1", "a"), (1, None, "b")]
+
 
 def test_a_folder_keeps_topics_apart_and_ignores_a_repeated_delivery(spark, tmp_path):
     first, second = (FolderTopic.create(spark, str(tmp_path), name) for name in ("first", "second"))
