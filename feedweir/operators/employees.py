@@ -1,28 +1,26 @@
 """The employee table and the changes that the topic brings to it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.json_values import field_names, names_any
-from feedweir.functions.messages import time_slot
 from feedweir.functions.text import category, empty_as_null, trimmed, whole_number
 from feedweir.operators.components import connected_components
 from feedweir.operators.ordered import (
     BlockedWindow,
+    in_blocks,
     last_per_key,
-    offset_block,
     with_group_min,
     with_group_size,
 )
 from feedweir.operators.records import flatten_struct, message_json, parse_json_strings
-from feedweir.schemas import EMPLOYEE_FIELDS, ID, MESSAGE_ORDER, PARTITION, column_names
+from feedweir.schemas import EMPLOYEE_FIELDS, ID, MESSAGE_ORDER, column_names
 from feedweir.workspace import materialize
 
 # Patient records have an ID too, so only the other fields mark a record as an employee's.
 EMPLOYEE_DETAILS = [field for field in EMPLOYEE_FIELDS if field != ID]
 
 _TRACKED = ("dept", "jobtitle", "salary")
-_VERSION_BLOCK_SECONDS = 60
 # Blocks of salaries are even on a log scale, so a job has fewer than 3,000 of them.
 _SALARY_BLOCKS_PER_LOG_UNIT = 64
 _ISO_DATE = r"^[12]\d{3}-\d\d-\d\d\z"
@@ -63,28 +61,66 @@ def apply_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(replaced.select(*columns, "origin"))
 
 
+def _turns_within_blocks(states: DataFrame) -> DataFrame:
+    """An employee's first state in each block (`is_head`), and each state that is a change.
+
+    `inner_no` counts the versions that the block has opened after its head, and `until` is when the
+    block next turns. Each row also has the block's `inner_versions` and its `last_state`.
+    """
+    block = Window.partitionBy("id", "block").orderBy(*MESSAGE_ORDER)
+    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = states.withColumn("before", F.lag("state").over(block))
+    is_head = F.col("before").isNull()
+    opens = F.count_if(~is_head & ~F.col("state.has_left"))
+    return compared.where(~F.col("state").eqNullSafe(F.col("before"))).select(
+        "id",
+        "block",
+        "sent_at",
+        "state",
+        is_head.alias("is_head"),
+        opens.over(block).alias("inner_no"),
+        F.lead("sent_at").over(block).alias("until"),
+        opens.over(whole).alias("inner_versions"),
+        F.last("state").over(whole).alias("last_state"),
+    )
+
+
+def _across_blocks(heads: DataFrame) -> DataFrame:
+    """Per block: if its `head_opens` a version, the `head_no` there, and the `next_turn` after."""
+    onwards = Window.partitionBy("id").orderBy("block")
+    later = Window.partitionBy("id").orderBy(F.desc("block"))
+    turns = ~F.col("state").eqNullSafe(F.lag("last_state").over(onwards))
+    opens = F.col("turns") & ~F.col("state.has_left")
+    opened = F.sum(opens.cast("bigint") + F.col("inner_versions")).over(onwards)
+    first_turn = F.when(F.col("turns"), F.col("sent_at")).otherwise(F.col("until"))
+    return heads.withColumn("turns", turns).select(
+        "id",
+        "block",
+        opens.alias("head_opens"),
+        (opened - F.col("inner_versions")).alias("head_no"),
+        F.min(first_turn).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("next_turn"),
+    )
+
+
 def employee_versions(messages: DataFrame) -> DataFrame:
-    """Each employee's successive department, title and salary, and the period that each held."""
-    block = time_slot(F.col("sent_at"), _VERSION_BLOCK_SECONDS)
-    ties = F.struct("sent_at", *PARTITION, offset_block())
+    """Each employee's successive department, title and salary, and the period that each held.
+
+    Versions are numbered and closed within blocks of equal size, so a busy id is split. Only
+    one row per id and block then meets its neighbours.
+    """
     states = employee_changes(messages).select(
         "id", *MESSAGE_ORDER, F.struct("has_left", *_TRACKED).alias("state")
     )
-    linked = BlockedWindow(["id"], MESSAGE_ORDER, block, ties).with_neighbours(states, "state")
-    turns = materialize(
-        linked.where(~F.col("state").eqNullSafe(F.col("previous.state"))).select(*states.columns)
-    )
-
-    of_employee = BlockedWindow(["id"], MESSAGE_ORDER, block)
-    opens = ~F.col("state.has_left")
-    counted = of_employee.with_sum_before(turns, opens.cast("int"), "earlier")
-    periods = of_employee.with_neighbours(counted, "sent_at")
-    return periods.where(opens).select(
+    blocks = in_blocks(materialize(states), ["id", *MESSAGE_ORDER])
+    turns = materialize(_turns_within_blocks(blocks))
+    placed = turns.join(_across_blocks(turns.where("is_head")), ["id", "block"])
+    opens = F.when(F.col("is_head"), F.col("head_opens")).otherwise(~F.col("state.has_left"))
+    return placed.where(opens).select(
         "id",
-        (F.col("earlier") + 1).cast("int").alias("version_no"),
+        (F.col("head_no") + F.col("inner_no")).cast("int").alias("version_no"),
         *(f"state.{name}" for name in _TRACKED),
         F.col("sent_at").alias("valid_from"),
-        F.col("next.sent_at").alias("valid_to"),
+        F.coalesce("until", "next_turn").alias("valid_to"),
     )
 
 

@@ -6,29 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.json_values import json_array
+from feedweir.operators.ordered import BlockedWindow, in_blocks
 from feedweir.operators.records import select_fields
 from feedweir.schemas import ID
 
 
-def records_export(rows: DataFrame, fields: Sequence[str], ids_per_page: int = 1000) -> DataFrame:
-    """`fields` of every row as pages of JSON records: `page_no, record_count, body`.
+def _in_parts(counted: DataFrame, records_per_part: int) -> DataFrame:
+    """Give each record its `part_no`, sharing out its `copies` where they reach into the next."""
+    order = [ID, "record"]
+    of_page = BlockedWindow(["page"], order, F.col("block"))
+    placed = of_page.with_sum_before(in_blocks(counted, order), F.col("copies"), "first")
+    first, end, size = F.col("first"), F.col("first") + F.col("copies"), F.lit(records_per_part)
+    parts = F.sequence(*(F.call_function("div", place, size) for place in (first, end - 1)))
+    opening = F.col("part_no") * size
+    return placed.withColumn("part_no", F.explode(parts)).withColumn(
+        "copies", F.least(end, opening + size) - F.greatest(first, opening)
+    )
+
+
+def records_export(
+    rows: DataFrame,
+    fields: Sequence[str],
+    ids_per_page: int = 1000,
+    records_per_part: int = 100_000,
+) -> DataFrame:
+    """`fields` of every row as pages of JSON records: `page_no, part_no, record_count, body`.
 
     A page holds a range of IDs, so its size doesn't grow with the table and a record keeps its page
     from one export to the next. Nulls are written out, and records are ordered by ID and then by
     their text. Copies of a row travel as one row and a count.
 
-    All rows of one ID share a page, as do all rows without an ID. A body can't exceed 2 GB, so a
-    table with millions of such rows needs proper IDs before it can be served.
+    All rows of one ID share a page, as do all rows without an ID. A page is one body unless that
+    would hold more than `records_per_part`; then it comes in numbered parts.
     """
     record_id = F.col(ID)
     below_zero = (record_id % ids_per_page < 0).cast("bigint")
     page_no = F.call_function("div", record_id, F.lit(ids_per_page)) - below_zero
     record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     encoded = select_fields(rows, fields).select(
-        page_no.alias("page_no"), ID, record.alias("record")
+        F.struct(page_no.alias("page_no")).alias("page"), ID, record.alias("record")
     )
-    counted = encoded.groupBy("page_no", ID, "record").agg(F.count("*").alias("copies"))
-    pages = counted.groupBy("page_no").agg(
+    counted = encoded.groupBy("page", ID, "record").agg(F.count("*").alias("copies"))
+    parts = _in_parts(counted, records_per_part).groupBy("page", "part_no").agg(
         F.sum("copies").alias("record_count"),
         F.sort_array(F.collect_list(F.struct(ID, "record", "copies"))).alias("entries"),
     )
@@ -37,4 +56,14 @@ def records_export(rows: DataFrame, fields: Sequence[str], ids_per_page: int = 1
             "entries", lambda entry: F.array_repeat(entry["record"], entry["copies"].cast("int"))
         )
     )
-    return pages.select("page_no", "record_count", json_array(records).alias("body"))
+    body = json_array(records).alias("body")
+    return parts.select("page.page_no", "part_no", "record_count", body)
+
+
+def whole_pages(parts: DataFrame) -> DataFrame:
+    """The parts of each page as one body, for a reader that needs it and pages below 2 GB."""
+    records = F.substr("body", F.lit(2), F.length("body") - 2).alias("records")
+    in_order = F.sort_array(F.collect_list(F.struct("part_no", records)))
+    return parts.groupBy("page_no").agg(
+        F.sum("record_count").alias("record_count"), json_array(in_order["records"]).alias("body")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.operators.records import flatten_struct
+from feedweir.workspace import materialize
 
 _OFFSET_BLOCK_BITS = 14
 _SALTS = 1024
@@ -24,6 +25,15 @@ def offset_block(offset: str = "msg_offset") -> Column:
     return F.shiftright(offset, _OFFSET_BLOCK_BITS)
 
 
+def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Store `rows` with a `block` that doesn't decrease along `order`, one per shuffle partition.
+
+    The blocks are about equal in size however the values are spread. `rows` is read twice.
+    """
+    ranges = rows.repartitionByRange(*order)
+    return materialize(ranges.withColumn("block", F.spark_partition_id()))
+
+
 class BlockedWindow:
     """The rows that share `keys`, in `order`, cut into blocks that are processed apart.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.jobs.loads import export_pages, merge_employees
 from feedweir.operators import employees
+from feedweir.operators.exports import whole_pages
 from feedweir.schemas import EMPLOYEE_FIELDS
 from feedweir.sources.dataset import Dataset
 from feedweir.workspace import Workspace
@@ -12,7 +13,8 @@ from feedweir.workspace import Workspace
 def table_export_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee table as stored pages of JSON records, a thousand ids to a page."""
     folder = Workspace(spark, "export").path("pages")
-    return export_pages(Dataset(spark, data_dir).table("employees"), EMPLOYEE_FIELDS, folder)
+    rows = Dataset(spark, data_dir).table("employees")
+    return whole_pages(export_pages(rows, EMPLOYEE_FIELDS, folder))
 
 
 def employee_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:

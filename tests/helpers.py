@@ -76,7 +76,7 @@ def message(
 
 
 def patient(record_id, **changes) -> dict:
-    """A valid patient record, made up for the tests."""
+    """A valid patient record: typical measures under a name that is made up for the tests."""
     return {
         "Age": 62.0,
         "BMI": 36.39,
@@ -148,14 +148,17 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[dict]) -> None:
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Run with some session settings changed."""
-    earlier = {key: spark.conf.get(key) for key in changes}
+    earlier = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class GrowingTopic:

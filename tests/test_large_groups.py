@@ -10,8 +10,12 @@ from feedweir.operators import ordered
 from feedweir.operators.components import connected_components
 from feedweir.operators.resends import count_matches, sightings
 from feedweir.operators.topic_audit import offset_gaps
+from feedweir.plans.employees import employee_versions
 from feedweir.schemas import MESSAGE_SCHEMA
-from tests.helpers import at, frame, message, tuples
+from tests.awkward_dataset import write_dataset
+from tests.brute_force import employees as brute_force
+from tests.brute_force.archive import Archive
+from tests.helpers import assert_same_rows, at, employee, frame, message, settings, tuples
 
 EDGES = {"first": "bigint", "second": "bigint"}
 
@@ -93,3 +97,21 @@ def test_matches_are_counted_as_if_all_pairs_were_formed(spark):
         (offset, len(times), min(times, default=None)) for offset, times in enumerate(close)
     ]
     assert tuples(counted, "msg_offset", "matches", "first_match_at") == expected
+
+
+def test_versions_carry_over_the_blocks_of_a_busy_employee(spark, tmp_path):
+    draw = random.Random(11)
+    states = [None, employee(1), employee(1, dept=None)]
+    values = [value for _ in range(90) for value in [draw.choice(states)] * draw.choice([1, 1, 25])]
+    messages = [
+        message(offset, value, draw.choice([1, 1, 1, 2]), offset // 7, "staff")
+        for offset, value in enumerate(values)
+    ]
+    dataset = write_dataset(tmp_path, {"employee_messages": messages})
+    many_blocks = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_blocks):
+        expected = brute_force.employee_versions(Archive(dataset))
+        assert_same_rows(employee_versions(spark, dataset), expected)
