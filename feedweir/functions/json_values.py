@@ -7,7 +7,8 @@ structs would lose: which fields each record names. Values come in two kinds.
 * A **token** is a text that also remembers whether it was quoted, for readers to which `6.5` and
   `"6.5"` differ. Tokens cost one more pass over the input and are read with the `token_` functions.
 
-Feeds write a bare `NaN` for a missing cell. Its text is null, and as a double it is NaN.
+Feeds write a bare `NaN` for a missing cell. Its text is null, and as a double it is NaN. That is
+the only departure from JSON: a bare `Infinity` makes a message or a body unreadable.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedweir.functions import inference
+from feedweir.functions.binding import let
 from feedweir.functions.text import FRACTIONAL_TYPES, WHOLE_TYPES, exact_integer
 
 _OBJECT = "map<string,string>"
@@ -24,6 +26,9 @@ _OPENS_OBJECT = r"^\s*+\{"
 # Everything up to the next NaN that is outside a string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
+# Outside strings, only Spark's spellings of infinity have a capital I.
+_BARE_INFINITY = r'^(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
+
 _NO_CONTROL_CHARACTER = r"^[ -\x{10FFFF}]*\z"
 _WELL_FORMED_STRINGS = r'^(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z'
 
@@ -51,8 +56,18 @@ def _standard_json(json: Column) -> Column:
     return F.when(is_sound, _nan_as_null(json))
 
 
+def _parse(json: Column, sql_type: str) -> Column:
+    """`from_json`, which along with NaN would accept a bare infinity."""
+    is_infinite = (json.contains("Infinity") | json.contains("INF")) & json.rlike(_BARE_INFINITY)
+    return F.when(~is_infinite, F.from_json(json, sql_type))
+
+
 def _parse_array(json: Column) -> Column:
-    return F.from_json(json, f"array<{_OBJECT}>")
+    return let(json, lambda text: _parse(text, f"array<{_OBJECT}>"))
+
+
+def _parse_object(json: Column) -> Column:
+    return let(_nan_as_null(json), lambda text: _parse(text, _OBJECT))
 
 
 def field_texts(json: Column, fields: Sequence[str]) -> Column:
@@ -75,7 +90,12 @@ def field_names(json: Column) -> Column:
 
 def object_texts(json: Column) -> Column:
     """The map of all texts of one JSON object; null for anything else."""
-    return F.from_json(_nan_as_null(json), _OBJECT)
+    return _parse_object(json)
+
+
+def object_tokens(json: Column) -> Column:
+    """Like `object_texts`, for tokens; a bare NaN is null here too."""
+    return _parse_object(_mark_strings(json))
 
 
 def array_texts(json: Column) -> Column:
@@ -113,13 +133,13 @@ def token_text(token: Column) -> Column:
     )
 
 
-def _is_finite_number(token: Column) -> Column:
+def is_finite_number(token: Column) -> Column:
     """Whether a token starts with a minus sign or a digit; unmarked strings sort outside these."""
     return (token >= "-") & (token < ":")
 
 
 def _is_number(token: Column) -> Column:
-    return _is_finite_number(token) | token.startswith('"')
+    return is_finite_number(token) | token.startswith('"')
 
 
 def token_number(token: Column, sql_type: str = "double") -> Column:
@@ -140,7 +160,7 @@ def token_reader(sql_type: str) -> Callable[[Column], Column]:
 
 def token_rank(token: Column) -> Column:
     """The narrowest inferred type that holds a token."""
-    is_integer = _is_finite_number(token) & ~token.contains(".")
+    is_integer = is_finite_number(token) & ~token.contains(".")
     return inference.rank(
         token, is_integer & token.try_cast("bigint").isNotNull(), _is_number(token)
     )
@@ -158,7 +178,7 @@ def inferred_text(token: Column, field_type: Column) -> Column:
 def inferred_json(token: Column, field_type: Column) -> Column:
     """`inferred_text` as a JSON value, in which strings and NaN are quoted; null stays null."""
     text = inferred_text(token, field_type)
-    is_bare = (field_type != inference.STRING) & _is_finite_number(token)
+    is_bare = (field_type != inference.STRING) & is_finite_number(token)
     return F.when(is_bare, text).when(text.isNotNull(), json_string(text))
 
 

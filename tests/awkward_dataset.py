@@ -82,6 +82,8 @@ UNREADABLE = [
     '{"ID":1,"Name":"cu',
     '{"ID":1,"Note":"raw\nline break"}',
     '{"ID":1,"Note":"bad \\q escape"}',
+    '{"ID":1,"Name":"Infinity","Age":-Infinity}',
+    '{"ID":1,"Age":NaN,"BMI":+INF}',
 ]
 BIRTH_DATES = [
     "4/4/1997",
@@ -172,6 +174,8 @@ def _patient_messages() -> list[dict]:
         ("8", '{"ID":8,"Age":6.10,"BMI":1e2,"Name":"\\u0031\\u00e5"}'),
         (b"\xff", b'{"ID":9,"Name":"bad \xff byte"}'),
         (b"\xfe", b'{"ID":9,"Name":"bad \xff byte"}'),
+        ("\t30 ", {"id": " 30.0", "AGE": "6.50", "name": "7", "gender": "a", "GENDER": "b"}),
+        (31, {"ID": 31, "Hypertension": "1.0", "Heart_Disease": 0.0, "Name": "INFO: Infinity"}),
         ("ab", "c"),
         ("a", "bc"),
     ]

@@ -92,8 +92,8 @@ def decode(payload):
 
 def parse(source):
     try:
-        return json.loads(source)
-    except (TypeError, ValueError):
+        return json.loads(source, parse_constant={"NaN": math.nan}.__getitem__)
+    except (TypeError, ValueError, KeyError):
         return None
 
 
