@@ -1,5 +1,6 @@
 """Commands that read a topic."""
 
+import functools
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,7 @@ _STREAMS = {
     "route": routing.route_by_shape,
     "unpack": routing.unpack_relayed_bodies,
     "quarantine": routing.quarantine_invalid,
+    "quarantine-strict": functools.partial(routing.quarantine_invalid, strict=True),
     "drop-resends": routing.drop_resends,
     "ingest-rate": monitors.monitor_ingest_rate,
     "sessions": monitors.track_sessions,
@@ -39,6 +41,7 @@ _STREAMS = {
     "cohorts": patients.summarise_cohorts,
     "glucose-alerts": patients.raise_glucose_alerts,
 }
+_ORDERED_STREAMS = ("late-messages", "glucose-alerts")
 
 
 def _consumer_from(args: Namespace) -> Consumer:
@@ -88,7 +91,14 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the routing, monitoring or patient streams on a topic."""
     messages = topic_from(spark, args).stream(spark)
-    _STREAMS[args.job](messages, destination_from(args)).awaitTermination()
+    settings = {"slice_rows": args.slice_rows} if args.job in _ORDERED_STREAMS else {}
+    _STREAMS[args.job](messages, destination_from(args), **settings).awaitTermination()
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Repair quarantined patient messages, and publish those that are then valid to a topic."""
+    topic, destination = topic_from(spark, args), destination_from(args)
+    routing.replay_quarantine(spark, args.quarantine, topic, destination).awaitTermination()
 
 
 def _match(spark: SparkSession, args: Namespace) -> None:
@@ -135,6 +145,14 @@ def add_commands(commands) -> None:
 
     stream = add_command(commands, "stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument(
+        "--slice-rows", type=int, help="sort an archive into batches of this size, if order matters"
+    )
+
+    replay = add_command(commands, "replay-quarantine", _replay)
+    replay.add_argument("--quarantine", required=True, help="the folder of a quarantine stream")
+    add_topic(replay)
+    add_destination(replay)
 
     match = add_command(commands, "match", _match)
     match.add_argument("--against", required=True, help="the topic in which to look for copies")

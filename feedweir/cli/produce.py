@@ -13,7 +13,7 @@ from feedweir.cli.arguments import (
     feeds_from,
     topic_from,
 )
-from feedweir.jobs import producers
+from feedweir.jobs import changes, producers
 from feedweir.schemas import HISTORY_FIELDS, ID, PATIENT_FIELDS
 
 
@@ -21,8 +21,9 @@ def _produce(spark: SparkSession, args: Namespace) -> None:
     """Keep polling feeds and publish every record as a keyed JSON message (the default)."""
     feeds, topic = feeds_from(spark, args, args.kind), topic_from(spark, args)
     fields = args.fields or producers.FIELDS_BY_KIND[args.kind]
+    pacing = {"pause_seconds": args.pause, "max_polls": args.polls}
     query = producers.feed_to_topic(
-        spark, feeds, topic, args.report, args.checkpoint, fields, args.pause, args.polls
+        spark, feeds, topic, args.report, args.checkpoint, fields, **pacing, previews=args.previews
     )
     query.awaitTermination()
 
@@ -38,9 +39,8 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
     names = {"patient": args.patient_topic, "employee": args.employee_topic}
     topics = {kind: topic_from(spark, args, name) for kind, name in names.items()}
     feeds = feeds_from(spark, args)
-    query = producers.deliver_feeds(
-        spark, feeds, topics, args.report, args.checkpoint, args.pause, args.polls
-    )
+    job = changes.publish_changes if args.changes_only else producers.deliver_feeds
+    query = job(spark, feeds, topics, args.report, args.checkpoint, args.pause, args.polls)
     query.awaitTermination()
 
 
@@ -71,6 +71,7 @@ def add_commands(commands) -> None:
     produce = add_command(commands, "produce", _produce)
     produce.add_argument("--kind", choices=producers.FIELDS_BY_KIND, default="patient")
     produce.add_argument("--fields", type=comma_list, help="the fields to publish, in order")
+    produce.add_argument("--previews", help="a folder for the first ten records of every poll")
 
     once = add_command(commands, "produce-once", _produce_once)
     once.add_argument(
@@ -80,6 +81,9 @@ def add_commands(commands) -> None:
     deliver = add_command(commands, "deliver", _deliver)
     deliver.add_argument("--patient-topic", required=True)
     deliver.add_argument("--employee-topic", required=True)
+    deliver.add_argument(
+        "--changes-only", action="store_true", help="publish inserts, updates and tombstones only"
+    )
     deliver.set_defaults(own_schedule=True)
     add_transport(deliver)
 

@@ -29,7 +29,8 @@ def csv_to_int_table(files: DataFrame, topic: Topic, root: str, table: str) -> D
     spark = files.sparkSession
     served = serve_files(files, f"{root}/site")
     feeds = LiveFeeds(served, f"{root}/polls", FetchOptions(allow_files=True))
-    producers.feed_to_topic_once(spark, feeds, topic, f"{root}/report", show_rows=0)
+    # The site keeps these bodies, so they need no archive.
+    producers.publish_polls(feeds.fetch(), topic, f"{root}/report")
     landing = Destination.below(f"{root}/consumer")
     return consumers.topic_to_csv_table(spark, topic, landing, consumers.PATIENT_INT, table)
 

@@ -6,7 +6,7 @@ folder, and the other feeds go on.
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from feedweir.operators.polls import (
     encode_polls,
     json_records,
     of_feeds,
+    preview_polls,
     rejected,
     relay_polls,
     usable,
@@ -26,35 +27,50 @@ from feedweir.sources.feeds import Feeds
 from feedweir.sources.topics import Topic
 from feedweir.streaming.runs import checkpoint_token
 from feedweir.tables.batches import append_batch
-from feedweir.workspace import cached
+from feedweir.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
 FIELDS_BY_KIND = {"patient": PATIENT_FIELDS_ID_FIRST, "employee": EMPLOYEE_FIELDS}
 
 
-def _report_rejected(outcomes: DataFrame, report: str, delivery: str) -> None:
+def fields_of_kinds(kinds: Collection[str]) -> dict[str, Sequence[str]]:
+    """The fields to publish for each of these kinds of record. An unknown kind is an error."""
+    unknown = set(kinds) - set(FIELDS_BY_KIND)
+    if unknown:
+        raise ValueError(f"no fields are known for records of kind {', '.join(sorted(unknown))}")
+    return {kind: FIELDS_BY_KIND[kind] for kind in kinds}
+
+
+def report_rejected(outcomes: DataFrame, report: str, delivery: str) -> None:
+    """List the polls that have a `problem` in the `report` folder, once per `delivery`."""
     problems = append_batch(rejected(outcomes).hint("rebalance"), report, delivery)
     count = problems.count()
     if count:
         log.warning("unusable polls: %d, listed in %s", count, report)
 
 
-def _deliver(
-    outcomes: DataFrame,
+def _deliver(outcomes: DataFrame, topic: Topic, report: str, delivery: str | None = None) -> None:
+    """Publish the messages among `outcomes` and report the rest, which reads them twice."""
+    delivery = delivery or uuid.uuid4().hex
+    topic.publish(usable(outcomes), delivery)
+    report_rejected(outcomes, report, delivery)
+
+
+def publish_polls(
+    polls: DataFrame,
     topic: Topic,
     report: str,
-    delivery: str | None = None,
-    show_fields: Sequence[str] = (),
-    show_rows: int = 0,
-) -> None:
-    """Publish the messages among `outcomes` and report the rest, parsing each body only once."""
-    delivery = delivery or uuid.uuid4().hex
-    with cached(outcomes):
-        topic.publish(usable(outcomes), delivery)
-        _report_rejected(outcomes, report, delivery)
-        if show_rows:
-            parse_json_strings(usable(outcomes), show_fields).show(show_rows)
+    fields: Sequence[str] = PATIENT_FIELDS,
+    key: str | None = ID,
+) -> DataFrame:
+    """Publish `fields` of every record of any number of polls, and return the messages.
+
+    These are stored first, so that each body is parsed once and nothing is held in memory.
+    """
+    outcomes = materialize(encode_polls(polls, fields, key))
+    _deliver(outcomes, topic, report)
+    return usable(outcomes)
 
 
 def feed_to_topic_once(
@@ -66,8 +82,9 @@ def feed_to_topic_once(
     show_rows: int = 10,
 ) -> None:
     """Poll each feed once, publish `fields` of every record under its ID, and show a few."""
-    outcomes = encode_polls(feeds.poll_once(spark), fields, key=ID)
-    _deliver(outcomes, topic, report, show_fields=fields, show_rows=show_rows)
+    messages = publish_polls(feeds.poll_once(spark), topic, report, fields)
+    if show_rows:
+        parse_json_strings(messages, fields).show(show_rows)
 
 
 def feed_to_topic(
@@ -79,16 +96,22 @@ def feed_to_topic(
     fields: Sequence[str],
     pause_seconds: float,
     max_polls: int | None = None,
+    previews: str | None = None,
 ) -> StreamingQuery:
     """Poll until stopped, or `max_polls` times, publishing `fields` of every record under its ID.
 
     Every poll publishes all of its records again. After a stop, the same checkpoint goes on with
-    the first poll that wasn't published.
+    the first poll that wasn't published. Given a `previews` folder, the first ten records of every
+    poll are added to it as fetched and as selected, and those of a batch's first poll are printed.
     """
     token = checkpoint_token(spark, checkpoint)
 
     def publish(polls: DataFrame, batch_id: int) -> None:
-        _deliver(encode_polls(polls, fields, key=ID), topic, report, f"{token}-{batch_id}")
+        delivery = f"{token}-{batch_id}"
+        if previews:
+            append_batch(preview_polls(polls, fields), previews, delivery).show(truncate=200)
+        with cached(encode_polls(polls, fields, key=ID)) as outcomes:
+            _deliver(outcomes, topic, report, delivery)
 
     return feeds.keep_polling(spark, publish, checkpoint, pause_seconds, max_polls)
 
@@ -100,10 +123,12 @@ def patient_feed_to_topic(
     report: str,
     checkpoint: str,
     pause_seconds: float = 10,
+    previews: str | None = None,
 ) -> StreamingQuery:
     """The main producer: publish patient records, ID first and without the label, until stopped."""
+    fields = PATIENT_FIELDS_ID_FIRST
     return feed_to_topic(
-        spark, feeds, topic, report, checkpoint, PATIENT_FIELDS_ID_FIRST, pause_seconds
+        spark, feeds, topic, report, checkpoint, fields, pause_seconds, previews=previews
     )
 
 
@@ -144,30 +169,25 @@ def deliver_feeds(
     max_polls: int | None = None,
 ) -> StreamingQuery:
     """Poll patient and employee feeds in one stream, each into the topic of its `record_kind`."""
-    unknown = set(topics) - set(FIELDS_BY_KIND)
-    if unknown:
-        raise ValueError(f"no fields are known for records of kind {', '.join(sorted(unknown))}")
-    token = checkpoint_token(spark, checkpoint)
+    fields, token = fields_of_kinds(topics), checkpoint_token(spark, checkpoint)
 
     def publish(polls: DataFrame, batch_id: int) -> None:
         for kind, topic in topics.items():
             of_kind = of_feeds(polls, feeds.feeds.where(F.col("record_kind") == kind))
-            outcomes = encode_polls(of_kind, FIELDS_BY_KIND[kind], key=ID)
-            _deliver(outcomes, topic, report, f"{token}-{batch_id}-{kind}")
+            with cached(encode_polls(of_kind, fields[kind], key=ID)) as outcomes:
+                _deliver(outcomes, topic, report, f"{token}-{batch_id}-{kind}")
 
     return feeds.keep_polling(spark, publish, checkpoint, pause_seconds, max_polls)
 
 
 def publish_field(polls: DataFrame, field: str, topic: Topic, report: str) -> None:
     """Publish one field of every record in a JSON envelope, without a key."""
-    _deliver(encode_polls(polls, [field]), topic, report)
+    publish_polls(polls, topic, report, [field], key=None)
 
 
 def relay_raw(polls: DataFrame, topic: Topic, report: str) -> None:
     """Forward each fetched body, unparsed, as one message without a key."""
-    outcomes, delivery = relay_polls(polls), uuid.uuid4().hex
-    topic.publish(usable(outcomes), delivery)
-    _report_rejected(outcomes, report, delivery)
+    _deliver(relay_polls(polls), topic, report)
 
 
 def publish_keyed(rows: DataFrame, fields: Sequence[str], topic: Topic, key: str = ID) -> None:
@@ -188,5 +208,5 @@ def store_records(polls: DataFrame, schema: Schema, folder: str, report: str) ->
     """
     delivery = uuid.uuid4().hex
     outcomes = append_batch(json_records(polls, schema), folder, delivery)
-    _report_rejected(outcomes, report, delivery)
+    report_rejected(outcomes, report, delivery)
     return usable(outcomes)

@@ -1,20 +1,19 @@
-"""What a history of polls says about the feeds: outages, cadence, drift and changed records."""
+"""What a history of polls says about the feeds: outages, cadence and drift."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.binding import let
 from feedweir.functions.json_values import array_texts
-from feedweir.functions.text import exact_integer, number
 from feedweir.operators.ordered import BlockedWindow
-from feedweir.operators.polls import fetch_problem, inferred_fields, parse_polls, usable
-from feedweir.schemas import ID, PATIENT_FIELDS, PATIENT_TEXTS, POLL_ADDRESS, POLL_ORDER
+from feedweir.operators.polls import fetch_problem, inferred_fields, parse_polls
+from feedweir.schemas import POLL_ADDRESS, POLL_ORDER
 from feedweir.workspace import materialize
 
 _POLL_BLOCK_BITS = 10
 
 
-def _in_poll_order() -> BlockedWindow:
+def in_poll_order() -> BlockedWindow:
+    """Each feed's polls in order, in blocks of turns and of one turn's retries."""
     turns = F.shiftright("poll_no", _POLL_BLOCK_BITS)
     retries = F.struct("poll_no", F.shiftright("poll_id", _POLL_BLOCK_BITS))
     return BlockedWindow(["feed_id"], POLL_ORDER, turns, retries)
@@ -30,7 +29,7 @@ def feed_health(feeds: DataFrame, polls: DataFrame) -> DataFrame:
         F.when(is_good, F.col("fetched_at")).alias("good_at"),
     )
     # Polls with equally many good ones before them are an outage and the poll that ended it.
-    numbered = _in_poll_order().with_sum_before(materialize(verdicts), F.col("good"), "stretch")
+    numbered = in_poll_order().with_sum_before(materialize(verdicts), F.col("good"), "stretch")
     stretches = numbered.groupBy("feed_id", "stretch").agg(
         F.count("*").alias("polls"),
         F.sum("good").alias("good"),
@@ -55,7 +54,7 @@ def schema_drift(polls: DataFrame) -> DataFrame:
 
     described = parse_polls(polls, convert=schema).dropna(subset="content")
     schemas = described.select(*POLL_ADDRESS, F.col("content").alias("fields"))
-    linked = _in_poll_order().with_neighbours(schemas, "fields")
+    linked = in_poll_order().with_neighbours(schemas, "fields")
     names = F.array_union("previous.fields.field_name", "fields.field_name")
     changed = linked.where(F.col("fields") != F.col("previous.fields")).select(
         "feed_id",
@@ -74,58 +73,6 @@ def schema_drift(polls: DataFrame) -> DataFrame:
     return types.where(~F.col("old_type").eqNullSafe(F.col("new_type")))
 
 
-def _patient_entry(record: Column, place: Column) -> Column:
-    """A record's id and place, and its other fields as a text in which `85` equals `85.0`."""
-
-    def as_number(text: Column) -> Column:
-        # Adding zero turns -0.0 into 0.0.
-        return (number(text) + 0.0).cast("string")
-
-    numeric = (record[field] for field in PATIENT_FIELDS if field not in (ID, *PATIENT_TEXTS))
-    texts = F.array(*(record[field] for field in PATIENT_TEXTS))
-    content = F.to_json(F.concat(F.transform(F.array(*numeric), as_number), texts))
-    return F.struct(
-        let(record[ID], exact_integer).alias("id"), place.alias("place"), content.alias("content")
-    )
-
-
-def _last_of_each_id(entries: Column) -> Column:
-    def is_last(entry: Column, place: Column) -> Column:
-        return entry["id"].isNotNull() & ~entry["id"].eqNullSafe(F.get(entries, place + 1)["id"])
-
-    return F.filter(entries, is_last)
-
-
-def _snapshot(records: Column) -> Column:
-    """`<id>:<content>` of the last record of each id."""
-    entries = let(F.sort_array(F.transform(records, _patient_entry)), _last_of_each_id)
-    return F.transform(entries, lambda entry: F.concat_ws(":", entry["id"], entry["content"]))
-
-
-def patient_changes(polls: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes between consecutive complete polls of each patient feed.
-
-    A poll stays one row, which meets its predecessor in a window and is compared with it as a set.
-    Only the few records that differ are ever exploded and shuffled on their own.
-    """
-    complete = usable(parse_polls(polls, PATIENT_FIELDS, array_texts, convert=_snapshot))
-    snapshots = complete.select(*POLL_ADDRESS, F.col("content").alias("snapshot"))
-    linked = _in_poll_order().with_neighbours(snapshots, "snapshot")
-
-    new, old = F.col("snapshot"), F.coalesce("previous.snapshot", F.array())
-    sides = F.create_map(
-        F.lit("insert"), F.array_except(new, old), F.lit("delete"), F.array_except(old, new)
-    )
-    differing = linked.select("feed_id", "poll_id", F.explode(sides).alias("side", "entries"))
-    record_id = F.substring_index("entry", ":", 1).cast("bigint").alias("id")
-    change = F.when(F.count("*") > 1, "update").otherwise(F.min("side")).alias("change")
-    return (
-        differing.withColumn("entry", F.explode("entries"))
-        .groupBy("feed_id", "poll_id", record_id)
-        .agg(change)
-    )
-
-
 def poll_cadence(feeds: DataFrame, polls: DataFrame) -> DataFrame:
     """Each feed's real pauses against its configured one, and how many polls brought nothing new.
 
@@ -136,7 +83,7 @@ def poll_cadence(feeds: DataFrame, polls: DataFrame) -> DataFrame:
     listed = feeds.select("feed_id", "pause_seconds")
     answers = polls.select(*POLL_ADDRESS, "fetched_at", digest.alias("digest"))
     scheduled = answers.join(listed, "feed_id")
-    linked = _in_poll_order().with_neighbours(scheduled, "fetched_at", "digest")
+    linked = in_poll_order().with_neighbours(scheduled, "fetched_at", "digest")
     pause = (F.col("fetched_at") - F.col("previous.fetched_at")).cast("decimal(20,6)")
     measured = linked.groupBy("feed_id").agg(
         F.count("*").alias("polls"),

@@ -30,7 +30,6 @@ from feedweir.operators.records import flatten_struct
 from feedweir.schemas import POLL_ADDRESS, Schema
 
 _HTTP_OK = 200
-_MOST_FIELDS = 1000
 
 
 def fetch_problem() -> Column:
@@ -105,6 +104,10 @@ def _field_type(records: Column, field: Column) -> Column:
     return inference.widest(F.transform(tokens, token_rank))
 
 
+def _named_fields(records: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(records, F.map_keys))))
+
+
 def inferred_fields(records: Column) -> Column:
     """Each `field_name` that a poll's records name, with its `inferred_type`, sorted by name."""
 
@@ -112,8 +115,7 @@ def inferred_fields(records: Column) -> Column:
         inferred_type = inference.type_name(_field_type(records, name))
         return F.struct(name.alias("field_name"), inferred_type.alias("inferred_type"))
 
-    names = F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
-    return F.transform(F.sort_array(names), describe)
+    return F.transform(_named_fields(records), describe)
 
 
 def inferred_schemas(polls: DataFrame) -> DataFrame:
@@ -123,17 +125,18 @@ def inferred_schemas(polls: DataFrame) -> DataFrame:
     )
 
 
-def common_schema(polls: DataFrame) -> dict[str, str]:
+def common_schema(polls: DataFrame, max_fields: int | None = None) -> dict[str, str]:
     """One schema for all good polls: every field by name, with the widest type that it had.
 
-    A stream needs a fixed schema, and this finds one from a first look at its feeds.
+    A stream needs a fixed schema, and this finds one from a first look at its feeds. With
+    `max_fields`, records that use data for their names raise an error instead of filling memory.
     """
     records = usable(parse_polls(polls)).select(F.explode("content").alias("record"))
     tokens = records.select(F.explode("record").alias("field", "token"))
     types = tokens.groupBy("field").agg(inference.type_name(F.max(token_rank(F.col("token")))))
-    fields = types.take(_MOST_FIELDS + 1)
-    if len(fields) > _MOST_FIELDS:
-        raise ValueError(f"the records name over {_MOST_FIELDS} fields; declare those to keep")
+    fields = types.collect() if max_fields is None else types.take(max_fields + 1)
+    if max_fields is not None and len(fields) > max_fields:
+        raise ValueError(f"the records name over {max_fields} fields; declare those to keep")
     return dict(sorted(fields))
 
 
@@ -150,28 +153,37 @@ def json_records(polls: DataFrame, schema: Schema | None = None) -> DataFrame:
     return records.select(*POLL_ADDRESS, "problem", F.col("item_no").alias("record_no"), *typed)
 
 
-def _messages(rows: Column, fields: Sequence[str], key: str | None) -> Column:
-    """The messages of one poll, whose records are given as arrays of the tokens of `fields`."""
+def _laid_out(records: Column, fields: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """`body(layout, rows)`: each field's `label` and `type`, and each record's tokens in turn."""
+
+    def with_rows(rows: Column) -> Column:
+        def describe(name: Column, place: Column) -> Column:
+            label = F.concat(json_string(name), F.lit(":"))
+            return F.struct(label.alias("label"), _field_type(rows, place).alias("type"))
+
+        return let(F.transform(fields, describe), lambda layout: body(layout, rows))
 
-    def describe(name: Column, place: Column) -> Column:
-        label = F.concat(json_string(name), F.lit(":"))
-        return F.struct(label.alias("label"), _field_type(rows, place).alias("type"))
+    def tokens(record: Column) -> Column:
+        return F.transform(fields, lambda field: record[field])
 
+    return let(F.transform(records, tokens), with_rows)
+
+
+def _json_record(layout: Column, row: Column) -> Column:
     def member(field: Column, token: Column) -> Column:
         return F.concat(field["label"], inferred_json(token, field["type"]))
 
-    def message(layout: Column, row: Column) -> Column:
-        key_text = F.lit(None)
-        if key is not None:
-            place = fields.index(key)
-            key_text = inferred_text(row[place], layout[place]["type"])
-        value = json_object(F.zip_with(layout, row, member))
-        return F.struct(message_key(key_text).alias("msg_key"), value.alias("msg_value"))
+    return json_object(F.zip_with(layout, row, member))
 
-    return let(
-        F.transform(F.lit(list(fields)), describe),
-        lambda layout: F.transform(rows, lambda row: message(layout, row)),
-    )
+
+def encode_records(records: Column, fields: Column, first: int | None = None) -> Column:
+    """`fields` of a poll's records, or of its `first` few, as JSON with the whole poll's types."""
+
+    def encode(layout: Column, rows: Column) -> Column:
+        wanted = rows if first is None else F.slice(rows, 1, first)
+        return F.transform(wanted, lambda row: _json_record(layout, row))
+
+    return _laid_out(records, fields, encode)
 
 
 def encode_polls(polls: DataFrame, fields: Sequence[str], key: str | None = None) -> DataFrame:
@@ -183,17 +195,45 @@ def encode_polls(polls: DataFrame, fields: Sequence[str], key: str | None = None
     if key is not None and key not in fields:
         raise ValueError(f"the key {key} must be one of the published fields")
 
-    def published_tokens(record: Column) -> Column:
-        return F.transform(F.lit(list(fields)), lambda field: record[field])
+    def message(layout: Column, row: Column) -> Column:
+        key_text = F.lit(None)
+        if key is not None:
+            place = fields.index(key)
+            key_text = inferred_text(row[place], layout[place]["type"])
+        value = _json_record(layout, row)
+        return F.struct(message_key(key_text).alias("msg_key"), value.alias("msg_value"))
 
     def encode(records: Column) -> Column:
-        selected = F.transform(records, published_tokens)
-        return let(selected, lambda rows: _messages(rows, fields, key))
+        return _laid_out(
+            records,
+            F.lit(list(fields)),
+            lambda layout, rows: F.transform(rows, lambda row: message(layout, row)),
+        )
 
     messages = _explode_content(parse_polls(polls, fields, convert=encode))
     return messages.select(*POLL_ADDRESS, "problem", "item.*")
 
 
+def preview_polls(polls: DataFrame, fields: Sequence[str], count: int = 10) -> DataFrame:
+    """The first `count` records of each poll: its address, `stage, record_no, record_json`.
+
+    A good poll shows at the stage `fetched` with every field that it names, and a complete one
+    again at `selected` with just `fields`, as they are published.
+    """
+
+    def stages(records: Column) -> Column:
+        fetched = let(_named_fields(records), lambda names: encode_records(records, names, count))
+        is_complete = _content_problem(records, fields).isNull()
+        selected = F.when(is_complete, encode_records(records, F.lit(list(fields)), count))
+        return F.create_map(F.lit("fetched"), fetched, F.lit("selected"), selected)
+
+    staged = parse_polls(polls, convert=stages).select(
+        *POLL_ADDRESS, F.explode("content").alias("stage", "records")
+    )
+    shown = staged.select("*", F.posexplode("records").alias("record_no", "record_json"))
+    return shown.drop("records").withColumn("record_no", F.col("record_no") + 1)
+
+
 def relay_polls(polls: DataFrame) -> DataFrame:
     """Each body, unparsed, as one message without a key; a failed fetch gives a `problem` row."""
     return polls.select(

@@ -15,6 +15,7 @@ from feedweir.functions.messages import payload_text
 from feedweir.functions.text import exact_integer, number, whole_number
 from feedweir.operators.ordered import last_per_key
 from feedweir.operators.records import message_json, parse_json_strings
+from feedweir.operators.repairs import with_repair
 from feedweir.schemas import (
     HISTORY_FIELDS,
     ID,
@@ -80,15 +81,19 @@ def _verdict() -> Column:
     return verdict.otherwise(VALID)
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
+def validate_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Each message's `verdict`, with its fields if it is valid and with its raw bytes if not.
 
     The verdict is the first fault found: `unreadable`, `no_id`, `key_mismatch`, `bad_measure` or
-    `bad_flag`. A missing measure or flag is no fault.
+    `bad_flag`. A missing measure or flag is no fault. If `strict`, a message without a fault is
+    still `irregular` if a repair would change it: typed consumers would lose one of its fields.
     """
     parsed = parse_json_strings(messages, PATIENT_FIELDS, keep=messages.columns)
-    is_valid = F.col("verdict") == VALID
-    return parsed.withColumn("verdict", _verdict()).select(
+    judged, is_valid = parsed.withColumn("verdict", _verdict()), F.col("verdict") == VALID
+    if strict:
+        irregular = F.when(is_valid & F.col("repair.changed"), "irregular")
+        judged = with_repair(judged).withColumn("verdict", irregular.otherwise(F.col("verdict")))
+    return judged.select(
         *MESSAGE_ADDRESS,
         "sent_at",
         "verdict",
@@ -96,3 +101,21 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         F.when(~is_valid, F.col("msg_key")).alias("raw_key"),
         F.when(~is_valid, F.col("msg_value")).alias("raw_value"),
     )
+
+
+def retry_messages(held: DataFrame) -> DataFrame:
+    """Repair each `raw_key` and `raw_value` and validate it again.
+
+    `replayed` says whether it is valid now. `msg_key` and `msg_value` are the repaired bytes if so,
+    and the raw ones if not.
+    """
+    names = {"msg_key": "raw_key", "msg_value": "raw_value"}
+    repaired = with_repair(held.withColumns({name: F.col(raw) for name, raw in names.items()}))
+    repaired = repaired.withColumns({name: F.col("repair")[name] for name in names})
+    parsed = parse_json_strings(repaired, PATIENT_FIELDS, keep=repaired.columns)
+    payloads = (
+        F.when(F.col("replayed"), F.col(name)).otherwise(F.col(raw)).alias(name)
+        for name, raw in names.items()
+    )
+    judged = parsed.withColumn("replayed", _verdict() == VALID)
+    return judged.select(*MESSAGE_ADDRESS, "replayed", *payloads)

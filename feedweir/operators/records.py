@@ -53,11 +53,6 @@ def encode_json(rows: DataFrame, key: str | None = None) -> DataFrame:
     )
 
 
-def wrap_field(rows: DataFrame, field: str) -> DataFrame:
-    """One message without a key per row, holding only `field`."""
-    return encode_json(select_fields(rows, [field]))
-
-
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """`messages` with key and value as text."""
     return messages.withColumns(

@@ -67,18 +67,16 @@ def sightings(messages: DataFrame, is_probe: bool) -> DataFrame:
     return messages.select(*MESSAGE_ADDRESS, "sent_at", digest, F.lit(is_probe).alias("is_probe"))
 
 
-def sightings_near(new: DataFrame, earlier: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
-    """The `earlier` sightings that a `new` one can match, and those needed to count them afresh."""
-    reach = 2 * tolerance_seconds
-    # Constant limits let the scan skip all files outside the time range of the new sightings.
-    ends = (F.min("sent_at") - seconds(reach), F.max("sent_at") + seconds(reach))
-    limits = new.agg(*(end.cast("string") for end in ends)).first()
-    in_range = F.col("sent_at").between(*(F.lit(limit).cast("timestamp_ntz") for limit in limits))
-
-    slot = time_slot(F.col("sent_at"), reach)
-    wanted = new.select("digest", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    slotted = earlier.where(in_range).withColumn("slot", slot)
-    return slotted.join(wanted.distinct(), ["digest", "slot"], "left_semi").drop("slot")
+def with_slot(seen: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
+    """Add each sighting's `slot` of time, which is as wide as a probe's whole range."""
+    return seen.withColumn("slot", time_slot(F.col("sent_at"), 2 * tolerance_seconds))
+
+
+def slots_near(new: DataFrame) -> DataFrame:
+    """`digest, slot` of the sightings that a `new` one can match, or that count towards those."""
+    slot = F.col("slot")
+    around = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
+    return new.dropna(subset="digest").select("digest", around).distinct()
 
 
 def _matches_by_moment(seen: DataFrame, tolerance_seconds: int) -> DataFrame:

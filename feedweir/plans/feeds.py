@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from feedweir.functions.json_values import array_texts
 from feedweir.jobs.producers import FIELDS_BY_KIND, store_records
 from feedweir.operators import feed_audit
-from feedweir.operators.polls import inferred_schemas, parse_polls, rejected
+from feedweir.operators.polls import inferred_schemas, parse_polls, rejected, usable
 from feedweir.operators.records import lower_case_columns
-from feedweir.schemas import PATIENT_FEED_SCHEMA
+from feedweir.operators.snapshots import poll_snapshots, snapshot_changes
+from feedweir.schemas import PATIENT_FEED_SCHEMA, PATIENT_FIELDS
 from feedweir.sources.dataset import Dataset
 from feedweir.workspace import Workspace
 
@@ -30,7 +31,8 @@ def feed_records_declared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes hidden in the patient feeds' repeated full snapshots."""
-    return feed_audit.patient_changes(Dataset(spark, data_dir).polls("patient"))
+    snapshots = poll_snapshots(Dataset(spark, data_dir).polls("patient"), PATIENT_FIELDS)
+    return snapshot_changes(usable(snapshots)).select("feed_id", "poll_id", "id", "change")
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

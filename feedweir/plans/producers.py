@@ -3,13 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.jobs import producers
+from feedweir.jobs import changes, producers
 from feedweir.operators.records import decode_payloads
 from feedweir.schemas import HISTORY_FIELDS
 from feedweir.sources.dataset import Dataset
 from feedweir.sources.topics import FolderTopic
+from feedweir.tables.batches import read_batches
 from feedweir.workspace import Workspace
 
 
@@ -52,6 +54,25 @@ def patient_feed_to_topic_endless(spark: SparkSession, data_dir: str) -> DataFra
     return _replay(spark, data_dir, "patient", producers.patient_feed_to_topic)
 
 
+def feed_poll_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten records of every poll, as fetched and as selected, while the main producer publishes."""
+    run, feeds = _Run(spark, "patient"), Dataset(spark, data_dir).recorded_feeds("patient")
+    previews = Workspace(spark, "previews").path("records")
+    producers.patient_feed_to_topic(
+        spark, feeds, run.topic, run.report, run.checkpoint, previews=previews
+    ).awaitTermination()
+    return read_batches(spark, previews).drop("feed_id", "poll_no")
+
+
+def feed_changes_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish only the inserts, updates and tombstones between polls, to a topic for each kind."""
+    run, feeds = _Run(spark, "changes"), Dataset(spark, data_dir).recorded_feeds()
+    topics = {kind: FolderTopic(run.topic.path, kind) for kind in producers.FIELDS_BY_KIND}
+    changes.publish_changes(spark, feeds, topics, run.report, run.checkpoint).awaitTermination()
+    published = decode_payloads(FolderTopic(run.topic.path).read(spark))
+    return published.select(F.col("topic").alias("record_kind"), "msg_key", "msg_value")
+
+
 def employee_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every poll of the employee feeds until the recording ends."""
     return _replay(spark, data_dir, "employee", producers.employee_feed_to_topic)

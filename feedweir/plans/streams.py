@@ -10,12 +10,16 @@ from feedweir.operators.readings import VALID, history_records
 from feedweir.operators.records import decode_payloads
 from feedweir.schemas import MEASURES, MESSAGE_ADDRESS, PATIENT_FLAGS, column_names
 from feedweir.sources.dataset import LIVE_TOPIC, TRIAL_TOPIC, Dataset
+from feedweir.sources.parquet import rows_per_batch
+from feedweir.sources.topics import FolderTopic
 from feedweir.streaming import monitors, patients, routing
 from feedweir.streaming.runs import Destination
 from feedweir.streaming.sinks import read_landed
 from feedweir.tables.batches import read_batches
 from feedweir.workspace import Workspace
 
+_TYPICAL_MESSAGE_BYTES = 256
+
 
 def _patient_stream(
     spark: SparkSession, data_dir: str, topic: str | None = None, **needs: bool
@@ -59,6 +63,16 @@ def patient_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.unionByName(clean, allowMissingColumns=True)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold back faulty and irregular messages, and publish again those that a repair mends."""
+    checked, outcomes = _output(spark, "checked"), _output(spark, "outcomes")
+    messages = _patient_stream(spark, data_dir)
+    routing.quarantine_invalid(messages, checked, strict=True).awaitTermination()
+    topic = FolderTopic.create(spark, Workspace(spark, "replay").path("topic"), "patients_mended")
+    routing.replay_quarantine(spark, checked.folder, topic, outcomes).awaitTermination()
+    return decode_payloads(read_batches(spark, outcomes.folder))
+
+
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each distinct message once, dropping the copies that repeated polls made."""
     output = _output(spark, "first_sightings")
@@ -89,7 +103,8 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that came over ten minutes after newer ones, to size how long windows must wait."""
     output = _output(spark, "late")
     messages = _patient_stream(spark, data_dir, parsed=False, in_order=True)
-    monitors.flag_late_messages(messages, output).awaitTermination()
+    slice_rows = rows_per_batch(spark, _TYPICAL_MESSAGE_BYTES)
+    monitors.flag_late_messages(messages, output, slice_rows=slice_rows).awaitTermination()
     return read_batches(spark, output.folder)
 
 
@@ -132,7 +147,8 @@ def stream_glucose_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert each time that a live patient's blood glucose rises to 200 or more."""
     output = _output(spark, "alerts")
     messages = _patient_stream(spark, data_dir, LIVE_TOPIC, in_order=True)
-    patients.raise_glucose_alerts(messages, output).awaitTermination()
+    slice_rows = rows_per_batch(spark, _TYPICAL_MESSAGE_BYTES)
+    patients.raise_glucose_alerts(messages, output, slice_rows=slice_rows).awaitTermination()
     return read_batches(spark, output.folder).drop("topic")
 
 

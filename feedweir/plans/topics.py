@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.jobs.loads import store_version
 from feedweir.operators import sketches, topic_audit
+from feedweir.operators.latency import delivery_latency
 from feedweir.schemas import PATIENT_FIELDS
 from feedweir.sources.dataset import Dataset
 from feedweir.workspace import Workspace
@@ -35,6 +36,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consumer_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer and day, how long messages took from being sent to being committed."""
+    offsets = Dataset(spark, data_dir).table("consumer_offsets")
+    return delivery_latency(offsets, _messages(spark, data_dir))
+
+
 def consumer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each consumer last got further in each partition, to tell stuck from slow."""
     return topic_audit.consumer_progress(Dataset(spark, data_dir).table("consumer_offsets"))

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from feedweir.operators.polls import of_feeds
 from feedweir.schemas import MESSAGE_SCHEMA, PATIENT_FEED_SCHEMA, POLL_SCHEMA, SOURCE_HEADER
 from feedweir.sources.feeds import RecordedFeeds
-from feedweir.sources.parquet import bounded_batches, read_parquet, tasks_for_parsing
+from feedweir.sources.parquet import bounded_batches, read_parquet
 from feedweir.sources.topics import FolderTopic
 
 LIVE_TOPIC = "patients_live"
 TRIAL_TOPIC = "patients_trial"
 
+# For a dataset with fewer splits than cores: how many tasks to spread a table over for parsing.
+PARSE_TASKS_SETTING = "spark.feedweir.parseTasks"
+
 _LINES = {"file_id": "bigint", "line_no": "bigint", "line_text": "string"}
 
 TABLES = {
@@ -62,12 +65,13 @@ class Dataset:
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def _tasks(self, table: str, parsed: bool = True) -> int | None:
-        return tasks_for_parsing(self.spark, self._path(table)) if parsed else None
+    def _tasks(self, parsed: bool = True) -> int | None:
+        tasks = self.spark.conf.get(PARSE_TASKS_SETTING, None)
+        return int(tasks) if tasks and parsed else None
 
     def table(self, name: str, parsed: bool = False) -> DataFrame:
-        """A table. Set `parsed` if its rows are about to be parsed, so that all cores take part."""
-        return read_parquet(self.spark, self._path(name), TABLES[name], self._tasks(name, parsed))
+        """A table. If its rows are about to be `parsed`, `PARSE_TASKS_SETTING` applies to it."""
+        return read_parquet(self.spark, self._path(name), TABLES[name], self._tasks(parsed))
 
     def patient_messages(self, topic: str) -> DataFrame:
         """The messages of one patient topic, ready to be parsed."""
@@ -79,17 +83,16 @@ class Dataset:
         """One of the patient topics, or all of them together.
 
         An archive's files are in no particular order, so a stream that needs its batches
-        `in_order` of offsets gets all files that are waiting as one batch.
+        `in_order` of offsets gets all files that are waiting at once, to cut them into slices.
         """
         options = {} if in_order else bounded_batches(self.spark)
-        table = "patient_messages"
-        return FolderTopic(self._path(table), name, self._tasks(table, parsed), options=options)
+        path = self._path("patient_messages")
+        return FolderTopic(path, name, self._tasks(parsed), options=options)
 
     def employee_topic(self) -> FolderTopic:
         """The topic that the employee producer shares with others."""
         options = bounded_batches(self.spark)
-        table = "employee_messages"
-        return FolderTopic(self._path(table), tasks=self._tasks(table), options=options)
+        return FolderTopic(self._path("employee_messages"), tasks=self._tasks(), options=options)
 
     def feeds(self, record_kind: str) -> DataFrame:
         """The feeds that serve one kind of record."""
@@ -99,8 +102,7 @@ class Dataset:
         """Every recorded poll of the feeds that serve one kind of record."""
         return of_feeds(self.table("feed_polls", parsed=True), self.feeds(record_kind))
 
-    def recorded_feeds(self, record_kind: str) -> RecordedFeeds:
-        """The feeds that serve one kind of record, answering as they once did."""
-        return RecordedFeeds(
-            self.feeds(record_kind), self._path("feed_polls"), self._tasks("feed_polls")
-        )
+    def recorded_feeds(self, record_kind: str | None = None) -> RecordedFeeds:
+        """All feeds, or those that serve one kind of record, answering as they once did."""
+        feeds = self.feeds(record_kind) if record_kind else self.table("feeds")
+        return RecordedFeeds(feeds, self._path("feed_polls"), self._tasks())

@@ -3,27 +3,33 @@
 Both hand out polls with the columns of `POLL_SCHEMA`, so a producer can't tell them apart.
 """
 
+import dataclasses
 import math
 import threading
 import time
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir import storage
 from feedweir.operators.ordered import first_per_key
 from feedweir.operators.polls import of_feeds
-from feedweir.schemas import POLL_ORDER, POLL_SCHEMA
-from feedweir.sources.parquet import bounded_batches, read_parquet, stream_parquet
+from feedweir.schemas import POLL_ADDRESS, POLL_ORDER, POLL_SCHEMA
+from feedweir.sources.parquet import bounded_batches, read_parquet, rows_per_batch, stream_parquet
 from feedweir.sources.web import FetchOptions, http_snapshot
 from feedweir.streaming.runs import BatchHandler, checkpoint_token, scheduled
+from feedweir.streaming.slices import in_slices
 from feedweir.tables.batches import append_batch
+from feedweir.workspace import materialize
 
 _COMMIT_CHECK_SECONDS = 0.05
+_TYPICAL_BODY_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
@@ -50,20 +56,32 @@ class Feeds(ABC):
         `max_polls` counts the turns since the checkpoint was new, failed ones included.
         """
 
+    def in_order(self) -> Self:
+        """The same feeds, such that no batch has a poll that precedes one of an earlier batch."""
+        return self
+
 
 @dataclass(frozen=True)
 class RecordedFeeds(Feeds):
     """The answers of `feeds` as they were recorded at `path`, replayed without pauses.
 
     A large recording is replayed in bounded batches; `tasks` spreads a small one over that many.
+    With `slice_rows`, the batches are slices of that many polls in poll order.
     """
 
     path: str
     tasks: int | None = None
+    slice_rows: int | None = None
+
+    def in_order(self) -> Self:
+        rows = self.slice_rows or rows_per_batch(self.feeds.sparkSession, _TYPICAL_BODY_BYTES)
+        return dataclasses.replace(self, slice_rows=rows)
 
     def poll_once(self, spark: SparkSession) -> DataFrame:
         polls = read_parquet(spark, self.path, POLL_SCHEMA)
-        return of_feeds(first_per_key(polls, ["feed_id"], POLL_ORDER), self.feeds)
+        addresses = of_feeds(polls.select(*POLL_ADDRESS), self.feeds)
+        firsts = materialize(first_per_key(addresses, ["feed_id"], POLL_ORDER))
+        return polls.join(firsts, list(POLL_ADDRESS), "left_semi")
 
     def keep_polling(
         self,
@@ -73,7 +91,9 @@ class RecordedFeeds(Feeds):
         pause_seconds: float,
         max_polls: int | None = None,
     ) -> StreamingQuery:
-        recorded = stream_parquet(spark, self.path, POLL_SCHEMA, self.tasks, bounded_batches(spark))
+        options = {} if self.slice_rows else bounded_batches(spark)
+        recorded = stream_parquet(spark, self.path, POLL_SCHEMA, self.tasks, options)
+        handle = in_slices(handle, checkpoint, POLL_ADDRESS, self.slice_rows)
         polls = of_feeds(recorded, self.feeds)
         if max_polls is not None:
             polls = polls.where(F.col("poll_no") <= max_polls)
@@ -120,31 +140,61 @@ class _Turns:
                 time.sleep(_COMMIT_CHECK_SECONDS)
 
 
+class _Timetable:
+    """Decides by the clock which feeds are due, so that slow turns don't stretch their pauses.
+
+    A feed's time is cut into periods of its `pause_seconds`, counted from the first turn, and it is
+    polled at the first turn within each. The time of every turn is kept in the checkpoint, so a
+    replayed turn picks the same feeds.
+    """
+
+    def __init__(self, checkpoint: str, clock: Callable[[], float], turn_seconds: float):
+        self._folder = f"{checkpoint}/clock"
+        self._clock = clock
+        self._turn_millis = max(int(turn_seconds * 1000), 1)
+
+    def due(self, feeds: DataFrame, turn: int) -> DataFrame:
+        """The feeds to poll at `turn`, with the number of their period as `poll_no`."""
+        spark, now = feeds.sparkSession, int(self._clock() * 1000)
+        # Spark starts turns on multiples of their length; a few milliseconds late is still on time.
+        storage.write_note(spark, f"{self._folder}/{turn}", str(now - now % self._turn_millis))
+        first, previous, current = (
+            int(storage.read_note(spark, f"{self._folder}/{number}"))
+            for number in (1, max(turn - 1, 1), turn)
+        )
+        pause = F.greatest((F.col("pause_seconds") * 1000.0).cast("bigint"), F.lit(1))
+        period, last_period = (
+            F.call_function("div", F.lit(moment - first), pause) for moment in (current, previous)
+        )
+        is_due = F.lit(turn == 1) | (period > last_period)
+        return feeds.where(is_due).withColumn("poll_no", period + 1)
+
+
 @dataclass(frozen=True)
 class LiveFeeds(Feeds):
     """Feeds (`feed_id`, `url`) that the executors fetch.
 
     A feed can't be asked for an earlier answer, so every answer is stored under `archive` before
-    anything reads it; a replayed batch gets the stored answers. With `own_schedule`, a feed sits
-    out turns until its own `pause_seconds` have passed.
+    anything reads it; a replayed batch gets the stored answers. With `own_schedule`, a feed is
+    polled once in each period of its own `pause_seconds`, as `clock` tells them.
     """
 
     archive: str
     options: FetchOptions = FetchOptions()
     own_schedule: bool = False
+    clock: Callable[[], float] = time.time
 
-    def _fetch(self, turn: int, turns_per_poll: Column) -> DataFrame:
-        turns_passed = F.lit(turn - 1).cast("bigint")
-        due = self.feeds.where(turns_passed % turns_per_poll == 0).select(
-            "feed_id",
-            "url",
-            (F.call_function("div", turns_passed, turns_per_poll) + 1).alias("poll_no"),
-            (turns_passed + 1).alias("poll_id"),
-        )
-        return http_snapshot(due, self.options).select(*POLL_SCHEMA, "error")
+    def fetch(self, turn: int = 1, timetable: _Timetable | None = None) -> DataFrame:
+        """The answers of one turn, not archived: every action on them fetches again."""
+        number = F.lit(turn).cast("bigint")
+        due = self.feeds.withColumns({"poll_no": number, "poll_id": number})
+        if timetable is not None:
+            due = timetable.due(due, turn)
+        answers = http_snapshot(due.select(*POLL_ADDRESS, "url"), self.options)
+        return answers.select(*POLL_SCHEMA, "error")
 
     def poll_once(self, spark: SparkSession) -> DataFrame:
-        return append_batch(self._fetch(1, F.lit(1)), self.archive, uuid.uuid4().hex)
+        return append_batch(self.fetch(), self.archive, uuid.uuid4().hex)
 
     def keep_polling(
         self,
@@ -154,18 +204,14 @@ class LiveFeeds(Feeds):
         pause_seconds: float,
         max_polls: int | None = None,
     ) -> StreamingQuery:
-        turns_per_poll = F.lit(1)
-        if self.own_schedule:
-            if pause_seconds <= 0:
-                raise ValueError("feeds on their own schedule need a pause above zero")
-            turns_per_poll = F.greatest(F.ceil(F.col("pause_seconds") / pause_seconds), F.lit(1))
+        timetable = _Timetable(checkpoint, self.clock, pause_seconds) if self.own_schedule else None
         turns = _Turns(spark, checkpoint, max_polls)
         token = checkpoint_token(spark, checkpoint)
 
         def poll(_tick: DataFrame, batch_id: int) -> None:
             turn = turns.take(batch_id)
             if turn is not None:
-                answers = self._fetch(turn, turns_per_poll)
+                answers = self.fetch(turn, timetable)
                 handle(append_batch(answers, self.archive, f"{token}-{turn}"), batch_id)
 
         ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

@@ -9,21 +9,9 @@ from feedweir import sql, storage
 from feedweir.schemas import Schema
 from feedweir.tables.batches import BATCH_COLUMN
 
-# Spark cuts no split smaller than this.
-_BYTES_THAT_FILL_A_CORE = 4 << 20
 _BATCH_BYTES_PER_CORE = 512 << 20
 
 
-def tasks_for_parsing(spark: SparkSession, path: str) -> int | None:
-    """How many tasks to spread `path` over before parsing it; None if its own splits will do.
-
-    Parsing costs far more than shuffling, so an input that is too small to give each core a
-    split is worth spreading. A large input is never shuffled for this.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return cores if storage.size_in_bytes(spark, path) < cores * _BYTES_THAT_FILL_A_CORE else None
-
-
 def bounded_batches(spark: SparkSession) -> dict[str, str]:
     """Source options that cut a backlog into batches of a few splits per core.
 
@@ -34,6 +22,11 @@ def bounded_batches(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def rows_per_batch(spark: SparkSession, row_bytes: int) -> int:
+    """How many rows of about this size make one of the `bounded_batches`."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE // row_bytes
+
+
 def _spread(rows: DataFrame, tasks: int | None) -> DataFrame:
     return rows if tasks is None else rows.repartition(tasks)
 

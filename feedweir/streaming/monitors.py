@@ -17,12 +17,14 @@ from feedweir.operators.resends import (
     merge_sessions,
     message_spans,
     sightings,
-    sightings_near,
+    slots_near,
+    with_slot,
 )
 from feedweir.operators.topic_audit import ingest_rate, late_messages
 from feedweir.schemas import MESSAGE_ADDRESS, PARTITION
 from feedweir.streaming.offsets import require_offset_order, require_offsets
 from feedweir.streaming.runs import Destination, state_on_disk
+from feedweir.streaming.slices import in_slices, job_name
 from feedweir.tables.batches import VersionedTable, append_batch
 from feedweir.workspace import cached
 
@@ -73,11 +75,15 @@ def _partition_heads(clocks: DataFrame) -> DataFrame:
 
 
 def flag_late_messages(
-    messages: DataFrame, destination: Destination, allowed_seconds: int = 600
+    messages: DataFrame,
+    destination: Destination,
+    allowed_seconds: int = 600,
+    slice_rows: int | None = None,
 ) -> StreamingQuery:
     """Append each message that comes over `allowed_seconds` after a newer one of its partition.
 
     One row per partition, with its last offset and newest time, stands in for all earlier batches.
+    For an archive that isn't in offset order, `slice_rows` replays each backlog `in_slices`.
     """
     heads = VersionedTable(destination.state("heads"), _partition_heads)
 
@@ -92,7 +98,8 @@ def flag_late_messages(
             heads.upsert(clocks, batch_id)
 
     stream = require_offsets(messages).select(*MESSAGE_ADDRESS, "sent_at")
-    return destination.each_batch(stream, "late messages", flag)
+    handle = in_slices(flag, destination.checkpoint, MESSAGE_ADDRESS, slice_rows)
+    return destination.each_batch(stream, job_name("late messages", slice_rows), handle)
 
 
 def _most_matches(counts: DataFrame) -> DataFrame:
@@ -113,20 +120,20 @@ def match_topics(
 
     A stream-stream join would form every pair, and would report an unmatched message only after a
     watermark had given up on it. Here it appears at once, and is revised if a match comes late.
+    Earlier messages are kept in the order of time, and a batch reads only the slots it touches.
     """
-    seen = VersionedTable(destination.state("sightings"))
+    seen = VersionedTable(destination.state("sightings"), sorted_by="slot")
     matches = matches_table(destination.folder)
 
     def count(new: DataFrame, batch_id: int) -> None:
-        earlier = seen.read(new.sparkSession, before=batch_id)
         with cached(new):
-            known = new
+            known, near = new, slots_near(new)
+            earlier = seen.look_up(near, before=batch_id)
             if earlier is not None:
-                known = new.unionByName(sightings_near(new, earlier, tolerance_seconds))
+                known = new.unionByName(earlier.join(near, ["digest", "slot"], "left_semi"))
             matches.upsert(count_matches(known, tolerance_seconds), batch_id)
             seen.upsert(new, batch_id)
 
     both = sightings(probes, is_probe=True).unionByName(sightings(others, is_probe=False))
-    return destination.each_batch(
-        require_offsets(both), f"matches within {tolerance_seconds}", count
-    )
+    stream = with_slot(require_offsets(both), tolerance_seconds)
+    return destination.each_batch(stream, f"matches within {tolerance_seconds}", count)

@@ -18,15 +18,11 @@ from feedweir.schemas import MESSAGE_ADDRESS
 from feedweir.streaming.offsets import require_offset_order, require_offsets
 from feedweir.streaming.runs import Destination
 from feedweir.streaming.sinks import stream_to_parquet
-from feedweir.tables.batches import Transform, VersionedTable, append_batch
+from feedweir.streaming.slices import in_slices, job_name
+from feedweir.tables.batches import VersionedTable, append_batch
 from feedweir.workspace import cached, materialize
 
 
-def _patients_of(batch: DataFrame) -> Transform:
-    """Narrows a table to the patients who occur in `batch`."""
-    return lambda rows: rows.join(batch.select("id").distinct(), "id", "left_semi")
-
-
 def current_patients_table(folder: str) -> VersionedTable:
     """The table that `upsert_current_patients` keeps: one row per id, from its latest reading."""
     return VersionedTable(folder, latest_per_patient)
@@ -35,7 +31,8 @@ def current_patients_table(folder: str) -> VersionedTable:
 def upsert_current_patients(messages: DataFrame, destination: Destination) -> StreamingQuery:
     """Upsert every reading; one that was sent earlier never replaces one that was sent later."""
     table = current_patients_table(destination.folder)
-    return destination.each_batch(readings(messages), "current patients", table.upsert)
+    stream = readings(require_offsets(messages))
+    return destination.each_batch(stream, "current patients", table.upsert)
 
 
 def cohort_table(folder: str) -> VersionedTable:
@@ -49,13 +46,13 @@ def summarise_cohorts(messages: DataFrame, destination: Destination) -> Streamin
     A batch adjusts the previous totals: each of its patients is withdrawn as known before and added
     as known now. Patients who aren't in the batch are never aggregated again.
     """
-    members = VersionedTable(destination.state("members"), latest_per_patient)
+    members = VersionedTable(destination.state("members"), latest_per_patient, sorted_by="id")
     summary = cohort_table(destination.folder)
 
     def adjust(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with cached(cohort_members(batch)) as arrived:
-            known = members.read(spark, before=batch_id, narrow=_patients_of(arrived))
+            known = members.look_up(arrived, before=batch_id)
             if known is None:
                 parts = cohort_contributions(arrived, 1)
             else:
@@ -65,30 +62,36 @@ def summarise_cohorts(messages: DataFrame, destination: Destination) -> Streamin
             summary.replace(cohort_totals(parts), batch_id)
             members.upsert(arrived, batch_id)
 
-    return destination.each_batch(messages, "cohort summary", adjust)
+    return destination.each_batch(require_offsets(messages), "cohort summary", adjust)
 
 
 def raise_glucose_alerts(
-    messages: DataFrame, destination: Destination, threshold: float = 200
+    messages: DataFrame,
+    destination: Destination,
+    threshold: float = 200,
+    slice_rows: int | None = None,
 ) -> StreamingQuery:
-    """Append an alert when a patient's blood glucose becomes high, and not again until it fell."""
+    """Append an alert when a patient's blood glucose becomes high, and not again until it fell.
+
+    For an archive that isn't in offset order, `slice_rows` replays each backlog `in_slices`.
+    """
     last_levels = VersionedTable(
         destination.state("levels"),
         lambda rows: last_per_key(rows, PATIENT_IN_PARTITION, ["msg_offset"]),
+        sorted_by="id",
     )
 
     def alert(levels: DataFrame, batch_id: int) -> None:
         with cached(levels):
-            earlier = last_levels.read(
-                levels.sparkSession, before=batch_id, narrow=_patients_of(levels)
-            )
+            earlier = last_levels.look_up(levels, before=batch_id)
             if earlier is not None:
                 require_offset_order(earlier, levels)
             append_batch(glucose_alerts(levels, threshold, earlier), destination.folder, batch_id)
             last_levels.upsert(levels, batch_id)
 
     stream = glucose_levels(require_offsets(messages))
-    return destination.each_batch(stream, "glucose alerts", alert)
+    handle = in_slices(alert, destination.checkpoint, MESSAGE_ADDRESS, slice_rows)
+    return destination.each_batch(stream, job_name("glucose alerts", slice_rows), handle)
 
 
 def look_up_history(

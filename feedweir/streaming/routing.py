@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.operators.readings import VALID, validate_messages
+from feedweir.operators.readings import VALID, retry_messages, validate_messages
 from feedweir.operators.resends import first_sightings
 from feedweir.operators.shapes import unpack_patient_bodies, with_shape
 from feedweir.schemas import MESSAGE_ADDRESS, PATIENT_FIELDS, column_names
-from feedweir.streaming.runs import Destination, state_on_disk
-from feedweir.streaming.sinks import read_landed, stream_to_parquet
+from feedweir.sources.topics import Topic
+from feedweir.streaming.runs import Destination, checkpoint_token, state_on_disk
+from feedweir.streaming.sinks import read_landed, stream_landed, stream_to_parquet
+from feedweir.tables.batches import append_batch
 
 _CLEAN, _QUARANTINE = "clean", "quarantine"
 
@@ -28,10 +30,15 @@ def unpack_relayed_bodies(messages: DataFrame, destination: Destination) -> Stre
     return stream_to_parquet(unpack_patient_bodies(messages), destination, "unpacking")
 
 
-def quarantine_invalid(messages: DataFrame, destination: Destination) -> StreamingQuery:
-    """Land valid patient messages in `output=clean` and the others in `output=quarantine`."""
+def quarantine_invalid(
+    messages: DataFrame, destination: Destination, strict: bool = False
+) -> StreamingQuery:
+    """Land valid patient messages in `output=clean` and the others in `output=quarantine`.
+
+    If `strict`, messages with a recased field or a quoted number are held back too.
+    """
     output = F.when(F.col("verdict") == VALID, _CLEAN).otherwise(_QUARANTINE)
-    checked = validate_messages(messages).withColumn("output", output)
+    checked = validate_messages(messages, strict).withColumn("output", output)
     return stream_to_parquet(checked, destination, "validation", split_by="output")
 
 
@@ -47,6 +54,24 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return held.select(*MESSAGE_ADDRESS, "sent_at", "verdict", "raw_key", "raw_value")
 
 
+def replay_quarantine(
+    spark: SparkSession, folder: str, topic: Topic, destination: Destination
+) -> StreamingQuery:
+    """Publish the held messages that a repair makes valid, and list the outcome of every attempt.
+
+    The quarantine in `folder` is only read, and the checkpoint sees that no message is tried twice.
+    """
+
+    def replay(held: DataFrame, batch_id: int) -> None:
+        outcomes = append_batch(retry_messages(held), destination.folder, batch_id)
+        delivery = f"{checkpoint_token(spark, destination.checkpoint)}-{batch_id}"
+        topic.publish(outcomes.where("replayed"), delivery)
+
+    stream = stream_landed(spark, folder).where(F.col("output") == _QUARANTINE)
+    raw = stream.select(*MESSAGE_ADDRESS, "raw_key", "raw_value")
+    return destination.each_batch(raw, "quarantine replay", replay)
+
+
 def drop_resends(messages: DataFrame, destination: Destination) -> StreamingQuery:
     """Land each distinct message once, however long after the first a copy comes."""
     with state_on_disk(messages.sparkSession):

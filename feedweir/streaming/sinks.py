@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedweir import sql, storage
 from feedweir.functions.delimited import LINE_OPTIONS
 from feedweir.functions.text import trimmed
+from feedweir.sources.parquet import bounded_batches
 from feedweir.streaming.runs import Destination, DestinationError
 from feedweir.tables.catalog import ensure_database, refresh_table, require_location
 
@@ -54,6 +55,12 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(storage.read_note(spark, f"{folder}/{_SCHEMA_NOTE}")).parquet(folder)
 
 
+def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_landed`, as a stream of bounded batches that also brings later rows."""
+    reader = spark.readStream.schema(storage.read_note(spark, f"{folder}/{_SCHEMA_NOTE}"))
+    return reader.options(**bounded_batches(spark)).parquet(folder)
+
+
 def stream_to_table(
     stream: DataFrame, table: str, destination: Destination, job: str = "table"
 ) -> StreamingQuery:

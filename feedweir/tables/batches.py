@@ -9,8 +9,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedweir import storage
+from feedweir.tables.key_ranges import covering_filter
 
 BATCH_COLUMN = "batch"
 
@@ -49,11 +51,14 @@ class VersionedTable:
     it sums up, and readers merge them. An upsert stores only its own rows, so it costs what the
     batch costs. Whenever `fan_in` parts of one size have gathered they are folded into one, which
     keeps both the number of parts and the rewrites of each row logarithmic.
+
+    Parts can be `sorted_by` an integer column that `merge` keeps apart, for the sake of `look_up`.
     """
 
     folder: str
     merge: Transform = _unchanged
     fan_in: int = 4
+    sorted_by: str | None = None
 
     def _parts(self, spark: SparkSession) -> list[tuple[int, int]]:
         """The first and last version of each stored part, in the order of writing."""
@@ -100,6 +105,19 @@ class VersionedTable:
         rows = narrow(spark.read.parquet(*map(self._path, parts)))
         return rows if len(parts) == 1 else self.merge(rows)
 
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame | None:
+        """Like `read`, for the values of `sorted_by` that occur in `wanted`.
+
+        Few values, or values that lie close together, read only a few pages of a large table.
+        """
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            near = rows.where(covering_filter(wanted, self.sorted_by))
+            keys = wanted.select(self.sorted_by).distinct()
+            return near.join(keys, self.sorted_by, "left_semi")
+
+        return self.read(wanted.sparkSession, before, narrow)
+
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
         return store_once(rows, self.version_folder(version))
@@ -116,7 +134,11 @@ class VersionedTable:
         folded = [self._path(part) for part in self._current_parts(spark) if part[0] >= first]
         if folded:
             rows = rows.unionByName(spark.read.parquet(*folded))
-        store_once(self.merge(rows), self._path((first, version)))
+        merged = self.merge(rows)
+        if self.sorted_by:
+            # The hash lets a value with very many rows spread over several files.
+            merged = merged.orderBy(self.sorted_by, F.xxhash64(*merged.columns))
+        store_once(merged, self._path((first, version)))
         return True
 
     def superseded(self, spark: SparkSession) -> list[str]:

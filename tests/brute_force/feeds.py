@@ -101,26 +101,53 @@ def feed_records_declared(data):
             yield {"poll_id": poll["poll_id"], "record_no": record_no} | fields
 
 
-def feed_change_capture(data):
+def _changes(polls, fields):
+    """The poll, id, kind of change and typed record, if any, of each change."""
+    numeric = {*v.RANGES, "Heart_Disease", "Hypertension", "salary"}
+
     def content(record):
-        texts = {field: v.text(record, field) for field in v.PATIENT if field != "ID"}
-        return [text if field in v.TEXTS else v.number(text) for field, text in texts.items()]
+        texts = {field: v.text(record, field) for field in fields if field != "ID"}
+        return [v.number(text) if field in numeric else text for field, text in texts.items()]
 
-    for polls in _by_feed(
-        poll for poll in data.polls("patient") if is_complete(poll, v.PATIENT)
-    ).values():
+    for own in _by_feed(poll for poll in polls if is_complete(poll, fields)).values():
         old = {}
-        for poll in polls:
-            new = {v.record_id(record): content(record) for record in poll["records"]}
+        for poll in own:
+            ids = list(map(v.record_id, poll["records"]))
+            new = dict(zip(ids, map(content, poll["records"])))
+            typed = dict(zip(ids, v.typed_records(poll["records"], fields)))
             for key in (old.keys() | new.keys()) - {None}:
                 if old.get(key) != new.get(key):
                     change = (
                         "insert" if key not in old else "delete" if key not in new else "update"
                     )
-                    yield pick(poll, "feed_id", "poll_id") | {"id": key, "change": change}
+                    yield poll, key, change, typed.get(key)
             old = new
 
 
+def feed_change_capture(data):
+    for poll, key, change, _ in _changes(data.polls("patient"), v.PATIENT):
+        yield pick(poll, "feed_id", "poll_id") | {"id": key, "change": change}
+
+
+def feed_changes_to_topic(data):
+    for kind, fields in (("patient", v.PATIENT), ("employee", v.EMPLOYEE)):
+        for _, key, _, record in _changes(data.polls(kind), fields):
+            value = record and v.encoded(record)
+            yield {"record_kind": kind, "msg_key": str(key), "msg_value": value}
+
+
+def feed_poll_preview(data):
+    for poll in data.polls("patient"):
+        stages = {
+            "fetched": v.typed_records(poll["records"] or [], _schema(poll)),
+            "selected": _typed([poll], v.ID_FIRST),
+        }
+        for stage, records in stages.items():
+            for record_no, record in enumerate(records[:10], start=1):
+                shown = {"stage": stage, "record_no": record_no, "record_json": v.encoded(record)}
+                yield pick(poll, "poll_id") | shown
+
+
 def feed_health(data):
     by_feed = _by_feed(data.polls())
     for feed in data.table("feeds"):

@@ -3,6 +3,7 @@
 import itertools
 from collections import Counter
 from datetime import timedelta
+from decimal import Decimal
 
 from tests.brute_force import values as v
 from tests.brute_force.archive import LIVE, TRIAL, address, grouped, payloads, pick, place, texts
@@ -81,30 +82,90 @@ def relayed_bodies_unpack(data):
                 yield address(message) | {"record_no": record_no} | texts(record, v.PATIENT)
 
 
+def _verdict(key, record):
+    text = {field: v.text(record, field) for field in v.PATIENT}
+    verdicts = {
+        "unreadable": record is None,
+        "no_id": v.record_id(record) is None,
+        "key_mismatch": key != text["ID"],
+        "bad_measure": any(
+            text[name] not in (None, "NaN") and v.plausible(name, v.number(text[name])) is None
+            for name in v.RANGES
+        ),
+        "bad_flag": any(
+            text[name] is not None and v.number(text[name]) not in (0, 1)
+            for name in ("Hypertension", "Heart_Disease")
+        ),
+        "ok": True,
+    }
+    return next(filter(verdicts.get, verdicts))
+
+
 def patient_message_quarantine(data):
     for message in data.messages():
-        text = {field: v.text(message["record"], field) for field in v.PATIENT}
-        verdicts = {
-            "unreadable": message["record"] is None,
-            "no_id": v.record_id(message["record"]) is None,
-            "key_mismatch": v.decode(message["msg_key"]) != text["ID"],
-            "bad_measure": any(
-                text[name] not in (None, "NaN") and v.plausible(name, v.number(text[name])) is None
-                for name in v.RANGES
-            ),
-            "bad_flag": any(
-                text[name] is not None and v.number(text[name]) not in (0, 1)
-                for name in ("Hypertension", "Heart_Disease")
-            ),
-            "ok": True,
-        }
-        verdict = next(filter(verdicts.get, verdicts))
+        verdict = _verdict(v.decode(message["msg_key"]), message["record"])
         yield address(message) | {
             "verdict": verdict,
             "raw_value": None if verdict == "ok" else v.decode(message["msg_value"]),
         }
 
 
+def _repaired(record):
+    record = dict(record)
+    for field in v.PATIENT:
+        alike = [name for name in record if name.encode().lower() == field.encode().lower()]
+        if len(alike) == 1:
+            record[field] = record.pop(alike[0])
+        if field not in v.TEXTS and isinstance(record.get(field), str):
+            if v.number(text := v.trim(record[field])) is not None:
+                whole = int(Decimal(text))
+                record[field] = whole if whole == Decimal(text) else float(text)
+    return record
+
+
+def quarantine_replay(data):
+    for message in data.messages():
+        key, record = v.decode(message["msg_key"]), message["record"]
+        new_key, new = v.trim(key), record and _repaired(record)
+        if _verdict(new_key, new) != "ok":
+            yield address(message) | {"replayed": False} | payloads(message)
+        elif _verdict(key, record) != "ok" or (new_key, new) != (key, record):
+            value = {
+                field: new[field] if field not in v.TEXTS and v.is_number(new[field]) else text
+                for field in v.PATIENT
+                if (text := v.text(new, field)) is not None
+            }
+            replayed = {"replayed": True, "msg_key": new_key, "msg_value": v.encoded(value)}
+            yield address(message) | replayed
+
+
+def consumer_delivery_latency(data):
+    offsets = sorted(data.table("consumer_offsets"), key=lambda row: row["batch_no"])
+    for (consumer, topic), rows in grouped(offsets, lambda r: (r["consumer"], r["topic"])).items():
+        commits = grouped((row for row in rows if row["committed_at"]), lambda r: r["partition_no"])
+        for day, sent in grouped(data.messages(topic), lambda row: row["sent_at"].date()).items():
+            delays = []
+            for message in sent:
+                own = commits[message["partition_no"]]
+                past = (row for row in own if row["next_offset"] > message["msg_offset"])
+                if commit := next(past, None):
+                    delays.append((commit["committed_at"] - message["sent_at"]).total_seconds())
+            p50, p95, longest = (
+                sorted(delays)[(percent * len(delays) - 1) // 100] if delays else None
+                for percent in (50, 95, 100)
+            )
+            yield {
+                "consumer": consumer,
+                "topic": topic,
+                "sent_day": day,
+                "messages": len(sent),
+                "delivered": len(delays),
+                "p50_seconds": p50,
+                "p95_seconds": p95,
+                "max_seconds": longest,
+            }
+
+
 def message_field_profile(data):
     named = [
         (row["topic"], name, v.text(row["record"], name))

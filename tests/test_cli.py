@@ -82,6 +82,7 @@ FLOW = " --topic t --topic-folder {tmp}/topic --root {tmp}/flow"
     [
         "produce-once --topic t" + REPORT,
         "deliver --patient-topic p --employee-topic t --checkpoint {tmp}/checkpoint" + REPORT,
+        "deliver --changes-only --patient-topic t --employee-topic e --checkpoint {tmp}/c" + REPORT,
         "publish-field --field response --topic t" + REPORT,
         "relay --topic t --report {tmp}/report" + ONE_URL,
         "backfill --source {data}/patients.parquet --no-key --topic t",
@@ -117,7 +118,10 @@ def test_loading_commands_fill_the_table(spark, run, table, caplog, command):
     "command",
     [
         "catch-up --offsets {data}/consumer_offsets.parquet --consumer csv_text" + OUTPUT,
-        "stream glucose-alerts" + OUTPUT,
+        "stream glucose-alerts --slice-rows 1000" + OUTPUT,
+        "stream quarantine-strict --folder {tmp}/held --checkpoint {tmp}/holding" + LIVE + ";"
+        "replay-quarantine --quarantine {tmp}/held --topic t --topic-folder {tmp}/output"
+        " --folder {tmp}/tried --checkpoint {tmp}/trying",
         "match --against patients_trial" + OUTPUT,
         "enrich --history {tmp}/history" + OUTPUT,
         "train --history {tmp}/history --model {tmp}/model; score --model {tmp}/model" + OUTPUT,

@@ -1,6 +1,7 @@
 """Fetching and polling feeds. Web answers come from a stub; polled feeds are files."""
 
 import io
+import itertools
 import json
 import urllib.error
 import urllib.request
@@ -14,7 +15,7 @@ from feedweir.jobs import producers
 from feedweir.operators.records import decode_payloads
 from feedweir.schemas import POLL_SCHEMA
 from feedweir.sources.dataset import TABLES
-from feedweir.sources.feeds import LiveFeeds, RecordedFeeds, http_poll
+from feedweir.sources.feeds import LiveFeeds, RecordedFeeds, _Timetable, http_poll
 from feedweir.sources.topics import FolderTopic
 from feedweir.sources.web import FetchOptions, fetch, http_snapshot, serve_bodies
 from feedweir.tables.batches import read_batches
@@ -142,6 +143,7 @@ def test_feeds_are_delivered_by_kind_on_their_own_schedules(spark, tmp_path):
         tmp_path,
         [(1, "patient", 1), (2, "employee", 2), (3, "patient", 60)],
         own_schedule=True,
+        clock=itertools.count().__next__,
     )
     topics = {
         kind: FolderTopic.create(spark, str(tmp_path / "topics"), kind)
@@ -150,7 +152,7 @@ def test_feeds_are_delivered_by_kind_on_their_own_schedules(spark, tmp_path):
     report = str(tmp_path / "report")
 
     producers.deliver_feeds(
-        spark, listed, topics, report, str(tmp_path / "checkpoint"), 1, 3
+        spark, listed, topics, report, str(tmp_path / "checkpoint"), 0, 3
     ).awaitTermination()
 
     assert keys_of(spark, topics["patient"]) == ["1"] * 3
@@ -160,6 +162,35 @@ def test_feeds_are_delivered_by_kind_on_their_own_schedules(spark, tmp_path):
     ) == [(3, 1, "no answer")]
 
 
+def test_slow_turns_do_not_multiply_pauses_and_a_replay_keeps_its_time(spark, tmp_path):
+    now, polled, checkpoint = [1000.25], [], str(tmp_path / "checkpoint")
+    listing = [(1, "patient", 1), (3, "patient", 3), (6, "patient", 6)]
+    feeds = live_feeds(spark, tmp_path, listing, own_schedule=True, clock=lambda: now[0])
+
+    def take_two_seconds(polls, batch_id):
+        polled.append(column(polls, "feed_id"))
+        now[0] += 2
+
+    feeds.keep_polling(spark, take_two_seconds, checkpoint, 0.1, max_polls=5).awaitTermination()
+    assert polled == [[1, 3, 6], [1], [1, 3], [1, 3, 6], [1]]
+    now[0] += 500
+    replayed = _Timetable(checkpoint, feeds.clock, 0.1).due(feeds.feeds, turn=3)
+    assert tuples(replayed, "feed_id", "poll_no") == [(1, 5), (3, 2)]
+
+
+def test_a_producer_shows_ten_records_of_each_poll_and_publishes_all(spark, tmp_path, capsys):
+    (tmp_path / "1.json").write_text(json.dumps([patient(n, Diabetes=1) for n in range(12)]))
+    topic = FolderTopic.create(spark, str(tmp_path / "topic"), "t")
+    feeds = live_feeds(spark, tmp_path, [(1, "patient", 10)])
+    report, checkpoint, previews = (str(tmp_path / name) for name in ("report", "turns", "shown"))
+    producers.feed_to_topic(
+        spark, feeds, topic, report, checkpoint, ["ID", "Name"], 0, 2, previews
+    ).awaitTermination()
+    shown = capsys.readouterr().out
+    assert shown.count("Test Person") == 40 and shown.count("Diabetes") == 20
+    assert topic.read(spark).count() == 24
+
+
 def test_a_restarted_producer_goes_on_with_the_next_unpublished_poll(spark, tmp_path):
     listing = frame(spark, [(1, "https://feeds.example/api", "patient", 10)], TABLES["feeds"])
     feeds, topic = (

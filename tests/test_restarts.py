@@ -1,19 +1,46 @@
 """Streams give the same result however their input is batched, restarted and replayed."""
 
+import json
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedweir.jobs import changes, flows
+from feedweir.models.risk import RiskModel
+from feedweir.operators.records import decode_payloads
 from feedweir.plans import streams
+from feedweir.schemas import POLL_SCHEMA
+from feedweir.sources.dataset import TABLES, Dataset
+from feedweir.sources.feeds import RecordedFeeds
+from feedweir.sources.topics import FolderTopic
 from feedweir.streaming.monitors import flag_late_messages
-from feedweir.streaming.patients import raise_glucose_alerts
-from feedweir.streaming.routing import drop_resends
+from feedweir.streaming.patients import (
+    raise_glucose_alerts,
+    score_readings,
+    summarise_cohorts,
+    upsert_current_patients,
+)
+from feedweir.streaming.routing import drop_resends, quarantine_invalid, replay_quarantine
 from feedweir.streaming.runs import Destination
+from feedweir.streaming.sinks import read_landed
+from feedweir.tables.batches import read_batches
 from tests.awkward_dataset import awkward_tables, write_dataset
-from tests.brute_force import patients, topics
+from tests.brute_force import feeds, patients, topics
 from tests.brute_force.archive import Archive, grouped
-from tests.helpers import GrowingTopic, assert_same_rows, forget_last_commit, message, patient
+from tests.helpers import (
+    GrowingTopic,
+    assert_same_rows,
+    at,
+    column,
+    employee,
+    forget_last_commit,
+    frame,
+    message,
+    patient,
+    tuples,
+    write_parquet,
+)
 
 WAVES = 5
 CRASHES_AFTER = (0, 3)
@@ -79,6 +106,83 @@ def test_ordered_streams_refuse_what_would_mislead_them(spark, tmp_path, job, of
         job(source.topic().stream(spark), output).awaitTermination()
 
 
+@pytest.mark.parametrize("brute_force", NEED_OFFSET_ORDER, ids=lambda result: result.__name__)
+def test_an_unordered_archive_is_replayed_in_slices(
+    spark, tmp_path, monkeypatch, awkward_dir, brute_force
+):
+    monkeypatch.setattr(streams, "_output", lambda spark, name: Destination.below(str(tmp_path)))
+    monkeypatch.setattr(streams, "rows_per_batch", lambda spark, row_bytes: 40)
+    result = getattr(streams, brute_force.__name__)(spark, awkward_dir)
+    assert_same_rows(result, brute_force(Archive(awkward_dir)))
+    assert len(list(tmp_path.glob("data/batch=*"))) >= 2
+
+
+@pytest.mark.parametrize("job", [upsert_current_patients, summarise_cohorts])
+def test_the_latest_record_is_not_guessed_without_offsets(spark, tmp_path, job):
+    source, output = GrowingTopic(tmp_path / "topic"), Destination.below(str(tmp_path / "output"))
+    source.add([message(None, patient(1))])
+    with pytest.raises(StreamingQueryException, match="needs messages"):
+        job(source.topic().stream(spark), output).awaitTermination()
+
+
+def test_scoring_resumes_and_gives_equal_readings_equal_risks(spark, tmp_path):
+    source, output = GrowingTopic(tmp_path / "topic"), Destination.below(str(tmp_path / "output"))
+    RiskModel(-1.0, {"Age_excess": 0.05}).save(spark, model := str(tmp_path / "model.json"))
+    for offset in range(3):
+        source.add([message(offset, patient(offset))])
+        score_readings(source.topic().stream(spark), model, output).awaitTermination()
+        if offset == 1:
+            forget_last_commit(output.checkpoint)
+    scores = read_landed(spark, output.folder)
+    assert column(scores, "id") == [0, 1, 2] and len(set(column(scores, "risk"))) == 1
+
+
+def test_replaying_the_quarantine_publishes_no_message_twice(spark, tmp_path):
+    source = GrowingTopic(tmp_path / "topic")
+    checked, tried = (Destination.below(str(tmp_path / name)) for name in ("checked", "tried"))
+    mended = FolderTopic.create(spark, str(tmp_path / "mended"), "mended")
+    for number in (1, 2):
+        source.add([message(number, patient(number), f" {number}"), message(-number, "junk")])
+        quarantine_invalid(source.topic().stream(spark), checked).awaitTermination()
+        replay_quarantine(spark, checked.folder, mended, tried).awaitTermination()
+        forget_last_commit(tried.checkpoint)
+        replay_quarantine(spark, checked.folder, mended, tried).awaitTermination()
+    assert column(decode_payloads(mended.read(spark)), "msg_key") == ["1", "2"]
+    assert column(read_batches(spark, tried.folder), "replayed") == [False, False, True, True]
+
+
+def test_the_employee_flow_restarts_cleanly_on_either_side(spark, tmp_path, table):
+    listing = frame(spark, [(1, "https://feeds.example/api", "employee", 10)], TABLES["feeds"])
+    recorded, root = RecordedFeeds(listing, str(tmp_path / "polls")), str(tmp_path / "flow")
+    topic = FolderTopic.create(spark, str(tmp_path / "topic"), "staff")
+    for number, crashed in enumerate(["producer", "consumer", None], start=1):
+        poll = (1, number, number, at(0), 200, json.dumps([employee(number)]))
+        write_parquet(tmp_path / "polls" / f"{number}.parquet", [poll], POLL_SCHEMA)
+        landed = flows.employee_feed_to_table(spark, recorded, topic, root, table)
+        if crashed:
+            forget_last_commit(f"{root}/{crashed}/checkpoint")
+    assert column(landed, "id") == ["1", "2", "3"]
+
+
+def test_changes_do_not_depend_on_slices_and_restarts(spark, tmp_path, awkward_dir):
+    polls = sorted(awkward_tables()["feed_polls"], key=lambda poll: poll[1:3])
+    outdated = (5, 0, 5999, at(0), 200, json.dumps([patient(77)]))
+    listing = Dataset(spark, awkward_dir).table("feeds")
+    recorded = RecordedFeeds(listing, str(tmp_path / "polls"), slice_rows=40)
+    folder, report, checkpoint = (str(tmp_path / name) for name in ("topics", "report", "progress"))
+    targets = {kind: FolderTopic.create(spark, folder, kind) for kind in ("patient", "employee")}
+    for number, wave in enumerate([polls[:7], [*polls[7:], outdated]]):
+        write_parquet(tmp_path / "polls" / f"{number}.parquet", wave, POLL_SCHEMA)
+        changes.publish_changes(spark, recorded, targets, report, checkpoint).awaitTermination()
+        forget_last_commit(checkpoint)
+
+    published = decode_payloads(FolderTopic(folder).read(spark))
+    found = published.selectExpr("topic AS record_kind", "msg_key", "msg_value")
+    assert_same_rows(found, feeds.feed_changes_to_topic(Archive(awkward_dir)))
+    refused = read_batches(spark, report).where("problem LIKE 'older%'")
+    assert tuples(refused, "poll_id") == [(5999,)]
+
+
 def test_state_goes_to_disk_without_changing_the_session(spark, tmp_path):
     source, output = GrowingTopic(tmp_path / "topic"), Destination.below(str(tmp_path / "output"))
     source.add([message(0, patient(1))])
