@@ -28,12 +28,12 @@ class QualityRules:
     """What a document must meet to be kept.
 
     `min_score` is in nats per n-gram. Text like the trusted scores 0 or a little more, so the
-    default rejects what is on average a fifth less likely there than in the corpus at large.
+    default rejects what is on average a tenth less likely there than in the corpus at large.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    min_score: float = -0.2
+    min_score: float = -0.1
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, smoothing: float = 2.0
+    raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, smoothing: float = 10.0
 ) -> QualityModel:
     """Count every n-gram of every `text` of both tables.
 
