@@ -34,10 +34,10 @@ class ChainModel:
         came_from_inside = []
         for place, item in enumerate(items):
             if place:
-                to_outside = outside + stay_out, inside + leave
-                to_inside = outside + enter, inside + stay_in
-                came_from_inside.append((to_outside[1] > to_outside[0], to_inside[1] > to_inside[0]))
-                outside, inside = max(to_outside), max(to_inside)
+                to_out = outside + stay_out, inside + leave
+                to_in = outside + enter, inside + stay_in
+                came_from_inside.append((to_out[1] > to_out[0], to_in[1] > to_in[0]))
+                outside, inside = max(to_out), max(to_in)
             inside += sum(map(weights.get, item, zeros))
         labels = [inside > outside] if items else []
         for origins in reversed(came_from_inside):

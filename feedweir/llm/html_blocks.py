@@ -3,6 +3,7 @@
 import collections
 import functools
 import re
+import sys
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -31,10 +32,11 @@ _ARTICLE_TAGS = frozenset({"article", "main"})
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright discussion foot footer "
+    "gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo recommended related replies reply share side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE, FURNITURE = "article", "furniture"
 
@@ -59,17 +61,29 @@ class Ancestry(NamedTuple):
     hidden: bool = False
 
 
-@dataclass(frozen=True)
-class Block:
+@dataclass(eq=False, slots=True)
+class Box:
+    """A block-level element: it holds the page's blocks from number `first` up to `end`."""
+
+    parent: "Box | None"
+    first: int
+    end: int = sys.maxsize
+
+
+class Block(NamedTuple):
     """A block's text with its white space collapsed, and the share of it that lies in links."""
 
     text: str
     link_share: float
     ancestry: Ancestry
+    box: Box
 
 
 def _region(outer: Ancestry, tag: str, names: frozenset[str]) -> str:
-    if tag == "main":
+    # Some sites wrap the whole page in a form.
+    only_in_form = outer.tags & _FURNITURE_TAGS == {"form"}
+    is_plain = not (outer.names | names) & _FURNITURE_WORDS
+    if tag == "main" or (tag == "article" and only_in_form and is_plain):
         return ARTICLE
     if tag in _FURNITURE_TAGS or names & _FURNITURE_WORDS:
         return FURNITURE
@@ -106,22 +120,25 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._stack = [("", Ancestry())]
+        self._stack = [("", Ancestry(), Box(None, 0))]
         self._open = collections.Counter()
-        self._runs: list[tuple[str, Ancestry]] = []
+        self._runs: list[tuple[str, Ancestry, Box]] = []
 
     def end_block(self) -> None:
-        if self._runs and (text := " ".join("".join(run for run, _ in self._runs).split())):
-            linked = sum(len(run.strip()) for run, around in self._runs if around.linked)
-            _, ancestry = max(self._runs, key=lambda run: len(run[0].strip()))
-            self.blocks.append(Block(text, min(linked / len(text), 1.0), ancestry))
+        if self._runs and (text := " ".join("".join(run[0] for run in self._runs).split())):
+            linked = sum(len(run.strip()) for run, around, _ in self._runs if around.linked)
+            _, ancestry, box = max(self._runs, key=lambda run: len(run[0].strip()))
+            self.blocks.append(Block(text, min(linked / len(text), 1.0), ancestry, box))
         self._runs.clear()
 
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag and self._open[tag]:
-            closed, _ = self._stack.pop()
+            closed, _, box = self._stack.pop()
             self._open[closed] -= 1
+            if closed in _BLOCKS:
+                self.end_block()
+                box.end = len(self.blocks)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -140,7 +157,9 @@ class _BlockReader(HTMLParser):
                     naming += f" {value or ''}"
                 elif name == "hidden" or name == "style" and _HIDDEN_STYLE.search(value or ""):
                     hidden = True
-            self._stack.append((tag, _inside(self._stack[-1][1], tag, naming, hidden)))
+            _, outer, box = self._stack[-1]
+            box = Box(box, len(self.blocks)) if tag in _BLOCKS else box
+            self._stack.append((tag, _inside(outer, tag, naming, hidden), box))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -149,9 +168,9 @@ class _BlockReader(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        ancestry = self._stack[-1][1]
+        _, ancestry, box = self._stack[-1]
         if not ancestry.hidden:
-            self._runs.append((data, ancestry))
+            self._runs.append((data, ancestry, box))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read `<![...]>` as a comment, where the base class may raise an error."""

@@ -1,7 +1,8 @@
 """The article of a web page: a conditional random field labels the chain of its leaf blocks.
 
-A block's features are its ancestors' tags and names, and the length, links and punctuation of its
-text. The chain lets a short line between two paragraphs stay, and a long one amid menus go.
+A block's features are its ancestors' tags and names, whether one of them is the element that holds
+most of the page's prose, and the length, links and punctuation of its own text. The chain lets a
+short line between two paragraphs stay, and a long one amid menus go.
 """
 
 import collections
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.llm import crf
-from feedweir.llm.html_blocks import ARTICLE, FURNITURE, Ancestry, Block, leaf_blocks
+from feedweir.llm.html_blocks import ARTICLE, FURNITURE, Ancestry, Block, Box, leaf_blocks
 from feedweir.llm.workers import ship_package
 
 # What holds for most pages. Training starts here and departs as far as its pages demand, so a cue
@@ -22,8 +23,12 @@ from feedweir.llm.workers import ship_package
 PRIOR = crf.ChainModel(
     {
         f"region={ARTICLE}": 6.0,
-        f"region={FURNITURE}": -8.0,
-        "region=outside": -6.0,
+        f"region={FURNITURE}": -24.0,
+        "region=outside": -10.0,
+        "in=article": 4.0,
+        "place=core": 3.0,
+        "place=headline": 3.0,
+        "place=margin": -4.0,
         "tag=p": 0.5,
         "tag=h1": 1.5,
         "links=2": -1.5,
@@ -59,14 +64,44 @@ def _text_features(block: Block) -> tuple[str, ...]:
     )
 
 
+def _core(blocks: list[Block]) -> range:
+    """The blocks of the element with the most prose in its children, and half in theirs.
+
+    Prose counts double under the page's headline.
+    """
+    prose = collections.Counter()
+    for block in blocks:
+        if block.ancestry.region != FURNITURE:
+            weight, parent = len(block.text) * (1 - block.link_share), block.box.parent or block.box
+            prose[parent] += weight
+            if parent.parent:
+                prose[parent.parent] += weight / 2
+
+    def score(box: Box) -> float:
+        opening = blocks[max(box.first - 1, 0) : box.first + 1]
+        return prose[box] * (2 if any(block.ancestry.tag == "h1" for block in opening) else 1)
+
+    best = max(prose, key=score, default=None)
+    return range(best.first, min(best.end, len(blocks))) if best else range(0)
+
+
 def _features(blocks: list[Block]) -> list[tuple[str, ...]]:
-    marked = any(block.ancestry.region == ARTICLE for block in blocks)
-    return [_ancestry_features(block.ancestry, marked) + _text_features(block) for block in blocks]
+    marked, core = any(block.ancestry.region == ARTICLE for block in blocks), _core(blocks)
+
+    def place(number: int, block: Block) -> str:
+        if number + 1 == core.start and block.ancestry.tag in ("h1", "h2"):
+            return "place=headline"
+        return "place=core" if number in core else "place=margin"
+
+    return [
+        (place(number, block), *_ancestry_features(block.ancestry, marked), *_text_features(block))
+        for number, block in enumerate(blocks)
+    ]
 
 
 def _without_markup(block: Block) -> Block:
     tag = block.ancestry.tag if block.ancestry.tag in _PLAIN_TAGS else "div"
-    return Block(block.text, block.link_share, Ancestry(tag, frozenset({"div", tag})))
+    return block._replace(ancestry=Ancestry(tag, frozenset({"div", tag})))
 
 
 def _pages(html: pa.Array) -> Iterator[list[Block]]:
@@ -113,8 +148,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = 300) -> crf.ChainModel
     Each page is also shown with its telling tags and names taken away, so that the model learns to
     read pages that have none. Rows with a null are ignored; with none left, the result is `PRIOR`.
     """
-    chains = []
-    for html, main_text in sample_pages(labelled["html", "main_text"].dropna(), max_pages).collect():
+    chains, complete = [], labelled.select("html", "main_text").dropna()
+    for html, main_text in sample_pages(complete, max_pages).collect():
         blocks = leaf_blocks(html)
         labels = _labels(blocks, main_text)
         for view in (blocks, [_without_markup(block) for block in blocks]):
