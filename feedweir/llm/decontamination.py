@@ -130,7 +130,7 @@ def find_contamination(
     items = benchmark.select(
         F.col("item_id").cast("string"),
         F.explode(F.array(*text_columns).cast("array<string>")).alias("text"),
-    )
+    ).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     passes = math.ceil(size / benchmark_bytes_per_pass)
 

@@ -154,7 +154,8 @@ def near_duplicate_groups(
     remaining = _remaining_links(forest, components, texts, similarity, block_shingles)
     if not remaining.isEmpty():
         components = connected_components(components.union(remaining))
-    groups = _labelled(sketches.select("doc_id", "n_shingles"), components, "doc_id", "component_id")
+    sizes = sketches.select("doc_id", "n_shingles")
+    groups = _labelled(sizes, components, "doc_id", "component_id")
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

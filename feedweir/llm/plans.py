@@ -23,6 +23,7 @@ from feedweir.llm.substrings import remove_repeated_passages
 from feedweir.llm.token_shards import index_shards, write_token_shards
 from feedweir.llm.tokens import Vocabulary, cut_documents
 from feedweir.llm.url_rules import ALLOW, BLOCK, SiteRule
+from feedweir.sources.dataset import PARSE_TASKS_SETTING
 from feedweir.workspace import Workspace, materialize
 
 SITE_RULES = (
@@ -39,8 +40,10 @@ UNWANTED_HOST_WORDS = (
 
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
-    """One table of a corpus."""
-    return spark.read.parquet(f"{corpus}/{name}.parquet")
+    """One table of a corpus, spread over more tasks if `PARSE_TASKS_SETTING` asks for that."""
+    rows = spark.read.parquet(f"{corpus}/{name}.parquet")
+    tasks = spark.conf.get(PARSE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks)) if tasks else rows
 
 
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -158,3 +161,20 @@ def _listed(spans: Column, *fields: str) -> Column:
     return F.array_join(
         F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields))), ","
     )
+
+
+PLANS = {
+    plan.__name__: plan
+    for plan in (
+        near_copies,
+        url_verdicts,
+        boilerplate_lines,
+        personal_data,
+        document_quality,
+        repeated_passages,
+        benchmark_contamination,
+        page_articles,
+        packed_sequences,
+        training_shards,
+    )
+}

@@ -91,10 +91,9 @@ def document_quality(data):
 
 
 def near_copies(data, percent: int = 85):
-    sets = {
-        doc["doc_id"]: set(map(" ".join, _windows_or_whole(re.findall(_WORD, lower(doc["text"])), 5)))
-        for doc in data.table("documents")
-    }
+    docs = data.table("documents")
+    words = {doc["doc_id"]: re.findall(_WORD, lower(doc["text"])) for doc in docs}
+    sets = {key: set(map(" ".join, _windows_or_whole(own, 5))) for key, own in words.items()}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (first, one), (second, other) in itertools.combinations(sets.items(), 2):
         if 100 * min(len(one), len(other)) >= percent * max(len(one), len(other)) > 0:
@@ -193,7 +192,8 @@ def assert_packed(pieces: list[dict], docs: list[dict]) -> float:
             assert piece["ids_crc32"] == zlib.crc32(content)
             start += piece["length"]
         assert start == len(ids[doc_id])
-    sequences = grouped(sorted(pieces, key=lambda row: row["offset"]), lambda row: row["sequence_id"])
+    in_order = sorted(pieces, key=lambda row: row["offset"])
+    sequences = grouped(in_order, lambda row: row["sequence_id"])
     for own in sequences.values():
         ends = list(itertools.accumulate(piece["length"] for piece in own))
         assert [piece["offset"] for piece in own] == [0, *ends[:-1]] and ends[-1] <= 2048

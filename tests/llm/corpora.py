@@ -131,7 +131,7 @@ def awkward_corpus() -> dict[str, list]:
             (7 * place % 1009 - 20, text, None if place % 2 else "web", len(text or ""))
             for place, text in enumerate(texts)
         ],
-        "pages": [(place, url, page(place)[0] if place else None) for place, url in enumerate(URLS)],
+        "pages": [(n, url, page(n)[0] if n else None) for n, url in enumerate(URLS)],
         "benchmark": ITEMS,
         "labels": [*((7 * place - 20, 1) for place in range(30)), (None, 1), (5000, None)],
     }

@@ -13,7 +13,11 @@ BENCHMARK = [
     ("b", "the blue boat sank", ""),
     (None, "a nameless item", None),
 ]
-TEXTS = ["🌿🌿: WHO rowed -- the\nblue boat sank. It was «x» Åsa  Lind!", "who rowed the", "A nameless item"]
+TEXTS = [
+    "🌿🌿: WHO rowed -- the\nblue boat sank. It was «x» Åsa  Lind!",
+    "who rowed the",
+    "A nameless item",
+]
 
 
 @pytest.mark.parametrize("bytes_per_pass", [1000, 40])

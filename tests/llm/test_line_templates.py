@@ -12,7 +12,8 @@ BODIES = [
     for number, name in enumerate(NAMES)
 ]
 PAGES = [
-    f"Page {number} of 9{number}\n{body}\nPosted by {name} on 2024-01-0{number} in  News\nShare this"
+    f"Page {number} of 9{number}\n{body}\n"
+    f"Posted by {name} on 2024-01-0{number} in  News\nShare this"
     for number, (name, body) in enumerate(zip(NAMES, BODIES))
 ]
 COPIES = [prose("copied", 50)] * 6
@@ -41,4 +42,5 @@ def test_templates_go_but_prose_tables_copies_and_refrains_stay(docs):
 def test_the_first_text_and_its_copies_can_keep_their_lines(spark):
     rows = [(None, PAGES[1]), *enumerate(PAGES), (9, PAGES[0])]
     cleaned = drop_template_lines(documents(spark, rows), keep_first=True)
-    assert tuples(cleaned.where("n_dropped = 0"), "doc_id", "text") == [(0, PAGES[0]), (9, PAGES[0])]
+    untouched = cleaned.where("n_dropped = 0")
+    assert tuples(untouched, "doc_id", "text") == [(0, PAGES[0]), (9, PAGES[0])]

@@ -66,7 +66,8 @@ def test_one_row_of_each_group_stays(spark):
         *[(5, text), (5, text), (6, edited(text, 1, 1)), (6, other), (7, other)],
         *[(None, text), (None, text), (1, None), (2, None), (3, " "), (4, " ")],
     ]
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["kept", "_kept_0", "root"], F.lit("x")))
+    clashing = dict.fromkeys(["kept", "_kept_0", "root"], F.lit("x"))
+    docs = documents(spark, rows).withColumns(clashing)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert column(kept, "doc_id") == [None, None, 1, 2, 3, 4, 5]

@@ -62,7 +62,8 @@ def expected_ids():
 
 
 def test_sequences_hold_their_pieces_however_the_input_is_split(spark):
-    docs = documents(spark, TEXTS).withColumns(dict.fromkeys(["group", "length", "ids"], F.lit("x")))
+    clashing = dict.fromkeys(["group", "length", "ids"], F.lit("x"))
+    docs = documents(spark, TEXTS).withColumns(clashing)
     placed = pack_documents(docs, word_vocabulary(), SMALL)
     pieces = placed.orderBy("doc_id", "start").collect()
     assert tuples(pack_documents(docs.repartition(3), word_vocabulary(), SMALL)) == pieces
@@ -84,7 +85,8 @@ def test_equal_rows_are_all_kept_and_spread_over_the_groups(spark):
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
-    vocabulary = Vocabulary.from_file(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 70_000)
+    path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = Vocabulary.from_file(path, end_id=70_000)
     text = "Two  spaces\nand 🌿"
     [piece] = cut_documents(documents(spark, [text]), vocabulary).collect()
     *ids, end = np.frombuffer(piece.ids, vocabulary.narrowest_id_type()).tolist()

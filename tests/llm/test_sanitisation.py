@@ -46,8 +46,7 @@ def test_the_possessive_patterns_match_what_plain_ones_do(spark):
     draw = random.Random(4)
     parts = [*"a.+-@ (_🌿", ".", "0", "25", "256", "1.", "4111", "1111 ", "b.c", "4111111111111111"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(3000)]
-    found = [
-        [span[:3] for span in row.spans if span.kind != TERM_KIND] for row in sanitised(spark, texts)
-    ]
+    rows = sanitised(spark, texts)
+    found = [[span[:3] for span in row.spans if span.kind != TERM_KIND] for row in rows]
     assert found == [identifier_spans(text) for text in texts]
     assert {kind for spans in found for kind, _, _ in spans} == {"email", "ip", "card", "phone"}

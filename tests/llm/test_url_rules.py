@@ -41,8 +41,13 @@ def test_the_rules_are_the_smallest_strong_combinations_and_carry_over(spark):
     judged = judge_urls(spark.createDataFrame(labelled_urls(2, 200), LABELLED), rules)
     assert set(tuples(judged, "blocked", "verdict")) == {(True, BLOCK), (False, ALLOW)}
 
-    written = [SiteRule(ALLOW, "example.org"), SiteRule(ALLOW, "a.net"), SiteRule(BLOCK, "net", "/xy")]
-    pages = frame(spark, [("https://casino.example.org/",), ("https://a.net/xy",)], {"url": "string"})
+    written = [
+        SiteRule(ALLOW, "example.org"),
+        SiteRule(ALLOW, "a.net"),
+        SiteRule(BLOCK, "net", "/xy"),
+    ]
+    urls = [("https://casino.example.org/",), ("https://a.net/xy",)]
+    pages = frame(spark, urls, {"url": "string"})
     assert tuples(judge_urls(pages, rules, written), "rule", "verdict", "mined_rule") == [
         ("example.org/", ALLOW, "host:casino"),
         ("net/xy", BLOCK, None),
