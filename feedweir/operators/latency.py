@@ -44,7 +44,8 @@ def delivery_latency(offsets: DataFrame, messages: DataFrame) -> DataFrame:
     counted = materialize(_delays(offsets, messages).groupBy(*_DAY, "delay").count())
     by_delay = BlockedWindow(_DAY, ["delay"], F.col("block"))
     arrived = F.when(F.col("delay").isNotNull(), F.col("count")).otherwise(0)
-    ranked = by_delay.with_sum_before(in_blocks(counted, [*_DAY, "delay"]), arrived, "faster", "all")
+    blocks = in_blocks(counted, [*_DAY, "delay"])
+    ranked = by_delay.with_sum_before(blocks, arrived, "faster", total="all")
 
     def percentile(percent: int) -> Column:
         covers = 100 * (F.col("faster") + arrived) >= percent * F.col("all")
