@@ -1,12 +1,12 @@
 """Cutting out passages that have occurred before, by Rabin-Karp hashes of all word windows.
 
 A corpus has about one window per word, so a shuffled row per window would be several times its
-size. Windows travel as packed columns instead, at about ten bytes each:
+size. Windows travel in parcels instead, at about ten bytes each:
 
 1. Each slice of documents hashes its windows and settles the repeats within itself. A passage that
    a third of the corpus shares thus leaves each slice only once.
 2. A second, independent hash deals the others to buckets of bounded size, each counted by one task.
-3. The starts of repeated windows return to their documents and merge into maximal intervals.
+3. The starts of repeated windows are dealt by document, and merge into maximal intervals.
 
 Two windows count as equal if both hashes agree. A bucket holds some 2**20 windows however large the
 corpus is, so a window meets a false partner with a chance of about 2**-44 at any scale.
@@ -15,6 +15,7 @@ corpus is, so a window meets a false partner with a chance of about 2**-44 at an
 import functools
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,185 +24,159 @@ from pyspark.sql import functions as F
 
 from feedweir.llm.expressions import spare_name, text_bytes, with_fields
 from feedweir.llm.joins import attach
-from feedweir.llm.words import Words, merge_intervals, ramps, rolling_hashes, split_words
+from feedweir.llm.parcels import PARCELS, Routes, Windows, concatenate, unpack
+from feedweir.llm.words import Words, ramps, rolling_hashes, split_words
 from feedweir.llm.workers import map_batches, shuffle_partitions, sliced, text_slices
 from feedweir.workspace import materialize
 
-_BUCKET_BASE = 0xC2B2AE3D27D4EB4F
-_PARCELS = "bucket int, hashes binary, doc_ids binary, starts binary"
-_PARCEL_SCHEMA = pa.schema(
-    {"bucket": pa.int32(), "hashes": pa.binary(), "doc_ids": pa.binary(), "starts": pa.binary()}
-)
-_CUT = (
-    "text string, n_words long, n_removed long, "
-    "removed array<struct<first_word: long, end_word: long>>"
-)
-_CUT_TYPE = pa.struct(
-    {
-        "text": pa.string(),
-        "n_words": pa.int64(),
-        "n_removed": pa.int64(),
-        "removed": pa.list_(pa.struct({"first_word": pa.int64(), "end_word": pa.int64()})),
-    }
-)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Small steps between numbers, as byte planes that the shuffle's compression all but erases."""
-    steps = np.diff(numbers, prepend=0)
-    zigzag = (steps << 1) ^ (steps >> 63)
-    return zigzag.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(planes: bytes) -> np.ndarray:
-    zigzag = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
-    return np.cumsum((zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64))
-
-
-def _firsts_and_repeats(
-    hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Masks of the earliest window of each hash, and of the windows that start later than it."""
+_ROUTING_BASE = 0xC2B2AE3D27D4EB4F
+_INTERVALS = "doc_id long, removed array<struct<first_word: long, end_word: long>>"
+
+
+@dataclass(frozen=True)
+class Counting:
+    """The size of a counting task, and how many tasks one may send to. Neither changes a result."""
+
+    text_bytes_per_bucket: int = 8 << 20
+    fan_out: int = 8192
+
+
+def _firsts_and_repeats(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the earliest window of each hash, and of one for each later place of it."""
+    doc_ids, starts, hashes = windows
     order = np.argsort(hashes)
     same = np.diff(hashes[order]) == 0
     shared = order[np.append(same, False) | np.insert(same, 0, False)]
     shared = shared[np.lexsort((starts[shared], doc_ids[shared], hashes[shared]))]
-    earliest = shared[np.searchsorted(hashes[shared], hashes[shared])]
+    before = np.roll(shared, 1)
     firsts, repeats = np.ones(len(hashes), bool), np.zeros(len(hashes), bool)
-    firsts[shared] = shared == earliest
-    repeats[shared] = (doc_ids[shared] != doc_ids[earliest]) | (starts[shared] != starts[earliest])
+    firsts[shared[1:]] = hashes[shared[1:]] != hashes[before[1:]]
+    elsewhere = (doc_ids[shared] != doc_ids[before]) | (starts[shared] != starts[before])
+    repeats[shared] = elsewhere & ~firsts[shared]
     return firsts, repeats
 
 
-def _parcels(
-    buckets: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None
-) -> Iterator[dict]:
-    """One row per bucket. Windows without `hashes` are known to be repeats."""
-    order = np.argsort(buckets, kind="stable")
-    for members in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
-        if len(members):
-            yield {
-                "bucket": int(buckets[members[0]]),
-                "hashes": None if hashes is None else hashes[members].tobytes(),
-                "doc_ids": _pack(doc_ids[members]),
-                "starts": _pack(starts[members]),
-            }
+def _to_their_documents(repeats: Windows, routes: Routes) -> pa.RecordBatch:
+    return routes.pack(repeats.places(), repeats.doc_ids.view(np.uint64) * _ROUTING_BASE)
 
 
 def _deal_windows(
-    batches: Iterator[pa.RecordBatch], window: int, n_buckets: int
+    batches: Iterator[pa.RecordBatch], window: int, routes: Routes
 ) -> Iterator[pa.RecordBatch]:
-    bucket_type = np.min_scalar_type(n_buckets)
     for batch in sliced(batches):
         words = split_words(batch["text"])
         counts = np.maximum(words.counts - window + 1, 0)
         if not counts.any():
             continue
         tokens, starts = words.hashes(), ramps(counts)
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
         places = np.repeat(words.bounds[:-1], counts) + starts
         hashes = rolling_hashes(tokens, places, places + window)
-        new, old = _firsts_and_repeats(hashes, doc_ids, starts)
-        routes = rolling_hashes(tokens, places[new], places[new] + window, _BUCKET_BASE) >> 32
-        buckets = (routes % n_buckets).astype(bucket_type)
-        parcels = [
-            *_parcels(buckets, doc_ids[new], starts[new], hashes[new]),
-            *_parcels(doc_ids[old] % n_buckets, doc_ids[old], starts[old], None),
-        ]
-        yield pa.RecordBatch.from_pylist(parcels, _PARCEL_SCHEMA)
-
-
-def _by_document(doc_ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(doc_ids, kind="stable")
-    distinct, offsets = np.unique(doc_ids[order], return_index=True)
-    lists = pa.ListArray.from_arrays(
-        np.append(offsets, len(order)).astype(np.int32), starts[order].astype(np.int32)
-    )
-    return pa.record_batch({"doc_id": distinct, "starts": lists})
-
-
-def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    undecided = []
-    for batch in batches:
-        for parcel in batch.to_pylist():
-            places = _unpack(parcel["doc_ids"]), _unpack(parcel["starts"])
-            if parcel["hashes"] is None:
-                yield _by_document(*places)
-            else:
-                undecided.append((np.frombuffer(parcel["hashes"], np.uint64), *places))
+        windows = Windows(np.repeat(batch["doc_id"].to_numpy(), counts), starts, hashes)
+        firsts, repeats = _firsts_and_repeats(windows)
+        keys = rolling_hashes(tokens, places[firsts], places[firsts] + window, _ROUTING_BASE)
+        yield routes.pack(windows.take(firsts), keys)
+        yield _to_their_documents(windows.take(repeats), routes)
+
+
+def _count_bucket(batches: Iterator[pa.RecordBatch], routes: Routes) -> Iterator[pa.RecordBatch]:
+    """Windows that come without hashes are known to be repeats, and only pass through."""
+    undecided, repeated = [], []
+    for windows in unpack(batches):
+        (repeated if windows.hashes is None else undecided).append(windows)
     if undecided:
-        hashes, doc_ids, starts = map(np.concatenate, zip(*undecided))
+        windows = concatenate(undecided)
         undecided.clear()
-        _, repeats = _firsts_and_repeats(hashes, doc_ids, starts)
-        yield _by_document(doc_ids[repeats], starts[repeats])
-
-
-def repeated_windows(
-    docs: DataFrame, window: int = 20, text_bytes_per_bucket: int = 8 << 20
+        _, repeats = _firsts_and_repeats(windows)
+        repeated.append(windows.take(repeats).places())
+    if repeated:
+        yield _to_their_documents(concatenate(repeated), routes)
+
+
+def _merge_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    if parts := list(unpack(batches)):
+        repeats = concatenate(parts)
+        doc_ids, starts, _ = repeats.take(np.lexsort((repeats.starts, repeats.doc_ids)))
+        new_document = np.append(True, doc_ids[1:] != doc_ids[:-1])
+        opens = new_document | (np.diff(starts, prepend=0) > window)
+        intervals = pa.StructArray.from_arrays(
+            [starts[opens], starts[np.roll(opens, -1)] + window], ["first_word", "end_word"]
+        )
+        offsets = np.append(np.flatnonzero(new_document[opens]), len(intervals)).astype(np.int32)
+        removed = pa.ListArray.from_arrays(offsets, intervals)
+        yield pa.record_batch({"doc_id": doc_ids[new_document], "removed": removed})
+
+
+def repeated_intervals(
+    docs: DataFrame, window: int = 20, counting: Counting = Counting()
 ) -> DataFrame:
-    """`doc_id, starts`: the word numbers at which a window begins that has occurred earlier."""
+    """`doc_id, removed`: the maximal intervals of words in windows that have occurred earlier."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    n_buckets = max(
-        shuffle_partitions(docs.sparkSession), math.ceil(text_bytes(texts) / text_bytes_per_bucket)
-    )
+    buckets = math.ceil(text_bytes(texts) / counting.text_bytes_per_bucket)
+    routes = Routes(max(buckets, shuffle_partitions(docs.sparkSession)), counting.fan_out)
+    deal = functools.partial(_deal_windows, window=window, routes=routes)
+    count = functools.partial(_count_bucket, routes=routes)
+    merge = functools.partial(_merge_repeats, window=window)
     # A task that runs again must cut the same slices, in whatever order its rows arrive.
-    ordered = texts.sortWithinPartitions("doc_id", "text")
-    deal = functools.partial(_deal_windows, window=window, n_buckets=n_buckets)
-    buckets = map_batches(ordered, deal, _PARCELS).repartitionById(n_buckets, "bucket")
-    repeats = map_batches(buckets, _count_bucket, "doc_id long, starts array<int>")
-    return repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    windows = map_batches(texts.sortWithinPartitions("doc_id", "text"), deal, PARCELS)
+    repeats = map_batches(routes.deliver(windows), count, PARCELS)
+    return map_batches(routes.deliver(repeats), merge, _INTERVALS)
 
 
-def _cut(words: Words, text: int, starts: np.ndarray, window: int) -> dict:
-    """A text without the windows at `starts`, each taking the white space after it along."""
-    firsts, ends = merge_intervals(starts, starts + window)
+def _without(words: Words, text: int, removed: list[dict]) -> str:
+    """A text without some intervals of words, each of which takes the white space after it."""
     text_end = words.origins[text + 1] - 1
     openings = np.append(words.starts[words.bounds[text] : words.bounds[text + 1]], text_end)
-    firsts, ends = (np.minimum(edges, len(openings) - 1) for edges in (firsts, ends))
-    kept = zip([words.origins[text], *openings[ends]], [*openings[firsts], text_end])
-    return {
-        "text": b"".join(words.data[start:end] for start, end in kept).decode(errors="replace"),
-        "n_removed": int((ends - firsts).sum()),
-        "removed": [(first, end) for first, end in zip(firsts, ends) if first < end],
-    }
+    cuts = openings.take([edge for interval in removed for edge in interval.values()], mode="clip")
+    edges = [words.origins[text], *cuts, text_end]
+    kept = (words.data[start:end] for start, end in zip(edges[0::2], edges[1::2]))
+    return b"".join(kept).decode(errors="replace")
 
 
-def _cuts(text: Column, starts: Column, window: int) -> Column:
-    """A struct of `_CUT`, whose `text` is null where nothing goes."""
+def _cut(text: Column, removed: Column) -> Column:
+    """A struct of `n_words` and the `rest` of the text, which is null where nothing goes."""
 
-    @F.arrow_udf(_CUT)
-    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        cuts = []
+    @F.arrow_udf("n_words long, rest string")
+    def cut(texts: pa.Array, intervals: pa.Array) -> pa.Array:
+        counts, rests = [], []
         for rows in text_slices(texts):
             words = split_words(texts[rows])
-            for number, (n_words, found) in enumerate(zip(words.counts.tolist(), repeats[rows])):
-                cuts.append({"n_words": n_words, "n_removed": 0, "removed": []})
-                if found.is_valid:
-                    cuts[-1] |= _cut(words, number, found.values.to_numpy(), window)
-        return pa.array(cuts, _CUT_TYPE)
+            counts += words.counts.tolist()
+            for number, own in enumerate(intervals[rows].to_pylist()):
+                rests.append(_without(words, number, own) if own else None)
+        columns = pa.array(counts, pa.int64()), pa.array(rests, pa.string())
+        return pa.StructArray.from_arrays(columns, ["n_words", "rest"])
 
-    return cut(text, starts)
+    return cut(text, removed)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, text_bytes_per_bucket: int = 8 << 20
+    docs: DataFrame, window: int = 20, counting: Counting = Counting()
 ) -> DataFrame:
     """Cut repeats out of `text`, and add `n_words`, `n_removed` and the `removed` word intervals.
 
     Words lie between ASCII white space and compare as they are. A word goes if a window of `window`
     words covers it whose words also start earlier: under a smaller `doc_id`, or further up in the
-    same text. Windows are judged on the input, so the first occurrence of a passage always stays.
-    `text_bytes_per_bucket` sets the memory of a counting task, not the result.
+    same text. Windows are judged on the input, not on what is left of it.
 
     Null, empty and short texts stay as they are, and long ones are read whole. A row without an id
     has no place in the order, so it neither loses words nor costs others any. Rows that share an id
     are taken for copies of one document and lose the same word numbers. No rows give no rows.
     """
-    starts, cut = spare_name(docs, "starts"), spare_name(docs, "cut")
-    repeats = materialize(repeated_windows(docs, window, text_bytes_per_bucket))
-    text = F.col("text").cast("string")
-    judged = attach(docs, F.col("doc_id"), repeats, starts).withColumn(
-        cut, _cuts(text, F.col(starts), window)
+    intervals, outcome = spare_name(docs, "intervals"), spare_name(docs, "cut")
+    repeats = materialize(repeated_intervals(docs, window, counting))
+    text, cut = F.col("text").cast("string"), F.col(outcome)
+    marked = attach(docs, F.col("doc_id"), repeats, intervals)
+
+    def add_words(total: Column, interval: Column) -> Column:
+        length = F.least(interval.end_word, cut.n_words) - interval.first_word
+        return total + F.greatest(length, F.lit(0))
+
+    removed = F.coalesce(intervals, F.array())
+    result = F.struct(
+        F.coalesce(cut.rest, text).alias("text"),
+        cut.n_words.alias("n_words"),
+        F.aggregate(removed, F.lit(0).cast("long"), add_words).alias("n_removed"),
+        removed.alias("removed"),
     )
-    result = F.col(cut).withField("text", F.coalesce(F.col(cut).text, text))
-    return with_fields(judged, result).drop(starts, cut)
+    judged = marked.withColumn(outcome, _cut(text, F.col(intervals)))
+    return with_fields(judged, result).drop(intervals, outcome)

@@ -14,7 +14,7 @@ from tests.helpers import frame
 from tests.llm.corpora import ITEMS, QUESTION, TABLES, documents, prose
 
 CLASHING = [
-    *("_record_0", "_word_0", "_BITS_0", "_key_0", "_findings_0", "_starts_0", "_cut_0"),
+    *("_record_0", "_word_0", "_BITS_0", "_key_0", "_findings_0", "_intervals_0", "_cut_0"),
     *("_line_keys_0", "_risky_0", "_mined_0", "count", "line", "leaf", "tokens", "term", "a.b"),
 ]
 TEXT = f"{prose(1, 45)}\n{QUESTION} made.up@mail.example"

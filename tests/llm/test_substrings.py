@@ -6,12 +6,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from feedweir.llm import substrings
+from feedweir.llm import parcels, substrings
+from feedweir.llm.substrings import Counting
 from tests.llm.corpora import documents, prose
 
 
-@pytest.mark.parametrize(("partitions", "bytes_per_bucket"), [(1, 1 << 20), (5, 10)])
-def test_later_occurrences_go_and_the_layout_of_the_rest_stays(spark, partitions, bytes_per_bucket):
+@pytest.mark.parametrize(("partitions", "counting"), [(1, Counting()), (5, Counting(5, fan_out=4))])
+def test_later_occurrences_go_and_the_layout_of_the_rest_stays(spark, partitions, counting):
     rows = [
         (2**63 - 1, "x\ta b c d\n\ny  b c d"),
         (-(2**63), "a b c d"),
@@ -20,7 +21,7 @@ def test_later_occurrences_go_and_the_layout_of_the_rest_stays(spark, partitions
         (7, None),
     ]
     docs = documents(spark, rows).repartition(partitions)
-    cut = substrings.remove_repeated_passages(docs, 3, bytes_per_bucket).orderBy("doc_id")
+    cut = substrings.remove_repeated_passages(docs, 3, counting).orderBy("doc_id")
     assert [(row.text, list(map(tuple, row.removed))) for row in cut.collect()] == [
         ("a b c d", []),
         ("ü z", [(1, 5)]),
@@ -30,13 +31,24 @@ def test_later_occurrences_go_and_the_layout_of_the_rest_stays(spark, partitions
     ]
 
 
-@given(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1))
-def test_packed_numbers_unpack_unchanged(numbers):
-    assert substrings._unpack(substrings._pack(np.array(numbers, np.int64))).tolist() == numbers
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1), min_size=2))
+def test_any_runs_of_numbers_decode_unchanged(runs):
+    bounds = np.cumsum([0, *map(len, runs)])
+    encoded = parcels.encode_steps(np.array(sum(runs, []), np.int64), bounds)
+    assert parcels.decode_steps(encoded[1:]).tolist() == sum(runs[1:], [])
 
 
-def test_a_passage_in_every_document_sends_its_hashes_once():
-    texts = [prose("shared", 50)] * 500
+def dealt(texts, routes):
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
-    [parcels] = substrings._deal_windows(iter([batch]), window=20, n_buckets=16)
-    assert sum(len(hashes or b"") for hashes in parcels["hashes"].to_pylist()) == 8 * 31
+    undecided, _ = substrings._deal_windows(iter([batch]), 20, routes)
+    return undecided
+
+
+def test_a_passage_in_every_document_sends_its_hashes_once():
+    sent = dealt([prose("shared", 50)] * 500, parcels.Routes(16, fan_out=16))
+    assert sum(map(len, sent["hashes"].to_pylist())) == 8 * 31
+
+
+def test_parcels_stay_large_among_a_million_buckets():
+    sent = dealt([prose(number, 500) for number in range(200)], parcels.Routes(10**6, fan_out=1000))
+    assert sent.num_rows == 1000 and sent.nbytes < 14 * 200 * 481
