@@ -85,10 +85,18 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of the documents that have a label with `quality` 1."""
+def trusted_documents(
+    docs: DataFrame, labels: DataFrame, max_broadcast_ids: int = 2_000_000
+) -> DataFrame:
+    """The texts of all documents that have a label with `quality` 1.
+
+    Up to `max_broadcast_ids` of their ids are sent to the texts; with more, these texts shuffle.
+    """
+    texts = docs.select("doc_id", "text")
     good = materialize(labels.where(F.col("quality") == 1).select("doc_id").distinct())
-    return matching(docs.select("doc_id", "text"), good, "doc_id")
+    if good.count() <= max_broadcast_ids:
+        return texts.join(F.broadcast(good), "doc_id", "left_semi")
+    return matching(texts, good, "doc_id")
 
 
 def fit_quality_model(

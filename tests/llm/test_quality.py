@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from feedweir.llm.quality import QualityRules, fit_quality_model, judge_quality
-from tests.helpers import tuples
-from tests.llm.corpora import documents, prose, shouted
+from feedweir.llm.quality import QualityRules, fit_quality_model, judge_quality, trusted_documents
+from tests.helpers import frame, tuples
+from tests.llm.corpora import TABLES, documents, prose, shouted
 
 
 def grams(text):
@@ -17,7 +17,7 @@ def grams(text):
 
 def test_the_score_is_the_mean_log_ratio_of_the_ngrams(spark):
     raw, trusted = ["a b a b c", "a b x", "x x x x y", "z"], ["a b a b c", "a b a"]
-    overall, seen = (Counter(gram for text in part for gram in grams(text)) for part in (raw, trusted))
+    overall, seen = (Counter(sum(map(grams, texts), [])) for texts in (raw, trusted))
     share = seen.total() / overall.total()
 
     def score(text):
@@ -44,3 +44,10 @@ def test_without_trusted_text_only_the_base_rules_reject(spark):
     raw = documents(spark, [shouted(prose(1, 50)), prose(2, 19), "ka lo " * 30])
     judged = judge_quality(raw, fit_quality_model(raw, raw.limit(0)))
     assert tuples(judged, "doc_id", "score", "kept") == [(0, 0, True), (1, 0, False), (2, 0, False)]
+
+
+@pytest.mark.parametrize("max_broadcast_ids", [0, 10])
+def test_each_document_with_a_good_label_is_trusted_once(spark, max_broadcast_ids):
+    labels = frame(spark, [(0, 1), (0, 1), (1, 0), (2, None), (None, 1), (9, 1)], TABLES["labels"])
+    trusted = trusted_documents(documents(spark, list("abcd")), labels, max_broadcast_ids)
+    assert tuples(trusted) == [(0, "a")]
