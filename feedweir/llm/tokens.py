@@ -5,7 +5,8 @@ import functools
 import itertools
 import math
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -26,6 +27,11 @@ from feedweir.llm.workers import map_batches, sliced
 _REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 4096
 _TEXTS_PER_CALL = 32
+# New words are encoded many to a text, with a control character as a word between them.
+_DIVIDER = b" \x01 "
+_WORDS_PER_TEXT = 128
+# Latin-1 letters, and then any ASCII punctuation.
+_PLAIN_WORD = re.compile(rb"((?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++)([!-/:-@]*+)")
 
 PIECES = "group long, doc_id long, start long, length long, doc_tokens long, ids binary"
 _PIECE_SCHEMA = pa.schema(
@@ -38,8 +44,9 @@ _PIECE_SCHEMA = pa.schema(
 class Vocabulary:
     """A tokenizer of the `tokenizers` library, as JSON, and the id that ends each document.
 
-    Set `by_word` only for a tokenizer that drops white space and never merges across it. Each
-    worker then encodes a word once and remembers it, which is several times faster.
+    Set `by_word` only for a tokenizer that lower-cases, drops white space, and merges neither
+    across it nor from letters into punctuation. Each worker then encodes a word once and remembers
+    it, which is several times faster.
     """
 
     definition: str
@@ -64,6 +71,12 @@ class Vocabulary:
         return "<u2" if largest < 1 << 16 else "<u4"
 
 
+def _stem_and_tail(word: bytes) -> tuple[bytes, bytes]:
+    """Two parts with the word's ids, so that `Word,` and `word.` share one entry."""
+    plain = _PLAIN_WORD.fullmatch(word)
+    return (plain[1].lower(), plain[2]) if plain else (word, b"")
+
+
 class _Encoder:
     """Lives in a broadcast variable, so that a worker keeps its words from task to task."""
 
@@ -78,14 +91,32 @@ class _Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return self._vocabulary.tokenizer()
 
-    def _tokenize(self, texts: list[bytes], per_call: int) -> Iterator[bytes]:
-        for first in range(0, len(texts), per_call):
-            decoded = [text.decode(errors="replace") for text in texts[first : first + per_call]]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(itertools.chain.from_iterable(ids), self.id_type).tobytes()
-            edges = offsets_of(np.fromiter(map(len, ids), np.int64)) * self.id_type.itemsize
-            yield from (flat[start:end] for start, end in itertools.pairwise(edges.tolist()))
+    def _tokenize(self, texts: list[bytes]) -> Iterator[bytes]:
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = [raw.decode(errors="replace") for raw in texts[first : first + _TEXTS_PER_CALL]]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield np.array(encoding.ids, self.id_type).tobytes()
+
+    def _tokenize_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Like `_tokenize`, but paying the tokenizer's cost per text only once for many words."""
+        firsts = range(0, len(words), _WORDS_PER_TEXT)
+        texts = [_DIVIDER.join([*words[first : first + _WORDS_PER_TEXT], b""]) for first in firsts]
+        divider, *encoded = self._tokenize([_DIVIDER, *texts])
+        joined, width = divider + b"".join(encoded), self.id_type.itemsize
+        ids = np.frombuffer(joined, self.id_type)
+        marks = (np.flatnonzero(ids == ids[:1]) * width).tolist()
+        if len(divider) != width or len(marks) != len(words) + 1:
+            return self._tokenize(words)
+        return (joined[start + width : end] for start, end in itertools.pairwise(marks))
+
+    def _learn(self, words: Iterable[bytes]) -> None:
+        if len(self._known) > _REMEMBERED_WORDS:
+            # The words met first are the frequent ones, so the later half makes room.
+            self._known = dict(itertools.islice(self._known.items(), _REMEMBERED_WORDS // 2))
+        new = [word for word in dict.fromkeys(words) if word not in self._known]
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            some = new[first : first + _WORDS_PER_CALL]
+            self._known.update(zip(some, self._tokenize_words(some)))
 
     def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts)
@@ -93,12 +124,10 @@ class _Encoder:
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, distinct))
         missing = [place for place, found in enumerate(ids) if found is None]
-        fresh = self._tokenize([distinct[place] for place in missing], _WORDS_PER_CALL)
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            # The words met first are the frequent ones, so the later half makes room.
-            self._known = dict(itertools.islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        for place, word_ids in zip(missing, fresh):
-            ids[place] = self._known[distinct[place]] = word_ids
+        parts = [part for place in missing for part in _stem_and_tail(distinct[place])]
+        self._learn(parts)
+        for place, stem, tail in zip(missing, parts[0::2], parts[1::2]):
+            ids[place] = self._known[stem] + self._known[tail]
         in_order = pa.array(ids, pa.large_binary()).take(encoded.indices)
         by_text = pa.LargeListArray.from_arrays(words.bounds, in_order)
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
@@ -109,7 +138,7 @@ class _Encoder:
         if self._vocabulary.by_word:
             return (ids + end for ids in self._by_word(texts))
         whole = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        return (ids + end for ids in self._tokenize(whole, _TEXTS_PER_CALL))
+        return (ids + end for ids in self._tokenize(whole))
 
 
 @dataclass(frozen=True)

@@ -5,11 +5,13 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedweir.llm import tokens
 from feedweir.llm.packing import assemble_sequences, first_fit, pack_documents
 from feedweir.llm.plans import word_vocabulary
 from feedweir.llm.token_shards import best_fit, index_shards, load_shard, write_token_shards
@@ -57,6 +59,24 @@ def test_a_piece_that_fits_no_bin_is_refused():
         first_fit([21], 20)
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+        plain = Vocabulary(word_vocabulary().definition, end_id=1)
+        yield [tokens._Encoder(vocabulary, "<u2") for vocabulary in (word_vocabulary(), plain)]
+
+
+FRAGMENTS = [*" \n\t\x01\u00a0\u030c\u0338.,!'<=7JÉß×İΣ字", "Word", "'S", "ll", "<|endoftext|>"]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+def test_remembered_words_give_the_ids_of_the_whole_text(encoders, texts):
+    by_word, whole = (list(encoder.encode(pa.array(texts))) for encoder in encoders)
+    assert by_word == whole
+
+
 def expected_ids():
     return token_ids([{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(TEXTS)])
 
