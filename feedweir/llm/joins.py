@@ -61,9 +61,3 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFra
     candidates, others = _sift(rows, key, table.select(known))
     found = candidates.join(table.hint("merge"), key == F.col(known), "left").drop(known)
     return found.union(others.withColumn(name, F.lit(None)))
-
-
-def counts_of(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """`key, count` over `rows`, for every key of `table` and possibly some others."""
-    candidates, _ = _sift(rows, F.col(key), table.select(key))
-    return candidates.groupBy(key).count()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedweir.functions.binding import let
 from feedweir.llm.expressions import running, spare_name, with_fields
 from feedweir.llm.identifiers import IDENTIFIERS, Kind, matches, mentions
-from feedweir.llm.joins import attach, counts_of
+from feedweir.llm.joins import attach
 from feedweir.workspace import materialize
 
 TERM_KIND = "term"
@@ -79,21 +79,18 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFr
     )
     pairs = materialize(pairs.where(F.col("wordings") >= policy.min_contexts))
     with_entity = contexts.groupBy("entity").agg(F.count_distinct("row_key").alias("with_entity"))
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    term_keys = F.array_distinct(F.transform(_terms(F.col("text")), lambda term: F.xxhash64(term)))
+    held = docs.select(F.explode(term_keys).alias("term_key"))
+    with_term = held.groupBy("term_key").agg(F.count("*").alias("with_term"))
+    counted = pairs.join(materialize(with_entity), "entity").join(
+        materialize(with_term), F.xxhash64("term") == F.col("term_key")
+    )
 
-    def too_telling(candidates: DataFrame, documents_by_term: DataFrame) -> DataFrame:
-        counted = candidates.join(materialize(documents_by_term), "term")
-        doubt = F.log(F.col("count") / F.col("with_both"))
-        rated = counted.withColumn("disclosure", 1 - F.try_divide(doubt, information))
-        return materialize(rated.where(F.col("disclosure") >= policy.generalise_from).drop("count"))
-
-    # The more documents have a term, the less it discloses. So the contexts alone clear the common
-    # terms, and only the others are counted in the whole corpus.
-    near_mentions = counts_of(beside.select("term", "row_key").distinct(), pairs, "term")
-    suspects = too_telling(pairs.join(materialize(with_entity), "entity"), near_mentions)
-    all_terms = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    confirmed = too_telling(suspects, counts_of(all_terms, suspects, "term"))
-    return confirmed.select("entity", "term", "disclosure")
+    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    doubt = F.log(F.col("with_term") / F.col("with_both"))
+    disclosure = (1 - F.try_divide(doubt, information)).alias("disclosure")
+    rated = counted.select("entity", "term", disclosure)
+    return materialize(rated.where(F.col("disclosure") >= policy.generalise_from))
 
 
 def _span(kind: Column, match: Column, label: Column) -> Column:
