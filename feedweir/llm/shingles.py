@@ -91,6 +91,11 @@ def sketch_batches(
         )
 
 
+def _are_linked(one: np.ndarray, other: np.ndarray, similarity: Similarity) -> bool:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared > 0 and similarity.links(shared, len(one), len(other))
+
+
 def confirm_batches(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
@@ -98,12 +103,7 @@ def confirm_batches(
     for batch in sliced(batches):
         ours = shingle_sets(batch["text"], similarity.shingle_words)
         theirs = shingle_sets(batch["other_text"], similarity.shingle_words)
-        linked = [
-            similarity.links(len(np.intersect1d(one, other, assume_unique=True)), *sizes)
-            and min(sizes) > 0
-            for one, other in zip(ours, theirs)
-            for sizes in [(len(one), len(other))]
-        ]
+        linked = [_are_linked(one, other, similarity) for one, other in zip(ours, theirs)]
         yield batch.select(["doc_id", "other_id"]).filter(pa.array(linked, pa.bool_()))
 
 
