@@ -140,7 +140,7 @@ class _Turns:
                 time.sleep(_COMMIT_CHECK_SECONDS)
 
 
-class _Timetable:
+class Timetable:
     """Decides by the clock which feeds are due, so that slow turns don't stretch their pauses.
 
     A feed's time is cut into periods of its `pause_seconds`, counted from the first turn, and it is
@@ -184,7 +184,7 @@ class LiveFeeds(Feeds):
     own_schedule: bool = False
     clock: Callable[[], float] = time.time
 
-    def fetch(self, turn: int = 1, timetable: _Timetable | None = None) -> DataFrame:
+    def fetch(self, turn: int = 1, timetable: Timetable | None = None) -> DataFrame:
         """The answers of one turn, not archived: every action on them fetches again."""
         number = F.lit(turn).cast("bigint")
         due = self.feeds.withColumns({"poll_no": number, "poll_id": number})
@@ -204,7 +204,7 @@ class LiveFeeds(Feeds):
         pause_seconds: float,
         max_polls: int | None = None,
     ) -> StreamingQuery:
-        timetable = _Timetable(checkpoint, self.clock, pause_seconds) if self.own_schedule else None
+        timetable = Timetable(checkpoint, self.clock, pause_seconds) if self.own_schedule else None
         turns = _Turns(spark, checkpoint, max_polls)
         token = checkpoint_token(spark, checkpoint)
 

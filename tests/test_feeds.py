@@ -15,7 +15,7 @@ from feedweir.jobs import producers
 from feedweir.operators.records import decode_payloads
 from feedweir.schemas import POLL_SCHEMA
 from feedweir.sources.dataset import TABLES
-from feedweir.sources.feeds import LiveFeeds, RecordedFeeds, _Timetable, http_poll
+from feedweir.sources.feeds import LiveFeeds, RecordedFeeds, Timetable, http_poll
 from feedweir.sources.topics import FolderTopic
 from feedweir.sources.web import FetchOptions, fetch, http_snapshot, serve_bodies
 from feedweir.tables.batches import read_batches
@@ -174,7 +174,7 @@ def test_slow_turns_do_not_multiply_pauses_and_a_replay_keeps_its_time(spark, tm
     feeds.keep_polling(spark, take_two_seconds, checkpoint, 0.1, max_polls=5).awaitTermination()
     assert polled == [[1, 3, 6], [1], [1, 3], [1, 3, 6], [1]]
     now[0] += 500
-    replayed = _Timetable(checkpoint, feeds.clock, 0.1).due(feeds.feeds, turn=3)
+    replayed = Timetable(checkpoint, feeds.clock, 0.1).due(feeds.feeds, turn=3)
     assert tuples(replayed, "feed_id", "poll_no") == [(1, 5), (3, 2)]
 
 
