@@ -7,6 +7,7 @@ from tests.helpers import frame, tuples
 from tests.llm.corpora import documents
 
 ITEMS = {"item_id": "string", "question": "string", "answer": "string"}
+# The questions and the name are made up for the tests.
 BENCHMARK = [
     ("a", "Who rowed the blue boat home?", "Åsa Lind"),
     ("a", "Who rowed the blue boat home?", None),

@@ -17,6 +17,7 @@ CLASHING = [
     *("_record_0", "_word_0", "_BITS_0", "_key_0", "_findings_0", "_intervals_0", "_cut_0"),
     *("_line_keys_0", "_risky_0", "_mined_0", "count", "line", "leaf", "tokens", "term", "a.b"),
 ]
+# The address is made up for the tests.
 TEXT = f"{prose(1, 45)}\n{QUESTION} made.up@mail.example"
 ROWS = [(1, TEXT), (1, TEXT), (None, TEXT), (None, None), (2, None), (3, ""), (4, TEXT)]
 
