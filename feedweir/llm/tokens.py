@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedweir.llm.expressions import text_bytes
-from feedweir.llm.words import offsets_of, split_words
+from feedweir.llm.words import split_words
 from feedweir.llm.workers import map_batches, sliced
 
 _REMEMBERED_WORDS = 400_000

@@ -11,7 +11,7 @@ from feedweir.llm import lsh_forest, shingles
 from feedweir.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from feedweir.llm.shingles import Similarity
 from feedweir.llm.workers import map_batches
-from tests.helpers import assert_same_rows, column, tuples
+from tests.helpers import assert_same_rows, column
 from tests.llm.brute_force import near_copies
 from tests.llm.corpora import documents, edited, prose
 
