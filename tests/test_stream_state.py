@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from feedweir.schemas import MESSAGE_ADDRESS
 from feedweir.streaming.monitors import match_topics
