@@ -29,6 +29,8 @@ from feedweir.llm.words import Words, ramps, rolling_hashes, split_words
 from feedweir.llm.workers import map_batches, shuffle_partitions, sliced, text_slices
 from feedweir.workspace import materialize
 
+# Larger slices than usual make for larger parcels.
+_SLICE_BYTES = 4 << 20
 _ROUTING_BASE = 0xC2B2AE3D27D4EB4F
 _INTERVALS = "doc_id long, removed array<struct<first_word: long, end_word: long>>"
 
@@ -63,7 +65,7 @@ def _to_their_documents(repeats: Windows, routes: Routes) -> pa.RecordBatch:
 def _deal_windows(
     batches: Iterator[pa.RecordBatch], window: int, routes: Routes
 ) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
+    for batch in sliced(batches, _SLICE_BYTES):
         words = split_words(batch["text"])
         counts = np.maximum(words.counts - window + 1, 0)
         if not counts.any():

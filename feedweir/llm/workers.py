@@ -17,8 +17,8 @@ import feedweir
 from feedweir import storage
 from feedweir.workspace import Workspace
 
-# Working arrays take ten to twenty times the size of their text.
-SLICE_BYTES = 4 << 20
+# Working arrays take some thirty times the size of their text.
+SLICE_BYTES = 1 << 20
 
 _SHIPPING = threading.Lock()
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -45,18 +45,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of rows that cover `texts`, each with about `SLICE_BYTES` plus one whole text."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Ranges of rows that cover `texts`, each with about `size` bytes plus one whole text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    slots = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    slots = (np.cumsum(sizes) - sizes) // size
     starts = np.flatnonzero(np.diff(slots, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """`batches`, cut down by the size of their column `text`."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
+        for rows in text_slices(batch["text"], size):
             yield batch[rows]
 
 

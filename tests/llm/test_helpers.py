@@ -43,10 +43,9 @@ def test_merged_intervals_are_maximal(intervals):
     assert list(zip(*merge_intervals(starts, starts + lengths))) == [run.span() for run in runs]
 
 
-def test_slices_cover_all_rows_and_stay_small(monkeypatch):
-    monkeypatch.setattr(workers, "SLICE_BYTES", 10)
+def test_slices_cover_all_rows_and_stay_small():
     texts = pa.array(["aaaa", None, "bbbbbbb", "c" * 50, "", "d"])
-    assert list(workers.text_slices(texts)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
+    assert list(workers.text_slices(texts, 10)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
     assert not list(workers.text_slices(texts[:0]))
 
 
