@@ -70,7 +70,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     routing.quarantine_invalid(messages, checked, strict=True).awaitTermination()
     topic = FolderTopic.create(spark, Workspace(spark, "replay").path("topic"), "patients_mended")
     routing.replay_quarantine(spark, checked.folder, topic, outcomes).awaitTermination()
-    return decode_payloads(read_batches(spark, outcomes.folder))
+    return decode_payloads(routing.read_attempts(spark, outcomes.folder))
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from feedweir.operators.readings import VALID, retry_messages, validate_messages
 from feedweir.operators.resends import first_sightings
 from feedweir.operators.shapes import unpack_patient_bodies, with_shape
-from feedweir.schemas import MESSAGE_ADDRESS, PATIENT_FIELDS, column_names
+from feedweir.schemas import MESSAGE_ADDRESS, MESSAGE_SCHEMA, PATIENT_FIELDS, column_names
+from feedweir.sources.parquet import read_parquet
 from feedweir.sources.topics import Topic
 from feedweir.streaming.runs import Destination, checkpoint_token, state_on_disk
 from feedweir.streaming.sinks import read_landed, stream_landed, stream_to_parquet
@@ -72,6 +73,13 @@ def replay_quarantine(
     return destination.each_batch(raw, "quarantine replay", replay)
 
 
+def read_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcomes that `replay_quarantine` listed, with their columns even if there are none."""
+    types = MESSAGE_SCHEMA | {"replayed": "boolean"}
+    columns = (*MESSAGE_ADDRESS, "replayed", "msg_key", "msg_value")
+    return read_parquet(spark, folder, {name: types[name] for name in columns})
+
+
 def drop_resends(messages: DataFrame, destination: Destination) -> StreamingQuery:
     """Land each distinct message once, however long after the first a copy comes."""
     with state_on_disk(messages.sparkSession):

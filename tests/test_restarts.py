@@ -151,6 +151,10 @@ def test_replaying_the_quarantine_publishes_no_message_twice(spark, tmp_path):
     assert column(read_batches(spark, tried.folder), "replayed") == [False, False, True, True]
 
 
+def test_an_empty_quarantine_replays_nothing(spark, tmp_path):
+    assert streams.quarantine_replay(spark, write_dataset(tmp_path, {})).isEmpty()
+
+
 def test_the_employee_flow_restarts_cleanly_on_either_side(spark, tmp_path, table):
     listing = frame(spark, [(1, "https://feeds.example/api", "employee", 10)], TABLES["feeds"])
     recorded, root = RecordedFeeds(listing, str(tmp_path / "polls")), str(tmp_path / "flow")
