@@ -42,19 +42,16 @@ class QualityModel:
 
     weights: Sequence[int]
 
-    def _log_ratio(self, hashes: Column) -> Column:
+    def score(self, unigrams: Column, bigrams: Column) -> Column:
+        """The mean log ratio of a document's hashed n-grams; null if it has none."""
         # The optimiser folds this into one array constant.
-        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<int>")
-        return F.aggregate(
-            hashes,
+        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<long>")
+        log_ratio = F.aggregate(
+            F.concat(unigrams, bigrams),
             F.lit(0).cast("long"),
             lambda total, gram: total + F.get(weights, _bucket(gram, len(self.weights))),
         )
-
-    def score(self, unigrams: Column, bigrams: Column) -> Column:
-        """The mean log ratio of a document's hashed n-grams; null if it has none."""
-        total = self._log_ratio(unigrams) + self._log_ratio(bigrams)
-        return F.try_divide(total / _WEIGHT_UNITS, F.size(unigrams) + F.size(bigrams))
+        return F.try_divide(log_ratio / _WEIGHT_UNITS, F.size(unigrams) + F.size(bigrams))
 
 
 def _bucket(gram: Column, buckets: int) -> Column:
@@ -75,13 +72,22 @@ def _doubled(windows: Column, width: int) -> Column:
     )
 
 
+def _gram_rows(docs: DataFrame) -> DataFrame:
+    """One `gram` per word and pair of words, hashed as `_unigrams` and `_doubled` do.
+
+    Array lambdas are interpreted, whereas these generators stay in generated code.
+    """
+    words = F.col("word")
+    pairs = F.arrays_zip(words, F.slice(words, 2, F.size(words)).alias("following"))
+    placed = docs.select(words_of(F.col("text")).alias("word")).select(F.inline(pairs))
+    unigram = F.xxhash64("word")
+    bigram = F.when(F.isnotnull("following"), F.xxhash64(unigram, F.xxhash64("following")))
+    return placed.select(F.stack(F.lit(2), unigram, bigram).alias("gram")).dropna()
+
+
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     """Each task counts its own n-grams, and no more than `buckets` rows come back."""
-    grams = let(
-        _unigrams(words_of(F.col("text"))), lambda hashes: F.concat(hashes, _doubled(hashes, 1))
-    )
-    counted = docs.select(F.explode(grams).alias("gram")).groupBy(_bucket(F.col("gram"), buckets))
-    counts = dict(counted.count().collect())
+    counts = dict(_gram_rows(docs).groupBy(_bucket(F.col("gram"), buckets)).count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
@@ -145,12 +151,12 @@ def _repeated_words(bigrams: Column) -> Column:
         )
         return F.aggregate(own_words, F.lit(0), lambda total, words: total + words)
 
-    return let(
-        let(_doubled(bigrams, 2), lambda fours: _doubled(fours, 4)),
-        lambda windows: F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
-            let(_repeated_starts(windows), covered)
-        ),
-    )
+    def count(fours: Column) -> Column:
+        # A repeated window repeats its five runs of four words, which spares most texts the sort.
+        repeats = F.size(fours) - F.size(F.array_distinct(fours))
+        return F.when(repeats < 5, 0).otherwise(let(_repeated_starts(_doubled(fours, 4)), covered))
+
+    return let(_doubled(bigrams, 2), count)
 
 
 def _measures(text: Column, model: QualityModel) -> Column:

@@ -1,11 +1,18 @@
 """The likelihood ratio against its formula, and on documents that no label covers."""
 
+import itertools
 import math
 from collections import Counter
 
 import pytest
 
-from feedweir.llm.quality import QualityRules, fit_quality_model, judge_quality, trusted_documents
+from feedweir.llm.quality import (
+    QualityModel,
+    QualityRules,
+    fit_quality_model,
+    judge_quality,
+    trusted_documents,
+)
 from tests.helpers import frame, tuples
 from tests.llm.corpora import TABLES, documents, prose, shouted
 
@@ -46,6 +53,22 @@ def test_without_trusted_text_only_the_base_rules_reject(spark):
     assert tuples(judged, "doc_id", "score", "kept") == [(0, 0, True), (1, 0, False), (2, 0, False)]
 
 
+def test_repeats_are_counted_from_eight_words_on_also_where_they_overlap(spark):
+    def repeated_words(words):
+        windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+        starts = [start for start, window in enumerate(windows) if windows.count(window) > 1]
+        return len({start + step for start in starts for step in range(8)})
+
+    periodic = [
+        [f"w{place % period}" for place in range(length)]
+        for period, length in itertools.product(range(1, 12), range(24))
+    ]
+    docs = documents(spark, [" ".join(words) for words in periodic])
+    judged = judge_quality(docs, QualityModel([0]))
+    expected = list(enumerate(map(repeated_words, periodic)))
+    assert tuples(judged, "doc_id", "n_repeat_words") == expected
+
+
 @pytest.mark.parametrize("max_broadcast_ids", [0, 10])
 def test_each_document_with_a_good_label_is_trusted_once(spark, max_broadcast_ids):
     labels = frame(spark, [(0, 1), (0, 1), (1, 0), (2, None), (None, 1), (9, 1)], TABLES["labels"])
