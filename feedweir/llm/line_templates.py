@@ -43,14 +43,15 @@ def _masked(token: Column) -> Column:
 
 
 def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """`doc_id, text_key, line, leaf` for every line that has a token."""
+    """`doc_id, text_key, line_no, line, leaf` for every line that has a token."""
 
     def leaf(tokens: Column) -> Column:
         leading = F.transform(F.slice(tokens, 1, tree.leading_tokens), _masked)
         return F.struct(F.xxhash64(F.size(tokens), leading).alias("leaf"))
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    lines = texts.select("doc_id", "text_key", F.explode(F.split("text", "\n")).alias("line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = texts.select("doc_id", "text_key", numbered)
     return with_fields(lines.where(F.col("line").rlike(r"\S")), let(words_of(F.col("line")), leaf))
 
 
@@ -97,7 +98,7 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
         _templates(candidates, tree).withColumn("template_key", F.xxhash64("template"))
     )
     occurrences = candidates.join(templates, "line_key").select(
-        "doc_id", "text_key", "line_key", "template_key"
+        "doc_id", "text_key", "line_no", "template_key"
     )
     return materialize(occurrences), templates
 
@@ -138,24 +139,21 @@ def drop_template_lines(
     if keep_first:
         doomed = doomed.where(F.col("text_key") != F.col("first_text"))
     by_row = doomed.groupBy(F.xxhash64("doc_id", "text_key").alias("row_key"))
-    by_row = materialize(by_row.agg(F.collect_set("line_key").alias("line_keys")))
+    by_row = materialize(by_row.agg(F.collect_set("line_no").alias("dropped")))
 
-    name = spare_name(docs, "line_keys")
-    text, line_keys = F.col("text"), F.col(name)
+    name = spare_name(docs, "dropped")
+    text, dropped = F.col("text"), F.col(name)
 
-    def result(lines: Column, kept: Column) -> Column:
+    def rewrite(lines: Column) -> Column:
+        # A set difference is linear in the lines, whereas a search per line would be quadratic.
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        kept = F.transform(staying, lambda line_no: F.get(lines, line_no))
         return F.struct(
-            F.when(line_keys.isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text"),
+            F.when(dropped.isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text"),
             F.size(lines).cast("long").alias("n_lines"),
-            (F.size(lines) - F.size(kept)).cast("long").alias("n_dropped"),
+            F.zeroifnull(F.array_size(dropped)).cast("long").alias("n_dropped"),
         )
 
-    def rewrite(lines: Column) -> Column:
-        def stays(line: Column) -> Column:
-            return line_keys.isNull() | ~F.array_contains(line_keys, F.xxhash64(line))
-
-        return let(F.filter(lines, stays), lambda kept: result(lines, kept))
-
     lines = F.when(text != "", F.split(text, "\n")).otherwise(F.array().cast("array<string>"))
     marked = attach(docs, F.xxhash64("doc_id", F.xxhash64(text)), by_row, name)
     return with_fields(marked, let(lines, rewrite)).drop(name)

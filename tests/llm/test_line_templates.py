@@ -44,3 +44,14 @@ def test_the_first_text_and_its_copies_can_keep_their_lines(spark):
     cleaned = drop_template_lines(documents(spark, rows), keep_first=True)
     untouched = cleaned.where("n_dropped = 0")
     assert tuples(untouched, "doc_id", "text") == [(0, PAGES[0]), (9, PAGES[0])]
+
+
+def test_a_long_log_loses_its_entries_and_keeps_the_rest_in_order(spark):
+    remarks = [prose(f"remark{number}", 12).replace("\n", " ") for number in range(20)]
+    lines = []
+    for number, remark in enumerate(remarks):
+        lines += [*(f"Page {page} of {number}" for page in range(5000)), "Share this", remark, ""]
+    cleaned = drop_template_lines(documents(spark, ["\n".join(lines), *PAGES])).where("doc_id = 0")
+    assert tuples(cleaned, "text", "n_lines", "n_dropped") == [
+        ("\n\n".join(remarks) + "\n", 100_060, 100_020)
+    ]
