@@ -162,7 +162,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs` that `near_duplicate_groups` keeps, with all their columns.
 
-    Of several rows with a kept id, the one with the greatest text stays.
+    Of several rows with a kept id, the one with the greatest text stays. The other columns break a
+    tie, so that a task which is run again keeps the same row.
     """
     by_id = near_duplicate_groups(docs, similarity).dropna(subset="doc_id").groupBy("doc_id")
     verdicts = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
@@ -170,7 +171,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     kept, rank = spare_name(docs, "kept"), spare_name(docs, "rank")
     marked = attach(docs, F.col("doc_id"), verdicts, kept)
-    order = Window.partitionBy("doc_id").orderBy(F.desc("text"))
+    others = F.to_json(F.struct("*").dropFields("text"))
+    order = Window.partitionBy("doc_id").orderBy(F.desc("text"), others)
     repeated = marked.where(F.col(kept)).withColumn(rank, F.row_number().over(order))
     firsts = repeated.where(F.col(rank) == 1).drop(rank)
     return marked.where(F.col(kept).isNull()).union(firsts).drop(kept)

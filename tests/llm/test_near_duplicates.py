@@ -71,3 +71,14 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert column(kept, "doc_id") == [None, None, 1, 2, 3, 4, 5]
+
+
+def test_rows_with_equal_id_and_text_leave_the_same_one_in_any_order(spark):
+    rows = [
+        (doc_id, prose(doc_id, 50), source, {"tag": source})
+        for doc_id, sources in enumerate(["abc", "cba", "bac"])
+        for source in sources
+    ]
+    schema = "doc_id long, text string, source string, `meta.data` map<string, string>"
+    kept = drop_near_duplicates(spark.createDataFrame(rows, schema))
+    assert column(kept, "source") == ["a", "a", "a"]
