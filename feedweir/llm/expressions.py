@@ -33,6 +33,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def sorted_contains(ordered: Column, value: Column) -> Column:
+    """Whether an ascending array without nulls holds `value`, by binary search."""
+
+    def search(wanted: Column) -> Column:
+        def advance(at: Column, step: Column) -> Column:
+            probe = at + F.call_function("shiftleft", F.lit(1), step)
+            return F.when(F.get(ordered, probe) <= wanted, probe).otherwise(at)
+
+        steps = F.sequence(F.floor(F.log2(F.size(ordered))).cast("int"), F.lit(0))
+        return F.get(ordered, F.aggregate(steps, F.lit(0), advance)) == wanted
+
+    return F.coalesce(let(value, search), F.lit(False))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A column name that `rows` doesn't use."""
     taken = {name.lower() for name in rows.columns}

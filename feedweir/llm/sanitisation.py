@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import let
-from feedweir.llm.expressions import running, spare_name, with_fields
+from feedweir.llm.expressions import running, sorted_contains, spare_name, with_fields
 from feedweir.llm.identifiers import IDENTIFIERS, Kind, matches, mentions
 from feedweir.llm.joins import attach
 from feedweir.workspace import materialize
@@ -105,7 +105,7 @@ def _span(kind: Column, match: Column, label: Column) -> Column:
 def _term_spans(text: Column, risky: Column) -> Column:
     def span(match: Column) -> Column:
         label = (
-            F.when(F.array_contains(risky.removed, F.lower(match.value)), "redacted")
+            F.when(sorted_contains(risky.removed, F.lower(match.value)), "redacted")
             .when(match.value.rlike(r"\p{N}"), "number")
             .when(match.value.rlike(r"^\p{Lu}"), "name")
             .otherwise("word")
@@ -113,7 +113,7 @@ def _term_spans(text: Column, risky: Column) -> Column:
         return _span(F.lit(TERM_KIND), match, label)
 
     found = F.filter(
-        matches(text, _TERM), lambda match: F.array_contains(risky.terms, F.lower(match.value))
+        matches(text, _TERM), lambda match: sorted_contains(risky.terms, F.lower(match.value))
     )
     return F.when(risky.isNotNull(), F.transform(found, span)).otherwise(F.array())
 
@@ -159,7 +159,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     contexts = materialize(_contexts(docs, policy))
     disclosures = _disclosures(docs, contexts, policy)
     removed = F.when(F.col("disclosure") >= policy.remove_from, F.col("term"))
-    risky = F.struct(F.collect_set("term").alias("terms"), F.collect_set(removed).alias("removed"))
+    # A directory has about as many risky terms as words, so they are sorted for the search.
+    risky = F.struct(
+        F.sort_array(F.collect_set("term")).alias("terms"),
+        F.sort_array(F.collect_set(removed)).alias("removed"),
+    )
     holders = materialize(contexts.select("row_key", "entity").distinct())
     exposed = holders.join(disclosures, "entity")
     by_row = materialize(exposed.groupBy("row_key").agg(risky.alias("risky")))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedweir.llm import joins, workers
-from feedweir.llm.expressions import running
+from feedweir.llm.expressions import running, sorted_contains
 from feedweir.llm.words import merge_intervals, rolling_hashes, split_words
 from tests.helpers import tuples
 
@@ -66,3 +66,14 @@ def test_filtered_joins_equal_plain_ones_even_when_the_filter_is_full(
     assert tuples(joins.matching(rows, table, "key")) == tuples(rows.join(table, "key"))
     attached = joins.attach(rows, F.col("key"), table, "value")
     assert tuples(attached) == tuples(rows.join(table, "key", "left"))
+
+
+def test_binary_search_finds_exactly_the_members(spark):
+    rows = [
+        (list(range(0, 2 * size, 2)), value)
+        for size in range(18)
+        for value in (None, *range(-1, 2 * size + 1))
+    ]
+    cases = spark.createDataFrame([*rows, (None, 0)], "ordered array<int>, value int")
+    found = cases.withColumn("found", sorted_contains(F.col("ordered"), F.col("value"))).collect()
+    assert [row.found for row in found] == [row.value in (row.ordered or []) for row in found]

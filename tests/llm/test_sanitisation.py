@@ -50,3 +50,17 @@ def test_the_possessive_patterns_match_what_plain_ones_do(spark):
     found = [[span[:3] for span in row.spans if span.kind != TERM_KIND] for row in rows]
     assert found == [identifier_spans(text) for text in texts]
     assert {kind for spans in found for kind, _, _ in spans} == {"email", "ip", "card", "phone"}
+
+
+def test_a_directory_loses_every_name(spark):
+    places = ["north", "south", "west"]
+    directories = [
+        "\n".join(f"Agent{number} a{number}@mail.example {place}" for number in range(5000))
+        for place in places
+    ]
+    others = [" ".join(places)] * 50
+    rows = sanitised(spark, directories + others)
+    assert [row.text for row in rows] == [
+        *("\n".join([f"[redacted] [email] {place}"] * 5000) for place in places),
+        *others,
+    ]
