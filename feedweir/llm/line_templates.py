@@ -5,10 +5,15 @@ a line descends by its number of tokens and then by its leading tokens, and toke
 variable from the start. In a leaf, counts over all lines replace the online merging, so the result
 doesn't depend on any order: a token is constant if enough of the leaf's lines have it in its place.
 
+That finds the templates that dominate a leaf. Its other lines are split into clusters in which only
+absolute counts matter, so a template is found however small its share of the leaf is.
+
 A leaf is never gathered in one task. Every step is a count that tasks reduce before the shuffle, or
 a join of stored tables in which Spark splits the hot keys.
 """
 
+import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +34,10 @@ class TemplateTree:
     A template recurs if `min_documents` different texts have it; exact copies count once. A token
     is constant if that many lines of the leaf, and `min_share` of them, have it in the same place.
     A line is generalised only if `similarity` of the tokens after the leading ones are constant.
-    Any other line is its own template, and recurs only word for word.
+
+    Lines that get no recurring template in this way are clustered without regard to `min_share`: a
+    line joins another if `similarity` of those tokens are the same in both, and in `min_documents`
+    lines. Any other line is its own template, with its digit fields masked if it also has a word.
     """
 
     leading_tokens: int = 2
@@ -55,26 +63,37 @@ def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return with_fields(lines.where(F.col("line").rlike(r"\S")), let(words_of(F.col("line")), leaf))
 
 
-def _template(tokens: Column, tree: TemplateTree) -> Column:
-    """A line's template, from its structs of `token` and `support` in order."""
+def _shape(tokens: Column) -> Column:
+    """A line as its own template. Without a word it is a row of figures, and isn't masked."""
+    masked = F.transform(tokens, _masked)
+    has_word = F.exists(tokens, lambda token: _masked(token).rlike(r"\p{L}"))
+    return F.array_join(F.when(has_word, masked).otherwise(tokens), " ")
+
+
+def _enough(constants: Column, length: Column, tree: TemplateTree) -> Column:
+    """Whether these `constants` after the leading tokens make a template of `length` tokens."""
+    rest = length - tree.leading_tokens
+    return (rest > 0) & (F.size(constants) >= tree.similarity * rest)
+
+
+def _template(tokens: Column, share: float, tree: TemplateTree) -> Column:
+    """A line's template, from its structs of `token` and `support` in order; null if too vague."""
     # All lines of a leaf share their first token, so its support is the leaf's size.
-    needed = F.greatest(F.lit(tree.min_documents), tree.min_share * tokens[0].support)
+    needed = F.greatest(F.lit(tree.min_documents), share * tokens[0].support)
 
     def is_constant(field: Column) -> Column:
         return (F.zeroifnull(field.support) >= needed) & (_masked(field.token) != WILDCARD)
 
     rest = F.slice(tokens, tree.leading_tokens + 1, F.size(tokens))
-    similar = (F.size(rest) > 0) & (
-        F.size(F.filter(rest, is_constant)) >= tree.similarity * F.size(rest)
-    )
+    similar = _enough(F.filter(rest, is_constant), F.size(tokens), tree)
     general = F.transform(
         tokens, lambda field: F.when(is_constant(field), field.token).otherwise(WILDCARD)
     )
-    return F.array_join(F.when(similar, general).otherwise(tokens.token), " ")
+    return F.when(similar, F.array_join(general, " "))
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """`line_key, template` for each distinct line."""
+def _variants(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """`leaf, line_key, texts, shape, dominant, may_cluster` for each distinct line."""
     variants = materialize(
         lines.groupBy("leaf", "line_key", "line").agg(F.count_distinct("text_key").alias("texts"))
     )
@@ -84,23 +103,130 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     supports = fields.groupBy("field").agg(F.sum("texts").alias("support"))
     supports = materialize(supports.where(F.col("support") >= tree.min_documents))
     tokens = F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("tokens")
-    parsed = fields.join(supports, "field", "left").groupBy("line_key").agg(tokens)
-    return parsed.select("line_key", _template(F.col("tokens"), tree).alias("template"))
+    parsed = fields.join(supports, "field", "left").groupBy("leaf", "line_key", "texts").agg(tokens)
+    return parsed.select(
+        "leaf",
+        "line_key",
+        "texts",
+        _shape(F.col("tokens.token")).alias("shape"),
+        _template(F.col("tokens"), tree.min_share, tree).alias("dominant"),
+        _template(F.col("tokens"), 0.0, tree).isNotNull().alias("may_cluster"),
+    )
+
+
+def _with_frequent_fields(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shapes that have enough fields which are `frequent` in their cluster."""
+    keys = ["cluster", "shape_key", "texts", "length"]
+    fields = shapes.select(*keys, F.explode("fields").alias("field"))
+    supports = fields.groupBy("cluster", "field").agg(
+        F.sum("texts").alias("support"), F.bit_xor("shape_key").alias("holders")
+    )
+    supports = supports.where(F.col("support") >= tree.min_documents)
+    # Fields that the very same lines hold make a phrase.
+    phrases = supports.groupBy("cluster", "holders", "support").agg(
+        F.collect_list("field").alias("fields"), F.count("*").alias("phrase")
+    )
+    supports = phrases.select("cluster", "phrase", "support", F.explode("fields").alias("field"))
+    frequent = F.collect_list(F.struct("phrase", "support", "field")).alias("frequent")
+    counted = fields.join(materialize(supports), ["cluster", "field"]).groupBy(*keys)
+    counted = counted.agg(frequent, F.sum("support").alias("weight"))
+    return materialize(counted.where(_enough(F.col("frequent"), F.col("length"), tree)))
+
+
+def _descend(shapes: DataFrame, tree: TemplateTree) -> Iterator[DataFrame]:
+    """Tables of `shape_key, cluster`, one for each level of splitting.
+
+    A cluster keeps the lines that are like its most typical one, if they are enough. Each other
+    line moves on by its longest phrase that the typical line lacks. A phrase is taken before a more
+    frequent single token, which may be a value that several templates have in common.
+    """
+    while not (shapes := _with_frequent_fields(shapes, tree)).isEmpty():
+        typical = F.max_by("frequent", F.struct("weight", "shape_key")).alias("typical")
+        compared = shapes.join(materialize(shapes.groupBy("cluster").agg(typical)), "cluster")
+        alike = _enough(F.array_intersect("frequent", "typical"), F.col("length"), tree)
+        sizes = compared.where(alike).groupBy("cluster").agg(F.sum("texts").alias("members"))
+        compared = compared.join(materialize(sizes), "cluster", "left")
+        stays = alike & (F.zeroifnull("members") >= tree.min_documents)
+        yield compared.where(stays).select("shape_key", "cluster")
+
+        turn = F.array_max(F.array_except("frequent", "typical")).field
+        moving = compared.where(~stays & turn.isNotNull())
+        shapes = moving.withColumns(
+            {"cluster": F.xxhash64("cluster", turn), "fields": F.col("frequent.field")}
+        )
+
+
+def _clusters(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """`shape_key, cluster` for the rows of `leaf, shape_key, shape, texts` that get one."""
+
+    def field(token: Column, place: Column) -> Column:
+        counts = (place >= tree.leading_tokens) & (_masked(token) != WILDCARD)
+        return F.when(counts, F.xxhash64(place, token))
+
+    tokens = F.split("shape", " ")
+    fields = F.array_compact(F.transform(tokens, field))
+    left = shapes.withColumns({"length": F.size(tokens), "fields": fields}).drop("shape")
+    left = materialize(left).withColumn("cluster", F.col("leaf"))
+    found = left.select("shape_key", "cluster").limit(0)
+    # Clustered lines may have drawn others astray, so the rest of their leaf is tried without them.
+    while levels := list(_descend(left, tree)):
+        members = materialize(functools.reduce(DataFrame.union, levels))
+        if members.isEmpty():
+            break
+        found = found.union(members)
+        changed = left.join(members, "shape_key", "left_semi").select("leaf").distinct()
+        left = left.join(materialize(changed), "leaf", "left_semi")
+        left = materialize(left.join(members, "shape_key", "left_anti"))
+    return found
+
+
+def _cluster_templates(members: DataFrame) -> DataFrame:
+    """`cluster, common`: the tokens on which all the `shape`s of a cluster agree."""
+    fields = members.select("cluster", F.posexplode(F.split("shape", " ")).alias("place", "token"))
+    agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    places = fields.groupBy("cluster", "place").agg(agreed.alias("token"))
+    tokens = F.sort_array(F.collect_list(F.struct("place", "token"))).token
+    return places.groupBy("cluster").agg(F.array_join(tokens, " ").alias("common"))
+
+
+def _templates(lines: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """`line_key, template_key` for each distinct line, and the `template` of each such key."""
+    variants = materialize(_variants(lines, tree)).withColumns(
+        {"shape_key": F.xxhash64("shape"), "dominant_key": F.xxhash64("dominant")}
+    )
+    general = variants.where(F.col("dominant").isNotNull())
+    texts = lines.join(general.select("line_key", "dominant_key"), "line_key")
+    counted = texts.groupBy("dominant_key").agg(F.count_distinct("text_key").alias("n_documents"))
+    recurring = materialize(counted.where(F.col("n_documents") >= tree.min_documents))
+    settled = general.join(recurring, "dominant_key", "left_semi")
+    others = variants.where(F.col("dominant").isNull()).unionByName(
+        general.join(recurring, "dominant_key", "left_anti")
+    )
+
+    shapes = others.where("may_cluster").groupBy("leaf", "shape_key", "shape")
+    shapes = shapes.agg(F.sum("texts").alias("texts"))
+    clusters = _clusters(shapes, tree)
+    others = others.join(clusters, "shape_key", "left")
+    others = others.withColumn("template_key", F.coalesce("cluster", "shape_key"))
+    keys = others.select("line_key", "template_key")
+    keys = keys.union(settled.select("line_key", "dominant_key"))
+    common = _cluster_templates(shapes.join(clusters, "shape_key")).toDF("template_key", "common")
+    named = others.join(common, "template_key", "left")
+    names = named.select("template_key", F.coalesce("common", "shape").alias("template"))
+    return keys, names.union(settled.select("dominant_key", "dominant")).distinct()
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """Where templates occur that might recur, and the `template` of each distinct line."""
+    """Where templates occur that might recur, and the `template` of each `template_key`."""
     lines = _lines(docs, tree)
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
     candidates = matching(lines, materialize(busy.select("leaf")), "leaf")
     candidates = materialize(candidates.withColumn("line_key", F.xxhash64("line")))
-    templates = materialize(
-        _templates(candidates, tree).withColumn("template_key", F.xxhash64("template"))
-    )
-    occurrences = candidates.join(templates, "line_key").select(
+    keys, names = _templates(candidates, tree)
+    occurrences = candidates.join(materialize(keys), "line_key").select(
         "doc_id", "text_key", "line_no", "template_key"
     )
-    return materialize(occurrences), templates
+    return materialize(occurrences), names
 
 
 def _recurring(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -115,8 +241,7 @@ def _recurring(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """`template, n_documents`: what `drop_template_lines` would drop, for a look beforehand."""
-    occurrences, templates = _parse(docs, tree)
-    names = templates.select("template_key", "template").distinct()
+    occurrences, names = _parse(docs, tree)
     return names.join(_recurring(occurrences, tree), "template_key").select(
         "template", "n_documents"
     )

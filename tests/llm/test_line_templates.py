@@ -55,3 +55,33 @@ def test_a_long_log_loses_its_entries_and_keeps_the_rest_in_order(spark):
     assert tuples(cleaned, "text", "n_lines", "n_dropped") == [
         ("\n\n".join(remarks) + "\n", 100_060, 100_020)
     ]
+
+
+def test_a_hot_line_does_not_hide_the_other_templates_of_its_leaf(spark):
+    lines = [f"Posted by {name} on 2024-01-0{day} in News" for day, name in enumerate(NAMES)]
+    lines += ["Posted by the editors of this site"] * 50 + ["Posted by mistake and soon taken down"]
+    docs = documents(spark, [f"{line}\n{number}" for number, line in enumerate(lines)])
+    assert tuples(drop_template_lines(docs), "doc_id", "text") == [
+        *((number, str(number)) for number in range(56)),
+        (56, f"{lines[56]}\n56"),
+    ]
+
+
+def test_log_messages_that_share_a_leaf_and_their_values_are_told_apart(spark):
+    messages = [
+        "{} opened a new session",
+        "{} closed the old window",
+        "{} sent one short note",
+        "{} lost all unsaved work",
+        "{} asked for more time",
+        "{} left without any warning",
+        "took 1{0} 2{0} 3{0} 4{0}",
+    ]
+    logs = [
+        "\n".join(f"2024-01-0{day} 10:0{day} {message.format(name)}" for message in messages)
+        for day, name in enumerate(NAMES[:5])
+    ]
+    templates = [message.format("<*>") for message in messages[:6]] + ["took <*> <*> <*> <*>"]
+    assert tuples(recurring_templates(documents(spark, logs))) == sorted(
+        (f"<*> <*> {template}", 5) for template in templates
+    )
