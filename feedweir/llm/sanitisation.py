@@ -2,7 +2,7 @@
 
 Blanking an address is of little use if the name beside it stays. Following Sánchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization" (2016), the disclosure of an
-entity c by a term t is the share of c's information that t carries, over the corpus's documents:
+entity c by a term t is the share of c's information that t carries, over all distinct texts:
 
     PMI(c; t) / IC(c)  =  log(p(c, t) / (p(c) p(t))) / -log p(c)
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedweir.functions.binding import let
 from feedweir.llm.expressions import running, sorted_contains, spare_name, with_fields
 from feedweir.llm.identifiers import IDENTIFIERS, Kind, matches, mentions
-from feedweir.llm.joins import attach
+from feedweir.llm.joins import attach, matching
 from feedweir.workspace import materialize
 
 TERM_KIND = "term"
@@ -30,14 +30,13 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    A term occurs with an entity if it is one of the `context_terms` before or after a mention. It
-    must do so in `min_contexts` differently worded places, so that neither chance nor copies of one
-    page make a case. From a disclosure of `generalise_from` it is replaced by its class (`[name]`,
-    `[number]` or `[word]`), and from `remove_from` by `[redacted]`, which hides that too.
+    A term occurs with an entity if it stands anywhere in a text that mentions it. It must do so in
+    `min_contexts` different texts, so that neither chance nor exact copies of one page make a case.
+    From a disclosure of `generalise_from` it is replaced by its class (`[name]`, `[number]` or
+    `[word]`), and from `remove_from` by `[redacted]`, which hides that too.
     """
 
     kinds: Sequence[Kind] = IDENTIFIERS
-    context_terms: int = 8
     min_contexts: int = 3
     generalise_from: float = 0.8
     remove_from: float = 0.95
@@ -55,41 +54,64 @@ def _all_mentions(policy: Policy) -> Column:
     return F.concat(*(mentions(F.col("text"), kind) for kind in policy.kinds))
 
 
-def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """`row_key, entity, terms` for each mention."""
-
-    def context(mention: Column) -> Column:
-        before = F.slice(F.reverse(_terms(mention.before)), 1, policy.context_terms)
-        after = F.slice(_terms(mention.after), 1, policy.context_terms)
-        entity = F.xxhash64(mention.kind, F.lower(mention.value))
-        return F.struct(entity.alias("entity"), F.concat(before, after).alias("terms"))
+def _holders(docs: DataFrame, policy: Policy) -> DataFrame:
+    """`row_key, text_key, entity` for each entity that a row mentions."""
+    entities = F.transform(
+        _all_mentions(policy), lambda mention: F.xxhash64(mention.kind, F.lower(mention.value))
+    )
+    keyed = docs.select(_row_key().alias("row_key"), F.xxhash64("text").alias("text_key"), "text")
+    return keyed.withColumn("entity", F.explode(F.array_distinct(entities))).drop("text")
 
-    keyed = docs.select(_row_key().alias("row_key"), "text")
-    return keyed.select("row_key", F.inline(F.transform(_all_mentions(policy), context)))
 
+def _circles(holders: DataFrame, policy: Policy) -> DataFrame:
+    """`circle, with_entity, text_key` for the entities that enough texts mention.
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """`entity, term, disclosure` for the terms that disclose too much."""
-    beside = contexts.select(
-        "row_key", "entity", F.xxhash64("terms").alias("wording"), F.explode("terms").alias("term")
-    )
-    pairs = beside.groupBy("entity", "term").agg(
-        F.count_distinct("row_key").alias("with_both"),
-        F.count_distinct("wording").alias("wordings"),
+    Entities of the very same texts are disclosed by the same terms. They make one circle, so that
+    the words of a directory aren't paired with each of its addresses.
+    """
+    mentioned = materialize(holders.select("entity", "text_key").distinct())
+    digest = F.struct(F.bit_xor("text_key"), F.bit_xor(F.xxhash64("text_key")))
+    entities = mentioned.groupBy("entity").agg(
+        F.count("*").alias("with_entity"), F.xxhash64(digest).alias("circle")
     )
-    pairs = materialize(pairs.where(F.col("wordings") >= policy.min_contexts))
-    with_entity = contexts.groupBy("entity").agg(F.count_distinct("row_key").alias("with_entity"))
-    term_keys = F.array_distinct(F.transform(_terms(F.col("text")), lambda term: F.xxhash64(term)))
-    held = docs.select(F.explode(term_keys).alias("term_key"))
-    with_term = held.groupBy("term_key").agg(F.count("*").alias("with_term"))
-    counted = pairs.join(materialize(with_entity), "entity").join(
-        materialize(with_term), F.xxhash64("term") == F.col("term_key")
+    circles = entities.where(F.col("with_entity") >= policy.min_contexts)
+    circles = circles.groupBy("circle", "with_entity").agg(F.min("entity").alias("entity"))
+    return materialize(mentioned.join(materialize(circles), "entity").drop("entity"))
+
+
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """`text_key, text` once for each text, and their number. Only copied texts are shuffled."""
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    keys = materialize(texts.groupBy("text_key").count())
+    copied = keys.where(F.col("count") > 1)
+    single = attach(texts, F.col("text_key"), copied, "copies").where(F.isnull("copies"))
+    once = matching(texts, copied.select("text_key"), "text_key").distinct()
+    return single.drop("copies").unionByName(once), keys.count()
+
+
+def _disclosures(docs: DataFrame, circles: DataFrame, policy: Policy) -> DataFrame:
+    """`circle, term, disclosure` for the terms that disclose too much."""
+    texts, n_texts = _distinct_texts(docs)
+    term = F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
+    with_term = texts.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    with_term = materialize(with_term.where(F.col("with_term") >= policy.min_contexts))
+
+    # A term in more texts than this stays below the threshold even if all the entity's texts have
+    # it. One is added against rounding.
+    information = F.log(F.lit(n_texts) / F.col("with_entity"))
+    ceiling = F.col("with_entity") * F.exp((1 - policy.generalise_from) * information) + 1
+    ceilings = materialize(circles.groupBy("text_key").agg(F.max(ceiling).alias("ceiling")))
+    held = matching(texts, ceilings, "text_key").select("text_key", "ceiling", term)
+    held = held.join(with_term, "term").where(F.col("with_term") <= F.col("ceiling"))
+    pairs = held.join(circles, "text_key").where(F.col("with_term") <= ceiling)
+    counted = pairs.groupBy("circle", "with_entity", "term", "with_term").agg(
+        F.count("*").alias("with_both")
     )
+    counted = counted.where(F.col("with_both") >= policy.min_contexts)
 
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
     doubt = F.log(F.col("with_term") / F.col("with_both"))
     disclosure = (1 - F.try_divide(doubt, information)).alias("disclosure")
-    rated = counted.select("entity", "term", disclosure)
+    rated = counted.select("circle", "term", disclosure)
     return materialize(rated.where(F.col("disclosure") >= policy.generalise_from))
 
 
@@ -102,7 +124,9 @@ def _span(kind: Column, match: Column, label: Column) -> Column:
     )
 
 
-def _term_spans(text: Column, risky: Column) -> Column:
+def _term_spans(text: Column, risky: Column, mentioned: Column) -> Column:
+    """The spans of the `risky` terms, but for those that are only part of a mention."""
+
     def span(match: Column) -> Column:
         label = (
             F.when(sorted_contains(risky.removed, F.lower(match.value)), "redacted")
@@ -112,10 +136,19 @@ def _term_spans(text: Column, risky: Column) -> Column:
         )
         return _span(F.lit(TERM_KIND), match, label)
 
-    found = F.filter(
-        matches(text, _TERM), lambda match: sorted_contains(risky.terms, F.lower(match.value))
-    )
-    return F.when(risky.isNotNull(), F.transform(found, span)).otherwise(F.array())
+    def outside(covered: Column) -> Column:
+        def is_exposed(match: Column) -> Column:
+            return sorted_contains(risky.terms, F.lower(match.value)) & F.exists(
+                places(match), lambda place: ~sorted_contains(covered, place)
+            )
+
+        return F.transform(F.filter(matches(text, _TERM), is_exposed), span)
+
+    def places(match: Column) -> Column:
+        return F.slice(F.sequence(match.start, match.end), 1, match.end - match.start)
+
+    covered = F.sort_array(F.flatten(F.transform(mentioned, places)))
+    return F.when(risky.isNotNull(), let(covered, outside)).otherwise(F.array())
 
 
 def _replaced(text: Column, spans: Column) -> Column:
@@ -153,25 +186,27 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     term that discloses it. A document that mentions none is left alone.
 
     Null and empty texts stay as they are and have no spans; long ones are read whole. Every row is
-    returned, also with a null id. Rows equal in id and text are one piece of evidence for a pair,
-    and get the same result. No rows give no rows.
+    returned, also with a null id. Rows with equal texts are one piece of evidence, whatever their
+    ids, and get the same result. No rows give no rows.
     """
-    contexts = materialize(_contexts(docs, policy))
-    disclosures = _disclosures(docs, contexts, policy)
+    holders = materialize(_holders(docs, policy))
+    circles = _circles(holders, policy)
+    disclosures = _disclosures(docs, circles, policy)
     removed = F.when(F.col("disclosure") >= policy.remove_from, F.col("term"))
     # A directory has about as many risky terms as words, so they are sorted for the search.
     risky = F.struct(
         F.sort_array(F.collect_set("term")).alias("terms"),
         F.sort_array(F.collect_set(removed)).alias("removed"),
     )
-    holders = materialize(contexts.select("row_key", "entity").distinct())
-    exposed = holders.join(disclosures, "entity")
-    by_row = materialize(exposed.groupBy("row_key").agg(risky.alias("risky")))
+    exposed = circles.join(disclosures, "circle")
+    by_text = materialize(exposed.groupBy("text_key").agg(risky.alias("risky")))
+    rows = holders.select("row_key", "text_key").distinct()
+    by_row = materialize(rows.join(by_text, "text_key").select("row_key", "risky"))
 
     name, text = spare_name(docs, "risky"), F.col("text")
-    spans = F.concat(
+    spans = let(
         F.transform(_all_mentions(policy), lambda match: _span(match.kind, match, match.kind)),
-        _term_spans(text, F.col(name)),
+        lambda mentioned: F.concat(mentioned, _term_spans(text, F.col(name), mentioned)),
     )
     result = let(
         spans, lambda found: F.struct(_replaced(text, found).alias("text"), found.alias("spans"))

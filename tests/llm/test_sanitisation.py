@@ -64,3 +64,27 @@ def test_a_directory_loses_every_name(spark):
         *("\n".join([f"[redacted] [email] {place}"] * 5000) for place in places),
         *others,
     ]
+
+
+def test_a_name_goes_however_far_it_stands_from_the_address(spark):
+    filler = " ".join(["and so on"] * 20)
+    pages = [f"By Zorvath {number} {filler} z@mail.example" for number in range(3)]
+    others = [f"By {number} {filler}" for number in range(30)]
+    rows = sanitised(spark, pages + others)
+    assert [row.text for row in rows] == [
+        *(f"By [redacted] {number} {filler} [email]" for number in range(3)),
+        *others,
+    ]
+
+
+def test_a_fixed_signature_counts_once_for_each_different_text(spark):
+    greeting = "with the very best wishes from all of us here"
+    letters = [f"{number} {greeting} Imreth i@mail.example" for number in (0, 1, 2, 2, 2)]
+    too_few = [f"{number} {greeting} Quillby 10.0.0.1" for number in (0, 1, 1)]
+    others = [f"{number} {greeting}" for number in range(30)]
+    rows = sanitised(spark, letters + too_few + others)
+    assert [row.text for row in rows] == [
+        *(text.replace("Imreth i@mail.example", "[redacted] [email]") for text in letters),
+        *(text.replace("10.0.0.1", "[ip]") for text in too_few),
+        *others,
+    ]
