@@ -3,12 +3,16 @@
 FP-growth finds the combinations of tokens that are frequent among blocked URLs. Each is then
 counted against all labelled URLs, and kept if it has the support and confidence asked for. A rule
 is indexed under its rarest token, so a URL meets only the rules that share a token with it.
+
+URLs are mined whole, less the tokens that no smallest rule combines: the infrequent ones, and those
+that are a rule alone. Since n tokens have 2**n combinations, those of a URL that is still long are
+grown a token at a time instead, and only while they can lead to a new rule.
 """
 
 import functools
 import math
 import string
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -45,14 +49,14 @@ class Mining:
     """What a mined rule must reach.
 
     Its tokens must be in `min_support` of the blocked URLs, and in `min_urls` of them at least; and
-    `min_confidence` of the labelled URLs that have them must be blocked. Combinations are mined in
-    half-overlapping stretches of `stretch` tokens, since n tokens at once have 2**n of them.
+    `min_confidence` of the labelled URLs that have them must be blocked. FP-growth takes the URLs
+    that have up to `short_basket` tokens to combine; that number doesn't change the rules.
     """
 
     min_support: float = 0.02
     min_urls: int = 2
     min_confidence: float = 0.9
-    stretch: int = 8
+    short_basket: int = 8
 
 
 def _part(url: Column, group: int) -> Column:
@@ -75,14 +79,11 @@ def label_by_host_words(pages: DataFrame, words: Collection[str]) -> DataFrame:
     return pages.select("url", F.arrays_overlap(url_tokens(F.col("url")), seeds).alias("blocked"))
 
 
-def _frequent_combinations(blocked: DataFrame, needed: int, stretch: int) -> DataFrame:
-    step = max(stretch // 2, 1)
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - step, F.lit(1)), F.lit(step))
-    baskets = blocked.select("tokens", F.explode(firsts).alias("first"))
-    baskets = materialize(baskets.select(F.slice("tokens", "first", stretch).alias("items")))
+def _frequent_combinations(baskets: DataFrame, needed: int) -> DataFrame:
     miner = FPGrowth(
+        itemsCol="tokens",
         minSupport=min((needed - 0.5) / max(baskets.count(), 1), 1.0),
-        numPartitions=shuffle_partitions(blocked.sparkSession),
+        numPartitions=shuffle_partitions(baskets.sparkSession),
     )
     return miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"))
 
@@ -93,13 +94,53 @@ def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return postings.where(F.size(F.array_except("items", "tokens")) == 0)
 
 
-def _most_general(rules: DataFrame) -> DataFrame:
-    """The rules that don't merely add a token to another one."""
-    shorter = rules.select(F.col("items").alias("shorter"))
-    extended = rules.select("items", F.explode("items").alias("extra")).join(
-        shorter, F.array_remove("items", F.col("extra")) == F.col("shorter"), "left_semi"
+def _counted(combinations: DataFrame, shapes: DataFrame, singles: DataFrame) -> DataFrame:
+    """Add each combination's rarest `token`, its `support`, and how many `urls` have it."""
+    keys = combinations.columns
+    index = materialize(
+        combinations.withColumn("token", F.explode("items"))
+        .join(singles.select("token", "urls"), "token")
+        .groupBy(*keys)
+        .agg(F.min_by("token", F.struct("urls", "token")).alias("token"))
     )
-    return rules.join(extended, "items", "left_anti")
+    return materialize(_fitting(shapes, index).groupBy(*keys, "token").agg(*_totals()))
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("support", "urls")]
+
+
+def _grown(
+    baskets: DataFrame, shapes: DataFrame, singles: DataFrame, weak: Column
+) -> Iterator[DataFrame]:
+    """The counted combinations of `baskets` that may be smallest rules, one table for each size.
+
+    All parts of such a rule are `weak`. Each of its tokens also rules out some allowed URL that the
+    others don't, or the rule would be as confident without it; and the same holds in every part.
+    """
+    allowed = F.col("urls") - F.col("support")
+    growing = singles
+    while not growing.isEmpty():
+        stems = _fitting(baskets, growing).select("items", F.explode("tokens").alias("extra"))
+        longer = stems.where(F.col("extra") > F.element_at("items", -1))
+        longer = longer.select(F.array_append("items", F.col("extra")).alias("items")).distinct()
+        parts = longer.select("items", F.explode("items").alias("extra")).join(
+            growing.select(F.col("items").alias("part"), allowed.alias("allowed")),
+            F.array_remove("items", F.col("extra")) == F.col("part"),
+        )
+        candidates = parts.groupBy("items").agg(
+            F.count("*").alias("parts"), F.min("allowed").alias("allowed_before")
+        )
+        counted = _counted(candidates.where(F.col("parts") == F.size("items")), shapes, singles)
+        yield counted
+        growing = counted.where(weak & (allowed < F.col("allowed_before")))
+
+
+def _most_general(rules: DataFrame) -> DataFrame:
+    """The rules that don't merely add tokens to another one."""
+    within = _fitting(rules.select(F.col("items").alias("tokens")), rules)
+    extended = within.where(F.size("items") < F.size("tokens"))
+    return rules.join(extended.select(F.col("tokens").alias("items")), "items", "left_anti")
 
 
 def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
@@ -111,33 +152,40 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     """
     examples = labelled.where(F.col("blocked").isNotNull())
     examples = materialize(examples.select(url_tokens(F.col("url")).alias("tokens"), "blocked"))
-    blocked = examples.where("blocked")
-    needed = max(mining.min_urls, math.ceil(mining.min_support * blocked.count()), 1)
+    n_blocked = examples.where("blocked").count()
+    needed = max(mining.min_urls, math.ceil(mining.min_support * n_blocked), 1)
+    frequent, confidence = F.col("support") >= needed, F.col("support") / F.col("urls")
+    strong = frequent & (confidence >= mining.min_confidence)
+    weak = frequent & ~strong
 
     shapes = materialize(
         examples.groupBy("tokens").agg(
-            F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls")
+            F.count_if("blocked").alias("support"), F.count("*").alias("urls")
         )
     )
-    rarity = shapes.select(F.explode("tokens").alias("token"), "urls").groupBy("token")
-    rarity = materialize(rarity.agg(F.sum("urls").alias("token_urls")))
-    combinations = _frequent_combinations(blocked, needed, mining.stretch)
-    index = materialize(
-        combinations.withColumn("token", F.explode("items"))
-        .join(rarity, "token")
-        .groupBy("items")
-        .agg(F.min_by("token", F.struct("token_urls", "token")).alias("token"))
-    )
-    counted = (
-        _fitting(shapes, index)
-        .groupBy("items", "token")
-        .agg(
-            F.sum("blocked_urls").alias("support"),
-            (F.sum("blocked_urls") / F.sum("urls")).alias("confidence"),
-        )
+    postings = shapes.withColumn("shape", F.xxhash64("tokens")).select(
+        "shape", "support", "urls", F.explode("tokens").alias("token")
     )
-    strong = (F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence)
-    return materialize(_most_general(materialize(counted.where(strong))))
+    singles = postings.groupBy("token").agg(*_totals()).where(frequent)
+    singles = materialize(singles.withColumn("items", F.array("token")))
+    combinable = singles.where(weak)
+    kept = postings.join(combinable.select("token"), "token").groupBy("shape", "support", "urls")
+    kept = kept.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    shapes = materialize(kept.where(F.size("tokens") > 1).groupBy("tokens").agg(*_totals()))
+
+    baskets, is_short = shapes.where(F.col("support") > 0), F.size("tokens") <= mining.short_basket
+    # FP-growth takes no weights. More repeats than are needed make nothing else frequent.
+    repeats = F.array_repeat("tokens", F.least("support", F.lit(needed)).cast("int"))
+    short = materialize(baskets.where(is_short).select(F.explode(repeats).alias("tokens")))
+    combinations = _frequent_combinations(short, needed).where(F.size("items") > 1)
+    counted = [singles, _counted(combinations, shapes, combinable)]
+    if not (long := baskets.where(~is_short).select("tokens")).isEmpty():
+        counted += _grown(long, shapes, combinable, weak)
+
+    columns = "items", "token", "support", confidence.alias("confidence")
+    rules = (table.where(strong).select(*columns) for table in counted)
+    rules = materialize(functools.reduce(DataFrame.union, rules).distinct())
+    return materialize(_most_general(rules))
 
 
 def _written_verdict(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:

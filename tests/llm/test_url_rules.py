@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from feedweir.llm.url_rules import ALLOW, BLOCK, Mining, SiteRule, judge_urls, mine_block_rules
 from tests.helpers import frame, tuples
 
@@ -59,3 +61,18 @@ def test_a_long_repeated_url_does_not_blow_up_the_mining(spark):
     rows = [("https://bad.example/" + "/".join(words), True)] * 5 + [("https://a.example/", False)]
     rules = mine_block_rules(spark.createDataFrame(rows, LABELLED))
     assert tuples(rules, "items") == [(["host:bad"],), *(([f"path:{word}"],) for word in words)]
+
+
+@pytest.mark.parametrize("depth", [4, 40])
+def test_a_rule_joins_the_host_with_a_token_however_deep_in_the_path(spark, depth):
+    folders = ["".join(letters) for letters in itertools.product("abcdefg", repeat=2)][:depth]
+    rows = [
+        (f"https://www.{host}.example.org/{'/'.join(folders)}/{page}", host + page == "freeprize")
+        for host in ("free", "news")
+        for page in ("prize", "sport")
+    ]
+    labelled = spark.createDataFrame(rows * 3, LABELLED)
+    rules = mine_block_rules(labelled)
+    assert tuples(rules, "items", "support") == [(["host:free", "path:prize"], 3)]
+    judged = judge_urls(labelled, rules)
+    assert set(tuples(judged, "blocked", "verdict")) == {(True, BLOCK), (False, ALLOW)}
