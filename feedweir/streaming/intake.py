@@ -7,7 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedweir import storage
 from feedweir.schemas import all_strings
-from feedweir.sources.csv_files import SOURCE_FILE, cells_by_name, header_names, watch_files
+from feedweir.sources.csv_files import (
+    SOURCE_FILE,
+    cells_by_name,
+    dealt_evenly,
+    header_names,
+    watch_files,
+)
 from feedweir.streaming.runs import Destination
 from feedweir.tables import catalog
 from feedweir.tables.batches import append_batch
@@ -38,7 +44,8 @@ def take_in_files(
         catalog.add_missing_columns(spark, table, schema)
         catalog.refresh_table(spark, table)
 
-    def load(files: DataFrame, batch_id: int) -> None:
+    def load(arrived: DataFrame, batch_id: int) -> None:
+        files = dealt_evenly(arrived)
         names = list(dict.fromkeys([*known_names(), *header_names(files)]))
         if SOURCE_FILE in names:
             raise ValueError(f"a header names {SOURCE_FILE}, which the table keeps for itself")
