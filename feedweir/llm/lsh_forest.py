@@ -11,32 +11,44 @@ from pyspark.sql import functions as F
 
 from feedweir.llm.joins import matching
 from feedweir.llm.shingles import DIGIT_BITS, TAIL_DEPTH, Similarity
-from feedweir.operators.ordered import with_group_size
-from feedweir.workspace import materialize
+from feedweir.workspace import store_merged
 
 _MEMBER = ("root", "tail", "doc_id", "n_shingles", "region_size")
 
 
-def _descend(crowded: DataFrame, leaf_size: int) -> DataFrame:
-    """Stop each member at its shallowest node that is small. Equal paths are split at random."""
+def _stops(crowded: DataFrame, leaf_size: int) -> DataFrame:
+    """Each distinct path's `company`, and its shallowest `node` that is small, or else its last.
+
+    Near copies mostly have equal paths, so a large group has far fewer paths than members.
+    """
+    paths = crowded.groupBy("root", "tail", "region_size").agg(F.count("*").alias("members"))
     prefixes = [
         F.xxhash64("root", F.lit(depth), F.shiftrightunsigned("tail", 64 - DIGIT_BITS * depth))
         for depth in range(1, TAIL_DEPTH + 1)
     ]
-    nodes = crowded.select("*", F.posexplode(F.array(*prefixes)).alias("depth", "node"))
-    size = F.col("node_size")
-    share = F.pmod(F.xxhash64("root", "doc_id"), F.ceil(size / leaf_size))
-    may_stop = (size <= leaf_size) | (F.col("depth") == TAIL_DEPTH - 1)
+    on_path = F.posexplode(F.array(*prefixes)).alias("depth", "node")
+    nodes = store_merged(paths).select("*", on_path)
+    sizes = store_merged(nodes.groupBy("node").agg(F.sum("members").alias("node_size")))
+    may_stop = (F.col("node_size") <= leaf_size) | (F.col("depth") == TAIL_DEPTH - 1)
+    depth = F.when(may_stop, F.col("depth"))
     return (
-        with_group_size(nodes, "node", "doc_id", "node_size")
-        .groupBy(*_MEMBER)
+        nodes.join(sizes, "node")
+        .groupBy("root", "tail", "region_size")
         .agg(
-            F.min_by(F.xxhash64("node", share), F.when(may_stop, F.col("depth"))).alias("leaf"),
-            (F.col("region_size") + F.sum(size)).alias("company"),
+            *(F.min_by(name, depth).alias(name) for name in ("node", "node_size")),
+            (F.col("region_size") + F.sum("node_size")).alias("company"),
         )
+        .drop("region_size")
     )
 
 
+def _descend(crowded: DataFrame, leaf_size: int) -> DataFrame:
+    """Stop each member at its shallowest node that is small. Equal paths are split at random."""
+    stopped = crowded.join(store_merged(_stops(crowded, leaf_size)), ["root", "tail"])
+    share = F.pmod(F.xxhash64("root", "doc_id"), F.ceil(F.col("node_size") / leaf_size))
+    return stopped.select(*_MEMBER, F.xxhash64("node", share).alias("leaf"), "company")
+
+
 def grow_forest(sketches: DataFrame, leaf_size: int) -> DataFrame:
     """A stored row per tree and document, unless the document is alone in its region.
 
@@ -45,14 +57,14 @@ def grow_forest(sketches: DataFrame, leaf_size: int) -> DataFrame:
     paths = F.arrays_zip(F.col("roots").alias("root"), F.col("tails").alias("tail"))
     entries = sketches.select("doc_id", "n_shingles", F.inline(paths))
     regions = entries.groupBy("root").agg(F.count("*").alias("region_size"))
-    regions = materialize(regions.where(F.col("region_size") > 1))
-    members = materialize(matching(entries, regions, "root").select(*_MEMBER))
+    regions = store_merged(regions.where(F.col("region_size") > 1))
+    members = store_merged(matching(entries, regions, "root").select(*_MEMBER))
 
     is_sparse = F.col("region_size") <= leaf_size
     sparse = members.where(is_sparse).withColumns(
         {"leaf": F.col("root"), "company": F.col("region_size")}
     )
-    return sparse.unionByName(materialize(_descend(members.where(~is_sparse), leaf_size)))
+    return sparse.unionByName(store_merged(_descend(members.where(~is_sparse), leaf_size)))
 
 
 def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -74,10 +86,10 @@ def pivot_candidates(forest: DataFrame, similarity: Similarity) -> DataFrame:
     ranked = forest.groupBy("doc_id", "n_shingles").agg(
         standing.alias("standing"), F.collect_list("root").alias("roots")
     )
-    members = materialize(
+    members = store_merged(
         ranked.select("doc_id", "n_shingles", "standing", F.explode("roots").alias("root"))
     )
-    pivots = materialize(members.groupBy("root").agg(F.max("standing").alias("other")))
+    pivots = store_merged(members.groupBy("root").agg(F.max("standing").alias("other")))
     best = members.join(pivots, "root").groupBy("doc_id", "n_shingles")
     return _plausible(best.agg(F.max("other").alias("other")), similarity)
 

@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from feedweir.schemas import MESSAGE_SCHEMA, Schema
 from feedweir.sources.topics import FolderTopic
@@ -161,6 +161,31 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _metrics(plan, node: str, metric: str) -> Iterator[int]:
+    name, children = plan.nodeName(), plan.children()
+    if name == node:
+        yield plan.metrics().apply(metric).value()
+    if name == "AdaptiveSparkPlan":
+        yield from _metrics(plan.executedPlan(), node, metric)
+    elif name.endswith("QueryStage"):
+        yield from _metrics(plan.plan(), node, metric)
+    for number in range(children.size()):
+        yield from _metrics(children.apply(number), node, metric)
+
+
+def measure_steps(monkeypatch, node: str, metric: str) -> list[int]:
+    """A list that fills with a `metric` of each such plan `node` in the tables being stored."""
+    values, write = [], DataFrameWriter.parquet
+
+    def measured(writer: DataFrameWriter, path: str) -> None:
+        rows = writer._df.localCheckpoint()
+        values.extend(_metrics(writer._df._jdf.queryExecution().executedPlan(), node, metric))
+        write(rows.write, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    return values
+
+
 class GrowingTopic:
     """A folder of archived messages to which a test adds a file at a time."""
 

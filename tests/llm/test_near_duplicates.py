@@ -11,7 +11,7 @@ from feedweir.llm import lsh_forest, shingles
 from feedweir.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from feedweir.llm.shingles import Similarity
 from feedweir.llm.workers import map_batches
-from tests.helpers import assert_same_rows, column
+from tests.helpers import assert_same_rows, column, measure_steps
 from tests.llm.brute_force import near_copies
 from tests.llm.corpora import documents, edited, prose
 
@@ -49,6 +49,21 @@ def test_a_large_group_gives_small_leaves_and_few_candidates(spark):
     assert len(set(column(lsh_forest.pivot_candidates(forest, similarity), "other_id"))) == 1
 
 
+def test_a_large_group_descends_once_per_distinct_path(spark, monkeypatch):
+    sketches = spark.range(500).select(
+        F.col("id").alias("doc_id"),
+        F.lit(100).alias("n_shingles"),
+        F.array(F.lit(7).cast("long")).alias("roots"),
+        F.array(F.col("id") % 2).alias("tails"),
+    )
+    generated = measure_steps(monkeypatch, "Generate", "numOutputRows")
+    forest = lsh_forest.grow_forest(sketches, leaf_size=16)
+    assert max(generated) == 500
+    # The two paths share the root and three more values, and part at the last.
+    assert column(forest, "company") == [4 * 500 + 250] * 500
+    assert max(column(forest.groupBy("leaf").count(), "count")) <= 48
+
+
 def test_a_block_joins_components_with_fewer_links_than_rows():
     texts = [edited(prose("base", 400, 999), number, 1) for number in range(20)] + [prose(1, 400)]
     rows = [
