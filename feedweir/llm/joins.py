@@ -51,6 +51,12 @@ def matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return candidates.join(table.hint("merge"), key)
 
 
+def matching_once(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Like `matching`, where the rows of a key are copies and only one of them is wanted."""
+    candidates, _ = _sift(rows, F.col(key), table.select(key))
+    return candidates.dropDuplicates([key]).join(table.hint("merge"), key)
+
+
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add the column `name`: the value that `table` has for the row's `key`, or null.
 

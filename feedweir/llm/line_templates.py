@@ -8,21 +8,23 @@ doesn't depend on any order: a token is constant if enough of the leaf's lines h
 That finds the templates that dominate a leaf. Its other lines are split into clusters in which only
 absolute counts matter, so a template is found however small its share of the leaf is.
 
-A leaf is never gathered in one task. Every step is a count that tasks reduce before the shuffle, or
-a join of stored tables in which Spark splits the hot keys.
+The larger a corpus, the more of its prose shares a leaf by chance. So lines travel as keys, the
+text of each distinct one is fetched once, and a small leaf is counted in one task without shuffling
+its tokens. A large leaf is never gathered: every step on it is a count that tasks reduce before the
+shuffle, or a join of stored tables in which Spark splits the hot keys.
 """
 
 import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedweir.functions.binding import let
+from feedweir.functions.binding import evaluate_once, let
 from feedweir.llm.expressions import spare_name, with_fields, words_of
-from feedweir.llm.joins import attach, matching
-from feedweir.workspace import materialize
+from feedweir.llm.joins import attach, matching, matching_once
+from feedweir.workspace import materialize, store_merged
 
 WILDCARD = "<*>"
 
@@ -38,29 +40,51 @@ class TemplateTree:
     Lines that get no recurring template in this way are clustered without regard to `min_share`: a
     line joins another if `similarity` of those tokens are the same in both, and in `min_documents`
     lines. Any other line is its own template, with its digit fields masked if it also has a word.
+
+    A leaf is small if its distinct lines have at most `task_tokens` tokens together. That bounds
+    the work of a task and doesn't change the result.
     """
 
     leading_tokens: int = 2
     min_documents: int = 5
     min_share: float = 0.2
     similarity: float = 0.5
+    task_tokens: int = 1 << 18
 
 
 def _masked(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token)
 
 
-def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """`doc_id, text_key, line_no, line, leaf` for every line that has a token."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """`doc_id, text_key, line_no, line, line_key` for every line that has a token."""
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = texts.select("doc_id", "text_key", numbered)
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("line_key", F.xxhash64("line"))
+
+
+def _in_busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines whose leaf has enough to recur, with `leaf, length` in place of the `line`."""
 
     def leaf(tokens: Column) -> Column:
+        length = F.size(tokens)
         leading = F.transform(F.slice(tokens, 1, tree.leading_tokens), _masked)
-        return F.struct(F.xxhash64(F.size(tokens), leading).alias("leaf"))
+        return F.struct(F.xxhash64(length, leading).alias("leaf"), length.alias("length"))
+
+    placed = materialize(with_fields(lines, let(words_of(F.col("line")), leaf)).drop("line"))
+    busy = placed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    return store_merged(matching(placed, store_merged(busy.select("leaf")), "leaf"))
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = texts.select("doc_id", "text_key", numbered)
-    return with_fields(lines.where(F.col("line").rlike(r"\S")), let(words_of(F.col("line")), leaf))
+
+def _distinct_lines(lines: DataFrame, candidates: DataFrame, tree: TemplateTree) -> DataFrame:
+    """`line_key, line, leaf, length, texts, in_large_leaf` for each line among the `candidates`."""
+    texts = F.count_distinct("text_key").alias("texts")
+    counted = store_merged(candidates.groupBy("leaf", "length", "line_key").agg(texts))
+    leaves = counted.groupBy("leaf").agg((F.sum("length") > tree.task_tokens).alias("large"))
+    sized = attach(counted, F.col("leaf"), store_merged(leaves.where("large")), "in_large_leaf")
+    sized = sized.fillna(False, "in_large_leaf")
+    return store_merged(matching_once(lines.select("line_key", "line"), sized, "line_key"))
 
 
 def _shape(tokens: Column) -> Column:
@@ -92,45 +116,97 @@ def _template(tokens: Column, share: float, tree: TemplateTree) -> Column:
     return F.when(similar, F.array_join(general, " "))
 
 
-def _variants(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """`leaf, line_key, texts, shape, dominant, may_cluster` for each distinct line."""
-    variants = materialize(
-        lines.groupBy("leaf", "line_key", "line").agg(F.count_distinct("text_key").alias("texts"))
+def _frequent_places(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
+    """`line_key` and its structs of `place, support`, if enough are `frequent` for a template."""
+    keys = ["leaf", "line_key", "length"]
+    is_frequent = F.col("support") >= tree.min_documents
+
+    def fields(lines: DataFrame) -> DataFrame:
+        tokens = F.posexplode(words_of(F.col("line"))).alias("place", "token")
+        field = F.xxhash64("leaf", "place", _masked(F.col("token")))
+        return lines.select(*keys, "texts", tokens).withColumn("field", field)
+
+    def by_line(counted: DataFrame) -> DataFrame:
+        places = F.collect_list(F.struct("place", "support")).alias("frequent")
+        return counted.groupBy(*keys).agg(places)
+
+    small = fields(distinct.where(~F.col("in_large_leaf")).repartition("leaf"))
+    small = small.withColumn("support", F.sum("texts").over(Window.partitionBy("field", "leaf")))
+    large = fields(distinct.where("in_large_leaf"))
+    supports = large.groupBy("field").agg(F.sum("texts").alias("support"))
+    large = matching(large, store_merged(supports.where(is_frequent)), "field")
+
+    lines = by_line(small.where(is_frequent)).union(by_line(large))
+    rest = F.filter("frequent", lambda field: field.place >= tree.leading_tokens)
+    return lines.where(_enough(rest, F.col("length"), tree)).select("line_key", "frequent")
+
+
+def _variants(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each distinct line's `shape_key`, and its `shape` and `dominant` if it `may_cluster`."""
+    frequent = F.coalesce("frequent", F.array().cast("array<struct<place: int, support: long>>"))
+    rare = F.transform(
+        F.array_except(F.sequence(F.lit(0), F.col("length") - 1), frequent.place),
+        lambda place: F.struct(place.alias("place"), F.lit(0).cast("long").alias("support")),
     )
-    fields = variants.select(
-        "leaf", "line_key", "texts", F.posexplode(words_of(F.col("line"))).alias("place", "token")
-    ).withColumn("field", F.xxhash64("leaf", "place", _masked(F.col("token"))))
-    supports = fields.groupBy("field").agg(F.sum("texts").alias("support"))
-    supports = materialize(supports.where(F.col("support") >= tree.min_documents))
-    tokens = F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("tokens")
-    parsed = fields.join(supports, "field", "left").groupBy("leaf", "line_key", "texts").agg(tokens)
+    places = F.when(F.size(frequent) > 0, F.sort_array(F.concat(frequent, rare))).otherwise(rare)
+    tokens = F.arrays_zip(words_of(F.col("line")).alias("token"), places.support.alias("support"))
+    known = store_merged(_frequent_places(distinct, tree))
+    parsed = evaluate_once(attach(distinct, F.col("line_key"), known, "frequent"), tokens=tokens)
+    parsed = evaluate_once(
+        parsed,
+        shape=_shape(F.col("tokens.token")),
+        may_cluster=_template(F.col("tokens"), 0.0, tree).isNotNull(),
+    )
+    may_cluster = F.col("may_cluster")
     return parsed.select(
         "leaf",
+        "in_large_leaf",
         "line_key",
         "texts",
-        _shape(F.col("tokens.token")).alias("shape"),
-        _template(F.col("tokens"), tree.min_share, tree).alias("dominant"),
-        _template(F.col("tokens"), 0.0, tree).isNotNull().alias("may_cluster"),
+        F.when(may_cluster, _template(F.col("tokens"), tree.min_share, tree)).alias("dominant"),
+        "may_cluster",
+        F.xxhash64("shape").alias("shape_key"),
+        F.when(may_cluster, F.col("shape")).alias("shape"),
     )
 
 
 def _with_frequent_fields(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The shapes that have enough fields which are `frequent` in their cluster."""
-    keys = ["cluster", "shape_key", "texts", "length"]
-    fields = shapes.select(*keys, F.explode("fields").alias("field"))
-    supports = fields.groupBy("cluster", "field").agg(
-        F.sum("texts").alias("support"), F.bit_xor("shape_key").alias("holders")
-    )
-    supports = supports.where(F.col("support") >= tree.min_documents)
-    # Fields that the very same lines hold make a phrase.
-    phrases = supports.groupBy("cluster", "holders", "support").agg(
-        F.collect_list("field").alias("fields"), F.count("*").alias("phrase")
+    """The shapes with enough `fields` that are frequent in their cluster, longest phrase first."""
+    keys = ["cluster", "shape_key", "texts", "length", "in_large_leaf"]
+
+    def fields(rows: DataFrame) -> DataFrame:
+        return rows.select(*keys, F.explode("fields").alias("field"))
+
+    def supports(held: DataFrame) -> DataFrame:
+        counted = held.groupBy("cluster", "field").agg(
+            F.sum("texts").alias("support"), F.bit_xor("shape_key").alias("holders")
+        )
+        counted = counted.where(F.col("support") >= tree.min_documents)
+        # Fields that the very same lines hold make a phrase.
+        phrases = counted.groupBy("cluster", "holders", "support").agg(
+            F.collect_list("field").alias("fields"), F.count("*").alias("phrase")
+        )
+        return phrases.select("cluster", "phrase", "support", F.explode("fields").alias("field"))
+
+    def by_shape(counted: DataFrame) -> DataFrame:
+        ranked = F.sort_array(F.collect_list(F.struct("phrase", "support", "field")), asc=False)
+        weight = F.sum("support").alias("weight")
+        return counted.groupBy(*keys).agg(ranked.field.alias("fields"), weight)
+
+    same_field = Window.partitionBy("field", "cluster")
+    same_phrase = Window.partitionBy("shape_key", "holders", "support", "cluster")
+    small = fields(shapes.where(~F.col("in_large_leaf")).repartition("cluster")).select(
+        "*",
+        F.sum("texts").over(same_field).alias("support"),
+        F.bit_xor("shape_key").over(same_field).alias("holders"),
     )
-    supports = phrases.select("cluster", "phrase", "support", F.explode("fields").alias("field"))
-    frequent = F.collect_list(F.struct("phrase", "support", "field")).alias("frequent")
-    counted = fields.join(materialize(supports), ["cluster", "field"]).groupBy(*keys)
-    counted = counted.agg(frequent, F.sum("support").alias("weight"))
-    return materialize(counted.where(_enough(F.col("frequent"), F.col("length"), tree)))
+    small = small.where(F.col("support") >= tree.min_documents)
+    small = small.withColumn("phrase", F.count("*").over(same_phrase))
+    large = fields(shapes.where("in_large_leaf"))
+    large = large.join(store_merged(supports(large)), ["cluster", "field"])
+
+    ranked = by_shape(small).union(by_shape(large))
+    return store_merged(ranked.where(_enough(F.col("fields"), F.col("length"), tree)))
 
 
 def _descend(shapes: DataFrame, tree: TemplateTree) -> Iterator[DataFrame]:
@@ -141,23 +217,23 @@ def _descend(shapes: DataFrame, tree: TemplateTree) -> Iterator[DataFrame]:
     frequent single token, which may be a value that several templates have in common.
     """
     while not (shapes := _with_frequent_fields(shapes, tree)).isEmpty():
-        typical = F.max_by("frequent", F.struct("weight", "shape_key")).alias("typical")
-        compared = shapes.join(materialize(shapes.groupBy("cluster").agg(typical)), "cluster")
-        alike = _enough(F.array_intersect("frequent", "typical"), F.col("length"), tree)
-        sizes = compared.where(alike).groupBy("cluster").agg(F.sum("texts").alias("members"))
-        compared = compared.join(materialize(sizes), "cluster", "left")
-        stays = alike & (F.zeroifnull("members") >= tree.min_documents)
+        typical = F.max_by("fields", F.struct("weight", "shape_key")).alias("typical")
+        compared = shapes.join(store_merged(shapes.groupBy("cluster").agg(typical)), "cluster")
+        alike = _enough(F.array_intersect("fields", "typical"), F.col("length"), tree)
+        turn = F.get(F.array_except("fields", "typical"), 0)
+        compared = compared.withColumns({"alike": alike, "turn": turn})
+        compared = store_merged(compared.drop("typical"))
+        sizes = compared.where("alike").groupBy("cluster").agg(F.sum("texts").alias("members"))
+        compared = compared.join(store_merged(sizes), "cluster", "left")
+        stays = F.col("alike") & (F.zeroifnull("members") >= tree.min_documents)
         yield compared.where(stays).select("shape_key", "cluster")
 
-        turn = F.array_max(F.array_except("frequent", "typical")).field
-        moving = compared.where(~stays & turn.isNotNull())
-        shapes = moving.withColumns(
-            {"cluster": F.xxhash64("cluster", turn), "fields": F.col("frequent.field")}
-        )
+        moving = compared.where(~stays & F.col("turn").isNotNull())
+        shapes = store_merged(moving.withColumn("cluster", F.xxhash64("cluster", "turn")))
 
 
 def _clusters(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """`shape_key, cluster` for the rows of `leaf, shape_key, shape, texts` that get one."""
+    """`shape_key, cluster` for those of the distinct `shapes` that get one."""
 
     def field(token: Column, place: Column) -> Column:
         counts = (place >= tree.leading_tokens) & (_masked(token) != WILDCARD)
@@ -166,17 +242,17 @@ def _clusters(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = F.split("shape", " ")
     fields = F.array_compact(F.transform(tokens, field))
     left = shapes.withColumns({"length": F.size(tokens), "fields": fields}).drop("shape")
-    left = materialize(left).withColumn("cluster", F.col("leaf"))
+    left = store_merged(left).withColumn("cluster", F.col("leaf"))
     found = left.select("shape_key", "cluster").limit(0)
     # Clustered lines may have drawn others astray, so the rest of their leaf is tried without them.
     while levels := list(_descend(left, tree)):
-        members = materialize(functools.reduce(DataFrame.union, levels))
+        members = store_merged(functools.reduce(DataFrame.union, levels))
         if members.isEmpty():
             break
         found = found.union(members)
         changed = left.join(members, "shape_key", "left_semi").select("leaf").distinct()
-        left = left.join(materialize(changed), "leaf", "left_semi")
-        left = materialize(left.join(members, "shape_key", "left_anti"))
+        left = left.join(store_merged(changed), "leaf", "left_semi")
+        left = store_merged(left.join(members, "shape_key", "left_anti"))
     return found
 
 
@@ -189,44 +265,43 @@ def _cluster_templates(members: DataFrame) -> DataFrame:
     return places.groupBy("cluster").agg(F.array_join(tokens, " ").alias("common"))
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+def _templates(
+    lines: DataFrame, distinct: DataFrame, tree: TemplateTree
+) -> tuple[DataFrame, DataFrame]:
     """`line_key, template_key` for each distinct line, and the `template` of each such key."""
-    variants = materialize(_variants(lines, tree)).withColumns(
-        {"shape_key": F.xxhash64("shape"), "dominant_key": F.xxhash64("dominant")}
-    )
+    variants = store_merged(_variants(distinct, tree))
+    variants = variants.withColumn("dominant_key", F.xxhash64("dominant"))
     general = variants.where(F.col("dominant").isNotNull())
     texts = lines.join(general.select("line_key", "dominant_key"), "line_key")
     counted = texts.groupBy("dominant_key").agg(F.count_distinct("text_key").alias("n_documents"))
-    recurring = materialize(counted.where(F.col("n_documents") >= tree.min_documents))
+    recurring = store_merged(counted.where(F.col("n_documents") >= tree.min_documents))
     settled = general.join(recurring, "dominant_key", "left_semi")
     others = variants.where(F.col("dominant").isNull()).unionByName(
         general.join(recurring, "dominant_key", "left_anti")
     )
 
-    shapes = others.where("may_cluster").groupBy("leaf", "shape_key", "shape")
+    shapes = others.where("may_cluster").groupBy("leaf", "in_large_leaf", "shape_key", "shape")
     shapes = shapes.agg(F.sum("texts").alias("texts"))
     clusters = _clusters(shapes, tree)
     others = others.join(clusters, "shape_key", "left")
     others = others.withColumn("template_key", F.coalesce("cluster", "shape_key"))
     keys = others.select("line_key", "template_key")
     keys = keys.union(settled.select("line_key", "dominant_key"))
-    common = _cluster_templates(shapes.join(clusters, "shape_key")).toDF("template_key", "common")
-    named = others.join(common, "template_key", "left")
-    names = named.select("template_key", F.coalesce("common", "shape").alias("template"))
-    return keys, names.union(settled.select("dominant_key", "dominant")).distinct()
+    names = _cluster_templates(shapes.join(clusters, "shape_key")).toDF("template_key", "template")
+    spelled = distinct.select(_shape(words_of(F.col("line"))).alias("template"))
+    spelled = spelled.union(settled.select("dominant"))
+    return keys, names.union(spelled.select(F.xxhash64("template"), "template")).distinct()
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """Where templates occur that might recur, and the `template` of each `template_key`."""
-    lines = _lines(docs, tree)
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    candidates = matching(lines, materialize(busy.select("leaf")), "leaf")
-    candidates = materialize(candidates.withColumn("line_key", F.xxhash64("line")))
-    keys, names = _templates(candidates, tree)
-    occurrences = candidates.join(materialize(keys), "line_key").select(
+    lines = _lines(docs)
+    candidates = _in_busy_leaves(lines, tree)
+    keys, names = _templates(candidates, _distinct_lines(lines, candidates, tree), tree)
+    occurrences = candidates.join(store_merged(keys), "line_key").select(
         "doc_id", "text_key", "line_no", "template_key"
     )
-    return materialize(occurrences), names
+    return store_merged(occurrences), names
 
 
 def _recurring(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -260,11 +335,11 @@ def drop_template_lines(
     ids. Every row is returned, also if nothing is left of its text; no rows give no rows.
     """
     occurrences, _ = _parse(docs, tree)
-    doomed = occurrences.join(materialize(_recurring(occurrences, tree)), "template_key")
+    doomed = occurrences.join(store_merged(_recurring(occurrences, tree)), "template_key")
     if keep_first:
         doomed = doomed.where(F.col("text_key") != F.col("first_text"))
     by_row = doomed.groupBy(F.xxhash64("doc_id", "text_key").alias("row_key"))
-    by_row = materialize(by_row.agg(F.collect_set("line_no").alias("dropped")))
+    by_row = store_merged(by_row.agg(F.collect_set("line_no").alias("dropped")))
 
     name = spare_name(docs, "dropped")
     text, dropped = F.col("text"), F.col(name)

@@ -1,9 +1,11 @@
 """Which lines count as boilerplate. The names and notices are made up for the tests."""
 
+import itertools
+
 import pytest
 
-from feedweir.llm.line_templates import drop_template_lines, recurring_templates
-from tests.helpers import tuples
+from feedweir.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
+from tests.helpers import measure_steps, tuples
 from tests.llm.corpora import documents, prose
 
 NAMES = "Ana Bo Cyril Dana Edu Femi".split()
@@ -85,3 +87,28 @@ def test_log_messages_that_share_a_leaf_and_their_values_are_told_apart(spark):
     assert tuples(recurring_templates(documents(spark, logs))) == sorted(
         (f"<*> <*> {template}", 5) for template in templates
     )
+
+
+def test_prose_that_shares_a_leaf_is_not_shuffled_token_by_token(spark, monkeypatch):
+    words = ["".join(letters) for letters in itertools.product("abcdefghij", repeat=4)]
+    lines = [" ".join(["In", "the", *words[start::20]]) for start in range(20)]
+    shuffled = measure_steps(monkeypatch, "Exchange", "shuffleRecordsWritten")
+    cleaned = drop_template_lines(documents(spark, lines))
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate(lines))
+    assert 0 < sum(shuffled) < len(words) / 10
+
+
+@pytest.mark.parametrize("task_tokens", [1, 100])
+def test_leaves_too_large_for_a_task_give_the_same_templates(spark, task_tokens):
+    messages = ["opened a new session", "closed the old window", "sent one short note"]
+    lines = [f"2024-01-01 10:00 {name} {message}" for name in NAMES for message in messages]
+    lines += ["2024-01-01 10:00 all is well so far", "Posted by the editors of this site"] * 50
+    docs = documents(spark, PAGES + [f"{line}\n{number}" for number, line in enumerate(lines)])
+    assert tuples(recurring_templates(docs, TemplateTree(task_tokens=task_tokens))) == [
+        *((f"<*> <*> <*> {message}", 6) for message in sorted(messages)),
+        ("<*> <*> all is well so far", 50),
+        ("Page <*> of <*>", 6),
+        ("Posted by <*> on <*> in News", 6),
+        ("Posted by the editors of this site", 50),
+        ("Share this", 6),
+    ]
