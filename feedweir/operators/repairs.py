@@ -22,6 +22,17 @@ from feedweir.functions.text import exact_integer, number, trimmed
 from feedweir.operators.records import message_json
 from feedweir.schemas import PATIENT_FIELDS, PATIENT_TEXTS
 
+# Spark's JSON readers take either kind of quote.
+_QUOTE = "[\"']"
+_NUMERIC_NAMES = "|".join(field for field in PATIENT_FIELDS if field not in PATIENT_TEXTS)
+
+# A string value that starts with a letter is never a number.
+_MAYBE_NUMBER = rf":\s*+{_QUOTE}\PL"
+_MAYBE_NUMBER_IN_NUMERIC_FIELD = rf"{_QUOTE}(?:{_NUMERIC_NAMES}){_QUOTE}\s*+{_MAYBE_NUMBER}"
+
+# An escaped letter, digit or underscore hides a name from a search of the text.
+_ESCAPED_NAME_CHARACTER = r"\\u00[3-7]"
+
 
 def _spelling(field: Column, names: Column) -> Column:
     """The name under which an object with these `names` holds `field`; null if there is none."""
@@ -74,9 +85,25 @@ def _repair(tokens: Column) -> Column:
     return let(F.transform(F.lit(list(PATIENT_FIELDS)), member), message)
 
 
-def with_repair(messages: DataFrame) -> DataFrame:
+def value_may_need_repair() -> Column:
+    """False only if a repair would change no field of the message; far cheaper than trying one.
+
+    It reads `msg_value` and the text of each patient field, as `parse_json_strings` gives them.
+    """
+    json = message_json()
+    # The first search is the quicker one, and spares most messages the second.
+    suspect = json.rlike(_MAYBE_NUMBER) & json.rlike(_MAYBE_NUMBER_IN_NUMERIC_FIELD)
+    for field in PATIENT_FIELDS:
+        is_recased = json.rlike(f"{_QUOTE}(?!{field})(?i:{field}){_QUOTE}")
+        suspect |= F.col(field).isNull() & is_recased
+    return suspect | json.rlike(_ESCAPED_NAME_CHARACTER)
+
+
+def with_repair(messages: DataFrame, only: Column | None = None) -> DataFrame:
     """Add `repair`: the mended `msg_key` and `msg_value`, and whether anything was `changed`.
 
     The mended value has the patient fields only, in alphabetical order; `{}` if it was unreadable.
+    Given the condition `only`, messages that don't meet it aren't parsed and get a null `repair`.
     """
-    return evaluate_once(messages, repair=let(object_tokens(message_json()), _repair))
+    repair = let(object_tokens(message_json()), _repair)
+    return evaluate_once(messages, repair=repair if only is None else F.when(only, repair))
